@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separates the source, the metric and any remark, as in sitrep__hospitalised__daily.csv.
-PIECE_SEPARATOR = "__"
 # The metric of a report file that does not name one.
 UNNAMED_METRIC = "value"
 
+# Text up to a double underscore or to the last dot.
+_PIECE = r"[^_.]*+(?:(?:_(?!_)|\.(?=[^.]*+\.))[^_.]*+)*+"
+
 
 def base_name(path: Column) -> Column:
     """The name without its folder."""
@@ -17,21 +18,14 @@ def base_name(path: Column) -> Column:
 
 
 def stem(path: Column) -> Column:
-    """The name without its folder and last extension.
-
-    This runs on every report line, where a regular expression would cost several times as much.
-    """
-    name = base_name(path)
-    kept = F.length(name) - F.length(F.substring_index(name, ".", -1)) - 1
-    return F.when(kept >= 0, F.left(name, kept)).otherwise(name)
+    """The name without its folder and last extension."""
+    return F.regexp_replace(base_name(path), r"\.[^.]*+\z", "")
 
 
 def named_metric(path: Column) -> Column:
-    """The second piece of the stem; null if it has only one."""
-    text = stem(path)
-    separator_at = F.instr(text, PIECE_SEPARATOR)
-    rest = F.substr(text, separator_at + len(PIECE_SEPARATOR))
-    return F.when(separator_at > 0, F.substring_index(rest, PIECE_SEPARATOR, 1))
+    """The second piece of a stem such as ``sitrep__hospitalised__daily``; null if it has only one."""
+    with_separator = F.regexp_extract(path, rf"\A(?:[^/]*+/)*+{_PIECE}(__{_PIECE})", 1)
+    return F.substr(F.nullif(with_separator, F.lit("")), F.lit(3))
 
 
 def is_named(path: Column, patterns: Sequence[str]) -> Column:

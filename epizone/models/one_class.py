@@ -26,12 +26,15 @@ log = logging.getLogger(__name__)
 N_LANDMARKS = 256
 BLOCK_ROWS = 4096
 MAX_PASSES = 40
-# A fit ends once its duality gap shows the objective to be within this share of the best.
+# A fit ends once its duality gap shows the objective to be within this share of the best that the
+# landmarks allow.
 TOLERANCE = 0.002
 
 _SMALLEST_EIGENVALUE = 1e-8
 _QUANTILE_ACCURACY = 10_000
 _CORRECTIVE_STEPS = 2000
+_CUT_OFF_CHOICES = 100
+_SMALLEST_GAP = 1e-9
 
 
 class Boundary(NamedTuple):
@@ -79,7 +82,7 @@ def fit_boundaries(
                 search.step(tail_sum / (search.boundary.nu * n_rows))
         for search in searches:
             level = logging.INFO if search.gap <= TOLERANCE else logging.WARNING
-            log.log(level, "%s is within %.2f%% of its optimum", search.boundary, 100 * search.gap)
+            log.log(level, "%s ended with a duality gap of %.2f%%", search.boundary, 100 * search.gap)
         return _with_thresholds(blocks, features, points, searches)
     finally:
         blocks.unpersist()
@@ -134,11 +137,15 @@ class _Search:
 def _tail_sums(
     blocks: DataFrame, features: Sequence[str], points: np.ndarray, searches: Sequence[_Search]
 ) -> np.ndarray:
-    """For each search and landmark, the kernel values summed over the lowest-scoring share of the rows."""
+    """For each search and landmark, the kernel values summed over the lowest-scoring share of the rows.
+
+    Blocks are sorted and their sums added as decimals, so the order in which rows arrive changes no digit.
+    """
     trials = [(*search.boundary, search.coefficients) for search in searches]
 
     def sum_block(block: pa.Table) -> pa.Table:
-        distances = _distances(np.column_stack([block[name].to_numpy() for name in features]), points)
+        rows = np.column_stack([block[name].to_numpy() for name in features])
+        distances = _distances(rows[np.lexsort(rows.T)], points)
         sums = []
         for gamma, nu, coefficients in trials:
             kernels = np.exp(-gamma * distances)
@@ -148,8 +155,8 @@ def _tail_sums(
         return pa.table({"slot": np.arange(len(totals)), "total": totals})
 
     per_block = blocks.groupBy("block").applyInArrow(sum_block, "slot bigint, total double")
-    totals = sorted(per_block.groupBy("slot").sum("total").collect())
-    return np.array([total for _, total in totals]).reshape(len(searches), len(points))
+    totals = sorted(per_block.groupBy("slot").agg(F.sum(F.col("total").cast("decimal(30,14)"))).collect())
+    return np.array([float(total) for _, total in totals]).reshape(len(searches), len(points))
 
 
 def _with_thresholds(
@@ -160,8 +167,20 @@ def _with_thresholds(
     def model(search: _Search, rho: float) -> KernelModel:
         return KernelModel(points, search.coefficients, rho, search.boundary.gamma)
 
-    cut_offs = (
-        F.percentile_approx(model(search, 0.0).score(features), search.boundary.nu, _QUANTILE_ACCURACY)
+    def shares(search: _Search) -> np.ndarray:
+        return np.linspace(0, min(2 * search.boundary.nu, 1), _CUT_OFF_CHOICES + 1)
+
+    def cut_off(search: _Search, scores: np.ndarray) -> float:
+        # Rows on the boundary tie. Cutting in the nearest gap keeps their flags from hanging on a last digit.
+        gaps = np.flatnonzero(np.diff(scores) > _SMALLEST_GAP)
+        if not len(gaps):
+            return float(scores[0])
+        nearest = gaps[np.argmin(np.abs(shares(search)[gaps] - search.boundary.nu))]
+        return float(scores[nearest : nearest + 2].mean())
+
+    quantiles = (
+        F.percentile_approx(model(search, 0.0).score(features), shares(search).tolist(), _QUANTILE_ACCURACY)
         for search in searches
     )
-    return [model(search, rho) for search, rho in zip(searches, blocks.agg(*cut_offs).first())]
+    measured = zip(searches, blocks.agg(*quantiles).first())
+    return [model(search, cut_off(search, np.array(scores))) for search, scores in measured]

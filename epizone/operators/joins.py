@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.01
+# Salts land on partitions by hash, so it takes several each to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def lookup(
@@ -21,7 +23,7 @@ def lookup(
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join must be left or inner, not {how}")
     hot_keys = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] if value is not None]
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = details.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,29 +15,34 @@ SCORE_PROPERTIES = {
     "new_cases_last7": "bigint",
 }
 
+_STANDARD_MEMBERS = ["type", "properties", "geometry"]
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 
 def read_collections(files: DataFrame) -> DataFrame:
-    """One row per feature, with ``feature_no`` from 1, its typed properties and its ``members`` as JSON texts.
+    """One row per feature, with ``feature_no`` from 1, its typed properties and its members as JSON texts.
 
     A file without features keeps one row, with a null ``feature_no`` and, unless its list is merely empty,
     with the ``problem``. A file that is cut off gives none of its features.
     """
-    parsed = F.from_json("geojson", "features array<string>, unreadable string", _STRICT_JSON)
+    # The parser stops after the first value. As a member of an object, the text must be valid to its end.
+    enclosed = F.concat(F.lit('{"collection":'), "geojson", F.lit("}"))
+    parsed = F.from_json(enclosed, "collection struct<features:array<string>>, unreadable string", _STRICT_JSON)
+    features = F.col("collection.features")
     problem = (
         F.when(F.col("is_null"), "no content")
         .when(F.col("unreadable").isNotNull(), "not valid GeoJSON")
-        .when(F.col("features").isNull(), "no list of features")
+        .when(features.isNull(), "no list of features")
     )
     own = F.col("own")
+    has_extras = F.size(F.array_except(F.map_keys("members"), F.lit(_STANDARD_MEMBERS))) > 0
     return (
         files.select("file_name", F.col("geojson").isNull().alias("is_null"), F.inline_outer(F.array(parsed)))
         .withColumn("problem", problem)
         .select(
             "file_name",
             "problem",
-            F.posexplode_outer(F.when(F.col("problem").isNull(), F.col("features"))).alias("position", "feature"),
+            F.posexplode_outer(F.when(F.col("problem").isNull(), features)).alias("position", "feature"),
         )
         .withColumn("members", _members(F.col("feature")))
         .withColumn("own", _members(F.col("members")["properties"]))
@@ -49,7 +54,7 @@ def read_collections(files: DataFrame) -> DataFrame:
             *(_typed(own[name], kind).alias(name) for name, kind in SCORE_PROPERTIES.items()),
             F.col("members")["geometry"].alias("geometry_json"),
             F.col("members")["properties"].alias("properties_json"),
-            F.to_json(_without(F.col("feature"), "type", "properties", "geometry")).alias("extras_json"),
+            F.when(has_extras, _other_members(F.col("feature"), *_STANDARD_MEMBERS)).alias("extra_members"),
         )
     )
 
@@ -62,10 +67,18 @@ def _typed(text: Column, kind: str) -> Column:
     return finite(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
 
-def _without(json_object: Column, *names: str) -> Column:
-    """The object's other members, as a map from which ``to_json`` restores them with their types."""
-    members = F.coalesce(F.from_json(json_object, "map<string,variant>"), F.create_map())
-    return F.map_filter(members, lambda name, _: ~name.isin(*names))
+def _inside(json_object: Column) -> Column:
+    """The text between an object's braces; null if it has no members."""
+    return F.nullif(F.substr(json_object, F.lit(2), F.length(json_object) - 2), F.lit(""))
+
+
+def _object(*members: Column) -> Column:
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def _other_members(json_object: Column, *names: str) -> Column:
+    members = F.from_json(json_object, "map<string,variant>")
+    return _inside(F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*names))))
 
 
 def put_scores(features: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -80,14 +93,12 @@ def put_scores(features: DataFrame, snapshot: DataFrame) -> DataFrame:
 def as_geojson(features: DataFrame) -> DataFrame:
     """Each scored feature as one line of GeoJSON, keeping the members and properties that it came with."""
     scores = F.to_json(F.struct(*SCORE_PROPERTIES), {"ignoreNullFields": "false"})
-    updated = F.to_json(F.map_concat(_without(F.col("properties_json"), *SCORE_PROPERTIES), _without(scores)))
+    updated = _object(_other_members(F.col("properties_json"), *SCORE_PROPERTIES), _inside(scores))
     properties = F.when(F.col("matched"), updated).otherwise(F.col("properties_json"))
-    extras = F.substr("extras_json", F.lit(2), F.length("extras_json") - 2)
-    members = F.concat_ws(
-        ",",
+    feature = _object(
         F.lit('"type":"Feature"'),
-        F.nullif(extras, F.lit("")),
+        F.col("extra_members"),
         F.concat(F.lit('"properties":'), F.coalesce(properties, F.lit("null"))),
         F.concat(F.lit('"geometry":'), F.coalesce("geometry_json", F.lit("null"))),
     )
-    return features.select(F.concat(F.lit("{"), F.translate(members, "\r\n", ""), F.lit("}")).alias("feature"))
+    return features.select(F.regexp_replace(feature, "[\r\n]", "").alias("feature"))

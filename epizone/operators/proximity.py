@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epizone.columns import PROXIMITY
-from epizone.operators.joins import lookup
-from epizone.sources.folders import materialise
+from epizone.operators.roads import RoadNetwork
 
 _DAYS_OF_MONTH = list(range(1, 32))
 
@@ -19,35 +18,31 @@ def _is_active_on(day: Column) -> Column:
     return F.bit_get("active_days", day) == 1
 
 
-def minutes_to_active(edges: DataFrame, active: DataFrame, exclude_self: bool) -> DataFrame:
-    """For every origin and every day on which some destination is active, the least minutes to an active one.
+def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: bool) -> DataFrame:
+    """For each zone of the network, on each day on which one of them is active, the minutes to the nearest.
 
-    The minutes are null if no single edge leads to one. Joining edges to zone-days would multiply them by
-    the number of days, so a zone's active days travel as one bit mask per month, and are unfolded only after
-    each origin's edges have been reduced.
+    The minutes are null if no single road leads to an active zone. Joining roads to zone-days would multiply
+    them by the number of days, so a zone's active days travel as one bit mask per month, and are unfolded
+    only after each origin's roads have been reduced.
     """
-    activity = active.groupBy(F.col("zone").alias("destination"), F.trunc("date", "month").alias("month")).agg(
+    activity = active.groupBy("zone", F.trunc("date", "month").alias("month")).agg(
         F.bit_or(F.expr("shiftleft(1L, dayofmonth(date))")).alias("active_days")
     )
-    minutes = F.col("minutes")
+    edges = network.edges(towards=activity)
     if exclude_self:
-        minutes = F.when(F.col("origin") != F.col("destination"), minutes)
-    any_active = F.bit_or("active_days").alias("active_days")
-    least_by_day = F.array(*(F.min(F.when(_is_active_on(F.lit(day)), F.col("minutes"))) for day in _DAYS_OF_MONTH))
-    # The join is outer so that an origin without an active neighbour is still seen, under a null month.
-    reach = materialise(
-        lookup(edges, activity, "destination", spread_by=["origin", "minutes"])
-        .withColumn("minutes", minutes)
-        .groupBy(F.col("origin").alias("zone"), "month")
-        .agg(any_active, least_by_day.alias("least_by_day"))
-    )
+        edges = edges.where(F.col("origin") != F.col("destination"))
+    least = (F.min(F.when(_is_active_on(F.lit(day)), F.col("minutes"))) for day in _DAYS_OF_MONTH)
+    reach = edges.groupBy(F.col("origin").alias("zone"), "month").agg(F.array(*least).alias("least_by_day"))
     # One entry per month of the outbreak.
-    calendar = reach.dropna(subset=["month"]).groupBy("month").agg(any_active).agg(F.collect_list(F.struct("*")))
+    calendar = (
+        activity.join(network.zones, "zone", "left_semi")
+        .groupBy("month")
+        .agg(F.bit_or("active_days").alias("active_days"))
+        .agg(F.collect_list(F.struct("month", "active_days")))
+    )
     return (
-        reach.select("zone")
-        .distinct()
-        .select("zone", F.inline(calendar.scalar()))
-        .join(reach.drop("active_days"), ["zone", "month"], "left")
+        network.zones.select("zone", F.inline(calendar.scalar()))
+        .join(reach, ["zone", "month"], "left")
         .withColumn("day", F.explode(F.lit(_DAYS_OF_MONTH)))
         .where(_is_active_on(F.col("day")))
         .select(
@@ -58,9 +53,9 @@ def minutes_to_active(edges: DataFrame, active: DataFrame, exclude_self: bool) -
     )
 
 
-def off_the_network(active: DataFrame, road_zones: DataFrame) -> DataFrame:
+def off_the_network(network: RoadNetwork, active: DataFrame) -> DataFrame:
     """The active rows whose zone the roads do not know, and that is therefore invisible to its neighbours."""
-    return active.join(road_zones, "zone", "left_anti")
+    return active.join(network.zones, "zone", "left_anti")
 
 
 def roll_call(active: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ def running_totals(
 ) -> DataFrame:
     """Add, under each name of ``amounts``, its sum up to and including the row, starting anew per ``within``.
 
-    A plain window would pull a whole group through one task. Here the rows are cut into ranges of similar
-    size, summed inside each range, and offset by the totals of the ranges before. The cut is written down
-    first, since Spark draws range bounds from a sample and would not draw the same ones twice.
+    This is for a few large groups, each of which a plain window would pull through one task. The rows are cut
+    into ranges of similar size, summed inside each range, and offset by the totals of the ranges before. The cut
+    is written down first, since Spark draws range bounds from a sample and would not draw the same ones twice.
     """
     cut = materialise(table.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
     range_key = [*within, "_range"]
     earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range and group in it.
+    # No more rows than there are partitions and groups together.
     offsets = (
         cut.groupBy(*range_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -34,7 +34,7 @@ def running_totals(
     )
     so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return cut.join(offsets, range_key).withColumns(totals).select(*table.columns, *amounts)
+    return cut.join(F.broadcast(offsets), range_key).withColumns(totals).select(*table.columns, *amounts)
 
 
 def rank_all(table: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -1,10 +1,11 @@
 """Road matrices and the travel times read from them.
 
 The matrices come without column labels: the j-th cell of a row is the time to the zone of the j-th row. That
-holds only if the matrix is *sound*, meaning square with a zero diagonal.
+holds only if the matrix is *sound*, meaning square with a zero diagonal. They are handled in blocks of rows
+and of columns, so that no task has to hold a whole large matrix.
 """
 
-from typing import NamedTuple
+from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,47 +14,37 @@ from epizone.errors import MissingInputError
 from epizone.functions import cells
 from epizone.functions.numbers import finite
 from epizone.operators.aliases import resolve_names
+from epizone.operators.joins import lookup
 from epizone.sources.folders import materialise
 
-ROWS_PER_BLOCK = 1024
+BLOCK_SIZE = 256
 
-
-class RoadNetwork(NamedTuple):
-    """Each ``zone`` that has roads, and the ``minutes`` from ``origin`` to ``destination``.
-
-    A pair that several matrices hold has an edge from each; ``fastest_edges`` merges them.
-    """
-
-    zones: DataFrame
-    edges: DataFrame
+_BLOCK_KEY = ["matrix_id", "block"]
 
 
 def number_rows(matrices: DataFrame) -> DataFrame:
-    """Give each matrix row its ``position``, from 0, and its matrix's ``n_rows``.
-
-    Rows are numbered in blocks of neighbouring indexes, so that no task has to hold a whole matrix.
-    """
-    block_key = ["matrix_id", "block"]
-    blocks = matrices.withColumn("block", F.floor(F.col("row_index") / ROWS_PER_BLOCK))
+    """Add each row's ``position``, from 0, and whether it ``has_right_length`` and ``has_zero_diagonal``."""
+    blocks = matrices.withColumn("block", F.floor(F.col("row_index") / BLOCK_SIZE))
     matrix = Window.partitionBy("matrix_id")
     offsets = (
-        blocks.groupBy(*block_key)
+        blocks.groupBy(*_BLOCK_KEY)
         .count()
         .select(
-            *block_key,
+            *_BLOCK_KEY,
             (F.sum("count").over(matrix.orderBy("block")) - F.col("count")).alias("rows_before"),
             F.sum("count").over(matrix).alias("n_rows"),
         )
     )
-    in_block = F.row_number().over(Window.partitionBy(*block_key).orderBy("row_index")) - 1
-    return materialise(
-        blocks.join(offsets, block_key).select(
-            "matrix_id",
-            "n_rows",
-            (F.col("rows_before") + in_block).cast("int").alias("position"),
-            cells.as_zone(F.col("nom")).alias("zone"),
-            F.array_size("travel_minutes").alias("n_cells"),
-            "travel_minutes",
+    in_block = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("row_index")) - 1
+    # A merge join leaves the rows partitioned as the window needs them.
+    return (
+        blocks.join(offsets.hint("merge"), _BLOCK_KEY)
+        .withColumn("position", (F.col("rows_before") + in_block).cast("int"))
+        .select(
+            *matrices.columns,
+            "position",
+            F.array_size("travel_minutes").eqNullSafe(F.col("n_rows")).alias("has_right_length"),
+            F.get("travel_minutes", "position").eqNullSafe(0.0).alias("has_zero_diagonal"),
         )
     )
 
@@ -64,35 +55,87 @@ def check_matrices(numbered: DataFrame) -> DataFrame:
         numbered.groupBy("matrix_id")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(~F.col("n_cells").eqNullSafe(F.col("n_rows"))).alias("n_wrong_length"),
-            F.count_if(~F.get("travel_minutes", "position").eqNullSafe(0.0)).alias("n_bad_diagonal"),
+            F.count_if(~F.col("has_right_length")).alias("n_wrong_length"),
+            F.count_if(~F.col("has_zero_diagonal")).alias("n_bad_diagonal"),
         )
         .withColumn("is_sound", (F.col("n_wrong_length") == 0) & (F.col("n_bad_diagonal") == 0))
     )
 
 
-def road_network(numbered: DataFrame, aliases: DataFrame) -> RoadNetwork:
-    """The zones and the cells of the sound matrices, under current names.
+class RoadNetwork(Protocol):
+    """Direct road times between zones. ``zones`` holds each ``zone`` that has any, once."""
+
+    zones: DataFrame
+
+    def edges(self, towards: DataFrame | None = None) -> DataFrame:
+        """``origin``, ``destination`` and ``minutes`` of every road; a pair may come more than once.
+
+        With ``towards``, a table with a few rows per ``zone``, these are only the roads to its zones, each
+        joined with their rows.
+        """
 
-    Cells meet their labels by matrix and position, which spreads a large matrix, or a zone that is in every
-    matrix, over many tasks.
+
+class MatrixNetwork:
+    """The roads of the sound matrices, between zones under their current names.
+
+    Attributes:
+        unsound: The checks of the matrices that were left out.
+        zones: Each ``zone`` that has roads.
     """
-    place = ["matrix_id", "position"]
-    sound = check_matrices(numbered).where("is_sound")
-    # Only a matrix no taller than its rows are long gets this far, which bounds the labels per matrix.
-    named = numbered.where(F.col("zone").isNotNull() & (F.col("n_cells") == F.col("n_rows")))
-    labels = materialise(
-        resolve_names(named.select(*place, "zone"), "zone", aliases, place).join(sound, "matrix_id", "left_semi")
-    )
-    edges = (
-        numbered.select(*place, "travel_minutes")
-        .join(labels.withColumnRenamed("zone", "origin"), place)
-        .select("matrix_id", "origin", F.posexplode("travel_minutes").alias("position", "minutes"))
-        .where(finite(F.col("minutes")).isNotNull())
-        .join(labels.withColumnRenamed("zone", "destination"), place)
-        .select("origin", "destination", "minutes")
-    )
-    return RoadNetwork(labels.select("zone").distinct(), edges)
+
+    def __init__(self, matrices: DataFrame, aliases: DataFrame) -> None:
+        named = matrices.withColumn("zone", cells.as_zone(F.col("nom"))).drop("nom")
+        rows = materialise(number_rows(resolve_names(named, "zone", aliases, ["matrix_id", "row_index"])))
+        checks = check_matrices(rows)
+        # This leaves only rows as long as their matrix is tall, which bounds the rows per matrix.
+        self._rows = rows.where(F.col("zone").isNotNull() & F.col("has_right_length"))
+        self.unsound = checks.where(~F.col("is_sound"))
+        self.zones = self._rows.join(self.unsound, "matrix_id", "left_anti").select("zone").distinct()
+
+    def edges(self, towards: DataFrame | None = None) -> DataFrame:
+        """The roads, once for each matrix that holds them.
+
+        ``towards`` is joined to the column labels, and the cells are unpacked only after the last shuffle.
+        The rows shuffled thus follow the number of zones and not that of the roads.
+        """
+        labels = self._rows.select("matrix_id", "position", "zone")
+        if towards is not None:
+            labels = lookup(labels, towards, "zone", ["matrix_id", "position"], "inner")
+        label_blocks = (
+            labels.groupBy("matrix_id", (F.col("position") / BLOCK_SIZE).cast("int").alias("block"))
+            .agg(F.collect_list(F.struct(*labels.drop("matrix_id").columns)).alias("labels"))
+            .join(self.unsound, "matrix_id", "left_anti")
+        )
+        last_block = ((F.size("travel_minutes") - 1) / BLOCK_SIZE).cast("int")
+        cell_blocks = self._rows.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))).select(
+            *_BLOCK_KEY,
+            F.col("zone").alias("origin"),
+            F.slice("travel_minutes", F.col("block") * BLOCK_SIZE + 1, BLOCK_SIZE).alias("cells"),
+        )
+        return (
+            cell_blocks.join(label_blocks.hint("merge"), _BLOCK_KEY)
+            .select("origin", "cells", F.inline("labels"))
+            .withColumn("minutes", finite(F.get("cells", F.col("position") % BLOCK_SIZE)))
+            .dropna(subset=["minutes"])
+            .drop("cells", "position")
+            .withColumnRenamed("zone", "destination")
+        )
+
+
+class RouteNetwork:
+    """The roads of a list of routes, which may be sparse. Names are unwrapped, and otherwise taken as they are."""
+
+    def __init__(self, routes: DataFrame) -> None:
+        ends = (cells.as_text(cells.unwrap(F.col(end))).alias(end) for end in ("origin", "destination"))
+        self._edges = routes.select(*ends, F.col("travel_minutes").alias("minutes")).dropna()
+        self.zones = self._edges.select(F.explode(F.array("origin", "destination")).alias("zone")).distinct()
+
+    def edges(self, towards: DataFrame | None = None) -> DataFrame:
+        """The roads, as often as they are listed. Nearly every zone has one to the epicentre, hence the salting."""
+        if towards is None:
+            return self._edges
+        details = towards.withColumnRenamed("zone", "destination")
+        return lookup(materialise(fastest_edges(self._edges)), details, "destination", ["origin"], "inner")
 
 
 def fastest_edges(edges: DataFrame) -> DataFrame:

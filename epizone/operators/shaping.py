@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from epizone.functions.names import column_named
 
 MAX_COLUMNS = 10_000
 
+# Metrics whose columns bear their names, or the column name for each metric.
+Metrics = Sequence[str] | Mapping[str, str]
+
 
 def metrics_found(values: DataFrame) -> list[str]:
     """The sorted names in the column ``metric``, to become columns. Stops if no table could be that wide."""
@@ -21,7 +25,25 @@ def metrics_found(values: DataFrame) -> list[str]:
     return sorted(row.metric for row in found)
 
 
-def widen(values: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def column_names(metrics: Iterable[str], keys: Sequence[str]) -> dict[str, str]:
+    """A column name for each metric that files brought: its own, unless a table cannot hold that.
+
+    Column names ignore case, so one that clashes with a key or an earlier metric gets a number.
+    """
+    names, taken = {}, {key.lower() for key in keys}
+    for metric in metrics:
+        plain = metric.replace("`", "'") or "unnamed"
+        choices = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
+        names[metric] = next(name for name in choices if name.lower() not in taken)
+        taken.add(names[metric].lower())
+    return names
+
+
+def _by_metric(metrics: Metrics) -> Mapping[str, str]:
+    return metrics if isinstance(metrics, Mapping) else {metric: metric for metric in metrics}
+
+
+def widen(values: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
     """Turn rows of ``metric`` and ``value`` into one row per key, with a column per listed metric.
 
     This is the full outer join of one table per metric, done as a single aggregation. Null keys match each
@@ -29,14 +51,20 @@ def widen(values: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> Dat
     """
     if not metrics:
         return values.select(*keys).distinct()
-    cells = (F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics)
+    cells = (
+        F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(name)
+        for metric, name in _by_metric(metrics).items()
+    )
     return values.groupBy(*keys).agg(*cells)
 
 
-def lengthen(table: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def lengthen(table: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
     """The non-null cells of numeric columns as rows of the keys, ``metric`` and ``value``."""
-    cells = F.array(*(F.struct(F.lit(name).alias("m"), column_named(name).alias("v")) for name in metrics))
-    long = table.select(*keys, F.inline(cells.cast("array<struct<metric:string,value:double>>")))
+    cells = (
+        F.struct(F.lit(metric).alias("metric"), column_named(name).alias("value"))
+        for metric, name in _by_metric(metrics).items()
+    )
+    long = table.select(*keys, F.inline(F.array(*cells).cast("array<struct<metric:string,value:double>>")))
     return long.where(F.col("value").isNotNull())
 
 

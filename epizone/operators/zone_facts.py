@@ -30,8 +30,7 @@ def static_values(lines: DataFrame) -> DataFrame:
 
 def zone_table(values: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per zone found under any of the stems, with the column that ``columns`` names for each."""
-    stems = list(columns)
-    return widen(values.where(F.col("metric").isin(stems)), ["zone"], stems).withColumnsRenamed(dict(columns))
+    return widen(values.where(F.col("metric").isin(*columns)), ["zone"], columns)
 
 
 def is_short_trip_metric(file_stem: str) -> bool:

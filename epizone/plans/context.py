@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from epizone.columns import MOBILITY_COLUMNS, MOBILITY_STEMS, POPULATION_COLUMNS, RESPONSE_INDICATORS, ZONE_DAY
 from epizone.operators import responses, sheets, zone_facts
-from epizone.operators.shaping import lengthen, metrics_found, rename_columns, widen
+from epizone.operators.shaping import column_names, lengthen, metrics_found, widen
 from epizone.plans.inputs import read_snapshot, read_static_values
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
@@ -43,9 +43,9 @@ def _mobility_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def mobility_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align all mobility files by zone, with a column per file found. Returns that table's non-null cells."""
     values = _mobility_values(spark, data_dir)
-    stems = metrics_found(values)
-    merged = Outputs(spark, out_dir).table("mobility_merged", widen(values, ["zone"], stems))
-    return lengthen(merged, ["zone"], stems)
+    columns = column_names(metrics_found(values), ["zone"])
+    merged = Outputs(spark, out_dir).table("mobility_merged", widen(values, ["zone"], columns))
+    return lengthen(merged, ["zone"], columns)
 
 
 def twin_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -65,7 +65,7 @@ def mobility_clean(
     kept = sorted({*MOBILITY_STEMS, *filter(zone_facts.is_short_trip_metric, stems)})
     dropped = small_table(spark, ([stem] for stem in stems if stem not in kept), "column_name string")
     outputs.table("mobility_dropped_columns", dropped.coalesce(1))
-    clean = rename_columns(widen(values, ["zone"], kept), lambda stem: stem.replace("__", "_", 1))
+    clean = widen(values, ["zone"], {stem: stem.replace("__", "_", 1) for stem in kept})
     return outputs.table("mobility_clean", clean).select("zone", *MOBILITY_COLUMNS.values())
 
 

@@ -12,15 +12,24 @@ from epizone.columns import ZONE_DAY
 from epizone.errors import MissingInputError
 from epizone.functions.file_names import stem
 from epizone.functions.payloads import decode_text
-from epizone.operators import csv_files
+from epizone.operators import csv_files, sheets
 from epizone.operators.briefings import BULLETIN_SUFFIX
-from epizone.operators.shaping import metrics_found, widen
+from epizone.operators.shaping import column_names, metrics_found, widen
 from epizone.plans.inputs import read_snapshot
 from epizone.sources.drop_folders import read_landing
 from epizone.sources.folders import materialise
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table
 
+SHEET_LAYOUT = sheets.SheetLayout(
+    zone=("health_zone",),
+    province=("province",),
+    dates=("date",),
+    numbers=("confirmed_cases", "suspected_cases", "deaths", "recovered"),
+    statuses=(),
+)
+SHEET_COLUMNS = (*SHEET_LAYOUT.zone, *SHEET_LAYOUT.province, *SHEET_LAYOUT.dates, *SHEET_LAYOUT.numbers)
+
 
 def _parsed(spark: SparkSession, data_dir: str, patterns: Sequence[str], but: Sequence[str] = ()) -> DataFrame:
     files = read_landing(spark, data_dir, patterns)
@@ -36,8 +45,7 @@ def _require_usable(parsed: DataFrame, family: str) -> DataFrame:
 
 def _usable(parsed: DataFrame, family: str, outputs: Outputs) -> DataFrame:
     """The files that can be loaded. The others are listed with the reason, and having none is an error."""
-    skipped = parsed.where(F.col("status") != csv_files.OK).select("file_path", F.col("status").alias("reason"))
-    outputs.findings(f"skipped_{family}_files", skipped)
+    outputs.findings(f"skipped_{family}_files", csv_files.unusable_files(parsed))
     return _require_usable(parsed, family)
 
 
@@ -46,7 +54,7 @@ def landing_sitrep_load(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs(spark, out_dir)
     files = _usable(_parsed(spark, data_dir, [csv_files.REPORT_FILES]), "sitrep", outputs)
     values = materialise(csv_files.report_values(files))
-    outputs.table("landed_sitreps", widen(values, ZONE_DAY, metrics_found(values)))
+    outputs.table("landed_sitreps", widen(values, ZONE_DAY, column_names(metrics_found(values), ZONE_DAY)))
     return values
 
 
@@ -65,7 +73,7 @@ def landing_static_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def landing_density_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the population density files, which come with two or three columns and bracketed cells."""
-    return csv_files.densities(csv_files.parse_files(read_landing(spark, data_dir, [csv_files.DENSITY_FILES])))
+    return csv_files.densities(_parsed(spark, data_dir, [csv_files.DENSITY_FILES]))
 
 
 def landing_matrix_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,6 +134,20 @@ def landing_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.header_names(csv_files.parse_files(read_landing(spark, data_dir, [csv_files.SHEET_FILES])))
 
 
+def landing_sheet_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load and clean the French case sheets, each by its own headers.
+
+    Of two columns that claim the same meaning, the first is taken and both are reported. If ``strict``, that
+    is an error.
+    """
+    parsed = _parsed(spark, data_dir, [csv_files.SHEET_FILES])
+    clashes = csv_files.header_names(parsed).where(F.col("collides") & F.col("clean_name").isin(*SHEET_COLUMNS))
+    Outputs(spark, out_dir).findings("ambiguous_sheet_headers", clashes, strict)
+    return sheets.clean_sheet(csv_files.cells_under(parsed, SHEET_COLUMNS), SHEET_LAYOUT)
+
+
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on each mobility file: its size, the zones it covers, its squareness and its missing cells."""
     return csv_files.file_coverage(_parsed(spark, data_dir, [csv_files.MOBILITY_FILES]), read_snapshot(spark, data_dir))

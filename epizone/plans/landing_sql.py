@@ -1,7 +1,7 @@
 """The results of the drop folder jobs over the packed table, in DuckDB's SQL."""
 
 from epizone.functions.names import HEADER_TRANSLATIONS
-from epizone.plans.inputs_sql import day, is_header, number, stem, trimmed, unwrapped, zone
+from epizone.plans.inputs_sql import clean_zone, day, folded, is_header, number, stem, trimmed, unwrapped, zone
 
 _TEXTS = rf"""
     SELECT file_path, string_split(file_path, '/')[-1] AS name, {stem("file_path")} AS stem,
@@ -119,6 +119,26 @@ HEADER_NAMES = f"""
     SELECT *, count(*) OVER (PARTITION BY file_path, clean_name) > 1 AS collides FROM cleaned
 """
 
+
+def _under(clean_name: str) -> str:
+    return f"cells[list_position(headers, '{clean_name}')]"
+
+
+LANDED_SHEETS = f"""
+    WITH layouts AS (
+        SELECT file_path, list(clean_name ORDER BY col_no) AS headers FROM ({HEADER_NAMES}) GROUP BY file_path
+    ), tallies AS (
+        SELECT file_path, headers, generate_subscripts(records[2:], 1)::INT AS row_no, unnest(records[2:]) AS cells
+        FROM ({_FILES}) JOIN layouts USING (file_path)
+    )
+    SELECT file_path, row_no, {clean_zone(_under("health_zone"))} AS health_zone,
+           {folded(_under("province"))} AS province, {day(_under("date"))} AS date,
+           {number(_under("confirmed_cases"))} AS confirmed_cases,
+           {number(_under("suspected_cases"))} AS suspected_cases, {number(_under("deaths"))} AS deaths,
+           {number(_under("recovered"))} AS recovered
+    FROM tallies
+"""
+
 MOBILITY_FILE_COVERAGE = f"""
     WITH files AS (
         SELECT file_path, name GLOB '*.matrix.csv' AS is_matrix,

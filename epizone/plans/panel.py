@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epizone.columns import METRICS, ZONE_DAY
+from epizone.concurrency import together
 from epizone.operators import aliases, reports, series
 from epizone.operators.shaping import lengthen, stack
 from epizone.plans.inputs import read_merged_reports, read_reports, read_snapshot
@@ -19,16 +20,17 @@ def sitrep_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Outputs(spark, out_dir).table("sitrep_merged", read_merged_reports(spark, data_dir))
 
 
-def publish_panel(merged: DataFrame, outputs: Outputs, settings: Settings) -> dict[str, DataFrame]:
-    """Write the parts of the merged reports, and return them by name."""
-    parts = reports.split_panel(merged)
-    zone_level = outputs.table("sitrep_zone_level", parts.zone_level)
-    return {
-        "national": outputs.table("sitrep_national", parts.national),
-        "undated": outputs.findings("sitrep_undated", parts.undated),
-        "zone_level": zone_level,
-        "training_window": outputs.table("sitrep_training_window", zone_level.where(settings.in_window())),
-    }
+def publish_panel(spark: SparkSession, data_dir: str, outputs: Outputs, settings: Settings) -> dict[str, DataFrame]:
+    """Write the merged reports and their parts, and return the parts by name."""
+    parts = reports.split_panel(sitrep_merge(spark, data_dir, outputs.folder))
+    national, undated, zone_level, window = together(
+        spark,
+        lambda: outputs.table("sitrep_national", parts.national),
+        lambda: outputs.findings("sitrep_undated", parts.undated),
+        lambda: outputs.table("sitrep_zone_level", parts.zone_level),
+        lambda: outputs.table("sitrep_training_window", parts.zone_level.where(settings.in_window())),
+    )
+    return {"national": national, "undated": undated, "zone_level": zone_level, "training_window": window}
 
 
 def sitrep_clean(
@@ -38,8 +40,7 @@ def sitrep_clean(
 
     Returns the four written tables, stacked under ``output_name``.
     """
-    outputs = Outputs(spark, out_dir)
-    return stack("output_name", publish_panel(sitrep_merge(spark, data_dir, outputs.folder), outputs, settings))
+    return stack("output_name", publish_panel(spark, data_dir, Outputs(spark, out_dir), settings))
 
 
 def quarantine_undated(spark: SparkSession, data_dir: str) -> DataFrame:

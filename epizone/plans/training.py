@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epizone.columns import MOBILITY_COLUMNS, MODELLING_COLUMNS, POPULATION_COLUMNS, PROXIMITY, SUSPECTED, ZONE_DAY
+from epizone.concurrency import together
 from epizone.operators import features, profiles, proximity, reports, sheets, zone_facts
 from epizone.operators.missing_values import POLICY
 from epizone.operators.shaping import select_or_null, stack
@@ -29,9 +30,12 @@ def _active(window: DataFrame) -> DataFrame:
 
 def read_training_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The panel rows of the training window with proximity, mobility and population."""
-    window = materialise(reports.to_panel(read_reports(spark, data_dir, dated=settings.in_window())))
-    network = travel.read_roads(spark, data_dir)
-    nearest = proximity.minutes_to_active(network.edges, _active(window), exclude_self=True)
+    window, network = together(
+        spark,
+        lambda: materialise(reports.to_panel(read_reports(spark, data_dir, dated=settings.in_window()))),
+        lambda: travel.read_roads(spark, data_dir),
+    )
+    nearest = proximity.minutes_to_active(network, _active(window), exclude_self=True)
     per_zone = zone_facts.zone_table(read_static_values(spark, data_dir), MOBILITY_COLUMNS | POPULATION_COLUMNS)
     return features.attach_context(window, nearest, per_zone)
 
@@ -84,11 +88,15 @@ def daily_build(
         read_table(spark, data_dir, name)
     outputs = Outputs(spark, out_dir)
 
-    merged = panel.sitrep_merge(spark, data_dir, outputs.folder)
-    window = panel.publish_panel(merged, outputs, settings)["training_window"]
-    nearest = travel.publish_proximity(travel.read_roads(spark, data_dir, outputs), _active(window), outputs)
-    mobility = context.mobility_clean(spark, data_dir, outputs.folder)
-    population = context.population_merge(spark, data_dir, outputs.folder)
+    panels, network, mobility, population = together(
+        spark,
+        lambda: panel.publish_panel(spark, data_dir, outputs, settings),
+        lambda: travel.read_roads(spark, data_dir, outputs),
+        lambda: context.mobility_clean(spark, data_dir, outputs.folder),
+        lambda: context.population_merge(spark, data_dir, outputs.folder),
+    )
+    window = panels["training_window"]
+    nearest = travel.publish_proximity(network, _active(window), outputs)
     raw = _publish_training(features.attach_context(window, nearest, mobility, population), outputs)
     final = _publish_final(raw, outputs)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.columns import SUSPECTED, ZONE_DAY
+from epizone.concurrency import together
 from epizone.operators import aliases, proximity, roads
 from epizone.operators.shaping import join_lists
 from epizone.plans.inputs import read_reports
@@ -15,10 +16,11 @@ from epizone.sources.tables import read_table
 
 def read_roads(spark: SparkSession, data_dir: str, outputs: Outputs | None = None) -> roads.RoadNetwork:
     """The network of the sound road matrices. The unsound ones are reported to ``outputs``, if given."""
-    numbered = roads.number_rows(read_table(spark, data_dir, "travel_matrix"))
+    matrices, entries = read_table(spark, data_dir, "travel_matrix"), read_table(spark, data_dir, "zone_aliases")
+    network = roads.MatrixNetwork(matrices, entries)
     if outputs:
-        outputs.findings("unsound_matrices", roads.check_matrices(numbered).where(~F.col("is_sound")))
-    return roads.road_network(numbered, read_table(spark, data_dir, "zone_aliases"))
+        outputs.findings("unsound_matrices", network.unsound)
+    return network
 
 
 def _active_zone_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -26,10 +28,25 @@ def _active_zone_days(spark: SparkSession, data_dir: str, settings: Settings) ->
     return proximity.active_rows(suspected.select(*ZONE_DAY, F.col("value").alias(SUSPECTED)), SUSPECTED)
 
 
+def _roads_and_cases(
+    spark: SparkSession, data_dir: str, settings: Settings, outputs: Outputs | None = None
+) -> tuple[roads.RoadNetwork, DataFrame]:
+    network, active = together(
+        spark,
+        lambda: read_roads(spark, data_dir, outputs),
+        lambda: materialise(_active_zone_days(spark, data_dir, settings)),
+    )
+    return network, active
+
+
 def publish_proximity(network: roads.RoadNetwork, active: DataFrame, outputs: Outputs) -> DataFrame:
     """Write the minutes to the nearest other active zone, and report the active zones that have no roads."""
-    outputs.findings("unmatched_active", proximity.off_the_network(active, network.zones))
-    return outputs.table("proximity", proximity.minutes_to_active(network.edges, active, exclude_self=True))
+    nearest, _ = together(
+        outputs.spark,
+        lambda: outputs.table("proximity", proximity.minutes_to_active(network, active, exclude_self=True)),
+        lambda: outputs.findings("unmatched_active", proximity.off_the_network(network, active)),
+    )
+    return nearest
 
 
 def matrix_check(
@@ -52,7 +69,7 @@ def travel_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Turn the road matrices into one edge list under current zone names, and report what was doubtful."""
     outputs = Outputs(spark, out_dir)
     alias_conflicts(spark, data_dir, outputs.folder)
-    return roads.fastest_edges(read_roads(spark, data_dir, outputs).edges)
+    return roads.fastest_edges(read_roads(spark, data_dir, outputs).edges())
 
 
 def nearest_other_active(
@@ -63,19 +80,24 @@ def nearest_other_active(
     This is the feature that the models use. Counting the zone itself would make it 0 wherever it matters.
     """
     outputs = Outputs(spark, out_dir)
-    active = materialise(_active_zone_days(spark, data_dir, settings))
-    return publish_proximity(read_roads(spark, data_dir, outputs), active, outputs)
+    return publish_proximity(*_roads_and_cases(spark, data_dir, settings, outputs), outputs)
 
 
 def nearest_active(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each zone and day, give the road minutes to the nearest zone with cases, the zone itself included."""
-    active = _active_zone_days(spark, data_dir, settings)
-    return proximity.minutes_to_active(read_roads(spark, data_dir).edges, active, exclude_self=False)
+    return proximity.minutes_to_active(*_roads_and_cases(spark, data_dir, settings), exclude_self=False)
+
+
+def nearest_active_by_route(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the minutes to the nearest other zone with cases by the route list, for when a matrix is unsound."""
+    network = roads.RouteNetwork(read_table(spark, data_dir, "route_times"))
+    active = materialise(_active_zone_days(spark, data_dir, settings))
+    return proximity.minutes_to_active(network, active, exclude_self=True)
 
 
 def unmatched_active(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the zones with cases that the road matrices do not know, and that proximity therefore misses."""
-    return proximity.off_the_network(_active_zone_days(spark, data_dir, settings), read_roads(spark, data_dir).zones)
+    return proximity.off_the_network(*_roads_and_cases(spark, data_dir, settings))
 
 
 def active_zones_by_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,11 +41,11 @@ EVER_ACTIVE = f"""
 _ACTIVE = f"{EVER_ACTIVE} AND {IN_WINDOW}"
 
 
-def nearest(active: str, usable_edge: str) -> str:
+def nearest(active: str, usable_edge: str, edges: str = EDGES) -> str:
     """The least minutes over the usable edges to the active zone-days."""
     return f"""
-        WITH edges AS ({EDGES}), active AS ({active}),
-        origins AS (SELECT DISTINCT origin AS zone FROM edges),
+        WITH edges AS ({edges}), active AS ({active}),
+        origins AS (SELECT origin AS zone FROM edges UNION SELECT destination FROM edges),
         days AS (SELECT list(DISTINCT date) FROM active WHERE zone IN (FROM origins)),
         reached AS (
             SELECT origin AS zone, date, min(minutes) AS min_minutes_to_active_zone
@@ -59,6 +59,13 @@ NEAREST_ACTIVE = nearest(_ACTIVE, "true")
 
 NEAREST_OTHER_ACTIVE = nearest(_ACTIVE, "origin <> destination")
 
+_ROUTES = f"""
+    FROM (SELECT {unwrapped("origin")}, {unwrapped("destination")}, travel_minutes FROM route_times)
+    AS routes(origin, destination, minutes) WHERE origin <> '' AND destination <> '' AND isfinite(minutes)
+"""
+
+NEAREST_ACTIVE_BY_ROUTE = nearest(_ACTIVE, "origin <> destination", _ROUTES)
+
 UNMATCHED_ACTIVE = f"SELECT * FROM ({_ACTIVE}) WHERE zone NOT IN (SELECT origin FROM ({EDGES}))"
 
 ACTIVE_ZONE_LISTS = f"""

@@ -14,6 +14,8 @@ RECOMMENDED_CONFIG = {
     # Report lines compress to about four bytes each, so a small split already holds millions of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # One training run compiles more than the default hundred classes, and streams need theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

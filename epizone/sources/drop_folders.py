@@ -1,46 +1,65 @@
 """Delivered files as rows of ``file_path`` and ``payload``, from a folder tree or from its packed table."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.errors import MissingInputError
 from epizone.functions.file_names import is_named
 from epizone.sources import folders
-from epizone.sources.tables import read_table, small_table
+from epizone.sources.tables import SCHEMAS, read_table
 
 LANDING_FOLDER = "landing"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = r"(?:\A|/)[._]"
 
 
 def read_folder_tree(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The files below ``root`` whose names fit a pattern, each whole, with paths relative to ``root``.
-
-    As everywhere in Spark, names that start with a dot or an underscore are uploads in progress and stay unseen.
-    """
+    """The files below ``root`` whose names fit a pattern, each whole, with paths relative to ``root``."""
     if not folders.exists(spark, root):
         raise MissingInputError(f"There is no folder {root}")
-    scan = (
+    prefix = folders.qualified(spark, root).rstrip("/") + "/"
+    scanned = (
         spark.read.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter="{" + ",".join(patterns) + "}")
         .load(root)
-        .select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("payload"))
+        .select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("content").alias("payload"))
     )
-    file_path = _relative_path(F.col("uri"), folders.absolute_path(spark, root)).alias("file_path")
-    filled = scan.select(file_path, "payload")
-    # The scan passes over empty files in silence, but they are in the listing from which it was planned.
-    listed = small_table(spark, ([uri] for uri in scan.inputFiles()), "uri string").select(file_path)
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("payload", F.lit(b""))
-    return filled.unionByName(empty)
-
-
-def _relative_path(uri: Column, root_path: str) -> Column:
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_path.rstrip("/")) + 2))
+    return scanned.where(~F.col("file_path").rlike(_HIDDEN)).unionByName(_passed_over(spark, root, patterns))
+
+
+def _passed_over(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
+    """The files that Spark's readers skip in silence: empty ones, and those named with a leading . or _.
+
+    They were delivered all the same, so the tasks sweep the drop folders for them.
+    """
+    uri = folders.arrow_uri(spark, root)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        paths = [entry.path for entry in file_system.get_file_info(fs.FileSelector(base))]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = fs.FileSystem.from_uri(uri)
+        for top in (entry for batch in batches for entry in file_system.get_file_info(batch[0].to_pylist())):
+            for entry in [top] if top.is_file else file_system.get_file_info(fs.FileSelector(top.path, recursive=True)):
+                file_path = entry.path.removeprefix(base).lstrip("/")
+                skipped = entry.is_file and (entry.size == 0 or re.search(_HIDDEN, file_path))
+                if skipped and any(fnmatchcase(entry.base_name, pattern) for pattern in patterns):
+                    with file_system.open_input_file(entry.path) as content:
+                        yield pa.record_batch({"file_path": [file_path], "payload": [content.read()]})
+
+    tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
+    spread = tops.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(sweep, SCHEMAS["landing_files"])
 
 
 def read_landing(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:

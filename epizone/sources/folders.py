@@ -1,5 +1,6 @@
 """Folders on the cluster's shared storage, reached through Hadoop so that any file system will do."""
 
+import re
 import tempfile
 import uuid
 
@@ -27,10 +28,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme and host."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, and with its file system's scheme and host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address by which Arrow's file systems, which tasks can use, know the path."""
+    file_system, location = _locate(spark, path)
+    return re.sub(r"\As3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def shared_folder(spark: SparkSession) -> str:

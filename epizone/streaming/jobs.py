@@ -26,10 +26,10 @@ from epizone.streaming.report_store import ReportStore
 
 def follow_reports(data_dir: str, outputs: Outputs, inbox: Inbox, kept: Sequence[views.View] = ()) -> ReportStore:
     """Merge the arriving report lines into the store, keeping any number of views current on the way."""
-    store = ReportStore(outputs, kept)
-    # Progress is kept per set of views, so that a view added later starts from the first file.
-    checkpoint = outputs.path("-".join(["progress/reports", *sorted(view.name for view in kept)]))
-    inbox.drain(outputs.spark, data_dir, "sitrep_lines", checkpoint, store.take_in)
+    # Each set of views has its own folder, so jobs can share ``out_dir``, and a new view starts from the first file.
+    own = Outputs(outputs.spark, outputs.path("_".join(["stream_reports", *sorted(view.name for view in kept)])))
+    store = ReportStore(own, kept)
+    inbox.drain(own.spark, data_dir, "sitrep_lines", own.path("progress"), store.take_in)
     return store
 
 
@@ -56,8 +56,8 @@ def stream_proximity_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
     """Keep the minutes to the nearest other active zone current. The roads are read once, at the start."""
-    edges = materialise(travel.read_roads(spark, data_dir).edges)
-    return _follow_view(data_dir, Outputs(spark, out_dir), inbox, views.proximity_view(edges))
+    outputs = Outputs(spark, out_dir)
+    return _follow_view(data_dir, outputs, inbox, views.proximity_view(travel.read_roads(spark, data_dir, outputs)))
 
 
 def stream_epidemic_curve(
@@ -96,10 +96,10 @@ def stream_briefings(
     """Brief each bulletin as it arrives. The known zones are read once, at the start."""
     outputs = Outputs(spark, out_dir)
     gazetteer = Gazetteer(read_snapshot(spark, data_dir))
-    stored = DerivedTable(spark, outputs.path("current_briefings"), briefings.BRIEFING_SCHEMA, ["source"])
+    stored = DerivedTable(spark, outputs.path("stream_briefings/briefings"), briefings.BRIEFING_SCHEMA, ["source"])
 
     def take_in(files: DataFrame, _: int) -> None:
         stored.put(briefings.brief(briefings.select_bulletins(files), gazetteer))
 
-    inbox.drain(spark, data_dir, "bulletins", outputs.path("progress/briefings"), take_in)
+    inbox.drain(spark, data_dir, "bulletins", outputs.path("stream_briefings/progress"), take_in)
     return join_lists(stored.read())
