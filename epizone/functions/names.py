@@ -30,14 +30,17 @@ _ZONE_TITLE = f"(?iu)zone de sant[eé][{WHITE_SPACE}]*"
 _UNSAFE_RUN = "[^a-z0-9]+"
 
 
-@F.arrow_udf(StringType())
-def fold(text: pa.Array) -> pa.Array:
+def _fold_batch(texts: pa.Array) -> pa.Array:
+    ascii_only = pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), "[^[:ascii:]]+", "")
+    return pc.ascii_title(pc.ascii_trim(ascii_only, WHITE_SPACE))
+
+
+def fold(text: Column) -> Column:
     """Reduce text to trimmed, title-cased ASCII: ``nord-équateur`` becomes ``Nord-Equateur``.
 
     Spark has no Unicode decomposition, so this runs as Arrow kernels over whole batches.
     """
-    ascii_only = pc.replace_substring_regex(pc.utf8_normalize(text, "NFKD"), "[^[:ascii:]]+", "")
-    return pc.ascii_title(pc.ascii_trim(ascii_only, WHITE_SPACE))
+    return F.arrow_udf(_fold_batch, StringType())(text)
 
 
 def clean_zone_name(name: Column) -> Column:

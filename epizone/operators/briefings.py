@@ -31,21 +31,21 @@ def _ratio() -> Column:
 
 def with_counts(bulletins: DataFrame) -> DataFrame:
     """Add the first case and death totals that the text gives, and their ratio."""
-    body = F.col("body")
-    return bulletins.withColumns(
-        {"total_cases": prose.count_before(body, "confirmed cases"), "total_deaths": prose.count_before(body, "deaths")}
-    ).withColumn("case_fatality_ratio", _ratio().cast("double"))
+    totals = {
+        "total_cases": prose.count_before(F.col("body"), "confirmed cases"),
+        "total_deaths": prose.count_before(F.col("body"), "deaths"),
+    }
+    return bulletins.withColumns(totals).withColumn("case_fatality_ratio", _ratio().cast("double"))
 
 
 def with_flags(bulletins: DataFrame) -> DataFrame:
     """Add the lists of severity and border terms that the text uses."""
-    text = F.lower("body")
-    return bulletins.withColumns(
-        {
-            "severity_flags": prose.terms_in(text, prose.SEVERITY_TERMS),
-            "cross_border_mentions": prose.terms_in(text, prose.BORDER_TERMS),
-        }
-    )
+    flags = {
+        "severity_flags": prose.terms_in(F.col("_lowered"), prose.SEVERITY_TERMS),
+        "cross_border_mentions": prose.terms_in(F.col("_lowered"), prose.BORDER_TERMS),
+    }
+    # As a column of its own, the text is lower-cased once and not once per term.
+    return bulletins.withColumn("_lowered", F.lower("body")).withColumns(flags).drop("_lowered")
 
 
 def _summary() -> Column:

@@ -116,9 +116,8 @@ def density_curves(values: DataFrame, n_points: int) -> DataFrame:
         )
     )
     x = low + step * (F.col("point_no") - 1)
-    first_point = F.floor((F.col("centre") - _KERNEL_REACH * bandwidth - low) / step) + 1
-    last_point = F.ceil((F.col("centre") + _KERNEL_REACH * bandwidth - low) / step) + 1
-    in_reach = F.sequence(F.greatest(first_point, F.lit(1)), F.least(last_point, F.lit(n_points)))
+    place, reach = (F.col("centre") - low) / step + 1, _KERNEL_REACH * bandwidth / step
+    in_reach = F.sequence(F.floor(F.greatest(place - reach, F.lit(1))), F.ceil(F.least(place + reach, F.lit(n_points))))
     masses = (
         values.join(F.broadcast(grids), "metric")
         .groupBy(*grids.columns, F.floor((F.col("value") - low) / (bandwidth * _MERGE_WIDTH)))

@@ -13,12 +13,11 @@ from epizone.operators.shaping import keys_first
 NEUTRAL_GROWTH = 1.0
 
 
-def attach_context(panel: DataFrame, proximity: DataFrame, *zone_tables: DataFrame) -> DataFrame:
-    """Add proximity and per-zone figures to each panel row. No row is dropped or doubled, and nothing filled."""
-    table = panel.join(proximity, list(ZONE_DAY), "left")
-    for zone_table in zone_tables:
-        table = table.join(zone_table, "zone", "left")
-    return keys_first(table, ZONE_DAY)
+def attach_context(panel: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Add tables with a row per zone, or per zone and date. No row is dropped or doubled, and nothing is filled."""
+    for source in sources:
+        panel = panel.join(source, [key for key in ZONE_DAY if key in source.columns], "left")
+    return keys_first(panel, ZONE_DAY)
 
 
 def attach_growth(table: DataFrame, ratios: DataFrame) -> DataFrame:

@@ -1,91 +1,134 @@
 """Finding every known zone name in every text, without comparing each text with each name."""
 
+from collections.abc import Callable
+
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from epizone.operators.joins import lookup
 from epizone.sources.folders import materialise
 
 # An automaton over this many characters takes up to about 100 MB in each Python worker.
 MAX_BROADCAST_CHARS = 2_000_000
+# 64 MB, which passes about one stretch in a thousand at ten million names.
+MAX_FILTER_WORDS = 2**23
+
+_PIECE_CHARS = 4096
+_HASH_BASE = 0x9E3779B97F4A7C15
 
-_PIECE_CHARS = 256
-_ANCHOR_CHARS = 6
+Tagger = Callable[[DataFrame], DataFrame]
 
 
 class Gazetteer:
     """Matches the names in a table's ``zone`` column as substrings, ignoring case.
 
     Names that together fit ``max_broadcast_chars`` are broadcast as an Aho-Corasick automaton, and the texts
-    are not shuffled. More names than that are matched by joins. Both ways are exact and read whole texts.
+    are not shuffled. More names than that are matched by a join. Both ways are exact and read whole texts.
     """
 
     def __init__(self, zones: DataFrame, max_broadcast_chars: int = MAX_BROADCAST_CHARS) -> None:
-        self._names = zones.where(F.col("zone") != "").select("zone", F.lower("zone").alias("needle"))
-        self._n_chars = self._names.agg(F.zeroifnull(F.sum(F.length("needle")))).first()[0]
-        self._scanner = _broadcast_scanner(self._names) if 0 < self._n_chars <= max_broadcast_chars else None
+        names = zones.where(F.col("zone") != "").select("zone", F.lower("zone").alias("needle"))
+        n_chars = names.agg(F.sum(F.length("needle"))).first()[0]
+        if n_chars is None:
+            self._tagger = _tag_nothing
+        elif n_chars <= max_broadcast_chars:
+            self._tagger = _automaton_tagger(names)
+        else:
+            self._tagger = _join_tagger(names)
 
     def tag(self, texts: DataFrame) -> DataFrame:
         """Add the sorted ``affected_zones`` named in each ``body``. The column ``source`` must be unique."""
-        none = F.array().cast("array<string>")
-        if self._n_chars == 0:
-            return texts.withColumn("affected_zones", none)
-        if self._scanner:
-            return texts.withColumn("affected_zones", self._scanner(F.lower("body")))
-        mentions = _join_mentions(texts, self._names)
-        found = mentions.groupBy("source").agg(F.sort_array(F.collect_list("zone")).alias("affected_zones"))
-        return texts.join(found, "source", "left").withColumn("affected_zones", F.coalesce("affected_zones", none))
+        return self._tagger(texts)
+
+
+def _tag_nothing(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("affected_zones", F.array().cast("array<string>"))
 
 
-def _broadcast_scanner(names: DataFrame):
+def _automaton_tagger(names: DataFrame) -> Tagger:
     automaton = ahocorasick.Automaton()
     for zone, needle in names.collect():
         automaton.add_word(needle, (*automaton.get(needle, ()), zone))
     automaton.make_automaton()
     shared = names.sparkSession.sparkContext.broadcast(automaton)
 
-    @F.arrow_udf(ArrayType(StringType()))
-    def scan(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<string>")
+    def zones_in(texts: pa.Array) -> pa.Array:
         search = shared.value.iter
         found = [sorted({zone for _, zones in search(text or "") for zone in zones}) for text in texts.to_pylist()]
         return pa.array(found, pa.list_(pa.string()))
 
-    return scan
+    return lambda texts: texts.withColumn("affected_zones", zones_in(F.lower("body")))
 
 
-def _join_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct pairs of ``source`` and ``zone``, by two equi-joins.
+def _filter_bits(data: bytes, starts: np.ndarray, ends: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a Bloom filter, and three bits in it, that stand for each stretch of the data.
 
-    The first looks up the few characters at each text position among the openings of the names, and learns
-    how long a name starting there could be. The second looks up just those stretches among the whole names.
-    Names that open alike share one row, so a common opening such as "nord-" multiplies nothing.
+    The hash is a polynomial in the bytes, so running sums give that of any stretch in constant time.
     """
-    length = F.length("needle")
-    anchor = F.substring("needle", 1, _ANCHOR_CHARS).alias("anchor")
-    longest, anchor_sizes = names.agg(F.max(length), F.collect_set(F.length(anchor))).first()
-    openings = names.groupBy(anchor).agg(F.collect_set(length).alias("lengths"))
-
-    # Overlapping pieces spread a long text over many tasks and keep each substring call short.
-    cut = rf"(?s)(?=(.{{1,{_PIECE_CHARS + longest - 1}}})).{{1,{_PIECE_CHARS}}}"
-    piece_key = ["source", "piece_no"]
-    pieces = materialise(
-        texts.select("source", F.posexplode(F.regexp_extract_all(F.lower("body"), F.lit(cut))))
-        .toDF(*piece_key, "piece")
-        .repartition(*piece_key)
+    powers, inverses = (
+        np.full(len(data), base, np.uint64).cumprod() for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
     )
-    positions = (
-        pieces.withColumn("start", F.explode(F.sequence(F.lit(1), F.least(F.length("piece"), F.lit(_PIECE_CHARS)))))
-        .withColumn("size", F.explode(F.lit(anchor_sizes)))
-        .select(*piece_key, "start", F.substr("piece", "start", "size").alias("anchor"))
-    )
-    stretches = materialise(
-        lookup(positions, openings, "anchor", [*piece_key, "start"], "inner")
-        .join(pieces, piece_key)
-        .withColumn("length", F.explode("lengths"))
-        .select("source", F.substr("piece", "start", "length").alias("needle"))
-        .distinct()
-    )
-    return lookup(stretches, names, "needle", ["source"], "inner").select("source", "zone")
+    sums = np.insert(np.cumsum(np.frombuffer(data, np.uint8) * powers), 0, 0)
+    hashes = (sums[ends] - sums[starts]) * (inverses[starts] * np.uint64(_HASH_BASE))
+    bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in (22, 28, 34)])
+    return (hashes >> 40).view(np.int64) & (n_words - 1), bits.view(np.int64)
+
+
+def _bloom_filter(names: DataFrame, n_words: int) -> np.ndarray:
+    """The filter of all needles. The executors build it, and only its words are gathered."""
+
+    @F.arrow_udf("word bigint, bits bigint")
+    def place(needles: pa.Array) -> pa.Array:
+        each = needles.to_pylist()
+        bounds = np.cumsum([0, *map(len, each)])
+        word, bits = _filter_bits(b"".join(each), bounds[:-1], bounds[1:], n_words)
+        return pa.StructArray.from_arrays([word, bits], ["word", "bits"])
+
+    places = names.select(place("needle").alias("place")).select("place.*")
+    filled = places.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _join_tagger(names: DataFrame) -> Tagger:
+    """Joins the names to the stretches of text that could be one.
+
+    A Bloom filter of bounded size keeps nearly all other stretches out of the shuffle. It never rejects a
+    name, so when there are too many for it, the join grows but its result stays the same.
+    """
+    names = names.withColumn("needle", F.col("needle").cast("binary"))
+    n_names, lengths = names.agg(F.count("*"), F.collect_set(F.length("needle"))).first()
+    n_words = min(2 << n_names.bit_length(), MAX_FILTER_WORDS)
+    shared = names.sparkSession.sparkContext.broadcast(_bloom_filter(names, n_words))
+
+    def candidates(piece: bytes) -> list[bytes]:
+        starts = np.arange(len(piece))[:, None]
+        ends = np.minimum(starts + lengths, len(piece))
+        word, bits = _filter_bits(piece, starts, ends, n_words)
+        passed = shared.value[word] & bits == bits
+        return list({piece[start:end] for start, end in zip(passed.nonzero()[0], ends[passed])})
+
+    @F.arrow_udf("array<binary>")
+    def candidates_in(pieces: pa.Array) -> pa.Array:
+        return pa.array(map(candidates, pieces.to_pylist()), pa.list_(pa.binary()))
+
+    def tag(texts: DataFrame) -> DataFrame:
+        # Long texts are cut into pieces that overlap by the longest name.
+        cut = rf"(?s)(?=(.{{1,{_PIECE_CHARS + max(lengths)}}})).{{1,{_PIECE_CHARS}}}"
+        pieces = texts.select("source", F.explode(F.regexp_extract_all(F.lower("body"), F.lit(cut))).alias("piece"))
+        stretches = materialise(
+            pieces.select("source", F.explode(candidates_in(F.col("piece").cast("binary"))).alias("needle")).distinct()
+        )
+        found = (
+            lookup(stretches, names, "needle", ["source"], "inner")
+            .groupBy("source")
+            .agg(F.sort_array(F.collect_list("zone")).alias("affected_zones"))
+        )
+        return texts.join(found, "source", "left").withColumn("affected_zones", F.coalesce("affected_zones", F.array()))
+
+    return tag

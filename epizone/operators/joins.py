@@ -16,15 +16,18 @@ def lookup(
     """Join ``details``, which has few rows per key, to ``rows``, in which any key may be hot.
 
     One pass without a shuffle finds the keys that hold over ``HOT_SHARE`` of the rows; there are at most a
-    hundred. Their rows, and those without a key, are salted over all partitions, and only their details are
-    copied. The salt is a hash of the ``spread_by`` columns, so a retried task sends each row the same way.
+    hundred. Their rows are salted over all partitions, and only their details are copied.
+    The salt is a hash of the ``spread_by`` columns, so a retried task sends each row the same way.
     Nothing is assumed to be small, but Spark remains free to broadcast a side that it has measured.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join must be left or inner, not {how}")
-    hot_keys = [value for value in rows.freqItems([key], HOT_SHARE).first()[0] if value is not None]
+    if rows.schema[key].dataType != details.schema[key].dataType:
+        raise TypeError(f"The key {key} must have the same type on both sides")
+    # Keys are counted by their hashes, which have a fixed size and exist for null too.
+    hot_hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
     n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys), n_salts).otherwise(1)
+    salts = F.when(F.xxhash64(key).isin(hot_hashes), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = details.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -18,21 +18,27 @@ def _is_active_on(day: Column) -> Column:
     return F.bit_get("active_days", day) == 1
 
 
-def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: bool) -> DataFrame:
-    """For each zone of the network, on each day on which one of them is active, the minutes to the nearest.
+def _activity(active: DataFrame) -> DataFrame:
+    """Each zone's active days as one bit mask per month. Joined to zone-days, every road would be repeated."""
+    mask = F.bit_or(F.expr("shiftleft(1L, dayofmonth(date))")).alias("active_days")
+    return active.groupBy("zone", F.trunc("date", "month").alias("month")).agg(mask)
 
-    The minutes are null if no single road leads to an active zone. Joining roads to zone-days would multiply
-    them by the number of days, so a zone's active days travel as one bit mask per month, and are unfolded
-    only after each origin's roads have been reduced.
-    """
-    activity = active.groupBy("zone", F.trunc("date", "month").alias("month")).agg(
-        F.bit_or(F.expr("shiftleft(1L, dayofmonth(date))")).alias("active_days")
-    )
+
+def _reach(network: RoadNetwork, activity: DataFrame, exclude_self: bool) -> DataFrame:
+    """Per origin and month, the least minutes to an active zone on each day of the month."""
     edges = network.edges(towards=activity)
     if exclude_self:
         edges = edges.where(F.col("origin") != F.col("destination"))
     least = (F.min(F.when(_is_active_on(F.lit(day)), F.col("minutes"))) for day in _DAYS_OF_MONTH)
-    reach = edges.groupBy(F.col("origin").alias("zone"), "month").agg(F.array(*least).alias("least_by_day"))
+    return edges.groupBy(F.col("origin").alias("zone"), "month").agg(F.array(*least).alias("least_by_day"))
+
+
+def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: bool) -> DataFrame:
+    """For each zone of the network, on each day on which one of them is active, the minutes to the nearest.
+
+    The minutes are null if no single road leads to an active zone.
+    """
+    activity = _activity(active)
     # One entry per month of the outbreak.
     calendar = (
         activity.join(network.zones, "zone", "left_semi")
@@ -42,7 +48,7 @@ def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: boo
     )
     return (
         network.zones.select("zone", F.inline(calendar.scalar()))
-        .join(reach, ["zone", "month"], "left")
+        .join(_reach(network, activity, exclude_self), ["zone", "month"], "left")
         .withColumn("day", F.explode(F.lit(_DAYS_OF_MONTH)))
         .where(_is_active_on(F.col("day")))
         .select(
@@ -53,6 +59,14 @@ def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: boo
     )
 
 
+def with_minutes_to_active(rows: DataFrame, network: RoadNetwork, active: DataFrame, exclude_self: bool) -> DataFrame:
+    """Add to zone-days what a left join to ``minutes_to_active`` would, from one row per zone."""
+    months = F.map_from_entries(F.collect_list(F.struct("month", "least_by_day"))).alias("_months")
+    per_zone = _reach(network, _activity(active), exclude_self).groupBy("zone").agg(months)
+    minutes = F.element_at(F.try_element_at("_months", F.trunc("date", "month")), F.dayofmonth("date"))
+    return rows.join(per_zone, "zone", "left").select(*rows.columns, minutes.alias(PROXIMITY))
+
+
 def off_the_network(network: RoadNetwork, active: DataFrame) -> DataFrame:
     """The active rows whose zone the roads do not know, and that is therefore invisible to its neighbours."""
     return active.join(network.zones, "zone", "left_anti")

@@ -24,13 +24,12 @@ def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     All files count as one delivery. Those that cannot be loaded are listed. Returns each table's row count.
     """
-    files = read_landing(spark, data_dir, ["*.csv", "*.txt", "*.geojson"])
-    parsed = materialise(csv_files.parse_files(files.where(csv_files.is_one_of("*.csv"))))
+    parsed = materialise(csv_files.parse_files(read_landing(spark, data_dir, ["*.csv"])))
     outputs = Outputs(spark, out_dir)
     outputs.findings("skipped_files", csv_files.unusable_files(parsed))
 
     def whole_texts(pattern: str, column: str) -> DataFrame:
-        texts = files.where(csv_files.is_one_of(pattern))
+        texts = read_landing(spark, data_dir, [pattern])
         return texts.select(F.col("file_path").alias("file_name"), decode_text(F.col("payload")).alias(column))
 
     builders = {
@@ -57,8 +56,9 @@ def daily_build_from_files(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     jdbc_url: str | None = None,
+    catalog_schema: str | None = None,
 ) -> DataFrame:
     """Run the daily build straight from the CSV files in the drop folders."""
     outputs = Outputs(spark, out_dir)
     landing_ingest(spark, data_dir, outputs.folder)
-    return daily_build(spark, outputs.path(TABLES_FOLDER), outputs.folder, settings, jdbc_url)
+    return daily_build(spark, outputs.path(TABLES_FOLDER), outputs.folder, settings, jdbc_url, catalog_schema)

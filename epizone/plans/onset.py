@@ -1,12 +1,13 @@
 """Jobs that predict whether a zone will report new confirmed cases in the coming week."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.columns import CONFIRMED, ONSET_FEATURES, ONSET_LABEL, ZONE_DAY
+from epizone.concurrency import together
 from epizone.functions.risk import percent_display, risk_label
 from epizone.models import evaluation
 from epizone.models.classifiers import MODEL_NAMES, OnsetModels, balancing_weights, check_model_names
@@ -96,7 +97,7 @@ def onset_network(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def train_and_evaluate(dataset: DataFrame, first_test_day: date, model_dir: str) -> DataFrame:
     """Fit both models on a labelled dataset, save them in ``model_dir``, and judge them on the test rows.
 
-    Returns one scorecard per model. It is written next to the models, as is a report per class.
+    Returns one scorecard per model. It is written next to the models, as are a report per class and the log loss.
     """
     spark = dataset.sparkSession
     train, test = split_by_date(dataset, first_test_day)
@@ -104,10 +105,18 @@ def train_and_evaluate(dataset: DataFrame, first_test_day: date, model_dir: str)
     models.save(spark, model_dir)
     scored = {name: materialise(models.predict(test, name).select("label", "probability")) for name in MODEL_NAMES}
     outputs = Outputs(spark, model_dir)
-    outputs.table("class_report", stack("model", {name: evaluation.class_report(scored[name]) for name in scored}))
     train_rows = F.lit(models.scaler.n_rows).cast("bigint").alias("train_rows")
-    cards = {name: evaluation.scorecard(scored[name]).select(train_rows, "*") for name in scored}
-    return outputs.table("scorecard", stack("model", cards))
+
+    def publish(name: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return outputs.table(name, stack("model", {model: measure(rows) for model, rows in scored.items()}))
+
+    cards, _, _ = together(
+        spark,
+        lambda: publish("scorecard", lambda rows: evaluation.scorecard(rows).select(train_rows, "*")),
+        lambda: publish("class_report", evaluation.class_report),
+        lambda: publish("probability_quality", evaluation.probability_quality),
+    )
+    return cards
 
 
 def onset_training(

@@ -16,6 +16,8 @@ from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table, small_table
 
 DAILY_INPUTS = ("sitrep_lines", "static_lines", "travel_matrix", "zone_aliases")
+RAW_TABLE = "training_table_raw"
+FINAL_TABLE = "training_table_final"
 # The columns by which to tell whether a training row got anything from a source.
 ATTACHED_SOURCES = {
     "proximity": [PROXIMITY],
@@ -35,9 +37,9 @@ def read_training_rows(spark: SparkSession, data_dir: str, settings: Settings) -
         lambda: materialise(reports.to_panel(read_reports(spark, data_dir, dated=settings.in_window()))),
         lambda: travel.read_roads(spark, data_dir),
     )
-    nearest = proximity.minutes_to_active(network, _active(window), exclude_self=True)
+    rows = proximity.with_minutes_to_active(window, network, _active(window), settings.exclude_self)
     per_zone = zone_facts.zone_table(read_static_values(spark, data_dir), MOBILITY_COLUMNS | POPULATION_COLUMNS)
-    return features.attach_context(window, nearest, per_zone)
+    return features.attach_context(rows, per_zone)
 
 
 def _publish_training(rows: DataFrame, outputs: Outputs) -> DataFrame:
@@ -78,11 +80,13 @@ def daily_build(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     jdbc_url: str | None = None,
+    catalog_schema: str | None = None,
 ) -> DataFrame:
     """Run the daily job: from the raw inputs to the two database-ready training tables.
 
-    Every stage is written, and the next one reads only what this run wrote; a failure ends the job. With
-    ``jdbc_url`` both tables are also refreshed in that database. Returns them stacked under ``table_name``.
+    Every stage is written, and the next one reads only what this run wrote; a failure ends the job. Both tables
+    are also refreshed in the database at ``jdbc_url`` and in Spark's ``catalog_schema``, if those are given.
+    Returns them stacked under ``table_name``.
     """
     for name in DAILY_INPUTS:
         read_table(spark, data_dir, name)
@@ -96,13 +100,18 @@ def daily_build(
         lambda: context.population_merge(spark, data_dir, outputs.folder),
     )
     window = panels["training_window"]
-    nearest = travel.publish_proximity(network, _active(window), outputs)
-    raw = _publish_training(features.attach_context(window, nearest, mobility, population), outputs)
-    final = _publish_final(raw, outputs)
-
-    tables = {"training_table_raw": raw, "training_table_final": final}
-    stored = {name: outputs.table(name, sheets.database_ready(rows)) for name, rows in tables.items()}
-    if jdbc_url:
-        for name, rows in stored.items():
-            database.refresh_table(rows, jdbc_url, name)
+    nearest = travel.publish_proximity(network, _active(window), outputs, settings.exclude_self)
+    table = _publish_training(features.attach_context(window, nearest, mobility, population), outputs)
+    raw, final = together(
+        spark,
+        lambda: outputs.table(RAW_TABLE, sheets.database_ready(table)),
+        lambda: outputs.table(FINAL_TABLE, sheets.database_ready(_publish_final(table, outputs))),
+    )
+
+    stored = {RAW_TABLE: raw, FINAL_TABLE: final}
+    for name, rows in stored.items():
+        if jdbc_url:
+            database.refresh_jdbc_table(rows, jdbc_url, name)
+        if catalog_schema:
+            database.refresh_catalog_table(rows, catalog_schema, name)
     return stack("table_name", stored)

@@ -39,11 +39,13 @@ def _roads_and_cases(
     return network, active
 
 
-def publish_proximity(network: roads.RoadNetwork, active: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the minutes to the nearest other active zone, and report the active zones that have no roads."""
+def publish_proximity(
+    network: roads.RoadNetwork, active: DataFrame, outputs: Outputs, exclude_self: bool = True
+) -> DataFrame:
+    """Write the minutes to the nearest active zone, and report the active zones that have no roads."""
     nearest, _ = together(
         outputs.spark,
-        lambda: outputs.table("proximity", proximity.minutes_to_active(network, active, exclude_self=True)),
+        lambda: outputs.table("proximity", proximity.minutes_to_active(network, active, exclude_self)),
         lambda: outputs.findings("unmatched_active", proximity.off_the_network(network, active)),
     )
     return nearest

@@ -1,5 +1,7 @@
 """Jobs that follow the outbreak over time: growth, daily totals and the worst-hit zones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,11 @@ def fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.fatality_by_date(counts, read_report_dates(spark, data_dir))
 
 
-def daily_mean_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_mean_trend(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    metrics: Sequence[str] = (CONFIRMED, NEW_CONFIRMED),
+) -> DataFrame:
     """Give the mean confirmed cases per reporting zone on each day of the training window, with a 95% band."""
-    return trends.daily_means(read_reports(spark, data_dir, [CONFIRMED, NEW_CONFIRMED], settings.in_window()))
+    return trends.daily_means(read_reports(spark, data_dir, metrics, settings.in_window()))

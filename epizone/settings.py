@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Settings:
-    """Facts about the outbreak that cannot be read from the tables.
+    """Facts and choices that cannot be read from the tables.
 
     Attributes:
         window_start: First day of the training window, the period with dense reporting.
@@ -19,6 +19,8 @@ class Settings:
         cutover: Lines received before this moment are history; the rest are the new delivery.
         epicentre: The zone to which travel times are measured.
         country: The name under which national figures are reported.
+        exclude_self: Whether the training tables measure proximity to other zones only. If not, it is 0 for
+            every zone that has cases itself.
     """
 
     window_start: date = date(2026, 5, 14)
@@ -28,6 +30,7 @@ class Settings:
     cutover: datetime = datetime(2026, 7, 15, tzinfo=timezone.utc)
     epicentre: str = "Zandoru"
     country: str = "PAYS"
+    exclude_self: bool = True
 
     def __post_init__(self) -> None:
         if self.window_end < self.window_start:

@@ -1,4 +1,4 @@
-"""Refreshing tables in an SQL database."""
+"""Refreshing tables in an SQL database or in Spark's catalog."""
 
 from pyspark.sql import DataFrame
 
@@ -6,10 +6,16 @@ MAX_CONNECTIONS = 16
 ROWS_PER_INSERT = 10_000
 
 
-def refresh_table(rows: DataFrame, jdbc_url: str, name: str, connections: int = MAX_CONNECTIONS) -> None:
+def refresh_jdbc_table(rows: DataFrame, jdbc_url: str, name: str, connections: int = MAX_CONNECTIONS) -> None:
     """Create the table if it is absent, else replace all its rows and keep its indexes and grants.
 
     Each connection commits on its own, so readers may see a partly loaded table. Running again repairs it.
+    The table keeps its columns, so one that is new in ``rows`` has to be added to it first.
     """
     options = {"truncate": "true", "numPartitions": str(connections), "batchsize": str(ROWS_PER_INSERT)}
     rows.write.jdbc(jdbc_url, name, mode="overwrite", properties=options)
+
+
+def refresh_catalog_table(rows: DataFrame, schema: str, name: str) -> None:
+    """Create the table in an existing schema, or replace it. Its columns may differ from the last time."""
+    rows.write.saveAsTable(f"{schema}.{name}", mode="overwrite")

@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",

@@ -113,9 +113,11 @@ def _static_lines(rng):
 
 
 def _travel_matrix(rng):
+    def cells(row, width):
+        return [0.0 if n == row else rng.choice([None, math.nan, math.inf, *range(5, 400, 17)]) for n in range(width)]
+
     def matrix(matrix_id, names):
-        cell = lambda i, j: 0.0 if i == j else rng.choice([None, math.nan, math.inf, *range(5, 400, 17)])
-        return [(matrix_id, 200 * i - 500, name, [cell(i, j) for j in range(len(names))]) for i, name in enumerate(names)]
+        return [(matrix_id, 200 * row - 500, name, cells(row, len(names))) for row, name in enumerate(names)]
 
     return [
         *matrix(1, [*ZONES[:-2], None, "NA"]),

@@ -4,19 +4,24 @@ import random
 
 import pytest
 
-from epizone.operators.gazetteer import MAX_BROADCAST_CHARS, Gazetteer
+from epizone.operators.gazetteer import MAX_BROADCAST_CHARS, MAX_FILTER_WORDS, Gazetteer
 from epizone.plans import bulletins
 
 
-@pytest.mark.parametrize("limit", [MAX_BROADCAST_CHARS, 0], ids=["broadcast", "joined"])
-def test_both_ways_of_matching_agree_with_trying_every_name(table, many_partitions, limit):
+@pytest.mark.parametrize(
+    "limit, filter_words",
+    [(MAX_BROADCAST_CHARS, MAX_FILTER_WORDS), (0, MAX_FILTER_WORDS), (0, 1)],
+    ids=["broadcast", "joined", "joined with a saturated filter"],
+)
+def test_matching_agrees_with_trying_every_name(table, many_partitions, monkeypatch, limit, filter_words):
+    monkeypatch.setattr("epizone.operators.gazetteer.MAX_FILTER_WORDS", filter_words)
     rng = random.Random(9)
 
     def scribble(length):
         return "".join(rng.choices([*"aaAbbBéÉİ .\n", "\N{AMBULANCE}"], k=length))
 
-    texts = {f"T{number}": scribble(length) for number, length in enumerate([0, 1, 5, 255, 256, 257, 600, 3000])}
-    from_the_texts = [texts["T7"][250:262], texts["T7"][200:700], texts["T7"][-9:], texts["T2"] + "x"]
+    texts = {f"T{number}": scribble(length) for number, length in enumerate([0, 1, 5, 4095, 4096, 4097, 600, 9000])}
+    from_the_texts = [texts["T7"][4090:4102], texts["T7"][4000:4500], texts["T7"][-9:], texts["T2"] + "x"]
     names = {scribble(rng.randrange(9)) for _ in range(200)}.union(from_the_texts)
     gazetteer = Gazetteer(table("zone string", ([name] for name in names)), limit)
     tagged = gazetteer.tag(table("source string, body string", texts.items()))

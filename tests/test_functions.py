@@ -82,7 +82,8 @@ def test_name_patterns_know_only_the_star(check):
 
 def test_fold_agrees_with_unicode_decomposition(evaluate):
     texts = garble([*"aZ éÉœß-'2\t", "e\N{COMBINING ACUTE ACCENT}", *"ﬁ½™Ａ北İ", "\N{NO-BREAK SPACE}", BOM])
-    expected = [unicodedata.normalize("NFKD", text).encode("ascii", "ignore").strip().title().decode() for text in texts]
+    decomposed = (unicodedata.normalize("NFKD", text) for text in texts)
+    expected = ["".join(filter(str.isascii, text)).strip().title() for text in decomposed]
     assert evaluate(names.fold, [*texts, None]) == [*expected, None]
 
 

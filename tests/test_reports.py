@@ -1,6 +1,7 @@
 """Settling reports and aligning metrics."""
 
 import random
+from datetime import date
 from functools import reduce
 
 import pytest
@@ -10,6 +11,7 @@ from epizone.errors import DataQualityError, MissingInputError
 from epizone.operators import reports, responses, shaping, sheets, zone_facts
 from epizone.plans import context, panel
 from epizone.plans.inputs import read_reports
+from epizone.sources.outputs import Outputs
 from epizone.sources.tables import SCHEMAS
 from tests.awkward import day, line, write_tables
 from tests.comparing import rows_of
@@ -79,6 +81,15 @@ def test_csv_export_is_ordered_across_files_and_replaces_the_old_one(spark, smal
     assert written == sorted(row[:2] for row in lines)
 
 
+def test_csv_round_trip_keeps_every_character_date_and_number(spark, table, tmp_path):
+    rng = random.Random(4)
+    names = {"".join(rng.choices([*'a",#\\ \t\r\n\0é', "null"], k=rng.randrange(1, 6))) for _ in range(1500)}
+    dates = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31), None]
+    rows = [(name, rng.choice(dates), rng.choice([None, 0.0, 5e-324, rng.random() * 1e300])) for name in names]
+    written = table("zone string, date date, value double", rows)
+    assert rows_of(Outputs(spark, tmp_path).csv("odd", written)) == rows_of(written)
+
+
 def test_missing_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="sitrep_lines"):
         panel.sitrep_merge(spark, str(tmp_path))

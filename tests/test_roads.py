@@ -50,7 +50,12 @@ def test_matrix_of_several_blocks_agrees_with_brute_force(table, many_partitions
         for when, hit in active.items()
     ]
     rows = table("zone string, date date", [(zones[j], when) for when, hit in active.items() for j in hit])
-    assert rows_of(proximity.minutes_to_active(matrix_network(table, minutes), rows, True)) == sorted(expected)
+    network = matrix_network(table, minutes)
+    assert rows_of(proximity.minutes_to_active(network, rows, exclude_self=True)) == sorted(expected)
+
+    expected += [("Z1", day(2), None), ("Z1", day(200), None), ("Elsewhere", day(1), None)]
+    asked = table("zone string, date date", [row[:2] for row in expected])
+    assert rows_of(proximity.with_minutes_to_active(asked, network, rows, exclude_self=True)) == sorted(expected)
 
 
 def test_proximity_job_reports_what_it_left_out(spark, awkward_dir, tmp_path):

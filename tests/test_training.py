@@ -56,7 +56,7 @@ def test_daily_build_stops_at_a_failed_stage_and_a_rerun_completes(spark, awkwar
 
     loads = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *where, **how: loads.append((*where, how["mode"])))
-    stored = training.daily_build(spark, awkward_dir, tmp_path, jdbc_url="jdbc:made-up")
+    stored = training.daily_build(spark, awkward_dir, tmp_path, jdbc_url="jdbc:made-up", catalog_schema="default")
     assert_same_rows(stored, run_sql(awkward_dir, training_sql.STORED_TRAINING_TABLES))
     assert loads == [("jdbc:made-up", f"training_table_{kind}", "overwrite") for kind in ("raw", "final")]
 
@@ -65,5 +65,6 @@ def test_daily_build_stops_at_a_failed_stage_and_a_rerun_completes(spark, awkwar
     assert "hospitalised" in sparse and not set(sparse) & set(final.column_names)
     assert final.column_names[:2] == ["health_zone", "date"]
     assert final.num_rows > 0 and not any(column.null_count for column in final.columns)
+    assert_same_rows(spark.table("training_table_final"), final)
     dates = pq.read_table(tmp_path / "final_training_table")["date"].to_pylist()
     assert dates == sorted(dates)

@@ -13,6 +13,11 @@ from tests.awkward import day, moment
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
+@pytest.fixture
+def early_compaction(monkeypatch):
+    monkeypatch.setattr("epizone.sources.growing_tables.COMPACT_AFTER", 2)
+
+
 def test_a_write_that_fails_or_is_cut_off_does_not_show(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), "id bigint")
     assert not stored.exists() and stored.read().isEmpty()
@@ -25,18 +30,21 @@ def test_a_write_that_fails_or_is_cut_off_does_not_show(spark, tmp_path):
     assert rows_of(stored.read()) == [(0,), (1,), (2,)]
 
 
-def test_compaction_keeps_the_rows_and_shortens_the_read(spark, table, tmp_path):
+def test_compaction_keeps_the_rows_and_shortens_the_read(spark, table, tmp_path, early_compaction):
     schema = "key string, version int, value double"
-    stored = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    stored = UpsertTable(spark, str(tmp_path), schema, ["key"])
     for row in [("a", 2, None), ("b", 1, 1.0), ("a", 1, 9.0), ("b", 1, 3.0), ("b", 1, 2.0)]:
         stored.append(table(schema, [row]))
     assert rows_of(stored.read()) == [("a", 2, None), ("b", 1, 3.0)]
     assert len(stored.read().inputFiles()) == 2
 
 
-def test_replacing_a_scope_removes_and_restores_rows(spark, table, tmp_path):
-    schema, scope = "zone string, n int, value double", table("zone string", [["A"]])
-    stored = DerivedTable(spark, str(tmp_path), schema, ["zone", "n"], compact_after=2)
+def test_replacing_a_scope_removes_and_restores_rows(spark, table, tmp_path, early_compaction):
+    def scope(rows):
+        return rows.where("zone = 'A'")
+
+    schema = "zone string, n int, value double"
+    stored = DerivedTable(spark, str(tmp_path), schema, ["zone", "n"])
     stored.put(table(schema, [("A", 1, 9.0), ("A", 2, None), ("B", 1, 1.0)]))
     stored.replace(scope, table(schema, [("A", 1, None)]))
     assert rows_of(stored.read()) == [("A", 1, None), ("B", 1, 1.0)]
