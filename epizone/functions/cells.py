@@ -31,9 +31,19 @@ def unwrap(cell: Column) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE + BOM + WRAPPERS))
 
 
+def is_header_word(trimmed: Column) -> Column:
+    """Whether the trimmed text is one that heads a zone column. Never null."""
+    return F.coalesce(F.lower(trimmed).isin(*HEADER_WORDS), F.lit(False))
+
+
 def is_header(first_cell: Column) -> Column:
     """Whether the line that starts with this cell is a header. Never null."""
-    return F.coalesce(F.lower(trim(first_cell)).isin(*HEADER_WORDS), F.lit(False))
+    return is_header_word(trim(first_cell))
+
+
+def zone_named(trimmed: Column) -> Column:
+    """The trimmed text, or null if it stands for no zone."""
+    return F.when(~trimmed.isin(*NO_ZONE), trimmed)
 
 
 def as_text(cell: Column) -> Column:
@@ -44,8 +54,7 @@ def as_text(cell: Column) -> Column:
 
 def as_zone(cell: Column) -> Column:
     """The trimmed name, with its case and accents; null if the cell names no zone."""
-    name = trim(cell)
-    return F.when(~name.isin(*NO_ZONE), name)
+    return zone_named(trim(cell))
 
 
 def as_date(cell: Column) -> Column:

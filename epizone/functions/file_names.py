@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The metric of a report file that does not name one.
 UNNAMED_METRIC = "value"
 
+_USUAL_START = "sitrep__"
+_USUAL_END = ".csv"
 # Text up to a double underscore or to the last dot.
 _PIECE = r"[^_.]*+(?:(?:_(?!_)|\.(?=[^.]*+\.))[^_.]*+)*+"
 
@@ -25,7 +27,12 @@ def stem(path: Column) -> Column:
 def named_metric(path: Column) -> Column:
     """The second piece of a stem such as ``sitrep__hospitalised__daily``; null if it has only one."""
     with_separator = F.regexp_extract(path, rf"\A(?:[^/]*+/)*+{_PIECE}(__{_PIECE})", 1)
-    return F.substr(F.nullif(with_separator, F.lit("")), F.lit(3))
+    # This runs on every report line. Cutting the usual names by position takes a third of the time.
+    is_usual = path.startswith(_USUAL_START) & path.endswith(_USUAL_END) & ~path.contains("/")
+    n_bytes = F.octet_length(path) - len(_USUAL_START + _USUAL_END)
+    middle = F.substring(path.cast("binary"), len(_USUAL_START) + 1, n_bytes).cast("string")
+    usual = F.when(is_usual, F.substring_index(middle, "__", 1))
+    return usual.when(with_separator != "", F.substr(with_separator, F.lit(3)))
 
 
 def is_named(path: Column, patterns: Sequence[str]) -> Column:

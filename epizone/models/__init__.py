@@ -1 +1 @@
-"""The anomaly and onset models, their scaler, and the measures by which they are judged."""
+"""The anomaly and onset models, their scaler, and the measures of their quality."""

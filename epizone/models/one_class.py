@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epizone.models.kernel import KernelModel
+from epizone.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,7 @@ def fit_boundaries(
     points = np.array([[row[name] for name in features] for row in landmarks])
     n_rows = train.count()
     n_blocks = math.ceil(n_rows / BLOCK_ROWS)
-    n_partitions = min(n_blocks, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = min(n_blocks, shuffle_partitions(train.sparkSession))
     block = F.pmod(F.xxhash64(F.lit("block"), *keys), F.lit(n_blocks)).alias("block")
     blocks = train.select(block, *features).repartition(n_partitions, "block").persist()
     try:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epizone.session import shuffle_partitions
+
 HOT_SHARE = 0.01
 # Salts land on partitions by hash, so it takes several each to fill them evenly.
 SALTS_PER_PARTITION = 4
@@ -26,7 +28,7 @@ def lookup(
         raise TypeError(f"The key {key} must have the same type on both sides")
     # Keys are counted by their hashes, which have a fixed size and exist for null too.
     hot_hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(key).isin(hot_hashes), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copied = details.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epizone.columns import LATEST_MOBILITY, MOBILITY_COLUMNS, NEW_SUSPECTED, ZONE_DAY
 from epizone.operators.series import carry_forward
 from epizone.operators.shaping import require_columns
+from epizone.sources.folders import materialise
 
 # Border-post counts that move in step with the number of people screened.
 REDUNDANT_BORDER_COUNTS = (
@@ -55,25 +56,27 @@ class MissingValuePolicy:
         require_columns(table, self.redundant)
         return table.drop(*self.redundant, *_prefixed(table, self.national_prefix))
 
-    def is_too_sparse(self, n_null, n_rows):
+    def is_too_sparse(self, n_null: int | Column, n_rows: int | Column) -> bool | Column:
         """Whether so many nulls are too many, for integers or columns of them. Exact at the limit."""
         return n_null * self.max_null_share.denominator > n_rows * self.max_null_share.numerator
 
     def sparse_columns(self, table: DataFrame) -> list[str]:
         """The columns, of those that survive trimming, that have too many nulls. Takes one pass."""
-        judged = [name for name in self.trim(table).columns if name not in (*ZONE_DAY, self.target)]
-        n_rows, *filled = table.agg(F.count("*"), *(F.count(name) for name in judged)).first()
-        return [name for name, n_values in zip(judged, filled) if self.is_too_sparse(n_rows - n_values, n_rows)]
+        droppable = [name for name in self.trim(table).columns if name not in (*ZONE_DAY, self.target)]
+        n_rows, *filled = table.agg(F.count("*"), *(F.count(name) for name in droppable)).first()
+        return [name for name, n_values in zip(droppable, filled) if self.is_too_sparse(n_rows - n_values, n_rows)]
 
-    def steps(self, table: DataFrame, sparse: Sequence[str]) -> list[DataFrame]:
+    def steps(self, table: DataFrame, sparse: Sequence[str], share_work: bool = False) -> list[DataFrame]:
         """The table as given and after each of the seven steps.
 
         The order matters: totals are carried forward before the rows without a target go, so that those rows
-        still pass their values on.
+        still pass their values on. Set ``share_work`` if all steps will be computed, to carry forward only once.
         """
         trimmed = self.trim(table)
         dense = trimmed.drop(*sparse)
         carried = carry_forward(dense, _prefixed(dense, self.cumulative_prefix))
+        if share_work:
+            carried = materialise(carried)
         with_target = carried.dropna(subset=[self.target])
         primary = with_target.drop(*self.secondary)
         filled = primary.fillna(0.0, subset=_prefixed(primary, self.zero_prefix))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epizone.columns import PROXIMITY
 from epizone.operators.roads import RoadNetwork
+from epizone.session import shuffle_partitions
 
 _DAYS_OF_MONTH = list(range(1, 32))
 
@@ -46,8 +47,10 @@ def minutes_to_active(network: RoadNetwork, active: DataFrame, exclude_self: boo
         .agg(F.bit_or("active_days").alias("active_days"))
         .agg(F.collect_list(F.struct("month", "active_days")))
     )
+    # The number of partitions is fixed, or Spark would merge them by their size before the days are unfolded.
     return (
         network.zones.select("zone", F.inline(calendar.scalar()))
+        .repartition(shuffle_partitions(active.sparkSession), "zone", "month")
         .join(_reach(network, activity, exclude_self), ["zone", "month"], "left")
         .withColumn("day", F.explode(F.lit(_DAYS_OF_MONTH)))
         .where(_is_active_on(F.col("day")))

@@ -26,15 +26,22 @@ def is_placed() -> Column:
     return F.col("zone").isNotNull() & F.col("date").isNotNull()
 
 
+def _once(value: Column) -> Column:
+    """The value, computed once per row. Spark copies an expression into every filter on it, but not a generator."""
+    return F.explode(F.array(value))
+
+
 def with_zone_and_date(lines: DataFrame) -> DataFrame:
-    """Drop header lines and read ``zone`` and ``date`` from the cells ``nom`` and ``date_text``."""
-    place = F.struct(cells.as_zone(F.col("nom")).alias("zone"), cells.as_date(F.col("date_text")).alias("date"))
-    # Spark copies a projected expression into every filter on it. It stops at a generator, so each line is
-    # parsed once however many filters follow.
+    """Drop header lines and read ``zone`` and ``date`` from the cells ``nom`` and ``date_text``.
+
+    The date is read first, so that a filter on it spares the other lines all further work.
+    """
+    name = F.col("_name")
     return (
-        lines.where(~cells.is_header(F.col("nom")))
-        .withColumn("_place", place)
-        .select(*lines.columns, F.inline(F.array("_place")))
+        lines.withColumn("date", _once(cells.as_date(F.col("date_text"))))
+        .withColumn("_name", _once(cells.trim(F.col("nom"))))
+        .where(~cells.is_header_word(name))
+        .select(*lines.columns, cells.zone_named(name).alias("zone"), "date")
     )
 
 
@@ -63,7 +70,8 @@ def settle(parsed: DataFrame) -> DataFrame:
 
 def to_panel(reports: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """One row per zone and date with any report, and a column per metric."""
-    return widen(reports, ZONE_DAY, metrics)
+    # Reports are already reduced, so widening them before the shuffle would only make the rows larger.
+    return widen(reports.repartition("zone"), ZONE_DAY, metrics)
 
 
 class PanelParts(NamedTuple):

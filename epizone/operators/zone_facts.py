@@ -41,30 +41,15 @@ def is_short_trip_metric(file_stem: str) -> bool:
 def compare_twins(values: DataFrame) -> DataFrame:
     """For each metric that has a twin file: in how many zones both have a value, and in how many they differ."""
     metric = F.col("metric")
-    originals = values.select("zone", "metric", F.lit(False).alias("is_twin"), F.col("value").alias("original"))
     twins = values.where(metric.endswith(TWIN_SUFFIX)).select(
-        "zone",
-        F.left(metric, F.length(metric) - len(TWIN_SUFFIX)).alias("metric"),
-        F.lit(True).alias("is_twin"),
-        F.col("value").alias("twin"),
+        "zone", F.left(metric, F.length(metric) - len(TWIN_SUFFIX)).alias("metric"), F.col("value").alias("twin")
     )
-    gap = F.abs(F.col("original") - F.col("twin"))
+    gap = F.abs(F.col("value") - F.col("twin"))
     differs = gap > ABSOLUTE_TOLERANCE + RELATIVE_TOLERANCE * F.abs("twin")
     return (
-        originals.unionByName(twins, allowMissingColumns=True)
-        .groupBy("metric", "zone")
-        .agg(
-            F.max("original").alias("original"),
-            F.max(F.when(F.col("zone").isNotNull(), F.col("twin"))).alias("twin"),
-            F.bool_or(~F.col("is_twin")).alias("has_original"),
-            F.bool_or("is_twin").alias("has_twin"),
-        )
+        values.join(twins, ["zone", "metric"], "left")
         .groupBy("metric")
-        .agg(
-            F.count(gap).alias("n_compared"),
-            F.count_if(differs).alias("n_different"),
-            (F.bool_or("has_original") & F.bool_or("has_twin")).alias("is_pair"),
-        )
-        .where("is_pair")
-        .select("metric", "n_compared", "n_different", (F.col("n_different") == 0).alias("passed"))
+        .agg(F.count(gap).alias("n_compared"), F.count_if(differs).alias("n_different"))
+        .join(twins.select("metric").distinct(), "metric", "left_semi")
+        .withColumn("passed", F.col("n_different") == 0)
     )

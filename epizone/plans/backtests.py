@@ -1,4 +1,4 @@
-"""Jobs that judge the served probabilities against the cases that followed."""
+"""Jobs that hold the served probabilities against the cases that followed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def classification_report(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def average_precision(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge how well the served probabilities rank the zone-days that new cases followed."""
+    """Measure how well the served probabilities rank the zone-days that new cases followed."""
     return evaluation.ranking_quality(_served_against_outcomes(spark, data_dir, settings))
 
 

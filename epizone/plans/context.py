@@ -37,7 +37,12 @@ def response_clean(
 
 
 def _mobility_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_static_values(spark, data_dir).where(F.col("metric").startswith(zone_facts.MOBILITY_PREFIX))
+    is_mobility = F.col("metric").startswith(zone_facts.MOBILITY_PREFIX)
+    return materialise(read_static_values(spark, data_dir).where(is_mobility))
+
+
+def _check_twins(values: DataFrame, outputs: Outputs, strict: bool) -> DataFrame:
+    return outputs.check("twin_check", zone_facts.compare_twins(values), ~F.col("passed"), strict)
 
 
 def mobility_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,8 +55,7 @@ def mobility_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def twin_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Check that each mobility file agrees with its re-exported twin. If ``strict``, a difference is an error."""
-    twins = zone_facts.compare_twins(_mobility_values(spark, data_dir))
-    return Outputs(spark, out_dir).check("twin_check", twins, ~F.col("passed"), strict)
+    return _check_twins(_mobility_values(spark, data_dir), Outputs(spark, out_dir), strict)
 
 
 def mobility_clean(
@@ -59,8 +63,8 @@ def mobility_clean(
 ) -> DataFrame:
     """Reduce the mobility files to their real short-trip metrics, after checking that the twins are copies."""
     outputs = Outputs(spark, out_dir)
-    twin_check(spark, data_dir, outputs.folder, strict)
     values = _mobility_values(spark, data_dir)
+    _check_twins(values, outputs, strict)
     stems = metrics_found(values)
     kept = sorted({*MOBILITY_STEMS, *filter(zone_facts.is_short_trip_metric, stems)})
     dropped = small_table(spark, ([stem] for stem in stems if stem not in kept), "column_name string")

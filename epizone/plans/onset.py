@@ -95,7 +95,7 @@ def onset_network(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def train_and_evaluate(dataset: DataFrame, first_test_day: date, model_dir: str) -> DataFrame:
-    """Fit both models on a labelled dataset, save them in ``model_dir``, and judge them on the test rows.
+    """Fit both models on a labelled dataset, save them in ``model_dir``, and evaluate them on the test rows.
 
     Returns one scorecard per model. It is written next to the models, as are a report per class and the log loss.
     """

@@ -33,7 +33,9 @@ def panel_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def reporting_coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many zones gave each metric each day, to tell a dip in reporting from a dip in cases."""
-    n_zones = F.hll_sketch_estimate(F.hll_sketch_agg("zone", SKETCH_BITS))
+    sketch = F.hll_sketch_agg("zone", SKETCH_BITS)
+    # A united sketch is estimated from its registers alone, so the order and repeats of lines cannot show.
+    n_zones = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     figures = read_placed_lines(spark, data_dir).dropna(subset=["value"])
     return figures.groupBy("date", "metric").agg(F.count("*").alias("n_lines"), n_zones.alias("n_zones"))
 
@@ -62,7 +64,7 @@ def join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace how many rows, zones, columns and nulls remain after each step of the missing-value policy."""
     table = materialise(read_training_rows(spark, data_dir, settings))
-    return profiles.funnel(POLICY.steps(table, POLICY.sparse_columns(table)))
+    return profiles.funnel(POLICY.steps(table, POLICY.sparse_columns(table), share_work=True))
 
 
 def _correlations(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, list[str]]:

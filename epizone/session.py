@@ -4,7 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONFIG = {
+# These can be set only before the session starts.
+STARTUP_CONFIG = {
+    # One training run compiles more than the default hundred classes, and streams need theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,18 +24,23 @@ RECOMMENDED_CONFIG = {
     # Report lines compress to about four bytes each, so a small split already holds millions of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    # One training run compiles more than the default hundred classes, and streams need theirs in every batch.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner has chosen for the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``config`` overrides the recommended settings.
+    """Start or join a session. ``config`` overrides the settings above.
 
     The jobs give the same results in any session; these settings only make them faster and safer.
     """
-    builder = SparkSession.builder.appName("epizone").config(map={**RECOMMENDED_CONFIG, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    config = dict(config or {})
+    builder = SparkSession.builder.appName("epizone").config(map=STARTUP_CONFIG | config)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_CONFIG.items():
+        if name not in config and not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -1,4 +1,4 @@
-"""The onset models on held-out rows, and the measures by which they are judged."""
+"""The onset models on held-out rows, and the measures of their quality."""
 
 import math
 import random

@@ -70,6 +70,7 @@ def test_percentages_take_exact_halves_up(evaluate):
 
 def test_stem_and_metric_agree_with_splitting(evaluate):
     paths = garble(["a", "b", "_", "__", ".", "/", ".csv", "\n"])
+    paths += [f"sitrep__{path}é.csv" for path in paths] + ["sitrep__.csv", "sitrep___.csv"]
     stems = [path.rpartition("/")[2].rsplit(".", 1)[0] for path in paths]
     assert evaluate(file_names.stem, paths) == stems
     assert evaluate(file_names.named_metric, paths) == [[*stem.split("__"), None][1] for stem in stems]
