@@ -117,6 +117,7 @@ _JOBS = (
     streams.stream_proximity_refresh,
     streams.stream_epidemic_curve,
     streams.stream_risk_refresh,
+    streams.stream_dashboard_refresh,
     streams.stream_briefings,
 )
 

@@ -24,6 +24,7 @@ from epizone.session import shuffle_partitions
 
 log = logging.getLogger(__name__)
 
+# Plenty for the default kernel. Narrower ones gain from more.
 N_LANDMARKS = 256
 BLOCK_ROWS = 4096
 MAX_PASSES = 40
@@ -31,9 +32,12 @@ MAX_PASSES = 40
 # landmarks allow.
 TOLERANCE = 0.002
 
+# A row's chance of becoming a landmark, relative to that of a row at an average distance from the mean.
+_LEAST_CHANCE = 0.05
+_GREATEST_CHANCE = 20.0
 _SMALLEST_EIGENVALUE = 1e-8
-_QUANTILE_ACCURACY = 10_000
 _CORRECTIVE_STEPS = 2000
+_QUANTILE_ACCURACY = 10_000
 _CUT_OFF_CHOICES = 100
 _SMALLEST_GAP = 1e-9
 
@@ -45,16 +49,17 @@ class Boundary(NamedTuple):
     nu: float = 0.05
 
 
-def pick_landmarks(train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> list[Row]:
-    """Draw ``N_LANDMARKS`` standardised rows, the same ones on every run.
+def pick_landmarks(train: DataFrame, keys: Sequence[str], features: Sequence[str], n_landmarks: int) -> list[Row]:
+    """Draw standardised rows with distinct features, the same ones on every run.
 
     Support vectors lie on the outskirts, so a row's chance grows with its distance from the mean, up to a limit
     that keeps a few wild rows from taking all places. The draw is Efraimidis and Spirakis' (2006).
     """
     distance = sum(F.col(name) ** 2 for name in features) / len(features)
     uniform = (F.pmod(F.xxhash64(*keys), F.lit(2**52)) + 1) / 2**52
-    ticket = -F.log(uniform) / F.least(distance + 0.05, F.lit(20.0))
-    return train.select(*keys, *features).orderBy(ticket, *keys).take(N_LANDMARKS)
+    ticket = -F.log(uniform) / F.least(distance + _LEAST_CHANCE, F.lit(_GREATEST_CHANCE))
+    distinct = train.groupBy(*features).agg(F.min(F.struct(*keys)).alias("key")).select("key.*", *features)
+    return distinct.orderBy(ticket, *keys).take(n_landmarks)
 
 
 def fit_boundaries(
@@ -90,6 +95,7 @@ def fit_boundaries(
 
 
 def _distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances by a matrix product, which is faster than scoring may be: here last digits do not matter."""
     squares = np.square(rows).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
     return np.maximum(squares - 2 * rows @ points.T, 0)
 

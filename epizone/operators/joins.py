@@ -18,9 +18,9 @@ def lookup(
     """Join ``details``, which has few rows per key, to ``rows``, in which any key may be hot.
 
     One pass without a shuffle finds the keys that hold over ``HOT_SHARE`` of the rows; there are at most a
-    hundred. Their rows are salted over all partitions, and only their details are copied.
-    The salt is a hash of the ``spread_by`` columns, so a retried task sends each row the same way.
-    Nothing is assumed to be small, but Spark remains free to broadcast a side that it has measured.
+    hundred. Their rows are salted over all partitions, and only their details are copied. The salt is a hash
+    of the ``spread_by`` columns, so a retried task sends each row the same way. Nothing is assumed to be small,
+    but Spark remains free to broadcast a side that it has measured.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join must be left or inner, not {how}")

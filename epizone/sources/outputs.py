@@ -33,7 +33,8 @@ class Outputs:
     def __init__(self, spark: SparkSession, out_dir: str | None = None) -> None:
         self.spark = spark
         self.folder = str(out_dir).rstrip("/") if out_dir else folders.new_folder(spark, "output")
-        log.info("Writing to %s", self.folder)
+        if not out_dir:
+            log.info("No output folder was given; writing to %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the output of this name lies."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epizone.columns import REPORT_KEY
 from epizone.models.classifiers import OnsetModels
 from epizone.operators import briefings
+from epizone.operators.features import attach_context
 from epizone.operators.gazetteer import Gazetteer
 from epizone.operators.shaping import join_lists
 from epizone.plans import onset, travel
@@ -37,6 +38,16 @@ def _follow_view(data_dir: str, outputs: Outputs, inbox: Inbox, view: views.View
     return follow_reports(data_dir, outputs, inbox, [view]).table_of(view).read()
 
 
+def _risk_view(data_dir: str, outputs: Outputs, settings: Settings, model_dir: str | None) -> views.View:
+    spark = outputs.spark
+    zone_features = materialise(onset.read_zone_features(spark, data_dir, settings))
+    folder = model_dir or outputs.path(onset.MODEL_FOLDER)
+    if model_dir is None and not OnsetModels.is_saved(spark, folder):
+        history = onset.read_case_history(spark, data_dir)
+        onset.fit_on_history(history, zone_features, settings, ["forest"]).save(spark, folder)
+    return views.risk_view(OnsetModels.load(spark, folder, ["forest"]), zone_features)
+
+
 def stream_report_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, inbox: Inbox = Inbox()
 ) -> DataFrame:
@@ -81,13 +92,29 @@ def stream_risk_refresh(
     and saves it among the outputs. The stream never changes it.
     """
     outputs = Outputs(spark, out_dir)
-    zone_features = materialise(onset.read_zone_features(spark, data_dir, settings))
-    folder = model_dir or outputs.path(onset.MODEL_FOLDER)
-    if model_dir is None and not OnsetModels.is_saved(spark, folder):
-        history = onset.read_case_history(spark, data_dir)
-        onset.fit_on_history(history, zone_features, settings, ["forest"]).save(spark, folder)
-    view = views.risk_view(OnsetModels.load(spark, folder, ["forest"]), zone_features)
-    return _follow_view(data_dir, outputs, inbox, view)
+    return _follow_view(data_dir, outputs, inbox, _risk_view(data_dir, outputs, settings, model_dir))
+
+
+def stream_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    inbox: Inbox = Inbox(),
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Keep risk, growth, proximity and the curve current from one stream, which reads each delivery once.
+
+    Returns each zone's risk, with its growth ratio and proximity on the day of its latest confirmed count.
+    """
+    outputs = Outputs(spark, out_dir)
+    per_zone = [
+        _risk_view(data_dir, outputs, settings, model_dir),
+        views.growth_view(),
+        views.proximity_view(travel.read_roads(spark, data_dir, outputs)),
+    ]
+    store = follow_reports(data_dir, outputs, inbox, [*per_zone, views.curve_view()])
+    return attach_context(*(store.table_of(view).read() for view in per_zone))
 
 
 def stream_briefings(

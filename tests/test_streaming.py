@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epizone.columns import SUSPECTED
-from epizone.plans import bulletins_sql, inputs_sql, onset, travel, trends_sql
+from epizone.plans import bulletins_sql, inputs_sql, onset, onset_sql, travel, trends_sql
 from epizone.sources.growing_tables import DerivedTable
 from epizone.sources.outputs import Outputs
 from epizone.streaming import jobs, jobs_sql, views
@@ -87,3 +87,12 @@ def test_streamed_risk_is_what_the_saved_forest_gives_in_a_batch(spark, awkward_
     streamed = jobs.stream_risk_refresh(spark, awkward_dir, tmp_path, inbox)
     batch = onset.onset_batch_predict(spark, awkward_dir, model_dir=f"{tmp_path}/onset_models", models=["forest"])
     assert rows_of(streamed) == rows_of(batch.select(*streamed.columns))
+
+
+def test_one_stream_keeps_all_views(spark, awkward_dir):
+    expected = f"""
+        FROM (FROM ({onset_sql.ONSET_FEATURE_ROWS}) QUALIFY date = max(date) OVER (PARTITION BY zone))
+        LEFT JOIN ({trends_sql.GROWTH_RATIOS}) USING (zone, date)
+        LEFT JOIN ({jobs_sql.PROXIMITY_ON_ALL_DATES}) USING (zone, date)"""
+    shown = jobs.stream_dashboard_refresh(spark, awkward_dir)
+    assert_same_rows(shown.dropna(subset=["risk"]).drop("probability", "risk"), run_sql(awkward_dir, expected))
