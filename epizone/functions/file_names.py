@@ -1,6 +1,8 @@
 """What a file's name says about its content."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,11 @@ def named_metric(path: Column) -> Column:
     return usual.when(with_separator != "", F.substr(with_separator, F.lit(3)))
 
 
+def mentions(path: Column, texts: Iterable[str]) -> Column:
+    """Whether the path holds any of the texts. This rough test reaches a Parquet scan, where exact ones do not."""
+    return reduce(or_, map(path.contains, texts), F.lit(False))
+
+
 def is_named(path: Column, patterns: Sequence[str]) -> Column:
     """Whether the name fits any of the patterns, in which ``*`` stands for any text."""
     choices = "|".join(".*".join(rf"\Q{text}\E" for text in pattern.split("*")) for pattern in patterns)

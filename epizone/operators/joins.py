@@ -12,9 +12,7 @@ HOT_SHARE = 0.01
 SALTS_PER_PARTITION = 4
 
 
-def lookup(
-    rows: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``details``, which has few rows per key, to ``rows``, in which any key may be hot.
 
     One pass without a shuffle finds the keys that hold over ``HOT_SHARE`` of the rows; there are at most a

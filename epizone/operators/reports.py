@@ -6,8 +6,6 @@ reports are safe: the calendar bounds them.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epizone.columns import METRICS, REPORT_KEY, ZONE_DAY
 from epizone.functions import cells
-from epizone.functions.file_names import UNNAMED_METRIC, named_metric
+from epizone.functions.file_names import UNNAMED_METRIC, mentions, named_metric
 from epizone.operators.shaping import widen
 
 REPORT_SCHEMA = "zone string, date date, metric string, received_at timestamp, value double"
@@ -48,8 +46,7 @@ def with_zone_and_date(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Add ``zone``, ``date``, ``metric`` and ``value`` to the data lines, of all metrics or only of some."""
     if metrics and UNNAMED_METRIC not in metrics:
-        # A substring test reaches the Parquet scan and spares most lines the parsing.
-        lines = lines.where(reduce(or_, (F.col("file_name").contains(f"__{metric}") for metric in metrics)))
+        lines = lines.where(mentions(F.col("file_name"), (f"__{metric}" for metric in metrics)))
     parsed = with_zone_and_date(lines).withColumns(
         {
             "metric": F.coalesce(named_metric(F.col("file_name")), F.lit(UNNAMED_METRIC)),

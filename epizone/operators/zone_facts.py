@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epizone.functions import cells
-from epizone.functions.file_names import stem
+from epizone.functions.file_names import mentions, stem
 from epizone.operators.shaping import widen
 
 MOBILITY_PREFIX = "mobility"
@@ -28,8 +28,9 @@ def static_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def zone_table(values: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def zone_table(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row per zone found under any of the stems, with the column that ``columns`` names for each."""
+    values = static_values(lines.where(mentions(F.col("file_name"), columns)))
     return widen(values.where(F.col("metric").isin(*columns)), ["zone"], columns)
 
 

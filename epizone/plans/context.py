@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epizone.columns import MOBILITY_COLUMNS, MOBILITY_STEMS, POPULATION_COLUMNS, RESPONSE_INDICATORS, ZONE_DAY
 from epizone.operators import responses, sheets, zone_facts
 from epizone.operators.shaping import column_names, lengthen, metrics_found, widen
-from epizone.plans.inputs import read_snapshot, read_static_values
+from epizone.plans.inputs import read_snapshot, read_zone_table
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
 from epizone.sources.outputs import Outputs
@@ -37,8 +37,8 @@ def response_clean(
 
 
 def _mobility_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    is_mobility = F.col("metric").startswith(zone_facts.MOBILITY_PREFIX)
-    return materialise(read_static_values(spark, data_dir).where(is_mobility))
+    values = zone_facts.static_values(read_table(spark, data_dir, "static_lines"))
+    return materialise(values.where(F.col("metric").startswith(zone_facts.MOBILITY_PREFIX)))
 
 
 def _check_twins(values: DataFrame, outputs: Outputs, strict: bool) -> DataFrame:
@@ -58,9 +58,7 @@ def twin_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, s
     return _check_twins(_mobility_values(spark, data_dir), Outputs(spark, out_dir), strict)
 
 
-def mobility_clean(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def mobility_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Reduce the mobility files to their real short-trip metrics, after checking that the twins are copies."""
     outputs = Outputs(spark, out_dir)
     values = _mobility_values(spark, data_dir)
@@ -75,8 +73,7 @@ def mobility_clean(
 
 def population_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine the population count and density files into one zone table."""
-    population = zone_facts.zone_table(read_static_values(spark, data_dir), POPULATION_COLUMNS)
-    return Outputs(spark, out_dir).table("population", population)
+    return Outputs(spark, out_dir).table("population", read_zone_table(spark, data_dir, POPULATION_COLUMNS))
 
 
 def case_sheet_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The input tables in the forms from which most jobs start."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -35,9 +35,9 @@ def read_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_placed_lines(spark, data_dir).select("date").distinct()
 
 
-def read_static_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's value under each undated file stem."""
-    return zone_facts.static_values(read_table(spark, data_dir, "static_lines"))
+def read_zone_table(spark: SparkSession, data_dir: str, columns: Mapping[str, str]) -> DataFrame:
+    """One row per zone, with its value in each undated file that ``columns`` names a column for."""
+    return zone_facts.zone_table(read_table(spark, data_dir, "static_lines"), columns)
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +46,6 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the table ``zone_status`` or, in a folder without it, the one that ``zone_snapshot_build`` wrote.
     """
     built = f"{data_dir}/{BUILT_SNAPSHOT}"
-    if not folders.exists(spark, f"{data_dir}/zone_status.parquet") and folders.exists(spark, built):
+    if not folders.exists(spark, f"{data_dir}/zone_status.parquet") and folders.is_complete(spark, built):
         return spark.read.parquet(built)
     return read_table(spark, data_dir, "zone_status").withColumnRenamed("zone_name", "zone")

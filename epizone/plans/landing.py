@@ -94,9 +94,7 @@ def landing_bulletin_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landing_manifest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def landing_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Verify that every file announced in ``landing_files`` came, and record its size and checksum.
 
     If ``strict``, a missing file is an error.

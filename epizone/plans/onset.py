@@ -11,9 +11,9 @@ from epizone.concurrency import together
 from epizone.functions.risk import percent_display, risk_label
 from epizone.models import evaluation
 from epizone.models.classifiers import MODEL_NAMES, OnsetModels, balancing_weights, check_model_names
-from epizone.operators import onset, series, zone_facts
+from epizone.operators import onset, series
 from epizone.operators.shaping import stack
-from epizone.plans.inputs import read_reports, read_static_values
+from epizone.plans.inputs import read_reports, read_zone_table
 from epizone.plans.travel import time_to_epicentre
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
@@ -29,7 +29,7 @@ def read_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_zone_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Each zone's ``pop_density`` and ``travel_time_to_epicenter``, null where unknown."""
-    density = zone_facts.zone_table(read_static_values(spark, data_dir), {"population__pop_density": "pop_density"})
+    density = read_zone_table(spark, data_dir, {"population__pop_density": "pop_density"})
     return density.join(time_to_epicentre(spark, data_dir, settings), "zone", "full")
 
 

@@ -11,6 +11,8 @@ from epizone.settings import DEFAULTS, Settings
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table
 
+PANEL_TABLE = "sitrep_zone_level"
+
 
 def sitrep_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align the one-metric report files into one wide table, where later deliveries revise earlier ones.
@@ -27,7 +29,7 @@ def publish_panel(spark: SparkSession, data_dir: str, outputs: Outputs, settings
         spark,
         lambda: outputs.table("sitrep_national", parts.national),
         lambda: outputs.findings("sitrep_undated", parts.undated),
-        lambda: outputs.table("sitrep_zone_level", parts.zone_level),
+        lambda: outputs.table(PANEL_TABLE, parts.zone_level),
         lambda: outputs.table("sitrep_training_window", parts.zone_level.where(settings.in_window())),
     )
     return {"national": national, "undated": undated, "zone_level": zone_level, "training_window": window}

@@ -63,7 +63,7 @@ def join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace how many rows, zones, columns and nulls remain after each step of the missing-value policy."""
-    table = materialise(read_training_rows(spark, data_dir, settings))
+    table = read_training_rows(spark, data_dir, settings, stored=True)
     return profiles.funnel(POLICY.steps(table, POLICY.sparse_columns(table), share_work=True))
 
 

@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epizone.columns import MOBILITY_COLUMNS, MODELLING_COLUMNS, POPULATION_COLUMNS, PROXIMITY, SUSPECTED, ZONE_DAY
 from epizone.concurrency import together
-from epizone.operators import features, profiles, proximity, reports, sheets, zone_facts
+from epizone.operators import features, profiles, proximity, reports, sheets
 from epizone.operators.missing_values import POLICY
 from epizone.operators.shaping import select_or_null, stack
 from epizone.plans import context, panel, travel
-from epizone.plans.inputs import read_reports, read_static_values
+from epizone.plans.inputs import read_reports, read_zone_table
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources import database
 from epizone.sources.folders import materialise
 from epizone.sources.outputs import Outputs
-from epizone.sources.tables import read_table, small_table
+from epizone.sources.tables import small_table, stored_format
 
 DAILY_INPUTS = ("sitrep_lines", "static_lines", "travel_matrix", "zone_aliases")
+TRAINING_TABLE = "training_table"
 RAW_TABLE = "training_table_raw"
 FINAL_TABLE = "training_table_final"
 # The columns by which to tell whether a training row got anything from a source.
@@ -30,20 +31,30 @@ def _active(window: DataFrame) -> DataFrame:
     return proximity.active_rows(window, SUSPECTED).select(*ZONE_DAY, SUSPECTED)
 
 
-def read_training_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The panel rows of the training window with proximity, mobility and population."""
+def _build_training_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     window, network = together(
         spark,
         lambda: materialise(reports.to_panel(read_reports(spark, data_dir, dated=settings.in_window()))),
         lambda: travel.read_roads(spark, data_dir),
     )
     rows = proximity.with_minutes_to_active(window, network, _active(window), settings.exclude_self)
-    per_zone = zone_facts.zone_table(read_static_values(spark, data_dir), MOBILITY_COLUMNS | POPULATION_COLUMNS)
+    per_zone = read_zone_table(spark, data_dir, MOBILITY_COLUMNS | POPULATION_COLUMNS)
     return features.attach_context(rows, per_zone)
 
 
+def read_training_rows(spark: SparkSession, data_dir: str, settings: Settings, stored: bool = False) -> DataFrame:
+    """The panel rows of the training window with proximity, mobility and population.
+
+    Ask for them ``stored`` if they will be read more than once.
+    """
+    if settings.daily_build_dir:
+        return Outputs(spark, settings.daily_build_dir).published(TRAINING_TABLE).where(settings.in_window())
+    rows = _build_training_rows(spark, data_dir, settings)
+    return materialise(rows) if stored else rows
+
+
 def _publish_training(rows: DataFrame, outputs: Outputs) -> DataFrame:
-    table = outputs.table("training_table", rows)
+    table = outputs.table(TRAINING_TABLE, rows)
     outputs.table("join_coverage", profiles.source_gaps(table, ATTACHED_SOURCES))
     return table
 
@@ -59,7 +70,7 @@ def training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Attach proximity, mobility and population to every zone-day of the training window."""
-    return _publish_training(read_training_rows(spark, data_dir, settings), Outputs(spark, out_dir))
+    return _publish_training(_build_training_rows(spark, data_dir, settings), Outputs(spark, out_dir))
 
 
 def final_training_table(
@@ -70,7 +81,7 @@ def final_training_table(
     The written table has the columns that survive. The returned one has those that the models expect, and
     any of them that was too sparse is null.
     """
-    final = _publish_final(materialise(read_training_rows(spark, data_dir, settings)), Outputs(spark, out_dir))
+    final = _publish_final(read_training_rows(spark, data_dir, settings, stored=True), Outputs(spark, out_dir))
     return select_or_null(final, ZONE_DAY, MODELLING_COLUMNS)
 
 
@@ -88,8 +99,9 @@ def daily_build(
     are also refreshed in the database at ``jdbc_url`` and in Spark's ``catalog_schema``, if those are given.
     Returns them stacked under ``table_name``.
     """
+    # A missing input stops the job here, before anything is replaced.
     for name in DAILY_INPUTS:
-        read_table(spark, data_dir, name)
+        stored_format(spark, data_dir, name)
     outputs = Outputs(spark, out_dir)
 
     panels, network, mobility, population = together(

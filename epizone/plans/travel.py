@@ -51,17 +51,13 @@ def publish_proximity(
     return nearest
 
 
-def matrix_check(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def matrix_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Check that each road matrix is square with a zero diagonal. If ``strict``, one that is not is an error."""
     checks = roads.check_matrices(roads.number_rows(read_table(spark, data_dir, "travel_matrix")))
     return Outputs(spark, out_dir).check("matrix_check", checks, ~F.col("is_sound"), strict)
 
 
-def alias_conflicts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def alias_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """List the spellings that the alias table gives several meanings. If ``strict``, any is an error."""
     conflicts = aliases.conflicting_aliases(read_table(spark, data_dir, "zone_aliases"))
     return Outputs(spark, out_dir).findings("alias_conflicts", conflicts, strict)

@@ -9,14 +9,19 @@ from epizone.columns import CONFIRMED, CONFIRMED_DEATHS, NEW_CONFIRMED, NEW_SUSP
 from epizone.operators import series, trends
 from epizone.operators.ranking import top_rows
 from epizone.plans.inputs import read_report_dates, read_reports
+from epizone.plans.panel import PANEL_TABLE
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.outputs import Outputs
 
+GROWTH_TABLE = "growth_ratio"
 TOP_ZONES = 15
 
 
-def read_growth_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth ratios of suspected cases, over all dates."""
+def read_growth_ratios(spark: SparkSession, data_dir: str, daily_build_dir: str | None = None) -> DataFrame:
+    """The growth ratios of suspected cases over all dates, from a daily build's panel or else from the lines."""
+    if daily_build_dir:
+        panel = Outputs(spark, daily_build_dir).published(PANEL_TABLE)
+        return series.growth_ratios(panel.withColumnRenamed(SUSPECTED, "value"))
     return series.growth_ratios(read_reports(spark, data_dir, [SUSPECTED]))
 
 
@@ -28,7 +33,7 @@ def _highest_latest(rows: DataFrame, measure: str, n_zones: int) -> DataFrame:
 
 def growth_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per zone and day, give the last four days' new suspected cases over those of the four days before."""
-    return Outputs(spark, out_dir).table("growth_ratio", read_growth_ratios(spark, data_dir))
+    return Outputs(spark, out_dir).table(GROWTH_TABLE, read_growth_ratios(spark, data_dir))
 
 
 def fastest_growing_zones(spark: SparkSession, data_dir: str, n_zones: int = TOP_ZONES) -> DataFrame:

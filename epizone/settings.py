@@ -1,4 +1,4 @@
-"""The dates and place names that tie the jobs to one outbreak."""
+"""The dates, place names and choices that tie the jobs to one outbreak."""
 
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -21,6 +21,8 @@ class Settings:
         country: The name under which national figures are reported.
         exclude_self: Whether the training tables measure proximity to other zones only. If not, it is 0 for
             every zone that has cases itself.
+        daily_build_dir: The ``out_dir`` of a finished daily build. The profiling and anomaly jobs then start from
+            its tables, instead of going through the raw lines again.
     """
 
     window_start: date = date(2026, 5, 14)
@@ -31,6 +33,7 @@ class Settings:
     epicentre: str = "Zandoru"
     country: str = "PAYS"
     exclude_self: bool = True
+    daily_build_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.window_end < self.window_start:

@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has marked its write to the folder as successful."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from epizone.errors import DataQualityError
+from epizone.errors import DataQualityError, MissingInputError
 from epizone.sources import folders
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ CSV_OPTIONS = {
 class Outputs:
     """Writes each output to a subfolder of its name, replacing the one of an earlier run.
 
-    Every method returns a scan of what it has just written. A later stage that builds on this neither
+    Writing returns a scan of what has just been written. A later stage that builds on this neither
     repeats the work nor can read a stale file. Without ``out_dir``, a new folder in shared storage is used.
     """
 
@@ -45,6 +45,12 @@ class Outputs:
         rows.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def published(self, name: str) -> DataFrame:
+        """Scan a table that an earlier run published. Stops if that run did not finish writing it."""
+        if not folders.is_complete(self.spark, self.path(name)):
+            raise MissingInputError(f"No complete table {name} is in {self.folder}")
+        return self.spark.read.parquet(self.path(name))
+
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish CSV files with headers. Sorted rows stay sorted across the files taken in name order."""
         rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))

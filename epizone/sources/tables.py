@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from epizone.errors import MissingInputError
@@ -34,15 +35,45 @@ SCHEMAS = {
     "bulletins": "file_name string, body string",
     "landing_files": "file_path string, payload binary",
 }
+# The tables whose rows are lines of CSV files, and that can be read straight from those.
+LINE_TABLES = ("sitrep_lines", "response_lines", "static_lines")
+
+
+def stored_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The ending under which the table is in the folder: ``parquet`` or, for a table of lines, ``csv``."""
+    for file_format in ("parquet", "csv") if name in LINE_TABLES else ("parquet",):
+        if folders.exists(spark, f"{data_dir}/{name}.{file_format}"):
+            return file_format
+    raise MissingInputError(f"The input table {name} is not in {data_dir}")
+
+
+def scan(reader: DataFrameReader | DataStreamReader, path: str, name: str, file_format: str) -> DataFrame:
+    """The files at ``path`` as rows of the named table. NaN and infinite doubles are read as null."""
+    if file_format == "csv" and name in LINE_TABLES:
+        return _csv_lines(reader, path, StructType.fromDDL(SCHEMAS[name]).names)
+    if file_format != "parquet":
+        raise ValueError(f"The table {name} cannot be read from {file_format} files")
+    table = reader.schema(SCHEMAS[name]).parquet(path)
+    return table.withColumns({column: finite(F.col(column)) for column, kind in table.dtypes if kind == "double"})
+
+
+def _csv_lines(reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str]) -> DataFrame:
+    """The first cells of every line of a tree of CSV files. A file counts as received when it was last changed.
+
+    Lines are read one by one, so Spark can split a file of any size over its tasks.
+    """
+    # The name comes percent-encoded, and decoding would take a plus sign for a space.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    from_file = {"file_name": file_name, "received_at": F.col("_metadata.file_modification_time")}
+    cells = ", ".join(f"{column} string" for column in columns if column not in from_file)
+    lines = reader.schema(cells).options(recursiveFileLookup=True, pathGlobFilter="*.csv", escape='"').csv(path)
+    return lines.withColumns(from_file).select(*columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder. NaN and infinite doubles are read as null."""
-    path = f"{data_dir}/{name}.parquet"
-    if not folders.exists(spark, path):
-        raise MissingInputError(f"The input table {name} is not at {path}")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return table.withColumns({name: finite(F.col(name)) for name, kind in table.dtypes if kind == "double"})
+    """Scan the file or folder ``<data_dir>/<name>.parquet``, or the folder of raw files ``<name>.csv``."""
+    file_format = stored_format(spark, data_dir, name)
+    return scan(spark.read, f"{data_dir}/{name}.{file_format}", name, file_format)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -47,8 +47,7 @@ def test_widening_equals_a_chain_of_null_safe_outer_joins(table):
 
 def test_undated_files_align_by_zone(table):
     lines = [("nom", "inflow", "in.csv"), ("A", "10", "in.csv"), ("B", "20", "in.csv"), ("B", "7", "out.csv")]
-    values = zone_facts.static_values(table(SCHEMAS["static_lines"], lines))
-    wide = zone_facts.zone_table(values, {"in": "inflow", "out": "outflow"})
+    wide = zone_facts.zone_table(table(SCHEMAS["static_lines"], lines), {"in": "inflow", "out": "outflow"})
     assert wide.columns == ["zone", "inflow", "outflow"]
     assert rows_of(wide) == [("A", 10.0, None), ("B", 20.0, 7.0)]
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epizone.columns import SUSPECTED
+from epizone.functions.cells import BOM
 from epizone.plans import bulletins_sql, inputs_sql, onset, onset_sql, travel, trends_sql
+from epizone.plans.inputs import read_reports
 from epizone.sources.growing_tables import DerivedTable
 from epizone.sources.outputs import Outputs
 from epizone.streaming import jobs, jobs_sql, views
@@ -96,3 +98,25 @@ def test_one_stream_keeps_all_views(spark, awkward_dir):
         LEFT JOIN ({jobs_sql.PROXIMITY_ON_ALL_DATES}) USING (zone, date)"""
     shown = jobs.stream_dashboard_refresh(spark, awkward_dir)
     assert_same_rows(shown.dropna(subset=["risk"]).drop("probability", "risk"), run_sql(awkward_dir, expected))
+
+
+def test_raw_csv_files_serve_as_the_table_of_lines(spark, tmp_path):
+    deliveries = {
+        "z/sitrep__hospitalised.csv": f'{BOM}nom,date,n\r\n"Kita, ""R""",01/05/2026,9\r\n\r\nAba,2026-05-01,4,x\r\n',
+        "a/sitrep__hospitalised__daily.csv": f'{BOM}"Kita, ""R""",2026-05-01,3\nAba,2026-05-02\n',
+        "a/sitrep__lits occupés+.csv": "Aba,2026-05-01,1\n",
+        "a/notes.txt": "Aba,2026-05-03,1\n",
+    }
+    for number, (name, text) in enumerate(deliveries.items()):
+        path = tmp_path / "sitrep_lines.csv" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+        os.utime(path, (10**9 + number, 10**9 + number))
+    expected = [
+        ("Aba", day(1), "hospitalised", 4),
+        ("Aba", day(1), "lits occupés+", 1),
+        ("Aba", day(2), "hospitalised", None),
+        ('Kita, "R"', day(1), "hospitalised", 3),
+    ]
+    assert rows_of(read_reports(spark, str(tmp_path))) == expected
+    assert rows_of(jobs.stream_report_upsert(spark, str(tmp_path)).drop("received_at")) == expected

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 
 from epizone.errors import MissingInputError
 from epizone.operators.missing_values import MissingValuePolicy
-from epizone.plans import training, training_sql, travel
+from epizone.plans import anomalies, anomalies_sql, training, training_sql, travel
 from epizone.settings import Settings
 from tests.awkward import day, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -53,6 +53,9 @@ def test_daily_build_stops_at_a_failed_stage_and_a_rerun_completes(spark, awkwar
     window = spark.read.parquet(f"{tmp_path}/sitrep_training_window")
     assert rows_of(window.select("date").distinct()) == [(day(40),), (day(41),)]
     assert not list(tmp_path.glob("*training_table*"))
+    from_the_build = Settings(daily_build_dir=str(tmp_path))
+    with pytest.raises(MissingInputError, match="training_table"):
+        anomalies.anomaly_features(spark, awkward_dir, from_the_build)
 
     loads = []
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, *where, **how: loads.append((*where, how["mode"])))
@@ -68,3 +71,6 @@ def test_daily_build_stops_at_a_failed_stage_and_a_rerun_completes(spark, awkwar
     assert_same_rows(spark.table("training_table_final"), final)
     dates = pq.read_table(tmp_path / "final_training_table")["date"].to_pylist()
     assert dates == sorted(dates)
+
+    without_raw_lines = anomalies.anomaly_features(spark, f"{tmp_path}/nothing", from_the_build)
+    assert_same_rows(without_raw_lines, run_sql(awkward_dir, anomalies_sql.FEATURE_TABLE))
