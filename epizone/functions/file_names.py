@@ -29,7 +29,7 @@ def stem(path: Column) -> Column:
 def named_metric(path: Column) -> Column:
     """The second piece of a stem such as ``sitrep__hospitalised__daily``; null if it has only one."""
     with_separator = F.regexp_extract(path, rf"\A(?:[^/]*+/)*+{_PIECE}(__{_PIECE})", 1)
-    # This runs on every report line. Cutting the usual names by position takes a third of the time.
+    # This runs on every report line. The usual names are cut by position, which is much faster.
     is_usual = path.startswith(_USUAL_START) & path.endswith(_USUAL_END) & ~path.contains("/")
     n_bytes = F.octet_length(path) - len(_USUAL_START + _USUAL_END)
     middle = F.substring(path.cast("binary"), len(_USUAL_START) + 1, n_bytes).cast("string")

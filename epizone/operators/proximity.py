@@ -75,10 +75,24 @@ def off_the_network(network: RoadNetwork, active: DataFrame) -> DataFrame:
     return active.join(network.zones, "zone", "left_anti")
 
 
-def roll_call(active: DataFrame) -> DataFrame:
-    """Per date, the number and the sorted list of active zones.
+def roll_call(active: DataFrame, separator: str = "|") -> DataFrame:
+    """Per date, the number of active zones and their sorted names as one text.
 
-    This is for people to read, and a row grows with the number of zones. Jobs use the flat rows.
+    The names are sorted and joined in ranges, so all that is left for a date's task is to put a few runs of text
+    together. Its row still grows with the number of zones. It is for people to read; jobs use the flat rows.
     """
-    names = F.sort_array(F.collect_list("zone"))
-    return active.groupBy("date").agg(F.count("*").alias("n_active"), names.alias("active_zones"))
+    runs = (
+        active.select("date", "zone")
+        .repartitionByRange("date", "zone")
+        .withColumn("range", F.spark_partition_id())
+        .groupBy("date", "range")
+        .agg(
+            F.count("*").alias("n_active"),
+            F.min("zone").alias("first_zone"),
+            F.array_join(F.sort_array(F.collect_list("zone")), separator).alias("names"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("first_zone", "names")))["names"]
+    return runs.groupBy("date").agg(
+        F.sum("n_active").alias("n_active"), F.array_join(in_order, separator).alias("active_zones")
+    )

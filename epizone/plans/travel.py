@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from epizone.columns import SUSPECTED, ZONE_DAY
 from epizone.concurrency import together
 from epizone.operators import aliases, proximity, roads
-from epizone.operators.shaping import join_lists
 from epizone.plans.inputs import read_reports
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
@@ -100,7 +99,7 @@ def unmatched_active(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def active_zones_by_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List which zones had suspected cases on each day of the training window."""
-    return join_lists(proximity.roll_call(_active_zone_days(spark, data_dir, settings)))
+    return proximity.roll_call(_active_zone_days(spark, data_dir, settings))
 
 
 def time_to_epicentre(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from epizone.errors import DataQualityError, MissingInputError
 from epizone.operators import proximity, roads
-from epizone.plans import travel
+from epizone.plans import training, travel
 from epizone.settings import Settings
 from epizone.sources.tables import SCHEMAS
 from tests.awkward import day
@@ -58,6 +58,18 @@ def test_matrix_of_several_blocks_agrees_with_brute_force(table, many_partitions
     assert rows_of(proximity.with_minutes_to_active(asked, network, rows, exclude_self=True)) == sorted(expected)
 
 
+def test_roll_call_stays_sorted_across_ranges(table, many_partitions):
+    zones = [f"Z{number}" for number in range(500)] + ["é", "a", "A b", "A"]
+    active = table("zone string, date date", [(zone, day(1)) for zone in zones] + [("B", day(2))])
+    assert rows_of(proximity.roll_call(active)) == [(day(1), 504, "|".join(sorted(zones))), (day(2), 1, "B")]
+
+
+def test_training_table_can_count_the_zone_itself(spark, awkward_dir):
+    rows = training.training_table(spark, awkward_dir, settings=Settings(exclude_self=False))
+    with_cases = rows.where("cumulative_suspected_cases > 0").select("min_minutes_to_active_zone")
+    assert rows_of(with_cases.dropna().distinct()) == [(0,)]
+
+
 def test_proximity_job_reports_what_it_left_out(spark, awkward_dir, tmp_path):
     travel.nearest_other_active(spark, awkward_dir, tmp_path)
     assert rows_of(spark.read.parquet(f"{tmp_path}/unsound_matrices").select("matrix_id")) == [(3,), (4,), (5,)]
