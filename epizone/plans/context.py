@@ -64,10 +64,11 @@ def mobility_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     values = _mobility_values(spark, data_dir)
     _check_twins(values, outputs, strict)
     stems = metrics_found(values)
-    kept = sorted({*MOBILITY_STEMS, *filter(zone_facts.is_short_trip_metric, stems)})
+    newer = [stem for stem in stems if zone_facts.is_short_trip_metric(stem) and stem not in MOBILITY_STEMS]
+    kept = column_names([*MOBILITY_STEMS, *newer], ["zone"])
     dropped = small_table(spark, ([stem] for stem in stems if stem not in kept), "column_name string")
     outputs.table("mobility_dropped_columns", dropped.coalesce(1))
-    clean = widen(values, ["zone"], {stem: stem.replace("__", "_", 1) for stem in kept})
+    clean = widen(values, ["zone"], {stem: name.replace("__", "_", 1) for stem, name in kept.items()})
     return outputs.table("mobility_clean", clean).select("zone", *MOBILITY_COLUMNS.values())
 
 

@@ -1,7 +1,7 @@
 """Delivered files as rows of ``file_path`` and ``payload``, from a folder tree or from its packed table."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
@@ -35,6 +35,12 @@ def read_folder_tree(spark: SparkSession, root: str, patterns: Sequence[str] = (
     return scanned.where(~F.col("file_path").rlike(_HIDDEN)).unionByName(_passed_over(spark, root, patterns))
 
 
+def _files_below(file_system: fs.FileSystem, paths: Iterable[str]) -> Iterator[fs.FileInfo]:
+    for top in map(file_system.get_file_info, paths):
+        entries = [top] if top.is_file else file_system.get_file_info(fs.FileSelector(top.path, recursive=True))
+        yield from (entry for entry in entries if entry.is_file)
+
+
 def _passed_over(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
     """The files that Spark's readers skip in silence: empty ones, and those named with a leading . or _.
 
@@ -49,13 +55,12 @@ def _passed_over(spark: SparkSession, root: str, patterns: Sequence[str]) -> Dat
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(uri)
-        for top in (entry for batch in batches for entry in file_system.get_file_info(batch[0].to_pylist())):
-            for entry in [top] if top.is_file else file_system.get_file_info(fs.FileSelector(top.path, recursive=True)):
-                file_path = entry.path.removeprefix(base).lstrip("/")
-                skipped = entry.is_file and (entry.size == 0 or re.search(_HIDDEN, file_path))
-                if skipped and any(fnmatchcase(entry.base_name, pattern) for pattern in patterns):
-                    with file_system.open_input_file(entry.path) as content:
-                        yield pa.record_batch({"file_path": [file_path], "payload": [content.read()]})
+        for file in _files_below(file_system, (path for batch in batches for path in batch["path"].to_pylist())):
+            file_path = file.path.removeprefix(base).lstrip("/")
+            is_wanted = any(fnmatchcase(file.base_name, pattern) for pattern in patterns)
+            if is_wanted and (file.size == 0 or re.search(_HIDDEN, file_path)):
+                with file_system.open_input_file(file.path) as content:
+                    yield pa.record_batch({"file_path": [file_path], "payload": [content.read()]})
 
     tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
     spread = tops.repartition(spark.sparkContext.defaultParallelism, "path")

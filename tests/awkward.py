@@ -109,6 +109,7 @@ def _static_lines(rng):
         ("Aba", "2", "mobility (odd) `name`.csv"),
         ("Aba", "5", "mobility (ODD) `name`.csv"),
         ("Aba", "2", "mobility_short_trips__newer.csv"),
+        ("Aba", "2", "mobility_short_trips__OUTFLOW_20260524.csv"),
     ]
 
 
