@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epizone.llm import links
 from epizone.llm.arrays import from_lists, owners_of, ranges, to_lists, to_numpy
+from epizone.llm.links import TALLY_SCHEMA, copy_classes, label_items, tally
 from epizone.llm.tasks import for_each_tile, one_row_per_id, set_down, share, sum_over_tasks
 from epizone.operators.ranking import rank_all
 
@@ -141,7 +141,7 @@ def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
             ours, theirs = (values[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1) for run in (one, other))
             linked = ours @ theirs.T / np.outer(norms[one], norms[other]) >= min_cosine
             found.append(np.nonzero(np.triu(linked, 1) if one == other else linked) + np.array([[one.start], [other.start]]))
-    return links.tally(tile, *np.concatenate(found, axis=1))
+    return tally(tile, *np.concatenate(found, axis=1))
 
 
 def similar_vectors(
@@ -173,14 +173,14 @@ def similar_vectors(
     halves = [F.xxhash64(F.lit(seed), "realm", "vector") for seed in (1, 2)]
     items = items.withColumn("fingerprint", F.when(F.col("realm").isNotNull(), F.array(*halves)))
     items = set_down(one_row_per_id(items, "id", F.col("fingerprint").asc_nulls_last()))
-    classes = set_down(links.copy_classes(items).join(items.drop("fingerprint"), "id"))
+    classes = set_down(copy_classes(items).join(items.drop("fingerprint"), "id"))
 
     n_vectors, longest = classes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     axes = _principal_axes(classes, min(longest, MAX_AXIS_LENGTH), n_axes)
     sequence = _in_grid_order(classes.drop("fingerprint"), axes, epsilon, block_rows)
     pairs = _close_blocks(sequence, math.ceil(n_vectors / block_rows), axes.shape[1], epsilon)
     tiles = sequence.join(pairs.withColumn("block", F.explode(F.array_distinct(F.array(*TILE)))), "block")
-    tallies = for_each_tile(tiles, TILE, partial(_join_tile, min_cosine=min_cosine, epsilon=epsilon), links.TALLY_SCHEMA)
+    tallies = for_each_tile(tiles, TILE, partial(_join_tile, min_cosine=min_cosine, epsilon=epsilon), TALLY_SCHEMA)
 
-    labelled = links.label_items(items.select("id", "fingerprint"), classes.drop("realm", "vector"), tallies)
+    labelled = label_items(items.select("id", "fingerprint"), classes.drop("realm", "vector"), tallies)
     return labelled.select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

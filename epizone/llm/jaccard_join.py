@@ -24,7 +24,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epizone.llm import links
 from epizone.llm.arrays import (
     GOLDEN,
     buckets,
@@ -37,6 +36,7 @@ from epizone.llm.arrays import (
     to_binary,
     to_lists,
 )
+from epizone.llm.links import TALLY_SCHEMA, copy_classes, label_items, tally
 from epizone.llm.tasks import (
     chunks,
     for_each_tile,
@@ -190,7 +190,7 @@ def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
     pairs = np.unpackbits(bits.reshape(len(tile), -1), axis=1, count=len(tile))
     shingles, offsets = from_lists(tile["shingles"])
     similar = _overlaps(shingles, owners_of(offsets), len(tile)) >= _least_overlaps(np.diff(offsets), threshold)
-    return links.tally(tile, *np.nonzero(pairs & similar))
+    return tally(tile, *np.nonzero(pairs & similar))
 
 
 def _guests(signatures: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ def similar_documents(
     signatures = signatures.withColumn("fingerprint", F.when(F.col("id").isNotNull(), F.col("fingerprint")))
     signatures = signatures.withColumn("n_suffix", F.col("n_shingles") - F.size("prefix"))
     signatures = set_down(one_row_per_id(signatures, "id", F.col("version")))
-    classes = set_down(links.copy_classes(signatures, *(F.min(name).alias(name) for name in ("n_shingles", "n_suffix"))))
+    classes = set_down(copy_classes(signatures, *(F.min(name).alias(name) for name in ("n_shingles", "n_suffix"))))
 
     guests = set_down(_guests(signatures.join(classes, "id", "left_semi")).join(classes.drop("fingerprint"), "id"))
     tiles = _seat_in_tiles(guests, block_load)
@@ -270,9 +270,9 @@ def similar_documents(
     )
     suspects = one_row_per_id(texts, "id", F.xxhash64("text")).join(candidates, "id", "left_semi")
     tiles = with_fields(suspects, whole_set).drop("text").join(candidates, "id")
-    tallies = for_each_tile(tiles, TILE, partial(_verify, threshold=ratio), links.TALLY_SCHEMA)
+    tallies = for_each_tile(tiles, TILE, partial(_verify, threshold=ratio), TALLY_SCHEMA)
 
-    labelled = links.label_items(signatures.select("id", "n_shingles", "fingerprint"), classes, tallies)
+    labelled = label_items(signatures.select("id", "n_shingles", "fingerprint"), classes, tallies)
     return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
 
 
