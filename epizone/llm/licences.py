@@ -19,6 +19,8 @@ from epizone.llm.licence_rules import CATEGORIES, FALLBACK, LEGAL_WORDS, OTHER_K
 UNKNOWN_SENTENCE = "Unknown"
 # A full stop before white space, unless it ends an abbreviation; or a line without a word.
 SENTENCE_END = r"\.(?<!\bv\.|\binc\.|\bltd\.|\bcorp\.)\s|\n[ \t\r*#/;-]{0,80}\n"
+# A line that is a sentence by itself, though it has no full stop.
+TAG_LINE = r"spdx-license-identifier:[^\n]*"
 
 
 def _mentions(lowered: Column, words: Iterable[str]) -> Column:
@@ -40,7 +42,8 @@ def _identify(sentence: Column) -> Column:
 def _sentence_ids(lowered: Column) -> Column:
     """The identifiers of all sentences. Keywords spare most texts the splitting, and most sentences the patterns."""
     keywords = LEGAL_WORDS + OTHER_KEYWORDS
-    legal = F.filter(F.split(lowered, SENTENCE_END), lambda sentence: _mentions(sentence, keywords))
+    sentences = F.split(F.regexp_replace(lowered, TAG_LINE, "$0. "), SENTENCE_END)
+    legal = F.filter(sentences, lambda sentence: _mentions(sentence, keywords))
     identifiers = F.transform(F.transform(legal, _normalise), _identify)
     return F.when(_mentions(lowered, keywords), F.array_join(identifiers, "")).otherwise("")
 
