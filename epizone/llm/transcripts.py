@@ -34,9 +34,9 @@ N_ROLES = len(ROLES)
 N_STATES = 2 * N_ROLES
 
 _NAME = r"([^\W\d_][\w.'-]{0,19}(?: [\w.'-]{1,20})?)"
-# A speaker marker after an optional time of day. The group that matches tells its style.
+# A speaker marker after an optional time of day. The groups that match tell its style.
 MARKER = re.compile(
-    r"\s*(?:\[?\d\d?:\d\d(?::\d\d)?\]?\s+)?"
+    r"\s*(\[?\d\d?:\d\d(?::\d\d)?\]?\s+)?"
     rf"(?:#{{1,6}} ?{_NAME}(?::|\s*$)|\*\*{_NAME}(?::\*\*|\*\*:)|\[{_NAME}\]:?|<\|?{_NAME}\|?>|{_NAME} ?:(?!\S)) ?"
 )
 
@@ -85,12 +85,15 @@ def read_lines(transcript: str) -> Lines:
     fenced = {number for first, last in zip(fences[::2], fences[1::2]) for number in range(first + 1, last + 1)}
     markers = {number: found for number in numbers if (found := MARKER.match(texts[number]))}
     names = {number: found[found.lastindex].lower() for number, found in markers.items()}
-    styles = {number: (found.lastindex, names[number] in ROLE_OF_WORD) for number, found in markers.items()}
+    styles = {
+        number: (found.lastindex, bool(found[1]), names[number] in ROLE_OF_WORD, number in fenced)
+        for number, found in markers.items()
+    }
 
     # A role word or a name that recurs is better evidence of the transcript's style than a lone "Note:".
     uses, votes = Counter(names.values()), Counter()
     for number in sorted(markers.keys() - fenced):
-        is_telling = styles[number][1] or uses[names[number]] > 1
+        is_telling = names[number] in ROLE_OF_WORD or uses[names[number]] > 1
         votes[styles[number]] += (1 if is_telling else 0.1) + 2 * (number == numbers[0]) * is_telling
     usual = max(votes, key=votes.get, default=None)
     people = list(dict.fromkeys(names[number] for number in markers if styles[number] == usual))
