@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,5 @@ def together(spark: SparkSession, *stages: Callable[[], Any]) -> list[Any]:
     others have ended, so that nothing is still writing when the job stops.
     """
     with ThreadPoolExecutor(max(len(stages), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(stage)) for stage in stages]
     return [stage.result() for stage in started]

@@ -7,3 +7,11 @@ class MissingInputError(RuntimeError):
 
 class DataQualityError(RuntimeError):
     """The data failed a check that must pass."""
+
+
+class NotConvergedError(RuntimeError):
+    """A model's fit stopped improving before it reached its tolerance."""
+
+
+class RefusedQueryError(ValueError):
+    """A caller's query would do more than read the table that it was offered."""

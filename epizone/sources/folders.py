@@ -1,12 +1,24 @@
-"""Folders on the cluster's shared storage, reached through Hadoop so that any file system will do."""
+"""Folders on the cluster's shared storage, reached through Hadoop so that any file system will do.
+
+Nothing is ever removed that this application did not write itself.
+"""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Beside an output, the folder that takes the versions which earlier applications wrote.
+REPLACED_FOLDER = "_replaced"
+
+_made: set[str] = set()
+_scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -62,15 +74,87 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/epizone-{purpose}-{uuid.uuid4().hex}"
 
 
+def note_made(path: str) -> None:
+    """Record that this application has just created the folder."""
+    _made.add(path)
+
+
+def remove_if_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application created, or one directly inside it. Any other is left alone."""
+    if path in _made or path.rpartition("/")[0] in _made:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+        _made.discard(path)
+
+
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"Could not move {path} to {new_path}")
+    _made.discard(path)
+
+
+def _stamp(spark: SparkSession, path: str) -> str:
+    """The path with when it last changed, which tells this application's version from a later one by another."""
+    file_system, location = _locate(spark, path)
+    return f"{path}@{file_system.getFileStatus(location).getModificationTime()}"
+
+
+@contextmanager
+def replacing(spark: SparkSession, *paths: str) -> Iterator[list[str]]:
+    """Give a draft folder to write for each path. Only when all are written do they take the paths' places.
+
+    So a failed write leaves all the old folders as they were. An old folder that an earlier application wrote is
+    kept in ``REPLACED_FOLDER``, for its owner to prune.
+    """
+    mark = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    places = [(parent or ".", name) for parent, _, name in (path.rpartition("/") for path in paths)]
+    drafts = [f"{parent}/_draft-{mark}-{number}" for number, (parent, _) in enumerate(places)]
+    _made.update(drafts)
+    try:
+        yield drafts
+        for path, draft, (parent, name) in zip(paths, drafts, places):
+            former = f"{parent}/{REPLACED_FOLDER}/{name}-{mark}"
+            if exists(spark, path):
+                if _stamp(spark, path) in _made:
+                    _made.remove(_stamp(spark, path))
+                    note_made(former)
+                _move(spark, path, former)
+            _move(spark, draft, path)
+            _made.add(_stamp(spark, path))
+            remove_if_made(spark, former)
+    finally:
+        for draft in drafts:
+            remove_if_made(spark, draft)
+
+
 def materialise(table: DataFrame) -> DataFrame:
     """Compute a table once, into shared storage, and return a scan of it.
 
     Unlike a cache, the copy survives the loss of executors, and later steps read only the columns they need.
-    It lies in a new folder made here, which is removed when the application ends.
+    It lies in a new folder made here, which is removed at the end of the ``scratch_scope``, or of the application.
     """
     spark = table.sparkSession
     path = new_folder(spark, "scratch")
     table.write.mode("errorifexists").parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    if (in_scope := _scratch_in_scope.get()) is not None:
+        note_made(path)
+        in_scope.append(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, at its end, the tables that were materialised within."""
+    paths: list[str] = []
+    outer = _scratch_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for path in paths:
+            remove_if_made(spark, path)

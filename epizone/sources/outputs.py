@@ -1,10 +1,14 @@
 """The folder in which a job publishes its tables, exports and findings."""
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from epizone.concurrency import together
 from epizone.errors import DataQualityError, MissingInputError
 from epizone.sources import folders
 
@@ -24,7 +28,7 @@ CSV_OPTIONS = {
 
 
 class Outputs:
-    """Writes each output to a subfolder of its name, replacing the one of an earlier run.
+    """Writes each output to a subfolder of its name, replacing the one of an earlier run once it is complete.
 
     Writing returns a scan of what has just been written. A later stage that builds on this neither
     repeats the work nor can read a stale file. Without ``out_dir``, a new folder in shared storage is used.
@@ -40,11 +44,24 @@ class Outputs:
         """Where the output of this name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a Parquet table."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        with folders.replacing(self.spark, self.path(name)) as [draft]:
+            rows.write.parquet(draft, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def tables(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and publish tables that belong together. If any fails, all stay as they were."""
+
+        def write(build: Callable[[], DataFrame], draft: str) -> StructType:
+            rows = build()
+            rows.write.parquet(draft)
+            return rows.schema
+
+        with folders.replacing(self.spark, *map(self.path, builders)) as drafts:
+            schemas = together(self.spark, *(partial(write, *pair) for pair in zip(builders.values(), drafts)))
+        return {name: self.spark.read.schema(schema).parquet(self.path(name)) for name, schema in zip(builders, schemas)}
+
     def published(self, name: str) -> DataFrame:
         """Scan a table that an earlier run published. Stops if that run did not finish writing it."""
         if not folders.is_complete(self.spark, self.path(name)):
@@ -53,12 +70,14 @@ class Outputs:
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish CSV files with headers. Sorted rows stay sorted across the files taken in name order."""
-        rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(self.path(name))
+        with folders.replacing(self.spark, self.path(name)) as [draft]:
+            rows.write.options(**CSV_OPTIONS).csv(draft)
         return self.spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(self.path(name))
 
     def lines(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a single text column, with one line per row."""
-        rows.write.mode("overwrite").text(self.path(name))
+        with folders.replacing(self.spark, self.path(name)) as [draft]:
+            rows.write.text(draft)
         return self.spark.read.text(self.path(name)).toDF(*rows.columns)
 
     def json_lines(self, name: str, rows: DataFrame) -> DataFrame:
