@@ -11,7 +11,7 @@ sample whose cut-off is close to the overall one, and a step needs neither a sor
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from epizone.errors import NotConvergedError
 from epizone.models.kernel import KernelModel
 from epizone.session import shuffle_partitions
 
@@ -27,10 +28,11 @@ log = logging.getLogger(__name__)
 # Plenty for the default kernel. Narrower ones gain from more.
 N_LANDMARKS = 256
 BLOCK_ROWS = 4096
-MAX_PASSES = 40
 # A fit ends once its duality gap shows the objective to be within this share of the best that the
 # landmarks allow.
 TOLERANCE = 0.002
+# A fit whose gap has not reached a new low in this many passes is given up with an error.
+PATIENCE = 50
 
 # A row's chance of becoming a landmark, relative to that of a row at an average distance from the mean.
 _LEAST_CHANCE = 0.05
@@ -77,23 +79,26 @@ def fit_boundaries(
     n_blocks = math.ceil(n_rows / BLOCK_ROWS)
     n_partitions = min(n_blocks, shuffle_partitions(train.sparkSession))
     block = F.pmod(F.xxhash64(F.lit("block"), *keys), F.lit(n_blocks)).alias("block")
-    blocks = train.select(block, *features).repartition(n_partitions, "block").persist()
+    dealt = train.select(block, *features).repartition(n_partitions, "block")
+    blocks = dealt.groupBy("block").applyInArrow(_pack_block, "rows binary").persist()
     try:
         searches = [_Search(points, boundary) for boundary in boundaries]
-        for _ in range(MAX_PASSES):
-            running = [search for search in searches if search.gap > TOLERANCE]
-            if not running:
-                break
-            for search, tail_sum in zip(running, _tail_sums(blocks, features, points, running)):
+        while running := [search for search in searches if not search.gap <= TOLERANCE]:
+            for search, tail_sum in zip(running, _tail_sums(blocks, points, running)):
                 search.step(tail_sum / (search.boundary.nu * n_rows))
         for search in searches:
-            level = logging.INFO if search.gap <= TOLERANCE else logging.WARNING
-            log.log(level, "%s ended with a duality gap of %.2f%%", search.boundary, 100 * search.gap)
-        return _with_thresholds(blocks, features, points, searches)
+            log.info("%s ended with a duality gap of %.2f%%", search.boundary, 100 * search.gap)
+        return _with_thresholds(dealt, features, points, searches)
     finally:
         blocks.unpersist()
 
 
+def _pack_block(block: pa.Table) -> pa.Table:
+    """A block as one value, sorted, so that the order in which its rows arrived changes no digit later."""
+    rows = np.column_stack([column.to_numpy() for column in block.drop_columns("block").columns]).astype(np.float64)
+    return pa.table({"rows": [rows[np.lexsort(rows.T)].tobytes()]})
+
+
 def _distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Squared distances by a matrix product, which is faster than scoring may be: here last digits do not matter."""
     squares = np.square(rows).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
@@ -107,7 +112,8 @@ class _Search:
         values, vectors = np.linalg.eigh(np.exp(-boundary.gamma * _distances(points, points)))
         kept = values > _SMALLEST_EIGENVALUE
         self.boundary = boundary
-        self.gap = math.inf
+        self.gap = self._least_gap = math.inf
+        self._idle_passes = 0
         self.coefficients = np.full(len(points), 1 / len(points))
         self._whitening = vectors[:, kept] / np.sqrt(values[kept])
         self._tails = np.empty((0, kept.sum()))
@@ -121,6 +127,10 @@ class _Search:
             self.gap = 2 * weights @ (weights - tail) / max(weights @ weights, np.finfo(float).tiny)
             if self.gap <= TOLERANCE:
                 return
+            self._idle_passes = 0 if self.gap < self._least_gap else self._idle_passes + 1
+            self._least_gap = min(self._least_gap, self.gap)
+            if self._idle_passes >= PATIENCE:
+                raise NotConvergedError(f"{self.boundary} is stuck at a duality gap of {self._least_gap:.2%}")
         self._shares = np.append(self._shares, 1 - self._shares.sum())
         self._tails = np.vstack([self._tails, tail])
         self._shorten()
@@ -141,33 +151,31 @@ class _Search:
             shares[taker] += moved
 
 
-def _tail_sums(
-    blocks: DataFrame, features: Sequence[str], points: np.ndarray, searches: Sequence[_Search]
-) -> np.ndarray:
+def _tail_sums(blocks: DataFrame, points: np.ndarray, searches: Sequence[_Search]) -> np.ndarray:
     """For each search and landmark, the kernel values summed over the lowest-scoring share of the rows.
 
-    Blocks are sorted and their sums added as decimals, so the order in which rows arrive changes no digit.
+    The blocks' sums are added as decimals, so the order in which they arrive changes no digit.
     """
     trials = [(*search.boundary, search.coefficients) for search in searches]
 
-    def sum_block(block: pa.Table) -> pa.Table:
-        rows = np.column_stack([block[name].to_numpy() for name in features])
-        distances = _distances(rows[np.lexsort(rows.T)], points)
-        sums = []
-        for gamma, nu, coefficients in trials:
-            kernels = np.exp(-gamma * distances)
-            ranks = np.argsort(np.argsort(kernels @ coefficients))
-            sums.append(np.clip(nu * len(ranks) - ranks, 0, 1) @ kernels)
-        totals = np.concatenate(sums)
-        return pa.table({"slot": np.arange(len(totals)), "total": totals})
-
-    per_block = blocks.groupBy("block").applyInArrow(sum_block, "slot bigint, total double")
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (packed for batch in batches for packed in batch["rows"]):
+            distances = _distances(np.frombuffer(block.as_py()).reshape(-1, points.shape[1]), points)
+            sums = []
+            for gamma, nu, coefficients in trials:
+                kernels = np.exp(-gamma * distances)
+                ranks = np.argsort(np.argsort(kernels @ coefficients))
+                sums.append(np.clip(nu * len(ranks) - ranks, 0, 1) @ kernels)
+            totals = np.concatenate(sums)
+            yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+
+    per_block = blocks.mapInArrow(sum_blocks, "slot bigint, total double")
     totals = sorted(per_block.groupBy("slot").agg(F.sum(F.col("total").cast("decimal(30,14)"))).collect())
     return np.array([float(total) for _, total in totals]).reshape(len(searches), len(points))
 
 
 def _with_thresholds(
-    blocks: DataFrame, features: Sequence[str], points: np.ndarray, searches: Sequence[_Search]
+    rows: DataFrame, features: Sequence[str], points: np.ndarray, searches: Sequence[_Search]
 ) -> list[KernelModel]:
     """Finish each model with the ``rho`` that leaves its share of all train rows outside."""
 
@@ -189,5 +197,5 @@ def _with_thresholds(
         F.percentile_approx(model(search, 0.0).score(features), shares(search).tolist(), _QUANTILE_ACCURACY)
         for search in searches
     )
-    measured = zip(searches, blocks.agg(*quantiles).first())
+    measured = zip(searches, rows.agg(*quantiles).first())
     return [model(search, cut_off(search, np.array(scores))) for search, scores in measured]

@@ -6,6 +6,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epizone.models.one_class import N_LANDMARKS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -21,6 +23,7 @@ class Settings:
         country: The name under which national figures are reported.
         exclude_self: Whether the training tables measure proximity to other zones only. If not, it is 0 for
             every zone that has cases itself.
+        n_landmarks: How many train rows the anomaly model is built on. Narrow kernels gain from more.
         daily_build_dir: The ``out_dir`` of a finished daily build. The profiling and anomaly jobs then start from
             its tables, instead of going through the raw lines again.
     """
@@ -33,6 +36,7 @@ class Settings:
     epicentre: str = "Zandoru"
     country: str = "PAYS"
     exclude_self: bool = True
+    n_landmarks: int = N_LANDMARKS
     daily_build_dir: str | None = None
 
     def __post_init__(self) -> None:

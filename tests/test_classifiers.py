@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epizone.columns import ONSET_FEATURES, ONSET_LABEL
 from epizone.errors import MissingInputError
 from epizone.models import evaluation
-from epizone.models.classifiers import OnsetModels
+from epizone.models.classifiers import OnsetModels, n_training_tasks
 from epizone.plans import onset, onset_sql
 from tests.awkward import day
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -122,3 +122,7 @@ def test_undefined_measures_are_zero(table):
     assert [row[-2:] for row in rows_of(evaluation.class_report(nothing))] == [(0.0, 0)] * 5
     certain_miss = evaluation.probability_quality(table(SCORED, [(1, 0.0)])).first()
     assert certain_miss.log_loss == pytest.approx(-math.log(1e-7))
+
+
+def test_rows_per_training_task_stay_bounded():
+    assert [n_training_tasks(10**power) for power in (0, 5, 7, 9, 12)] == [1, 7, 64, 4000, 4_000_000]
