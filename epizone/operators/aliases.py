@@ -15,18 +15,20 @@ def _complete_entries(aliases: DataFrame) -> DataFrame:
     return aliases.dropna(subset=["observed_name", "canonical_nom"])
 
 
-def resolve_names(rows: DataFrame, name: str, aliases: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def resolve_names(
+    rows: DataFrame, name: str, aliases: DataFrame, spread_by: Sequence[str], count_in: DataFrame | None = None
+) -> DataFrame:
     """Replace the column ``name``, once, by its latest alias entry. Chains are not followed.
 
-    ``spread_by`` are columns that differ among the rows of one name.
+    ``spread_by`` are columns that differ among the rows of one name. For ``count_in``, see ``lookup``.
     """
     current = (
         _complete_entries(aliases)
         .groupBy(F.col("observed_name").alias(name))
         .agg(F.max_by("canonical_nom", "alias_id").alias("_canonical"))
     )
-    resolved = lookup(rows, current, name, spread_by).withColumn(name, F.coalesce("_canonical", name))
-    return resolved.select(*rows.columns)
+    resolved = lookup(rows, current, name, spread_by, count_in=count_in)
+    return resolved.withColumn(name, F.coalesce("_canonical", name)).select(*rows.columns)
 
 
 def conflicting_aliases(aliases: DataFrame) -> DataFrame:

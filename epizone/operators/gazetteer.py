@@ -1,6 +1,6 @@
 """Finding every known zone name in every text, without comparing each text with each name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -17,6 +17,9 @@ MAX_BROADCAST_CHARS = 2_000_000
 MAX_FILTER_WORDS = 2**23
 
 _PIECE_CHARS = 4096
+_PIECES_AT_ONCE = 64
+# Names are looked for only where their first bytes, this many, stand.
+_ANCHOR_BYTES = 6
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 Tagger = Callable[[DataFrame], DataFrame]
@@ -64,8 +67,8 @@ def _automaton_tagger(names: DataFrame) -> Tagger:
     return lambda texts: texts.withColumn("affected_zones", zones_in(F.lower("body")))
 
 
-def _filter_bits(data: bytes, starts: np.ndarray, ends: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a Bloom filter, and three bits in it, that stand for each stretch of the data.
+def _filter_places(data: bytes, n_words: int) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """From the starts and ends of stretches of the data to the word of a Bloom filter, and three bits in it, for each.
 
     The hash is a polynomial in the bytes, so running sums give that of any stretch in constant time.
     """
@@ -73,22 +76,27 @@ def _filter_bits(data: bytes, starts: np.ndarray, ends: np.ndarray, n_words: int
         np.full(len(data), base, np.uint64).cumprod() for base in (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
     )
     sums = np.insert(np.cumsum(np.frombuffer(data, np.uint8) * powers), 0, 0)
-    hashes = (sums[ends] - sums[starts]) * (inverses[starts] * np.uint64(_HASH_BASE))
-    bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in (22, 28, 34)])
-    return (hashes >> 40).view(np.int64) & (n_words - 1), bits.view(np.int64)
+
+    def places(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes = (sums[ends] - sums[starts]) * (inverses[starts] * np.uint64(_HASH_BASE))
+        bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in (22, 28, 34)])
+        return (hashes >> 40).view(np.int64) & (n_words - 1), bits.view(np.int64)
+
+    return places
 
 
 def _bloom_filter(names: DataFrame, n_words: int) -> np.ndarray:
-    """The filter of all needles. The executors build it, and only its words are gathered."""
+    """The filter of all needles and their anchors. The executors build it, and only its words are gathered."""
 
     @F.arrow_udf("word bigint, bits bigint")
     def place(needles: pa.Array) -> pa.Array:
         each = needles.to_pylist()
         bounds = np.cumsum([0, *map(len, each)])
-        word, bits = _filter_bits(b"".join(each), bounds[:-1], bounds[1:], n_words)
+        word, bits = _filter_places(b"".join(each), n_words)(bounds[:-1], bounds[1:])
         return pa.StructArray.from_arrays([word, bits], ["word", "bits"])
 
-    places = names.select(place("needle").alias("place")).select("place.*")
+    entries = names.select(F.explode(F.array("needle", F.substring("needle", 1, _ANCHOR_BYTES))).alias("needle"))
+    places = entries.select(place("needle").alias("place")).select("place.*")
     filled = places.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -103,27 +111,36 @@ def _join_tagger(names: DataFrame) -> Tagger:
     """
     names = names.withColumn("needle", F.col("needle").cast("binary"))
     n_names, lengths = names.agg(F.count("*"), F.collect_set(F.length("needle"))).first()
-    n_words = min(2 << n_names.bit_length(), MAX_FILTER_WORDS)
+    n_words = min(4 << n_names.bit_length(), MAX_FILTER_WORDS)
     shared = names.sparkSession.sparkContext.broadcast(_bloom_filter(names, n_words))
 
-    def candidates(piece: bytes) -> list[bytes]:
-        starts = np.arange(len(piece))[:, None]
-        ends = np.minimum(starts + lengths, len(piece))
-        word, bits = _filter_bits(piece, starts, ends, n_words)
-        passed = shared.value[word] & bits == bits
-        return list({piece[start:end] for start, end in zip(passed.nonzero()[0], ends[passed])})
+    def candidates(pieces: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+        data, piece_ends = b"".join(pieces), np.cumsum(list(map(len, pieces)))
+        places = _filter_places(data, n_words)
+
+        def passing(starts: np.ndarray, length: int) -> np.ndarray:
+            starts = starts[: np.searchsorted(starts, len(data) - length, side="right")]
+            word, bits = places(starts, starts + length)
+            starts = starts[shared.value[word] & bits == bits]
+            return starts[starts + length <= piece_ends[np.searchsorted(piece_ends, starts, side="right")]]
 
-    @F.arrow_udf("array<binary>")
-    def candidates_in(pieces: pa.Array) -> pa.Array:
-        return pa.array(map(candidates, pieces.to_pylist()), pa.list_(pa.binary()))
+        everywhere = np.arange(len(data))
+        anchored = passing(everywhere, _ANCHOR_BYTES)
+        found = [(at, n) for n in lengths for at in passing(anchored if n >= _ANCHOR_BYTES else everywhere, n).tolist()]
+        return np.searchsorted(piece_ends, [at for at, _ in found], side="right"), [data[at : at + n] for at, n in found]
+
+    def candidates_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in (batch.slice(first, _PIECES_AT_ONCE) for first in range(0, len(batch), _PIECES_AT_ONCE)):
+                rows, needles = candidates(some["piece"].to_pylist())
+                yield pa.record_batch({"source": some["source"].take(rows), "needle": pa.array(needles, pa.binary())})
 
     def tag(texts: DataFrame) -> DataFrame:
         # Long texts are cut into pieces that overlap by the longest name.
         cut = rf"(?s)(?=(.{{1,{_PIECE_CHARS + max(lengths)}}})).{{1,{_PIECE_CHARS}}}"
         pieces = texts.select("source", F.explode(F.regexp_extract_all(F.lower("body"), F.lit(cut))).alias("piece"))
-        stretches = materialise(
-            pieces.select("source", F.explode(candidates_in(F.col("piece").cast("binary"))).alias("needle")).distinct()
-        )
+        pieces = pieces.withColumn("piece", F.col("piece").cast("binary"))
+        stretches = materialise(pieces.mapInArrow(candidates_in, "source string, needle binary").distinct())
         found = (
             lookup(stretches, names, "needle", ["source"], "inner")
             .groupBy("source")

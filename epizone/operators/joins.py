@@ -12,11 +12,20 @@ HOT_SHARE = 0.01
 SALTS_PER_PARTITION = 4
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    count_in: DataFrame | None = None,
+) -> DataFrame:
     """Join ``details``, which has few rows per key, to ``rows``, in which any key may be hot.
 
-    One pass without a shuffle finds the keys that hold over ``HOT_SHARE`` of the rows; there are at most a
-    hundred. Their rows are salted over all partitions, and only their details are copied. The salt is a hash
+    A first pass finds the keys that hold over ``HOT_SHARE`` of the rows; there are at most a hundred. It computes
+    ``rows`` once more, so where these are costly, name the scan that they come from as ``count_in``.
+
+    The hot keys' rows are salted over all partitions, and only their details are copied. The salt is a hash
     of the ``spread_by`` columns, so a retried task sends each row the same way. Nothing is assumed to be small,
     but Spark remains free to broadcast a side that it has measured.
     """
@@ -25,7 +34,8 @@ def lookup(rows: DataFrame, details: DataFrame, key: str, spread_by: Sequence[st
     if rows.schema[key].dataType != details.schema[key].dataType:
         raise TypeError(f"The key {key} must have the same type on both sides")
     # Keys are counted by their hashes, which have a fixed size and exist for null too.
-    hot_hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+    counted = rows if count_in is None else count_in
+    hot_hashes = counted.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
     n_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salts = F.when(F.xxhash64(key).isin(hot_hashes), n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))

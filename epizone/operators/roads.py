@@ -23,8 +23,13 @@ _BLOCK_KEY = ["matrix_id", "block"]
 
 
 def number_rows(matrices: DataFrame) -> DataFrame:
-    """Add each row's ``position``, from 0, and whether it ``has_right_length`` and ``has_zero_diagonal``."""
-    blocks = matrices.withColumn("block", F.floor(F.col("row_index") / BLOCK_SIZE))
+    """Put in place of each row's cells its ``position``, and whether it ``has_right_length`` and ``has_zero_diagonal``.
+
+    Of the cells, only their number and the places of the zeros are shuffled.
+    """
+    zeros = F.array_compact(F.transform("travel_minutes", lambda minutes, index: F.when(minutes == 0, index)))
+    summary = {"n_cells": F.array_size("travel_minutes"), "zeros": zeros, "block": F.floor(F.col("row_index") / BLOCK_SIZE)}
+    blocks = matrices.withColumns(summary).drop("travel_minutes")
     matrix = Window.partitionBy("matrix_id")
     offsets = (
         blocks.groupBy(*_BLOCK_KEY)
@@ -41,10 +46,10 @@ def number_rows(matrices: DataFrame) -> DataFrame:
         blocks.join(offsets.hint("merge"), _BLOCK_KEY)
         .withColumn("position", (F.col("rows_before") + in_block).cast("int"))
         .select(
-            *matrices.columns,
+            *matrices.drop("travel_minutes").columns,
             "position",
-            F.array_size("travel_minutes").eqNullSafe(F.col("n_rows")).alias("has_right_length"),
-            F.get("travel_minutes", "position").eqNullSafe(0.0).alias("has_zero_diagonal"),
+            F.col("n_cells").eqNullSafe(F.col("n_rows")).alias("has_right_length"),
+            F.array_contains("zeros", F.col("position")).eqNullSafe(True).alias("has_zero_diagonal"),
         )
     )
 
@@ -85,35 +90,40 @@ class MatrixNetwork:
 
     def __init__(self, matrices: DataFrame, aliases: DataFrame) -> None:
         named = matrices.withColumn("zone", cells.as_zone(F.col("nom"))).drop("nom")
-        rows = materialise(number_rows(resolve_names(named, "zone", aliases, ["matrix_id", "row_index"])))
-        checks = check_matrices(rows)
-        # This leaves only rows as long as their matrix is tall, which bounds the rows per matrix.
-        self._rows = rows.where(F.col("zone").isNotNull() & F.col("has_right_length"))
-        self.unsound = checks.where(~F.col("is_sound"))
-        self.zones = self._rows.join(self.unsound, "matrix_id", "left_anti").select("zone").distinct()
+        rows = materialise(resolve_names(number_rows(named), "zone", aliases, ["matrix_id", "row_index"], named))
+        self.unsound = materialise(check_matrices(rows).where(~F.col("is_sound")))
+        self._matrices = matrices
+        self._labels = rows.where(F.col("zone").isNotNull()).select("matrix_id", "row_index", "position", "zone")
+        self.zones = self._labels.join(self.unsound, "matrix_id", "left_anti").select("zone").distinct()
 
     def edges(self, towards: DataFrame | None = None) -> DataFrame:
         """The roads, once for each matrix that holds them.
 
-        ``towards`` is joined to the column labels, and the cells are unpacked only after the last shuffle.
-        The rows shuffled thus follow the number of zones and not that of the roads.
+        The cells are shuffled once, in square tiles. There they meet the labels of their rows and those of their
+        columns, which ``towards`` has been joined to, and only then are they unpacked.
         """
-        labels = self._rows.select("matrix_id", "position", "zone")
+        labels = self._labels.drop("row_index")
         if towards is not None:
             labels = lookup(labels, towards, "zone", ["matrix_id", "position"], "inner")
-        label_blocks = (
-            labels.groupBy("matrix_id", (F.col("position") / BLOCK_SIZE).cast("int").alias("block"))
-            .agg(F.collect_list(F.struct(*labels.drop("matrix_id").columns)).alias("labels"))
-            .join(self.unsound, "matrix_id", "left_anti")
+        row_block = F.floor(F.col("row_index") / BLOCK_SIZE).alias("row_block")
+        destinations = labels.groupBy("matrix_id", (F.col("position") / BLOCK_SIZE).cast("int").alias("block")).agg(
+            F.collect_list(F.struct(*labels.drop("matrix_id").columns)).alias("labels")
+        )
+        origins = self._labels.groupBy("matrix_id", row_block).agg(
+            F.map_from_entries(F.collect_list(F.struct("row_index", "zone"))).alias("origins")
         )
+        tile_labels = destinations.join(self.unsound, "matrix_id", "left_anti").join(origins, "matrix_id")
         last_block = ((F.size("travel_minutes") - 1) / BLOCK_SIZE).cast("int")
-        cell_blocks = self._rows.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))).select(
+        tile_rows = self._matrices.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))).select(
             *_BLOCK_KEY,
-            F.col("zone").alias("origin"),
+            row_block,
+            "row_index",
             F.slice("travel_minutes", F.col("block") * BLOCK_SIZE + 1, BLOCK_SIZE).alias("cells"),
         )
         return (
-            cell_blocks.join(label_blocks.hint("merge"), _BLOCK_KEY)
+            tile_rows.join(tile_labels.hint("merge"), [*_BLOCK_KEY, "row_block"])
+            .withColumn("origin", F.try_element_at("origins", "row_index"))
+            .dropna(subset=["origin"])
             .select("origin", "cells", F.inline("labels"))
             .withColumn("minutes", finite(F.get("cells", F.col("position") % BLOCK_SIZE)))
             .dropna(subset=["minutes"])
