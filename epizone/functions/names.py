@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from epizone.functions.cells import BOM, WHITE_SPACE, trim
 
@@ -43,6 +43,15 @@ def fold(text: Column) -> Column:
     return F.arrow_udf(_fold_batch, StringType())(text)
 
 
+def _fold_lists(lists: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(lists.offsets, _fold_batch(lists.values))
+
+
+def fold_each(texts: Column) -> Column:
+    """Fold every text of an array. A null array becomes empty."""
+    return F.arrow_udf(_fold_lists, ArrayType(StringType()))(texts)
+
+
 def clean_zone_name(name: Column) -> Column:
     """The folded name without the title "Zone de Santé"."""
     return fold(F.regexp_replace(name, _ZONE_TITLE, ""))
@@ -67,10 +76,18 @@ def safe_header(header: str) -> str:
 
 def clean_header_cell(cell: Column) -> Column:
     """``english_header`` and then ``safe_header``, for headers that are held as data."""
-    name = translate(F.lower(trim(cell)), HEADER_TRANSLATIONS)
+    return _safe_cell(translate(F.lower(trim(cell)), HEADER_TRANSLATIONS))
+
+
+def _safe_cell(name: Column) -> Column:
     return F.btrim(F.regexp_replace(name, _UNSAFE_RUN, "_"), F.lit("_"))
 
 
+def header_meaning(cell: Column) -> Column:
+    """The English name for a header as typists write it. ``Décès`` and ``CAS-SUSPECTS`` are folded before the lookup."""
+    return translate(_safe_cell(F.lower(fold(cell))), HEADER_TRANSLATIONS | {"nom_province": "province"})
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, which may come from a file and hold dots or back quotes."""
     return F.col("`" + name.replace("`", "``") + "`")

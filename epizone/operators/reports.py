@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epizone.columns import METRICS, REPORT_KEY, ZONE_DAY
 from epizone.functions import cells
 from epizone.functions.file_names import UNNAMED_METRIC, mentions, named_metric
-from epizone.operators.shaping import widen
+from epizone.operators.shaping import Metrics, metrics_found, widen
 
 REPORT_SCHEMA = "zone string, date date, metric string, received_at timestamp, value double"
 
@@ -43,16 +43,20 @@ def with_zone_and_date(lines: DataFrame) -> DataFrame:
     )
 
 
+def _metric() -> Column:
+    return F.coalesce(named_metric(F.col("file_name")), F.lit(UNNAMED_METRIC))
+
+
+def metrics_named(lines: DataFrame) -> list[str]:
+    """The metrics that the lines' files are named after. Only the names are read."""
+    return metrics_found(lines.select("file_name").distinct().select(_metric().alias("metric")))
+
+
 def parse_lines(lines: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Add ``zone``, ``date``, ``metric`` and ``value`` to the data lines, of all metrics or only of some."""
     if metrics and UNNAMED_METRIC not in metrics:
         lines = lines.where(mentions(F.col("file_name"), (f"__{metric}" for metric in metrics)))
-    parsed = with_zone_and_date(lines).withColumns(
-        {
-            "metric": F.coalesce(named_metric(F.col("file_name")), F.lit(UNNAMED_METRIC)),
-            "value": cells.as_number(F.col("value_text")),
-        }
-    )
+    parsed = with_zone_and_date(lines).withColumns({"metric": _metric(), "value": cells.as_number(F.col("value_text"))})
     return parsed if metrics is None else parsed.where(F.col("metric").isin(*metrics))
 
 
@@ -65,7 +69,14 @@ def settle(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*REPORT_KEY).agg(latest).select(*REPORT_KEY, "latest.*")
 
 
-def to_panel(reports: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+def settle_with_all_dates(placed: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The reports of some metrics, and one row without a metric for each date of the others, from a single scan."""
+    is_wanted = F.col("metric").isin(*metrics)
+    details = ("zone", "metric", "received_at", "value")
+    return settle(placed.select("date", *(F.when(is_wanted, F.col(name)).alias(name) for name in details)))
+
+
+def to_panel(reports: DataFrame, metrics: Metrics = METRICS) -> DataFrame:
     """One row per zone and date with any report, and a column per metric."""
     # Reports are already reduced, so widening them before the shuffle would only make the rows larger.
     return widen(reports.repartition("zone"), ZONE_DAY, metrics)
@@ -79,11 +90,12 @@ class PanelParts(NamedTuple):
     undated: DataFrame
 
 
+def row_kind(roll_ups: Sequence[str] = ()) -> Column:
+    """The part that a row belongs to. Rows without a zone, or under one of the ``roll_ups`` names, are national."""
+    is_national = F.col("zone").isNull() | F.col("zone").isin(*roll_ups)
+    return F.when(is_national, "national").when(F.col("date").isNull(), "undated").otherwise("zone_level")
+
+
 def split_panel(merged: DataFrame, roll_ups: Sequence[str] = ()) -> PanelParts:
-    """Set apart the rows without a date, and those without a zone or under one of the ``roll_ups`` names."""
-    national = F.col("zone").isNull() | F.col("zone").isin(*roll_ups)
-    return PanelParts(
-        zone_level=merged.where(~national & F.col("date").isNotNull()),
-        national=merged.where(national),
-        undated=merged.where(~national & F.col("date").isNull()),
-    )
+    """Set apart the national rows, and those without a date."""
+    return PanelParts(*(merged.where(row_kind(roll_ups) == kind) for kind in PanelParts._fields))

@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from epizone.errors import DataQualityError, MissingInputError
 from epizone.functions.names import column_named
 
-MAX_COLUMNS = 10_000
+# Planning time and generated code grow with the columns, so a wider table is written in groups of this many.
+COLUMNS_PER_GROUP = 500
 
 # Metrics whose columns bear their names, or the column name for each metric.
 Metrics = Sequence[str] | Mapping[str, str]
 
 
 def metrics_found(values: DataFrame) -> list[str]:
-    """The sorted names in the column ``metric``, to become columns. Stops if no table could be that wide."""
-    found = values.select("metric").distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise DataQualityError(f"The files name more than {MAX_COLUMNS} metrics, too many for a wide table")
-    return sorted(row.metric for row in found)
+    """The sorted names in the column ``metric``, to become columns."""
+    return sorted(row.metric for row in values.select("metric").distinct().collect())
 
 
 def column_names(metrics: Iterable[str], keys: Sequence[str]) -> dict[str, str]:
@@ -39,6 +37,13 @@ def column_names(metrics: Iterable[str], keys: Sequence[str]) -> dict[str, str]:
     return names
 
 
+def column_groups(found: Iterable[str], keys: Sequence[str], expected: Sequence[str] = ()) -> list[dict[str, str]]:
+    """The column names of any number of metrics, in groups, each in name order. The first has all ``expected`` ones."""
+    named = list(column_names([*expected, *sorted(set(found) - set(expected))], keys).items())
+    size = max(COLUMNS_PER_GROUP, len(expected))
+    return [dict(sorted(named[first : first + size])) for first in range(0, max(len(named), 1), size)]
+
+
 def _by_metric(metrics: Metrics) -> Mapping[str, str]:
     return metrics if isinstance(metrics, Mapping) else {metric: metric for metric in metrics}
 
@@ -58,13 +63,13 @@ def widen(values: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame
     return values.groupBy(*keys).agg(*cells)
 
 
-def lengthen(table: DataFrame, keys: Sequence[str], metrics: Metrics) -> DataFrame:
-    """The non-null cells of numeric columns as rows of the keys, ``metric`` and ``value``."""
+def lengthen(table: DataFrame, keys: Sequence[str], metrics: Metrics, kind: str = "double") -> DataFrame:
+    """The non-null cells of columns of one type as rows of the keys, ``metric`` and ``value``."""
     cells = (
         F.struct(F.lit(metric).alias("metric"), column_named(name).alias("value"))
         for metric, name in _by_metric(metrics).items()
     )
-    long = table.select(*keys, F.inline(F.array(*cells).cast("array<struct<metric:string,value:double>>")))
+    long = table.select(*keys, F.inline(F.array(*cells).cast(f"array<struct<metric:string,value:{kind}>>")))
     return long.where(F.col("value").isNotNull())
 
 

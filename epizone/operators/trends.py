@@ -11,15 +11,15 @@ from epizone.columns import CONFIRMED, CONFIRMED_DEATHS
 Z_95 = 1.96
 
 
-def daily_totals(reports: DataFrame, metrics: Sequence[str], dates: DataFrame) -> DataFrame:
-    """Each metric's sum per date, with a row also for every ``date`` in ``dates`` that has no report."""
+def daily_totals(reports: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Each metric's sum per date. Rows of other metrics, or of none, add only their dates."""
     totals = (F.sum(F.when(F.col("metric") == metric, F.col("value"))).alias(metric) for metric in metrics)
-    return reports.unionByName(dates.select("date"), allowMissingColumns=True).groupBy("date").agg(*totals)
+    return reports.groupBy("date").agg(*totals)
 
 
-def fatality_by_date(reports: DataFrame, dates: DataFrame) -> DataFrame:
+def fatality_by_date(reports: DataFrame) -> DataFrame:
     """Reported deaths per hundred reported cases on each date, with the last date marked."""
-    totals = daily_totals(reports, [CONFIRMED, CONFIRMED_DEATHS], dates).toDF("date", "cases", "deaths")
+    totals = daily_totals(reports, [CONFIRMED, CONFIRMED_DEATHS]).toDF("date", "cases", "deaths")
     all_days = Window.partitionBy()
     return totals.withColumns(
         {

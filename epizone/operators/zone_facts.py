@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epizone.functions import cells
@@ -34,9 +34,10 @@ def zone_table(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return widen(values.where(F.col("metric").isin(*columns)), ["zone"], columns)
 
 
-def is_short_trip_metric(file_stem: str) -> bool:
+def is_short_trip_metric(file_stem: Column) -> Column:
     """Whether a mobility file is a real short-trip metric, and not its re-export or a stray matrix."""
-    return file_stem.startswith(SHORT_TRIPS_PREFIX) and not file_stem.endswith((TWIN_SUFFIX, MATRIX_SUFFIX))
+    is_copy = file_stem.endswith(TWIN_SUFFIX) | file_stem.endswith(MATRIX_SUFFIX)
+    return file_stem.startswith(SHORT_TRIPS_PREFIX) & ~is_copy
 
 
 def compare_twins(values: DataFrame) -> DataFrame:

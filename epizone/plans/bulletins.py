@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epizone.operators import briefings
 from epizone.operators.gazetteer import Gazetteer
 from epizone.operators.shaping import join_lists
-from epizone.plans.inputs import read_snapshot
+from epizone.plans.inputs import read_known_zones
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table
 
@@ -27,14 +27,14 @@ def bulletin_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulletin_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every known zone that is named in every bulletin."""
-    tagged = Gazetteer(read_snapshot(spark, data_dir)).tag(_bulletins(spark, data_dir))
+    tagged = Gazetteer(read_known_zones(spark, data_dir)).tag(_bulletins(spark, data_dir))
     # A plain explode would make Spark search each text twice, once to filter out the empty lists.
     return tagged.select("source", F.explode_outer("affected_zones").alias("zone")).dropna()
 
 
 def bulletin_briefings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn every bulletin into a structured briefing with a summary. The written table keeps lists as arrays."""
-    briefed = briefings.brief(_bulletins(spark, data_dir), Gazetteer(read_snapshot(spark, data_dir)))
+    briefed = briefings.brief(_bulletins(spark, data_dir), Gazetteer(read_known_zones(spark, data_dir)))
     return join_lists(Outputs(spark, out_dir).table("briefings", briefed))
 
 
@@ -45,4 +45,4 @@ def latest_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     if last_name is None:
         return join_lists(briefings.empty_briefing(spark))
     latest = bulletins.where(F.col("file_name") == last_name)
-    return join_lists(briefings.brief(latest, Gazetteer(read_snapshot(spark, data_dir))))
+    return join_lists(briefings.brief(latest, Gazetteer(read_known_zones(spark, data_dir))))

@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.columns import MOBILITY_COLUMNS, MOBILITY_STEMS, POPULATION_COLUMNS, RESPONSE_INDICATORS, ZONE_DAY
+from epizone.functions.file_names import stem
 from epizone.operators import responses, sheets, zone_facts
-from epizone.operators.shaping import column_names, lengthen, metrics_found, widen
-from epizone.plans.inputs import read_snapshot, read_zone_table
+from epizone.operators.shaping import column_groups, metrics_found
+from epizone.plans.inputs import read_known_zones, read_zone_table
+from epizone.plans.wide_tables import publish_wide
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
 from epizone.sources.outputs import Outputs
-from epizone.sources.tables import read_table, small_table
+from epizone.sources.tables import read_table
 
 
 def response_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Align the text-valued response indicator files into one wide place-by-day table."""
-    parsed = responses.parse_responses(read_table(spark, data_dir, "response_lines"))
-    return Outputs(spark, out_dir).table("response_merged", widen(parsed, ZONE_DAY, RESPONSE_INDICATORS))
+    """Align the text-valued response indicator files into one wide place-by-day table.
+
+    The written table has a column for every file stem found. The returned one has the established indicators.
+    """
+    lines = read_table(spark, data_dir, "response_lines")
+    stems = metrics_found(lines.select("file_name").distinct().select(stem(F.col("file_name")).alias("metric")))
+    groups = column_groups(stems, ZONE_DAY, RESPONSE_INDICATORS)
+    merged = publish_wide(Outputs(spark, out_dir), "response_merged", responses.parse_responses(lines), ZONE_DAY, groups)
+    return merged.select(*ZONE_DAY, *RESPONSE_INDICATORS)
 
 
 def response_clean(
@@ -28,7 +36,7 @@ def response_clean(
     """
     outputs = Outputs(spark, out_dir)
     parsed = responses.parse_responses(read_table(spark, data_dir, "response_lines"))
-    aliases, provinces = read_table(spark, data_dir, "zone_aliases"), read_snapshot(spark, data_dir)
+    aliases, provinces = read_table(spark, data_dir, "zone_aliases"), read_known_zones(spark, data_dir)
     outputs.findings("response_undated", parsed.where(F.col("date").isNull()))
     places = materialise(responses.classify_places(parsed, aliases, provinces, settings.country))
     is_zone = F.col("place_level") == "zone"
@@ -48,9 +56,9 @@ def _check_twins(values: DataFrame, outputs: Outputs, strict: bool) -> DataFrame
 def mobility_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align all mobility files by zone, with a column per file found. Returns that table's non-null cells."""
     values = _mobility_values(spark, data_dir)
-    columns = column_names(metrics_found(values), ["zone"])
-    merged = Outputs(spark, out_dir).table("mobility_merged", widen(values, ["zone"], columns))
-    return lengthen(merged, ["zone"], columns)
+    groups = column_groups(metrics_found(values), ["zone"])
+    publish_wide(Outputs(spark, out_dir), "mobility_merged", values, ["zone"], groups)
+    return values.dropna(subset=["value"])
 
 
 def twin_check(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -63,13 +71,11 @@ def mobility_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     outputs = Outputs(spark, out_dir)
     values = _mobility_values(spark, data_dir)
     _check_twins(values, outputs, strict)
-    stems = metrics_found(values)
-    newer = [stem for stem in stems if zone_facts.is_short_trip_metric(stem) and stem not in MOBILITY_STEMS]
-    kept = column_names([*MOBILITY_STEMS, *newer], ["zone"])
-    dropped = small_table(spark, ([stem] for stem in stems if stem not in kept), "column_name string")
-    outputs.table("mobility_dropped_columns", dropped.coalesce(1))
-    clean = widen(values, ["zone"], {stem: name.replace("__", "_", 1) for stem, name in kept.items()})
-    return outputs.table("mobility_clean", clean).select("zone", *MOBILITY_COLUMNS.values())
+    is_kept = zone_facts.is_short_trip_metric(F.col("metric"))
+    outputs.table("mobility_dropped_columns", values.where(~is_kept).select("metric").distinct().toDF("column_name"))
+    groups = column_groups(metrics_found(values.where(is_kept)), ["zone"], MOBILITY_STEMS)
+    groups = [{metric: name.replace("__", "_", 1) for metric, name in group.items()} for group in groups]
+    return publish_wide(outputs, "mobility_clean", values, ["zone"], groups).select("zone", *MOBILITY_COLUMNS.values())
 
 
 def population_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

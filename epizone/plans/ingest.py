@@ -1,52 +1,76 @@
 """The way in for raw CSV and text files: from drop folders to the input tables, and on to the daily build."""
 
-from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.concurrency import together
+from epizone.functions.file_names import base_name, stem
 from epizone.functions.payloads import decode_text
 from epizone.operators import csv_files, file_tables
+from epizone.operators.briefings import BULLETIN_SUFFIX
 from epizone.operators.shaping import stack
 from epizone.plans.training import daily_build
 from epizone.settings import DEFAULTS, Settings
-from epizone.sources.drop_folders import read_landing
-from epizone.sources.folders import materialise
+from epizone.sources.drop_folders import FILE_KEY, list_delivered, read_whole
 from epizone.sources.outputs import Outputs
+from epizone.sources.tables import read_table_or_nothing
 
 TABLES_FOLDER = "tables"
+MAP_SUFFIX = ".geojson"
 
 
-def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the drop folders into input tables in ``<out_dir>/tables``, on which every other job can then run.
+def _whole_texts(files: DataFrame, suffix: str, column: str) -> DataFrame:
+    """The texts by their names, with their ``file_path`` apart.
 
-    All files count as one delivery. Those that cannot be loaded are listed. Returns each table's row count.
+    Of several files with one name, the one received last keeps it. The others get a mark of their path and time,
+    after a blank, so that they sort just before it.
     """
-    parsed = materialise(csv_files.parse_files(read_landing(spark, data_dir, ["*.csv"])))
-    outputs = Outputs(spark, out_dir)
-    outputs.findings("skipped_files", csv_files.unusable_files(parsed))
+    files = files.where(csv_files.is_one_of(f"*{suffix}"))
+    name, arrival = base_name(F.col("file_path")), F.struct("received_at", "file_path")
+    newest = files.groupBy(name).agg(F.max(arrival).alias("arrival")).select("arrival.*", F.lit(True).alias("is_newest"))
+    marked = F.format_string(f"%s (%016x){suffix}", stem(F.col("file_path")), F.xxhash64(*FILE_KEY))
+    texts = read_whole(files).join(newest, FILE_KEY, "left")
+    file_name = F.when(F.col("is_newest"), name).otherwise(marked)
+    return texts.select(file_name.alias("file_name"), decode_text(F.col("payload")).alias(column), "file_path")
+
 
-    def whole_texts(pattern: str, column: str) -> DataFrame:
-        texts = read_landing(spark, data_dir, [pattern])
-        return texts.select(F.col("file_path").alias("file_name"), decode_text(F.col("payload")).alias(column))
+def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the first and all later drops into input tables in ``<out_dir>/tables``, on which the other jobs can run.
 
+    A later file revises the keys that it has lines for, also downwards. Any ``zone_aliases`` table in ``data_dir``
+    comes before the alias files. Every file that is not loaded is listed. Returns each table's row count.
+    """
+    files = list_delivered(spark, data_dir)
+    is_csv = file_tables.is_static_file() | csv_files.is_one_of(
+        csv_files.REPORT_FILES,
+        csv_files.RESPONSE_FILES,
+        csv_files.ROAD_FILES,
+        csv_files.LABELLED_ROAD_FILES,
+        csv_files.ALIAS_FILES,
+        csv_files.SHEET_FILES,
+    )
+    parsed = csv_files.parse_files(files.where(is_csv))
     builders = {
-        "sitrep_lines": partial(file_tables.sitrep_lines, parsed, datetime.now(timezone.utc)),
+        "sitrep_lines": partial(file_tables.sitrep_lines, parsed),
         "response_lines": partial(file_tables.response_lines, parsed),
         "static_lines": partial(file_tables.static_lines, parsed),
         "travel_matrix": partial(file_tables.travel_matrix, parsed),
         "route_times": partial(file_tables.route_times, parsed),
-        "zone_aliases": partial(file_tables.zone_aliases, parsed),
-        "bulletins": partial(whole_texts, "*.txt", "body"),
-        "map_files": partial(whole_texts, "*.geojson", "geojson"),
+        "zone_aliases": partial(file_tables.zone_aliases, parsed, read_table_or_nothing(spark, data_dir, "zone_aliases")),
+        "case_sheets": partial(file_tables.case_sheets, parsed),
+        "bulletins": partial(_whole_texts, files, BULLETIN_SUFFIX, "body"),
+        "map_files": partial(_whole_texts, files, MAP_SUFFIX, "geojson"),
     }
+    outputs = Outputs(spark, out_dir)
 
     def load(name: str) -> DataFrame:
         return outputs.table(f"{TABLES_FOLDER}/{name}.parquet", builders[name]()).agg(F.count("*").alias("n_rows"))
 
-    sizes = together(spark, *(partial(load, name) for name in builders))
+    is_loaded = is_csv | csv_files.is_one_of(f"*{BULLETIN_SUFFIX}", f"*{MAP_SUFFIX}")
+    report = partial(outputs.findings, "skipped_files", file_tables.files_not_loaded(files, is_loaded, parsed))
+    _, *sizes = together(spark, report, *(partial(load, name) for name in builders))
     return stack("table_name", dict(zip(builders, sizes)))
 
 
@@ -58,7 +82,7 @@ def daily_build_from_files(
     jdbc_url: str | None = None,
     catalog_schema: str | None = None,
 ) -> DataFrame:
-    """Run the daily build straight from the CSV files in the drop folders."""
+    """Run the daily build straight from the CSV files of the first and all later drops."""
     outputs = Outputs(spark, out_dir)
     landing_ingest(spark, data_dir, outputs.folder)
     return daily_build(spark, outputs.path(TABLES_FOLDER), outputs.folder, settings, jdbc_url, catalog_schema)

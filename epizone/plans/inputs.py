@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epizone.operators import reports, zone_facts
 from epizone.sources import folders
@@ -30,11 +31,6 @@ def read_merged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.to_panel(reports.settle(reports.parse_lines(read_table(spark, data_dir, "sitrep_lines"))))
 
 
-def read_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ``date`` on which some zone reported something."""
-    return read_placed_lines(spark, data_dir).select("date").distinct()
-
-
 def read_zone_table(spark: SparkSession, data_dir: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per zone, with its value in each undated file that ``columns`` names a column for."""
     return zone_facts.zone_table(read_table(spark, data_dir, "static_lines"), columns)
@@ -49,3 +45,14 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     if not folders.exists(spark, f"{data_dir}/zone_status.parquet") and folders.is_complete(spark, built):
         return spark.read.parquet(built)
     return read_table(spark, data_dir, "zone_status").withColumnRenamed("zone_name", "zone")
+
+
+def read_known_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known ``zone`` with its ``province`` and whether it is ``on_border``.
+
+    Until there is a snapshot, these are the zones that have reported, and the two facts are unknown.
+    """
+    if any(folders.exists(spark, f"{data_dir}/{name}") for name in ("zone_status.parquet", BUILT_SNAPSHOT)):
+        return read_snapshot(spark, data_dir).select("zone", "province", "on_border")
+    unknown = {"province": F.lit(None).cast("string"), "on_border": F.lit(None).cast("boolean")}
+    return read_placed_lines(spark, data_dir).select("zone").distinct().withColumns(unknown)

@@ -9,31 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.columns import ZONE_DAY
+from epizone.concurrency import together
 from epizone.errors import MissingInputError
 from epizone.functions.file_names import stem
 from epizone.functions.payloads import decode_text
-from epizone.operators import csv_files, sheets
+from epizone.operators import csv_files, sheet_files
 from epizone.operators.briefings import BULLETIN_SUFFIX
-from epizone.operators.shaping import column_names, metrics_found, widen
+from epizone.operators.shaping import column_groups, metrics_found
 from epizone.plans.inputs import read_snapshot
-from epizone.sources.drop_folders import read_landing
+from epizone.plans.wide_tables import publish_wide
+from epizone.sources.drop_folders import list_delivered, list_landing, read_landing
 from epizone.sources.folders import materialise
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table
 
-SHEET_LAYOUT = sheets.SheetLayout(
-    zone=("health_zone",),
-    province=("province",),
-    dates=("date",),
-    numbers=("confirmed_cases", "suspected_cases", "deaths", "recovered"),
-    statuses=(),
-)
-SHEET_COLUMNS = (*SHEET_LAYOUT.zone, *SHEET_LAYOUT.province, *SHEET_LAYOUT.dates, *SHEET_LAYOUT.numbers)
-
 
 def _parsed(spark: SparkSession, data_dir: str, patterns: Sequence[str], but: Sequence[str] = ()) -> DataFrame:
-    files = read_landing(spark, data_dir, patterns)
-    return materialise(csv_files.parse_files(files.where(~csv_files.is_one_of(*but)) if but else files))
+    files = list_landing(spark, data_dir, patterns)
+    return csv_files.parse_files(files.where(~csv_files.is_one_of(*but)) if but else files)
 
 
 def _require_usable(parsed: DataFrame, family: str) -> DataFrame:
@@ -52,16 +45,21 @@ def _usable(parsed: DataFrame, family: str, outputs: Outputs) -> DataFrame:
 def landing_sitrep_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the situation report files of all folders, and write them wide, with a column per metric found."""
     outputs = Outputs(spark, out_dir)
-    files = _usable(_parsed(spark, data_dir, [csv_files.REPORT_FILES]), "sitrep", outputs)
-    values = materialise(csv_files.report_values(files))
-    outputs.table("landed_sitreps", widen(values, ZONE_DAY, column_names(metrics_found(values), ZONE_DAY)))
+    parsed = _parsed(spark, data_dir, [csv_files.REPORT_FILES])
+    _, values = together(
+        spark,
+        lambda: _usable(parsed, "sitrep", outputs),
+        lambda: materialise(csv_files.report_values(parsed.where(F.col("status") == csv_files.OK))),
+    )
+    publish_wide(outputs, "landed_sitreps", values, ZONE_DAY, column_groups(metrics_found(values), ZONE_DAY))
     return values
 
 
 def landing_response_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the response indicator files, with their French headers, day-first dates and quoted text."""
     parsed = _parsed(spark, data_dir, [csv_files.RESPONSE_FILES])
-    return csv_files.response_values(_usable(parsed, "response", Outputs(spark, out_dir)))
+    records = csv_files.response_records(_usable(parsed, "response", Outputs(spark, out_dir)))
+    return records.drop("received_at").withColumnRenamed("metric", "indicator")
 
 
 def landing_static_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,11 +76,9 @@ def landing_density_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_matrix_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn matrix files of any width into origin-destination rows, and report the misaligned road files."""
-    files = read_landing(spark, data_dir, [csv_files.ROAD_FILES, csv_files.LABELLED_MATRIX_FILES])
-    matrices = materialise(csv_files.as_matrices(csv_files.parse_files(files)))
-    misaligned = matrices.where(~F.col("is_aligned")).select("file_path")
-    Outputs(spark, out_dir).findings("misaligned_road_files", misaligned)
-    return csv_files.matrix_cells(matrices.where("is_aligned"))
+    parsed = _parsed(spark, data_dir, [csv_files.ROAD_FILES, csv_files.LABELLED_MATRIX_FILES])
+    misaligned = Outputs(spark, out_dir).findings("misaligned_road_files", csv_files.misaligned_road_files(parsed))
+    return csv_files.matrix_cells(parsed, misaligned)
 
 
 def landing_bulletin_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +114,8 @@ def landing_shape_check(
     If ``strict``, it is an error that a file has several value columns, or that none is usable.
     """
     patterns = [csv_files.REPORT_FILES, csv_files.RESPONSE_FILES, csv_files.MOBILITY_FILES, csv_files.POPULATION_FILES]
-    files = read_landing(spark, data_dir, patterns).where(~csv_files.is_one_of(csv_files.LABELLED_MATRIX_FILES))
-    shapes = csv_files.parse_files(files).select("file_path", "n_records", "max_cells", "has_header", "status")
+    parsed = _parsed(spark, data_dir, patterns, but=[csv_files.LABELLED_MATRIX_FILES])
+    shapes = csv_files.shapes(parsed).select("file_path", "n_records", "max_cells", "has_header", "status")
     is_ambiguous = F.col("status") == csv_files.SEVERAL_VALUE_COLUMNS
     checked = Outputs(spark, out_dir).check("landing_shape_check", shapes, is_ambiguous, strict)
     if strict:
@@ -129,21 +125,25 @@ def landing_shape_check(
 
 def landing_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the headers of incoming French sheets to English, database-safe names, and find collisions."""
-    return csv_files.header_names(csv_files.parse_files(read_landing(spark, data_dir, [csv_files.SHEET_FILES])))
+    return csv_files.header_names(_parsed(spark, data_dir, [csv_files.SHEET_FILES]))
 
 
 def landing_sheet_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load and clean the French case sheets, each by its own headers.
+    """Load and clean the French case sheets of the first and all later drops, each by its own headers.
 
-    Of two columns that claim the same meaning, the first is taken and both are reported. If ``strict``, that
-    is an error.
+    No column is lost: those beyond the common ones are in ``other_columns``, which is a map in the written table
+    and JSON in the returned one. Of two columns that claim a common meaning, the first gets it and both are
+    reported. If ``strict``, that is an error.
     """
-    parsed = _parsed(spark, data_dir, [csv_files.SHEET_FILES])
-    clashes = csv_files.header_names(parsed).where(F.col("collides") & F.col("clean_name").isin(*SHEET_COLUMNS))
-    Outputs(spark, out_dir).findings("ambiguous_sheet_headers", clashes, strict)
-    return sheets.clean_sheet(csv_files.cells_under(parsed, SHEET_COLUMNS), SHEET_LAYOUT)
+    outputs = Outputs(spark, out_dir)
+    parsed = csv_files.parse_files(list_delivered(spark, data_dir, [csv_files.SHEET_FILES]))
+    columns = materialise(sheet_files.name_columns(parsed))
+    clashes = columns.where(F.col("collides") & F.col("meaning").isin(*sheet_files.COMMON_COLUMNS))
+    outputs.findings("ambiguous_sheet_headers", clashes, strict)
+    cleaned = outputs.table("landed_sheets", sheet_files.clean_rows(sheet_files.sheet_rows(parsed, columns)))
+    return cleaned.withColumn("other_columns", F.to_json("other_columns"))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The results of the drop folder jobs over the packed table, in DuckDB's SQL."""
 
 from epizone.functions.names import HEADER_TRANSLATIONS
-from epizone.plans.inputs_sql import clean_zone, day, folded, is_header, number, stem, trimmed, unwrapped, zone
+from epizone.operators.sheet_files import COMMON_COLUMNS
+from epizone.operators.sheets import STATUS_WORDS
+from epizone.plans.inputs_sql import clean_zone, day, each, folded, is_header, number, stem, trimmed, unwrapped, zone
 
 _TEXTS = rf"""
     SELECT file_path, string_split(file_path, '/')[-1] AS name, {stem("file_path")} AS stem,
@@ -120,22 +122,52 @@ HEADER_NAMES = f"""
 """
 
 
-def _under(clean_name: str) -> str:
-    return f"cells[list_position(headers, '{clean_name}')]"
+def _under(name: str) -> str:
+    return f"max(cell) FILTER (name = '{name}')"
 
 
-LANDED_SHEETS = f"""
-    WITH layouts AS (
-        SELECT file_path, list(clean_name ORDER BY col_no) AS headers FROM ({HEADER_NAMES}) GROUP BY file_path
+_DELIVERED = """(
+    SELECT file_path, to_timestamp(0) AS received_at, payload FROM landing_files UNION ALL BY NAME FROM landing_updates
+)"""
+_STATUS = " ".join(f"WHEN '{french}' THEN '{english}'" for french, english in STATUS_WORDS.items())
+
+LANDED_SHEETS = rf"""
+    WITH sheets AS (
+        SELECT file_path, received_at, list_transform(
+            list_filter(
+                regexp_split_to_array(regexp_replace(decode(payload, 'ignore'), '^\x{{FEFF}}', ''), '\r?\n'),
+                lambda line: regexp_matches(line, '[^ \t\r\n]')),
+            lambda line: {_CELLS}) AS records
+        FROM {_DELIVERED} WHERE string_split(file_path, '/')[-1] = 'fiches.csv'
+    ), entries AS (
+        SELECT file_path, received_at, row_no, generate_subscripts(cells, 1) AS col_no, unnest(cells) AS cell
+        FROM (SELECT *, generate_subscripts(records, 1)::INT - 1 AS row_no, unnest(records) AS cells FROM sheets)
+    ), words AS (
+        SELECT *, {folded("cell")} AS word FROM entries
+    ), headers AS (
+        SELECT file_path, received_at, col_no, trim(regexp_replace(lower(word), '[^a-z0-9]+', '_', 'g'), '_') AS plain,
+               nullif(CASE plain {_ENGLISH} WHEN 'nom_province' THEN 'province' ELSE plain END, '') AS meaning
+        FROM words WHERE row_no = 0
+    ), firsts AS (
+        SELECT *, meaning IS NOT NULL AND col_no = min(col_no) OVER (PARTITION BY file_path, received_at, meaning) AS is_first
+        FROM headers
+    ), named AS (
+        SELECT *, if(is_first, meaning, coalesce(meaning, 'column') || '__' || col_no) AS name,
+               bool_or(word IN ({each("'{0}'", STATUS_WORDS)})) OVER (PARTITION BY file_path, received_at, col_no) AS is_status
+        FROM words LEFT JOIN firsts USING (file_path, received_at, col_no) WHERE row_no > 0
     ), tallies AS (
-        SELECT file_path, headers, generate_subscripts(records[2:], 1)::INT AS row_no, unnest(records[2:]) AS cells
-        FROM ({_FILES}) JOIN layouts USING (file_path)
+        SELECT file_path, received_at, row_no, {each(_under("{0}") + " AS {0}", COMMON_COLUMNS)},
+               list((name, shown) ORDER BY col_no) FILTER (
+                   name NOT IN ({each("'{0}'", COMMON_COLUMNS)}) AND shown <> ''
+                   AND upper({trimmed("cell")}) NOT IN ('ND', 'N/D', 'NULL')) AS others
+        FROM (SELECT *, if(is_status, CASE word {_STATUS} ELSE word END, {trimmed("cell")}) AS shown FROM named)
+        GROUP BY file_path, received_at, row_no
     )
-    SELECT file_path, row_no, {clean_zone(_under("health_zone"))} AS health_zone,
-           {folded(_under("province"))} AS province, {day(_under("date"))} AS date,
-           {number(_under("confirmed_cases"))} AS confirmed_cases,
-           {number(_under("suspected_cases"))} AS suspected_cases, {number(_under("deaths"))} AS deaths,
-           {number(_under("recovered"))} AS recovered
+    SELECT file_path, row_no, {clean_zone("health_zone")} AS health_zone, {folded("province")} AS province,
+           {day("date")} AS date, {number("confirmed_cases")} AS confirmed_cases,
+           {number("suspected_cases")} AS suspected_cases, {number("deaths")} AS deaths,
+           {number("recovered")} AS recovered,
+           coalesce(to_json(map_from_entries(others))::VARCHAR, '{{}}') AS other_columns, received_at
     FROM tallies
 """
 

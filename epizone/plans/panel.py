@@ -1,38 +1,62 @@
 """Jobs that turn situation report lines into the zone-by-day panel."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epizone.columns import METRICS, ZONE_DAY
 from epizone.concurrency import together
 from epizone.operators import aliases, reports, series
-from epizone.operators.shaping import lengthen, stack
-from epizone.plans.inputs import read_merged_reports, read_reports, read_snapshot
+from epizone.operators.shaping import column_groups, stack
+from epizone.plans.inputs import read_reports, read_snapshot
+from epizone.plans.wide_tables import publish_further_columns
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import read_table
 
+MERGED_TABLE = "sitrep_merged"
+MERGED_LAYOUT = ("row_kind", "report_month")
 PANEL_TABLE = "sitrep_zone_level"
 
 
+def _merge(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The wide table of the established metrics and of any others that files name."""
+    lines = read_table(spark, data_dir, "sitrep_lines")
+    groups = column_groups(reports.metrics_named(lines), [*ZONE_DAY, *MERGED_LAYOUT], METRICS)
+    standing = reports.settle(reports.parse_lines(lines))
+    publish_further_columns(outputs, MERGED_TABLE, standing, ZONE_DAY, groups)
+    return reports.to_panel(standing, groups[0])
+
+
 def sitrep_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align the one-metric report files into one wide table, where later deliveries revise earlier ones.
 
-    Nothing is lost here: the zone-less lines of a date share a row, as do the undated lines of a zone.
+    Nothing is lost here: the zone-less lines of a date share a row, as do the undated lines of a zone, and the
+    written table has a column for every metric found. The returned one has the established metrics.
     """
-    return Outputs(spark, out_dir).table("sitrep_merged", read_merged_reports(spark, data_dir))
+    outputs = Outputs(spark, out_dir)
+    return outputs.table(MERGED_TABLE, _merge(spark, data_dir, outputs)).select(*ZONE_DAY, *METRICS)
 
 
 def publish_panel(spark: SparkSession, data_dir: str, outputs: Outputs, settings: Settings) -> dict[str, DataFrame]:
-    """Write the merged reports and their parts, and return the parts by name."""
-    parts = reports.split_panel(sitrep_merge(spark, data_dir, outputs.folder))
-    national, undated, zone_level, window = together(
-        spark,
-        lambda: outputs.table("sitrep_national", parts.national),
-        lambda: outputs.findings("sitrep_undated", parts.undated),
-        lambda: outputs.table(PANEL_TABLE, parts.zone_level),
-        lambda: outputs.table("sitrep_training_window", parts.zone_level.where(settings.in_window())),
-    )
-    return {"national": national, "undated": undated, "zone_level": zone_level, "training_window": window}
+    """Write the merged reports and their parts with all metrics, and return the parts with the established ones.
+
+    The merged table is laid out by kind of row and month, so each part reads only its own files.
+    """
+    kind, month = map(F.col, MERGED_LAYOUT)
+    layout = (reports.row_kind(), F.when(F.col("zone").isNotNull(), F.trunc("date", "month")))
+    rows = _merge(spark, data_dir, outputs).withColumns(dict(zip(MERGED_LAYOUT, layout)))
+    merged = outputs.table(MERGED_TABLE, rows, MERGED_LAYOUT)
+    in_window = month.between(settings.window_start.replace(day=1), settings.window_end) & settings.in_window()
+    parts = {
+        "national": (outputs.table, "sitrep_national", kind == "national"),
+        "undated": (outputs.findings, "sitrep_undated", kind == "undated"),
+        "zone_level": (outputs.table, PANEL_TABLE, kind == "zone_level"),
+        "training_window": (outputs.table, "sitrep_training_window", (kind == "zone_level") & in_window),
+    }
+    writes = (partial(write, name, merged.where(chosen).drop(*MERGED_LAYOUT)) for write, name, chosen in parts.values())
+    return {name: part.select(*ZONE_DAY, *METRICS) for name, part in zip(parts, together(spark, *writes))}
 
 
 def sitrep_clean(
@@ -46,15 +70,29 @@ def sitrep_clean(
 
 
 def quarantine_undated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the figures that zones sent without a readable date, so that someone can ask for the date."""
-    undated = reports.split_panel(read_merged_reports(spark, data_dir)).undated
-    return lengthen(undated, ["zone"], METRICS)
+    """List every distinct figure that zones sent without a readable date, so that someone can ask for the date.
+
+    Without their dates, lines cannot be told to revise each other. So each figure stays, with how many lines gave it
+    and when the last of them came.
+    """
+    parsed = reports.parse_lines(read_table(spark, data_dir, "sitrep_lines"))
+    figures = reports.split_panel(parsed).undated.dropna(subset=["value"]).groupBy("zone", "metric", "value")
+    return figures.agg(F.count("*").alias("n_lines"), F.max("received_at").alias("received_at"))
 
 
 def panel_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hand the whole panel over as CSV, ordered by zone and date, and return it as it reads back."""
-    panel = reports.to_panel(read_reports(spark, data_dir))
-    return Outputs(spark, out_dir).csv("panel_csv", panel.orderBy(*ZONE_DAY))
+    """Hand the whole panel over as CSV, ordered by zone and date, and return it as it reads back.
+
+    Its columns are fixed for those who receive it. Reports of other metrics go beside it, one per row.
+    """
+    outputs = Outputs(spark, out_dir)
+    standing = read_reports(spark, data_dir)
+    exported, _ = together(
+        spark,
+        lambda: outputs.csv("panel_csv", reports.to_panel(standing).orderBy(*ZONE_DAY)),
+        lambda: outputs.findings("panel_other_metrics", standing.where(~F.col("metric").isin(*METRICS))),
+    )
+    return exported
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

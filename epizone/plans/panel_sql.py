@@ -11,7 +11,6 @@ from epizone.plans.inputs_sql import (
     clean_zone,
     each,
     is_header,
-    standing,
     zone,
 )
 
@@ -27,8 +26,8 @@ PANEL_PARTS = f"""
 """
 
 UNDATED_FIGURES = f"""
-    SELECT zone, metric, value FROM ({standing(PARSED_LINES)})
-    WHERE zone IS NOT NULL AND date IS NULL AND value IS NOT NULL AND metric IN ({each("'{0}'", METRICS)})
+    SELECT zone, metric, value, count(*) AS n_lines, max(received_at) AS received_at FROM ({PARSED_LINES})
+    WHERE zone IS NOT NULL AND date IS NULL AND value IS NOT NULL GROUP BY zone, metric, value
 """
 
 CARRIED_FORWARD = f"""

@@ -95,9 +95,9 @@ def daily_build(
 ) -> DataFrame:
     """Run the daily job: from the raw inputs to the two database-ready training tables.
 
-    Every stage is written, and the next one reads only what this run wrote; a failure ends the job. Both tables
-    are also refreshed in the database at ``jdbc_url`` and in Spark's ``catalog_schema``, if those are given.
-    Returns them stacked under ``table_name``.
+    Every stage is written, and the next one reads only what this run wrote; a failure ends the job. The two
+    tables replace the last run's only once both are written. They are then also refreshed in the database at
+    ``jdbc_url`` and in Spark's ``catalog_schema``, if those are given. Returns them stacked under ``table_name``.
     """
     # A missing input stops the job here, before anything is replaced.
     for name in DAILY_INPUTS:
@@ -114,16 +114,16 @@ def daily_build(
     window = panels["training_window"]
     nearest = travel.publish_proximity(network, _active(window), outputs, settings.exclude_self)
     table = _publish_training(features.attach_context(window, nearest, mobility, population), outputs)
-    raw, final = together(
-        spark,
-        lambda: outputs.table(RAW_TABLE, sheets.database_ready(table)),
-        lambda: outputs.table(FINAL_TABLE, sheets.database_ready(_publish_final(table, outputs))),
+    stored = outputs.tables(
+        {
+            RAW_TABLE: lambda: sheets.database_ready(table),
+            FINAL_TABLE: lambda: sheets.database_ready(_publish_final(table, outputs)),
+        }
     )
 
-    stored = {RAW_TABLE: raw, FINAL_TABLE: final}
-    for name, rows in stored.items():
-        if jdbc_url:
-            database.refresh_jdbc_table(rows, jdbc_url, name)
-        if catalog_schema:
+    if jdbc_url:
+        database.refresh_jdbc_tables(stored, jdbc_url)
+    if catalog_schema:
+        for name, rows in stored.items():
             database.refresh_catalog_table(rows, catalog_schema, name)
     return stack("table_name", stored)

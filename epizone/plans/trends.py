@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.columns import CONFIRMED, CONFIRMED_DEATHS, NEW_CONFIRMED, NEW_SUSPECTED, SUSPECTED
-from epizone.operators import series, trends
+from epizone.operators import reports, series, trends
 from epizone.operators.ranking import top_rows
-from epizone.plans.inputs import read_report_dates, read_reports
+from epizone.plans.inputs import read_placed_lines, read_reports
 from epizone.plans.panel import PANEL_TABLE
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.outputs import Outputs
@@ -56,13 +56,13 @@ def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the new confirmed and suspected cases of each day over all zones."""
     metrics = [NEW_CONFIRMED, NEW_SUSPECTED]
-    return trends.daily_totals(read_reports(spark, data_dir, metrics), metrics, read_report_dates(spark, data_dir))
+    return trends.daily_totals(reports.settle_with_all_dates(read_placed_lines(spark, data_dir), metrics), metrics)
 
 
 def fatality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the case-fatality ratio of each day, and mark the latest."""
-    counts = read_reports(spark, data_dir, [CONFIRMED, CONFIRMED_DEATHS])
-    return trends.fatality_by_date(counts, read_report_dates(spark, data_dir))
+    counts = reports.settle_with_all_dates(read_placed_lines(spark, data_dir), [CONFIRMED, CONFIRMED_DEATHS])
+    return trends.fatality_by_date(counts)
 
 
 def daily_mean_trend(

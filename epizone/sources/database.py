@@ -1,19 +1,38 @@
 """Refreshing tables in an SQL database or in Spark's catalog."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from epizone.errors import DataQualityError
 
 MAX_CONNECTIONS = 16
 ROWS_PER_INSERT = 10_000
 
 
-def refresh_jdbc_table(rows: DataFrame, jdbc_url: str, name: str, connections: int = MAX_CONNECTIONS) -> None:
-    """Create the table if it is absent, else replace all its rows and keep its indexes and grants.
+def _stored_columns(spark: SparkSession, jdbc_url: str, name: str) -> set[str] | None:
+    """The table's columns in lower case. Databases agree on no error for an absent table, so any gives None."""
+    try:
+        return {column.lower() for column in spark.read.jdbc(jdbc_url, name).columns}
+    except (Py4JJavaError, PySparkException):
+        return None
+
+
+def refresh_jdbc_tables(tables: Mapping[str, DataFrame], jdbc_url: str, connections: int = MAX_CONNECTIONS) -> None:
+    """Create each table if it is absent, else replace all its rows and keep its indexes and grants.
 
-    Each connection commits on its own, so readers may see a partly loaded table. Running again repairs it.
-    The table keeps its columns, so one that is new in ``rows`` has to be added to it first.
+    If a stored table lacks a column, this stops before any is emptied. Each connection commits on its own, so
+    readers may see a partly loaded table. Running again repairs it.
     """
+    for name, rows in tables.items():
+        stored = _stored_columns(rows.sparkSession, jdbc_url, name)
+        if stored is not None and (new := [column for column in rows.columns if column.lower() not in stored]):
+            raise DataQualityError(f"Add the columns {', '.join(new)} to the table {name}; nothing was loaded")
     options = {"truncate": "true", "numPartitions": str(connections), "batchsize": str(ROWS_PER_INSERT)}
-    rows.write.jdbc(jdbc_url, name, mode="overwrite", properties=options)
+    for name, rows in tables.items():
+        rows.write.jdbc(jdbc_url, name, mode="overwrite", properties=options)
 
 
 def refresh_catalog_table(rows: DataFrame, schema: str, name: str) -> None:

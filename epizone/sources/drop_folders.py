@@ -1,8 +1,15 @@
-"""Delivered files as rows of ``file_path`` and ``payload``, from a folder tree or from its packed table."""
+"""Delivered files, from folder trees or from tables into which they were packed.
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from fnmatch import fnmatchcase
+A list of files has one row each, with its ``file_path``, when it was ``received_at``, and either its ``location`` and
+``size`` or its ``payload``. Jobs filter that list by name and only then read the files, whole or in blocks of lines.
+
+Spark's own readers pass over empty files, and those named with a leading . or _, in silence. These were delivered
+all the same, so the tasks list and read the tree themselves.
+"""
+
+import io
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -11,70 +18,150 @@ from pyspark.sql import functions as F
 
 from epizone.errors import MissingInputError
 from epizone.functions.file_names import is_named
+from epizone.functions.payloads import decode_text, valid_text
+from epizone.session import shuffle_partitions
 from epizone.sources import folders
-from epizone.sources.tables import SCHEMAS, read_table
+from epizone.sources.tables import read_table
 
 LANDING_FOLDER = "landing"
+UPDATES_FOLDER = "landing_updates"
+# Beside a tree, a table of this name holds the files whose names its file system cannot take.
+PACKED_REST = "{tree}_rest.parquet"
+# A path may be delivered again later, and is then another file.
+FILE_KEY = ["file_path", "received_at"]
+
+BLOCK_BYTES = 4 << 20
+# The folders of this many levels are dealt out anew, so that no task has to list a large subtree alone.
+SPREAD_LEVELS = 2
+
+_ENTRY = pa.schema({"location": pa.string(), "size": pa.int64(), "changed_ns": pa.int64()})
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch], root_uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Put its entries in the place of each folder, which is an entry without a size."""
+    file_system, _ = fs.FileSystem.from_uri(root_uri)
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid()).cast(_ENTRY)
+        for folder in batch["location"].filter(batch["size"].is_null()).to_pylist():
+            found = file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+            kept = [entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory and not recursive]
+            columns = ([getattr(entry, field) for entry in kept] for field in ("path", "size", "mtime_ns"))
+            yield pa.record_batch(list(columns), schema=_ENTRY)
+
+
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    root_uri = folders.arrow_uri(spark, root)
+    base = fs.FileSystem.from_uri(root_uri)[1].rstrip("/")
+    nothing = F.lit(None).cast("bigint")
+    entries = spark.range(1, numPartitions=1).select(F.lit(base), nothing, nothing).toDF(*_ENTRY.names)
+    schema = "location string, size bigint, changed_ns bigint"
+    for _ in range(SPREAD_LEVELS):
+        entries = entries.mapInArrow(partial(_list_folders, root_uri=root_uri, recursive=False), schema)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism, "location")
+    entries = entries.mapInArrow(partial(_list_folders, root_uri=root_uri, recursive=True), schema)
+    found = entries.select(
+        F.substr("location", F.lit(len(base) + 2)).alias("file_path"),
+        F.timestamp_micros(F.expr("changed_ns div 1000")).alias("received_at"),
+        "size",
+    )
+    return located_files(found, root)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN = r"(?:\A|/)[._]"
 
+def located_files(found: DataFrame, root: str) -> DataFrame:
+    """The list of files for rows of ``file_path``, ``received_at`` and ``size`` of files below ``root``."""
+    location = F.lit(folders.arrow_uri(found.sparkSession, root))
+    return found.select(*FILE_KEY, location.alias("location"), "size", F.lit(None).cast("binary").alias("payload"))
 
-def read_folder_tree(spark: SparkSession, root: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The files below ``root`` whose names fit a pattern, each whole, with paths relative to ``root``."""
-    if not folders.exists(spark, root):
-        raise MissingInputError(f"There is no folder {root}")
-    prefix = folders.qualified(spark, root).rstrip("/") + "/"
-    scanned = (
-        spark.read.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="{" + ",".join(patterns) + "}")
-        .load(root)
-        .select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("content").alias("payload"))
-    )
-    return scanned.where(~F.col("file_path").rlike(_HIDDEN)).unionByName(_passed_over(spark, root, patterns))
 
+def packed_files(rows: DataFrame) -> DataFrame:
+    """The list of files for the rows of a packed table that have a payload. Without times, they precede all others."""
+    if "received_at" not in rows.columns:
+        rows = rows.withColumn("received_at", F.timestamp_seconds(F.lit(0)))
+    unlocated = (F.lit(None).cast("string").alias("location"), F.lit(None).cast("bigint").alias("size"))
+    return rows.where(F.col("payload").isNotNull()).select(*FILE_KEY, *unlocated, "payload")
 
-def _files_below(file_system: fs.FileSystem, paths: Iterable[str]) -> Iterator[fs.FileInfo]:
-    for top in map(file_system.get_file_info, paths):
-        entries = [top] if top.is_file else file_system.get_file_info(fs.FileSelector(top.path, recursive=True))
-        yield from (entry for entry in entries if entry.is_file)
 
+def list_folder_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root``, with paths relative to it. Each counts as received when it was last changed."""
+    if not folders.exists(spark, root):
+        raise MissingInputError(f"There is no folder {root}")
+    files, rest = _list_tree(spark, root), PACKED_REST.format(tree=root.rstrip("/"))
+    return files.unionByName(packed_files(spark.read.parquet(rest))) if folders.exists(spark, rest) else files
 
-def _passed_over(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    """The files that Spark's readers skip in silence: empty ones, and those named with a leading . or _.
 
-    They were delivered all the same, so the tasks sweep the drop folders for them.
-    """
-    uri = folders.arrow_uri(spark, root)
+def _list_drops(spark: SparkSession, data_dir: str, folder: str, table: str, patterns: Sequence[str]) -> DataFrame:
+    wanted = is_named(F.col("file_path"), patterns)
+    if folders.exists(spark, f"{data_dir}/{folder}"):
+        return folders.materialise(list_folder_tree(spark, f"{data_dir}/{folder}").where(wanted))
+    return packed_files(read_table(spark, data_dir, table)).where(wanted)
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        paths = [entry.path for entry in file_system.get_file_info(fs.FileSelector(base))]
-        yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
-        for file in _files_below(file_system, (path for batch in batches for path in batch["path"].to_pylist())):
-            file_path = file.path.removeprefix(base).lstrip("/")
-            is_wanted = any(fnmatchcase(file.base_name, pattern) for pattern in patterns)
-            if is_wanted and (file.size == 0 or re.search(_HIDDEN, file_path)):
-                with file_system.open_input_file(file.path) as content:
-                    yield pa.record_batch({"file_path": [file_path], "payload": [content.read()]})
+def list_landing(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
+    """The first drops' files whose names fit a pattern. A tree is listed once, however often the result is used.
 
-    tops = spark.range(1, numPartitions=1).mapInArrow(list_top, "path string")
-    spread = tops.repartition(spark.sparkContext.defaultParallelism, "path")
-    return spread.mapInArrow(sweep, SCHEMAS["landing_files"])
+    They are in the tree ``<data_dir>/landing`` if there is one, else in the table ``landing_files``, the better
+    home for millions of small files.
+    """
+    return _list_drops(spark, data_dir, LANDING_FOLDER, "landing_files", patterns)
+
+
+def list_delivered(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
+    """The files of the first drops and of any later ones, which are in the tree or the table ``landing_updates``."""
+    first = list_landing(spark, data_dir, patterns)
+    if not any(folders.exists(spark, f"{data_dir}/{UPDATES_FOLDER}{ending}") for ending in ("", ".parquet")):
+        return first
+    return first.unionByName(_list_drops(spark, data_dir, UPDATES_FOLDER, "landing_updates", patterns))
+
+
+def _read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
+    """The whole lines that begin at or after the byte ``start`` and before ``end``."""
+    with io.BufferedReader(file) as reader:
+        if start:
+            reader.seek(start - 1)
+            reader.readline()
+        content = reader.read(max(end - reader.tell(), 0))
+        return content + reader.readline() if content and not content.endswith(b"\n") else content
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        roots = {uri: fs.FileSystem.from_uri(uri) for uri in batch["location"].unique().to_pylist()}
+        first, contents, n_bytes = 0, [], 0
+        for number, row in enumerate(batch.select(["location", "file_path", "start", "end"]).to_pylist(), 1):
+            file_system, base = roots[row["location"]]
+            contents.append(_read_lines(file_system.open_input_file(f"{base}/{row['file_path']}"), row["start"], row["end"]))
+            n_bytes += len(contents[-1])
+            if n_bytes >= BLOCK_BYTES or number == len(batch):
+                read = batch[first:number].select([*FILE_KEY, "block_no"])
+                yield read.append_column("payload", pa.array(contents, pa.binary()))
+                first, contents, n_bytes = number, [], 0
+
+
+def _read(files: DataFrame, block_bytes: int) -> DataFrame:
+    """The ``payload`` of each block of the located files. The blocks of one file go to different tasks."""
+    last_block = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / block_bytes)
+    blocks = files.where(F.col("location").isNotNull()).withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
+    start = F.col("block_no") * block_bytes
+    ranges = blocks.select(*FILE_KEY, "block_no", "location", start.alias("start"), F.least(start + block_bytes, "size").alias("end"))
+    spread = ranges.repartition(shuffle_partitions(files.sparkSession), "file_path", "block_no")
+    return spread.mapInArrow(_read_ranges, "file_path string, received_at timestamp, block_no bigint, payload binary")
+
+
+def read_whole(files: DataFrame) -> DataFrame:
+    """Each listed file's ``payload``, which must be under 2 GB."""
+    packed = files.where(F.col("payload").isNotNull()).select(*FILE_KEY, "payload")
+    return packed.unionByName(_read(files, 1 << 62).drop("block_no"))
+
+
+def read_blocks(files: DataFrame) -> DataFrame:
+    """The ``text`` of the listed files, of any size, in numbered blocks of whole lines. Every file has a block 0."""
+    payload = F.col("payload")
+    text = F.when(F.col("block_no") == 0, decode_text(payload)).otherwise(valid_text(payload))
+    cut = F.regexp_extract_all(decode_text(payload), F.lit(rf"(?s)\A\z|.{{1,{BLOCK_BYTES}}}+[^\n]*+\n?"), 0)
+    packed = files.where(payload.isNotNull()).select(*FILE_KEY, F.posexplode(cut).alias("block_no", "text"))
+    return _read(files, BLOCK_BYTES).select(*FILE_KEY, "block_no", text.alias("text")).unionByName(packed)
 
 
 def read_landing(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The delivered files whose names fit a pattern.
-
-    They are read from the tree ``<data_dir>/landing`` if there is one, else from the table ``landing_files``,
-    the better home for millions of small files.
-    """
-    tree = f"{data_dir}/{LANDING_FOLDER}"
-    if folders.exists(spark, tree):
-        return read_folder_tree(spark, tree, patterns)
-    packed = read_table(spark, data_dir, "landing_files")
-    return packed.where(is_named(F.col("file_path"), patterns) & F.col("payload").isNotNull())
+    """The ``file_path`` and whole ``payload`` of the first drops' files whose names fit a pattern."""
+    return read_whole(list_landing(spark, data_dir, patterns)).drop("received_at")

@@ -34,6 +34,7 @@ SCHEMAS = {
     "map_files": "file_name string, geojson string",
     "bulletins": "file_name string, body string",
     "landing_files": "file_path string, payload binary",
+    "landing_updates": "file_path string, received_at timestamp, payload binary",
 }
 # The tables whose rows are lines of CSV files, and that can be read straight from those.
 LINE_TABLES = ("sitrep_lines", "response_lines", "static_lines")
@@ -76,6 +77,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan(spark.read, f"{data_dir}/{name}.{file_format}", name, file_format)
 
 
+def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a Parquet table that a job can do without. If it is absent, it has no rows."""
+    is_there = folders.exists(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, data_dir, name) if is_there else small_table(spark, [], SCHEMAS[name])
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few parameters or column names. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import random
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -198,6 +199,25 @@ LANDING_FILES = [
     ("d1/annex.pdf", b"\x00\x01"),
 ]
 
+# Later drops, each with the day on which it came.
+LANDING_UPDATES = [
+    ("u2/sitrep__new_suspected_cases.csv", 20, "Aba,2026-05-14,2\nAba,2026-05-14,1\nLome,2026-05-15,ND\n"),
+    ("u1/sitrep__new_suspected_cases.csv", 19, "Aba,2026-05-14,8\nLome,2026-05-15,6\n,2026-05-15,4\n"),
+    ("d1/sitrep_annex.csv", 21, "nom,date,beds.free\nAba,2026-05-14,7\n"),
+    ("u1/sitrep__samples_tested.csv", 19, "Aba,soon,3\n"),
+    ("_u3/sitrep__hospitalised.csv", 22, "Aba,2026-05-14,0\n"),
+    ("u1/sitrep__blank.csv", 19, ""),
+    ("u1/sitrep__announced.csv", 19, None),
+    ("u1/response__laboratory.csv", 19, "Aba,03/02/2026,\nLome,03/02/2026,oui\nLome,03/02/2026,Oui\n"),
+    ("u2/response__vaccination.csv", 20, "Aba,03/02/2026,en cours\n"),
+    (
+        "d1/fiches.csv",
+        20,
+        "Zone santé,Nom province,Date rapport,CAS-SUSPECTS,Guéris,État du cas,N° équipe\n"
+        "LOMÉ,nord-est,02/06/2026,4,ND, décédé,007,en trop\nAba,,,1,2,à vérifier,N/D\n",
+    ),
+]
+
 
 def _feature(zone, geometry, **properties):
     return {"type": "Feature", "properties": {"zone": zone, "zone_code": "Z1", **properties}, "geometry": geometry}
@@ -216,6 +236,10 @@ MAP_FILES = [
     ("good.geojson", _COLLECTION),
     ("cut.geojson", _COLLECTION[:-2]),
     ("trailing.geojson", _COLLECTION + " oops"),
+    ("closed.geojson", _COLLECTION + "} junk"),
+    ("member.geojson", _COLLECTION + ',"x":1'),
+    ("second.geojson", _COLLECTION + ',"x":null'),
+    ("nan.geojson", _COLLECTION.replace("-1.5", "NaN")),
     ("quotes.geojson", "{'features': [{}]}"),
     ("null.geojson", None),
     ("blank.geojson", ""),
@@ -262,6 +286,7 @@ def tables() -> dict[str, list[tuple]]:
         "map_files": MAP_FILES,
         "bulletins": BULLETINS,
         "landing_files": landing_rows(),
+        "landing_updates": [(path, moment(n), text and text.encode()) for path, n, text in LANDING_UPDATES],
     }
 
 
@@ -279,11 +304,18 @@ def write_tables(folder: Path, rows_by_table: dict) -> str:
     return str(folder)
 
 
-def write_files(folder: Path, files) -> str:
-    """Write real files below ``<folder>/landing``, and return the folder's path."""
+def write_files(folder: Path, files, tree: str = "landing", received_on: int = 0) -> str:
+    """Write real files below ``<folder>/<tree>``, last changed on the given day, and return the folder's path."""
     for file_path, content in files:
         if content is not None:
-            path = folder / "landing" / file_path
+            path = folder / tree / file_path
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(content.encode() if isinstance(content, str) else content)
+            os.utime(path, (moment(received_on).timestamp(),) * 2)
     return str(folder)
+
+
+def write_updates(folder: Path, updates) -> None:
+    """Write real files of later drops, each last changed on its own day."""
+    for file_path, received_on, text in updates:
+        write_files(folder, [(file_path, text)], "landing_updates", received_on)

@@ -5,7 +5,8 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from epizone.sources.tables import SCHEMAS
 
@@ -44,3 +45,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def rows_of(table: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(map(tuple, table.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def record_written_plans(patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the physical plan of everything that is written while the patch lasts."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def start_and_record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        start(writer, rows)
+
+    patch.setattr(DataFrameWriter, "__init__", start_and_record)
+    return plans

@@ -8,6 +8,7 @@ import pytest
 from epizone.session import build_session
 from epizone.sources.tables import small_table
 from tests import awkward
+from tests.comparing import record_written_plans
 
 
 @pytest.fixture(scope="session")
@@ -78,3 +79,8 @@ def many_partitions(spark):
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    return record_written_plans(monkeypatch)

@@ -1,13 +1,17 @@
 """Loading real files from a folder tree."""
 
+import json
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
 from epizone.errors import DataQualityError, MissingInputError
-from epizone.plans import ingest, landing, landing_sql, travel
+from epizone.plans import bulletins, context, ingest, landing, landing_sql, serving, travel
 from epizone.plans.inputs import read_reports
-from epizone.sources.drop_folders import read_landing
+from epizone.sources.drop_folders import list_landing, read_blocks, read_landing
 from tests import awkward
-from tests.awkward import day, write_files
+from tests.awkward import day, write_files, write_updates
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -60,9 +64,10 @@ def test_strict_checks_of_shapes_and_headers(spark, awkward_dir, empty_dir):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_ingested_lines_settle_to_the_loaded_reports(spark, request, tables, tmp_path):
+def test_ingested_first_drops_settle_to_the_loaded_reports(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    sizes = dict(ingest.landing_ingest(spark, data_dir, tmp_path).collect())
+    shutil.copy(f"{data_dir}/landing_files.parquet", tmp_path)
+    sizes = dict(ingest.landing_ingest(spark, str(tmp_path), tmp_path).collect())
     placed = f"SELECT * EXCLUDE (n_records) FROM ({landing_sql.LANDED_REPORTS}) WHERE zone <> '' AND date = date"
     assert_same_rows(read_reports(spark, f"{tmp_path}/tables"), run_sql(data_dir, placed))
     assert sizes["bulletins"] == run_sql(data_dir, landing_sql.LANDED_BULLETINS).num_rows
@@ -87,3 +92,73 @@ def test_daily_build_runs_from_raw_files(spark, tmp_path):
         ("training_table_raw", "Lome", day(14), 40, None, None),
     ]
     assert rows_of(travel.time_to_epicentre(spark, f"{tmp_path}/out/tables")) == [("Lomé", 75)]
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("epizone.sources.drop_folders.BLOCK_BYTES", 1000)
+    text = "\n" * 1500 + "nom,date,lits\r\n" + "".join(f"Zoné {n},2026-05-01,{n}\r\n" for n in range(999)) + "x" * 2500
+    data_dir = write_files(tmp_path, [("a/b/c/d/sitrep_annex.csv", text)])
+    blocks = rows_of(read_blocks(list_landing(spark, data_dir)).select("block_no", "text", F.spark_partition_id()))
+    assert "".join(block[1] for block in blocks) == text
+    assert len({block[2] for block in blocks}) >= 4
+    loaded = landing.landing_sitrep_load(spark, data_dir).groupBy("metric").agg(F.sum("value"), F.sum("n_records"))
+    assert rows_of(loaded) == [("lits", 998 * 999 / 2, 1000)]
+
+
+@pytest.mark.parametrize("tables", ["tree_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        pytest.param(landing.landing_matrix_load, landing_sql.LANDED_MATRIX_CELLS, id="matrices"),
+        pytest.param(landing.landing_shape_check, landing_sql.FILE_SHAPES, id="shapes"),
+    ],
+)
+def test_cutting_files_into_tiny_blocks_changes_nothing(spark, request, awkward_dir, monkeypatch, tables, job, sql):
+    monkeypatch.setattr("epizone.sources.drop_folders.BLOCK_BYTES", 9)
+    monkeypatch.setattr("epizone.operators.csv_files.COLUMNS_PER_RUN", 2)
+    assert_same_rows(job(spark, request.getfixturevalue(tables)), run_sql(awkward_dir, sql))
+
+
+def test_sheets_keep_every_column_under_any_spelling_of_their_headers(spark, awkward_dir):
+    rows = landing.landing_sheet_load(spark, awkward_dir).orderBy("received_at", "row_no").collect()
+    assert [(*row[2:9], json.loads(row.other_columns)) for row in rows] == [
+        ("Aba", None, day(32), None, None, 1, None, {"deaths__3": "2", "taux": "3"}),
+        ("Lome", "Nord-Est", day(33), None, 4, None, None, {"etat_du_cas": "Deceased", "n_equipe": "007", "column__8": "en trop"}),
+        ("Aba", "", None, None, 1, None, 2, {"etat_du_cas": "A Verifier"}),
+    ]
+
+
+def test_every_sample_sheet_gives_deaths_and_suspected_cases(spark, medium_dir):
+    counted = landing.landing_sheet_load(spark, medium_dir).groupBy("file_path").agg(F.count("deaths"), F.count("suspected_cases"))
+    assert counted.count() >= 10 and all(row[1] and row[2] for row in counted.collect())
+
+
+def test_drop_folders_with_a_downward_revision_lead_to_a_snapshot_and_a_briefing(spark, tmp_path):
+    first = {
+        "z/sitrep__cumulative_confirmed_cases.csv": "".join(f"Aba,{day(n)},{n}\nLome,{day(n)},0\n" for n in range(1, 21)),
+        "z/road__travel_time.csv": ",nom,X1,X2\n1,Aba,0,25\n2,Zandoru,40,0\n",
+        "z/population__pop_density.csv": "Aba,90\nLome,3\n",
+        "z/fiches.csv": "Zone de Santé,Décès,Statut,Visiteurs\naba,2,confirmé,5\n",
+        "z/NOTE1.txt": "Aba has 5 confirmed cases.",
+        "a/NOTE2.txt": "Aba has 20 confirmed cases.",
+        "a/annex.pdf": "?",
+        "a/mobility__inflow.matrix.csv": ",Aba\nAba,1\n",
+    }
+    data_dir, tables = write_files(tmp_path, first.items()), f"{tmp_path}/out/tables"
+    later = {
+        "sitrep__cumulative_confirmed_cases.csv": f"Aba,{day(20)},19",
+        "population__pop_density.csv": "Aba,9",
+        "NOTE2.txt": "Aba, not Lome, has 19 confirmed cases.",
+    }
+    write_updates(tmp_path, [(f"b/{name}", 30, text) for name, text in later.items()])
+    ingest.landing_ingest(spark, data_dir, tmp_path / "out")
+
+    skipped = spark.read.parquet(f"{tmp_path}/out/skipped_files").select("file_path")
+    assert rows_of(skipped) == [("a/annex.pdf",), ("a/mobility__inflow.matrix.csv",)]
+    snapshot = serving.zone_snapshot_build(spark, tables).where("next7d_prob BETWEEN 0 AND 1")
+    shown = snapshot.select("zone", "cumulative_cases", "new_cases_last7", "travel_time_min", "population_density")
+    assert rows_of(shown) == [("Aba", 19, 6, 25, 9), ("Lome", 0, 0, None, 3)]
+    briefing = bulletins.latest_briefing(spark, tables).first()
+    assert (briefing.source, briefing.total_cases, briefing.affected_zones) == ("NOTE2", 19, "Aba|Lome")
+    assert rows_of(context.case_sheet_clean(spark, tables).select("health_zone", "deaths", "statut")) == [("Aba", 2, "Confirmed")]
+    assert spark.read.parquet(f"{tables}/case_sheets.parquet").first().other_columns == {"visiteurs": "5"}

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from epizone.errors import DataQualityError, MissingInputError
 from epizone.operators import reports, responses, shaping, sheets, zone_facts
-from epizone.plans import context, panel
+from epizone.plans import context, panel, trends
 from epizone.plans.inputs import read_reports
 from epizone.sources.outputs import Outputs
 from epizone.sources.tables import SCHEMAS
-from tests.awkward import day, line, write_tables
+from tests.awkward import day, line, moment, write_tables
 from tests.comparing import rows_of
 
 
@@ -127,3 +127,45 @@ def test_sheet_columns_are_told_apart_by_what_they_hold(table):
 def test_headers_that_translate_alike_are_an_error(table):
     with pytest.raises(DataQualityError, match="date"):
         sheets.infer_layout(table("jour string, date_rapport string", []))
+
+
+def test_a_new_metric_is_written_though_not_returned(spark, tmp_path):
+    lines = [line("A", 14, "new_recovered", 3), line("A", 14, "hospitalised", 1)]
+    data_dir = write_tables(tmp_path, {"sitrep_lines": lines})
+    assert "new_recovered" not in panel.sitrep_clean(spark, data_dir, tmp_path).columns
+    assert "new_recovered" not in panel.sitrep_merge(spark, data_dir, tmp_path).columns
+    for name in ("sitrep_merged", "sitrep_zone_level", "sitrep_training_window"):
+        written = spark.read.parquet(f"{tmp_path}/{name}")
+        assert written.columns[2:] == sorted(written.columns[2:])
+        assert rows_of(written.select("zone", "hospitalised", "new_recovered")) == [("A", 1, 3)]
+    panel.panel_csv_export(spark, data_dir, tmp_path)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/panel_other_metrics")) == [("A", day(14), "new_recovered", 3)]
+
+
+def test_every_new_indicator_gets_a_column_in_some_group(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shaping, "COLUMNS_PER_GROUP", 9)
+    lines = [("A", "01/05/2026", "oui", "response__vaccination.csv"), ("B", "01/05/2026", "non", "response__water.csv")]
+    assert len(context.response_merge(spark, write_tables(tmp_path, {"response_lines": lines}), tmp_path).columns) == 10
+    first, second = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("response_merged", "response_merged_2"))
+    assert rows_of(first.select("zone", "response__vaccination")) == [("A", "oui"), ("B", None)]
+    assert (second.columns[-1], rows_of(second)) == ("response__water", [("B", day(1), "non")])
+
+
+def test_mobility_clean_lists_any_number_of_dropped_files(spark, tmp_path):
+    lines = [("A", "1", f"mobility__{number}.csv") for number in range(10_001)]
+    lines.append(("B", "4", "mobility_short_trips__outflow_20260524.csv"))
+    clean = context.mobility_clean(spark, write_tables(tmp_path, {"static_lines": lines}), tmp_path)
+    assert rows_of(clean.select("zone", "mobility_short_trips_outflow_20260524")) == [("A", None), ("B", 4)]
+    assert spark.read.parquet(f"{tmp_path}/mobility_dropped_columns").count() == 10_001
+
+
+def test_undated_figures_do_not_revise_each_other(spark, tmp_path):
+    lines = [("A", "?", value, "sitrep__beds.csv", moment(n)) for n, value in enumerate(["9", "2", "2.0", "ND"])]
+    listed = panel.quarantine_undated(spark, write_tables(tmp_path, {"sitrep_lines": lines}))
+    assert rows_of(listed.drop("received_at")) == [("A", "beds", 2, 2), ("A", "beds", 9, 1)]
+
+
+@pytest.mark.parametrize("job", [trends.epidemic_curve, trends.fatality_trend])
+def test_curves_scan_the_lines_once(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1

@@ -1,13 +1,19 @@
 """The missing-value policy and the daily build."""
 
+from types import SimpleNamespace
+
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
-from epizone.errors import MissingInputError
+from epizone.errors import DataQualityError, MissingInputError
 from epizone.operators.missing_values import MissingValuePolicy
-from epizone.plans import anomalies, anomalies_sql, training, training_sql, travel
+from epizone.plans import anomalies, anomalies_sql, panel, training, training_sql, travel
 from epizone.settings import Settings
+from epizone.sources import database, folders
+from epizone.sources.outputs import Outputs
 from tests.awkward import day, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -74,3 +80,36 @@ def test_daily_build_stops_at_a_failed_stage_and_a_rerun_completes(spark, awkwar
 
     without_raw_lines = anomalies.anomaly_features(spark, f"{tmp_path}/nothing", from_the_build)
     assert_same_rows(without_raw_lines, run_sql(awkward_dir, anomalies_sql.FEATURE_TABLE))
+
+
+def test_a_failure_in_the_last_write_leaves_both_of_yesterdays_tables(spark, empty_dir, tmp_path, monkeypatch):
+    outputs, names = Outputs(spark, tmp_path), (training.RAW_TABLE, training.FINAL_TABLE)
+    for name in names:
+        outputs.table(name, spark.range(3))
+    failing = spark.range(1).select(F.raise_error("made-up failure").cast("string").alias("zone"), F.current_date().alias("date"))
+    monkeypatch.setattr(training, "_publish_final", lambda *_: failing)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        training.daily_build(spark, empty_dir, tmp_path)
+    assert [outputs.published(name).count() for name in names] == [3, 3]
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_what_an_earlier_application_published_is_kept_aside(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/table")
+    for n_rows in (2, 3):
+        assert Outputs(spark, tmp_path).table("table", spark.range(n_rows)).count() == n_rows
+    assert [pq.read_table(path).num_rows for path in (tmp_path / folders.REPLACED_FOLDER).iterdir()] == [1]
+
+
+def test_the_training_window_is_read_from_its_own_partitions(spark, awkward_dir, written_plans):
+    panel.sitrep_clean(spark, awkward_dir)
+    pruned = [line for plan in written_plans for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert len(pruned) == 4 and sum("report_month" in line for line in pruned) == 1
+
+
+def test_no_database_table_is_emptied_if_one_lacks_a_column(table, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda *_: SimpleNamespace(columns=["ZONE"]))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *_, **__: pytest.fail("nothing may be loaded"))
+    tables = {"raw": table("zone string", []), "final": table("zone string, beds int", [])}
+    with pytest.raises(DataQualityError, match="beds to the table final"):
+        database.refresh_jdbc_tables(tables, "jdbc:made-up")
