@@ -1,10 +1,20 @@
-"""Zone outlines in GeoJSON. Geometries are carried as text and never looked into."""
+"""Zone outlines in GeoJSON. Geometries are carried as text and never changed."""
 
+import json
+import uuid
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epizone.functions import cells
 from epizone.functions.numbers import finite
+from epizone.functions.polygons import is_valid_area
+from epizone.operators.aliases import resolve_names
 from epizone.operators.joins import lookup
+from epizone.session import shuffle_partitions
+from epizone.sources.folders import materialise
 
 NAME_PROPERTIES = ("zone", "zone_code", "province")
 # The snapshot fields that a map shows, with their types.
@@ -16,7 +26,9 @@ SCORE_PROPERTIES = {
 }
 
 _STANDARD_MEMBERS = ["type", "properties", "geometry"]
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+# A number that a double may not give back as it was written.
+_LONG_NUMBER = r"[\d.]{17}|\d[eE][+-]?\d\d"
 
 
 def read_collections(files: DataFrame) -> DataFrame:
@@ -25,13 +37,16 @@ def read_collections(files: DataFrame) -> DataFrame:
     A file without features keeps one row, with a null ``feature_no`` and, unless its list is merely empty,
     with the ``problem``. A file that is cut off gives none of its features.
     """
-    # The parser stops after the first value. As a member of an object, the text must be valid to its end.
-    enclosed = F.concat(F.lit('{"collection":'), "geojson", F.lit("}"))
-    parsed = F.from_json(enclosed, "collection struct<features:array<string>>, unreadable string", _STRICT_JSON)
-    features = F.col("collection.features")
+    # The parser stops after the first value. So the text is put into an object, which must then have just one more
+    # member: one that no file can know.
+    end = uuid.uuid4().hex
+    enclosed = F.concat(F.lit('{"whole":{"collection":'), "geojson", F.lit(f',"{end}":null}}}}'))
+    parsed = F.from_json(enclosed, "whole map<string,struct<features:array<string>>>, unreadable string", _STRICT_JSON)
+    features = F.col("whole")["collection"]["features"]
+    is_one_value = F.map_keys("whole").eqNullSafe(F.lit(["collection", end]))
     problem = (
         F.when(F.col("is_null"), "no content")
-        .when(F.col("unreadable").isNotNull(), "not valid GeoJSON")
+        .when(F.col("unreadable").isNotNull() | ~is_one_value, "not valid GeoJSON")
         .when(features.isNull(), "no list of features")
     )
     own = F.col("own")
@@ -102,3 +117,58 @@ def as_geojson(features: DataFrame) -> DataFrame:
         F.concat(F.lit('"geometry":'), F.coalesce("geometry_json", F.lit("null"))),
     )
     return features.select(F.regexp_replace(feature, "[\r\n]", "").alias("feature"))
+
+
+def _as_written(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(name)}:{_as_written(member)}" for name, member in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_written, value)) + "]"
+    return str(value) if isinstance(value, Decimal) else json.dumps(value)
+
+
+def _exact_geometries(texts: pa.Array) -> pa.Array:
+    listed = (json.loads(text, parse_float=Decimal)["features"] for text in texts.to_pylist())
+    geometries = ([each.get("geometry") if isinstance(each, dict) else None for each in features] for features in listed)
+    written = [[None if each is None else _as_written(each) for each in of_file] for of_file in geometries]
+    return pa.array(written, pa.list_(pa.string()))
+
+
+def with_exact_geometries(features: DataFrame, files: DataFrame) -> DataFrame:
+    """Restore the digits that Spark's parser rounds to doubles. Only files with very long numbers are read again."""
+    affected = files.where(F.col("geojson").rlike(_LONG_NUMBER)).join(features, "file_name", "left_semi")
+    geometries = F.arrow_udf(_exact_geometries, "array<string>")("geojson")
+    exact = materialise(affected).select("file_name", F.posexplode_outer(geometries).alias("feature_no", "exact"))
+    joined = features.join(exact.withColumn("feature_no", F.col("feature_no") + 1), ["file_name", "feature_no"], "left")
+    return joined.withColumn("geometry_json", F.coalesce("exact", "geometry_json")).drop("exact")
+
+
+def sort_outlines(features: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Give each feature its zone's current name and a ``status``. Of a zone's valid outlines, the first is kept."""
+    place = ["file_name", "feature_no"]
+    spread = features.repartition(shuffle_partitions(features.sparkSession), *place)
+    checked = spread.select(
+        *place,
+        cells.as_zone(F.col("zone")).alias("zone"),
+        "zone_code",
+        "province",
+        "geometry_json",
+        is_valid_area(F.col("geometry_json")).alias("is_valid"),
+    )
+    named = materialise(resolve_names(materialise(checked), "zone", aliases, place))
+    firsts = named.where("is_valid").groupBy("zone").agg(F.min(F.struct(*place)).alias("first"))
+    status = (
+        F.when(F.col("zone").isNull(), "no_zone")
+        .when(F.col("geometry_json").isNull(), "no_geometry")
+        .when(~F.col("is_valid"), "invalid_geometry")
+        .when(F.struct(*place) != F.col("first"), "repeat")
+        .otherwise("kept")
+    )
+    return lookup(named, firsts, "zone", place).select(*place, *NAME_PROPERTIES, status.alias("status"), "geometry_json")
+
+
+def as_base_map(outlines: DataFrame) -> DataFrame:
+    """Each outline as one line of GeoJSON, with its names as its only properties."""
+    names = F.to_json(F.struct(*NAME_PROPERTIES), {"ignoreNullFields": "false"})
+    feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', names, "geometry_json")
+    return outlines.select(F.regexp_replace(feature, "[\r\n]", "").alias("feature"))

@@ -56,6 +56,12 @@ def fit_on_history(
     return OnsetModels.fit(materialise(train), names)
 
 
+def forest_if_trainable(confirmed: DataFrame, zone_features: DataFrame, settings: Settings) -> OnsetModels | None:
+    """Fit the forest on the confirmed-case reports, unless they are still too few to give a train row."""
+    train = materialise(split_by_date(_labelled(onset.case_history(confirmed), zone_features), settings.onset_split)[0])
+    return None if train.isEmpty() else OnsetModels.fit(train, ["forest"])
+
+
 def days_since_first_case(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add to each confirmed-case report the days since its zone's first case."""
     return Outputs(spark, out_dir).table("days_since_first_case", read_case_history(spark, data_dir))
