@@ -16,6 +16,7 @@ from epizone.plans import (
     trends,
     updates,
 )
+from epizone.streaming import drops
 from epizone.streaming import jobs as streams
 
 _JOBS = (
@@ -104,6 +105,7 @@ _JOBS = (
     serving.snapshot_query,
     serving.border_watchlist,
     serving.risk_bands,
+    serving.map_outlines_clean,
     serving.map_enrich,
     bulletins.bulletin_counts,
     bulletins.bulletin_flags,
@@ -119,6 +121,8 @@ _JOBS = (
     streams.stream_risk_refresh,
     streams.stream_dashboard_refresh,
     streams.stream_briefings,
+    drops.landing_panel_refresh,
+    drops.stream_landing_watchlist,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

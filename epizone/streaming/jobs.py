@@ -15,7 +15,7 @@ from epizone.operators.features import attach_context
 from epizone.operators.gazetteer import Gazetteer
 from epizone.operators.shaping import join_lists
 from epizone.plans import onset, travel
-from epizone.plans.inputs import read_snapshot
+from epizone.plans.inputs import read_known_zones
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.folders import materialise
 from epizone.sources.growing_tables import DerivedTable
@@ -29,7 +29,7 @@ def follow_reports(data_dir: str, outputs: Outputs, inbox: Inbox, kept: Sequence
     """Merge the arriving report lines into the store, keeping any number of views current on the way."""
     # Each set of views has its own folder, so jobs can share ``out_dir``, and a new view starts from the first file.
     own = Outputs(outputs.spark, outputs.path("_".join(["stream_reports", *sorted(view.name for view in kept)])))
-    store = ReportStore(own, kept)
+    store = ReportStore(own, kept, inbox.store_buckets)
     inbox.drain(own.spark, data_dir, "sitrep_lines", own.path("progress"), store.take_in)
     return store
 
@@ -122,8 +122,9 @@ def stream_briefings(
 ) -> DataFrame:
     """Brief each bulletin as it arrives. The known zones are read once, at the start."""
     outputs = Outputs(spark, out_dir)
-    gazetteer = Gazetteer(read_snapshot(spark, data_dir))
-    stored = DerivedTable(spark, outputs.path("stream_briefings/briefings"), briefings.BRIEFING_SCHEMA, ["source"])
+    gazetteer = Gazetteer(read_known_zones(spark, data_dir))
+    folder = outputs.path("stream_briefings/briefings")
+    stored = DerivedTable(spark, folder, briefings.BRIEFING_SCHEMA, ["source"], inbox.layout("source"))
 
     def take_in(files: DataFrame, _: int) -> None:
         stored.put(briefings.brief(briefings.select_bulletins(files), gazetteer))

@@ -1,7 +1,10 @@
 """The streams end at the batch results, however the input is cut up and wherever they are stopped."""
 
+import dataclasses
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +13,7 @@ from epizone.columns import SUSPECTED
 from epizone.functions.cells import BOM
 from epizone.plans import bulletins_sql, inputs_sql, onset, onset_sql, travel, trends_sql
 from epizone.plans.inputs import read_reports
+from epizone.sources.folders import materialise
 from epizone.sources.growing_tables import DerivedTable
 from epizone.sources.outputs import Outputs
 from epizone.streaming import jobs, jobs_sql, views
@@ -120,3 +124,21 @@ def test_raw_csv_files_serve_as_the_table_of_lines(spark, tmp_path):
     ]
     assert rows_of(read_reports(spark, str(tmp_path))) == expected
     assert rows_of(jobs.stream_report_upsert(spark, str(tmp_path)).drop("received_at")) == expected
+
+
+def test_a_batch_of_one_zone_reads_one_bucket_and_leaves_no_scratch_table(spark, awkward_dir, tmp_path):
+    buckets_read, scratch = [], []
+
+    def compute(reports, zones):
+        buckets_read.append({Path(file).parent.name for file in reports.inputFiles()})
+        scratch.extend(materialise(zones).inputFiles())
+        return views.growth_view().compute(reports, zones)
+
+    deliveries = [[line(f"Z{n}", 1, SUSPECTED, 1) for n in range(200)], [line("Z7", 2, SUSPECTED, 1), line("", 2, "beds", 1)]]
+    for number, lines in enumerate(deliveries):
+        write_rows(tmp_path / f"inbox/{number}.parquet", "sitrep_lines", lines)
+        watched = dataclasses.replace(views.growth_view(), compute=compute)
+        jobs.follow_reports(awkward_dir, Outputs(spark, tmp_path), Inbox(f"{tmp_path}/inbox"), [watched])
+    assert list(map(len, buckets_read)) == [16, 1]
+    assert scratch and not any(Path(urlparse(file).path).exists() for file in scratch)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stream_reports_growth/quarantine").select("metric")) == [("beds",)]

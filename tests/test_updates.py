@@ -8,7 +8,8 @@ from epizone.columns import REPORT_KEY
 from epizone.operators.reports import REPORT_SCHEMA
 from epizone.operators.updates import compare_reports
 from epizone.plans import inputs_sql, updates, updates_sql
-from epizone.sources.growing_tables import AppendTable, DerivedTable, UpsertTable
+from epizone.sources import folders
+from epizone.sources.growing_tables import AppendTable, DerivedTable, Layout, UpsertTable, WideTable
 from tests.awkward import day, moment
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -25,7 +26,7 @@ def test_a_write_that_fails_or_is_cut_off_does_not_show(spark, tmp_path):
     with pytest.raises(PySparkException):
         stored.append(spark.range(50).where(F.assert_true(F.col("id") != 49).isNull()))
     cut_off = spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    cut_off.parquet(f"{tmp_path}/{stored.next_number():010d}-full")
+    cut_off.parquet(f"{tmp_path}/{stored.next_number():010d}-level1")
     stored.append(spark.range(2, 3))
     assert rows_of(stored.read()) == [(0,), (1,), (2,)]
 
@@ -73,3 +74,35 @@ def test_upserting_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert kinds() == {"kept", "same"}
     stored = UpsertTable(spark, f"{tmp_path}/reports", REPORT_SCHEMA, REPORT_KEY).read()
     assert_same_rows(stored.select(*REPORT_KEY, "value", "received_at"), run_sql(awkward_dir, inputs_sql.REPORTS))
+
+
+def test_only_touched_buckets_are_compacted_and_the_disk_stays_bounded(spark, table, tmp_path, early_compaction):
+    schema, layout = "key string, version int", Layout("key", 4)
+    stored = UpsertTable(spark, str(tmp_path), schema, ["key"], layout)
+    stored.append(table(schema, [(f"k{number}", 0) for number in range(40)]))
+    for version in range(1, 13):
+        stored.append(table(schema, [("k0", version)]))
+        assert len(list(tmp_path.rglob("*.parquet"))) <= 3 + 4 and len(list(tmp_path.iterdir())) <= 1 + 4
+    assert len(list(tmp_path.glob("0000000001-*/*/*.parquet"))) == 3
+    assert rows_of(stored.read().groupBy("version").count()) == [(0, 39), (12, 1)]
+    with pytest.raises(ValueError, match="5 buckets"):
+        UpsertTable(spark, str(tmp_path), schema, ["key"], Layout("key", 5)).read()
+
+
+def test_parts_of_an_earlier_application_are_superseded_but_not_removed(spark, tmp_path, monkeypatch, early_compaction):
+    stored = AppendTable(spark, str(tmp_path), "id bigint")
+    stored.append(spark.range(1))
+    monkeypatch.setattr(folders, "_made", set())
+    stored.append(spark.range(1, 2))
+    stored.append(spark.range(2, 3))
+    assert rows_of(stored.read()) == [(0,), (1,), (2,)]
+    assert sorted(int(part.name[:10]) for part in tmp_path.iterdir()) == [1, 3, 4]
+
+
+def test_a_wide_table_gains_columns_and_keeps_them_through_compaction(spark, table, tmp_path, early_compaction):
+    stored = WideTable(spark, str(tmp_path), "zone string")
+    for row in [("A", "beds", 1, 9.0), ("A", "Beds", 1, 2.0), (None, "zone", 1, 3.0), ("A", "beds", 2, None), ("A", "beds", 1, 9.0)]:
+        stored.revise(table("zone string, metric string, received_at int, value double", [row]), [row[1]])
+    rows, columns = stored.values()
+    assert list(columns) == ["Beds", "beds", "zone"] and columns["beds"] == "beds"
+    assert rows_of(rows) == [(None, None, None, 3), ("A", 2, None, None)]
