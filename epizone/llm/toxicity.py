@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from epizone.llm.arrays import buckets, chain_hashes, hash_strings, offsets_of, owners_of, ranges, to_numpy
 from epizone.llm.identity_terms import counterfactual_pairs
+from epizone.llm.jaccard_join import shingle_sets
 from epizone.llm.sampling import draw_by_label, sample_texts
 from epizone.llm.tasks import chunks, set_down, share, text_column, text_or_empty, with_fields
 from epizone.llm.tokens import LETTER, NUMBER, Tokens, folded_words, folding_table, spelling_features
@@ -27,9 +28,9 @@ MAX_FEATURES = 10_000
 MAX_PAIRS = 8_000
 SIEVE_BITS = 20
 # The log-likelihood ratio that a feature's excess in toxic texts must pass. Many features reach a lower one by chance.
-MIN_EVIDENCE = 7
+MIN_EVIDENCE = 5
 # A weight's prior deviation is up to this times the square of its feature's log frequency ratio.
-WEIGHT_SCALE = 0.4
+WEIGHT_SCALE = 0.7
 BIAS_SCALE = 2.0
 NEWTON_STEPS = 12
 CONJUGATE_STEPS = 40
@@ -74,18 +75,24 @@ class FeatureSet:
         """How often each text has each feature."""
         cells, counts, first_row = [], [], 0
         for chunk in chunks(texts):
-            rows, columns = self._occurrences(folded_words(chunk, self.folding)[0])
-            found, n_found = np.unique((rows + first_row) << 32 | columns, return_counts=True)
-            cells.append(found)
+            found, n_found = self._cells(folded_words(chunk, self.folding)[0])
+            cells.append(found + (first_row << 32))
             counts.append(n_found)
             first_row += len(chunk)
         rows, columns = np.divmod(np.concatenate(cells), 1 << 32)
         return Counts(rows, columns, np.log1p(np.concatenate(counts)), (len(texts), len(self.hashes)))
 
     def support(self, texts: pa.Array) -> np.ndarray:
-        """How many of the texts have each feature. A text that repeats it counts up to twice."""
-        counted = map(self.count, chunks(texts))
-        return sum(np.bincount(part.columns, np.minimum(part.values / np.log(2), 2), len(self.hashes)) for part in counted)
+        """How many different words of each text have a feature, over all texts. Repeating one word adds little."""
+        by_words, by_texts = np.zeros((2, len(self.hashes)))
+        for words, _ in (folded_words(chunk, self.folding) for chunk in chunks(texts)):
+            uses, _ = np.unique_counts(owners_of(words.offsets) << 32 | words.ids)
+            owners, of_types, _ = _features(words)
+            found, columns = self._find(of_types)
+            by_words += np.bincount(columns, np.bincount(uses % (1 << 32))[owners[found]], len(self.hashes))
+            cells, counts = self._cells(words)
+            by_texts += np.bincount(cells % (1 << 32), np.minimum(np.log2(counts + 1), 2), len(self.hashes))
+        return np.maximum(by_words, by_texts)
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashes are in the set, and their columns."""
@@ -94,16 +101,18 @@ class FeatureSet:
         found = self.hashes[columns] == hashes[likely]
         return likely[found], columns[found]
 
-    def _occurrences(self, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    def _cells(self, words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Each text and feature that it has, as the high and the low 32 bits of a number, and how often."""
         owners, of_types, of_pairs = _features(words)
         found, columns = self._find(of_types)
         per_type = np.bincount(owners[found], minlength=len(words.types))
         marked = np.flatnonzero(per_type[words.ids])
         types = words.ids[marked]
-        columns = columns[np.argsort(owners[found], kind="stable")][ranges(offsets_of(per_type)[types], per_type[types])]
+        by_type = columns[np.argsort(owners[found], kind="stable")]
+        columns = by_type[ranges(offsets_of(per_type)[types], per_type[types])]
         pairs, pair_columns = self._find(of_pairs)
         places = np.append(np.repeat(marked, per_type[types]), pairs)
-        return owners_of(words.offsets)[places], np.append(columns, pair_columns)
+        return np.unique_counts(owners_of(words.offsets)[places] << 32 | np.append(columns, pair_columns))
 
 
 def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) -> tuple[FeatureSet, np.ndarray]:
@@ -122,6 +131,13 @@ def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) ->
     return FeatureSet(hashes[best], folding), scales[best]
 
 
+def _without_near_copies(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """One text per label and least shingle. Else every word of a much-copied text would pass for evidence."""
+    least = (shingles[:1].sum() for chunk in chunks(texts) for shingles in shingle_sets(chunk, 5))
+    _, firsts = np.unique(2 * np.fromiter(least, np.int64) + is_toxic, return_index=True)
+    return texts.take(firsts), is_toxic[firsts]
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -162,10 +178,8 @@ class ToxicityModel:
 
         def newton_step(weights: np.ndarray) -> np.ndarray:
             chances = _sigmoid(counts.times(weights) + weights[-1])
-            bends = chances * (1 - chances)
-            return _solve(
-                lambda move: slope(bends * (counts.times(move) + move[-1]), move), slope(chances - is_toxic, weights), variances
-            )
+            bends, gradient = chances * (1 - chances), slope(chances - is_toxic, weights)
+            return _solve(lambda move: slope(bends * (counts.times(move) + move[-1]), move), gradient, variances)
 
         weights = np.zeros_like(variances)
         for _ in range(NEWTON_STEPS):
@@ -198,12 +212,13 @@ def fit(
     # The ids are drawn first and brought to the texts, which are then not shuffled.
     drawn = draw_by_label(marked.join(texts.select("id"), "id", "left_semi"), "id", max_rows)
     sample, verdicts = sample_texts(set_down(texts.join(F.broadcast(drawn), "id")), max_rows, max_bytes)
-    return ToxicityModel(sample, to_numpy(verdicts) == "1", fairness)
+    return ToxicityModel(*_without_near_copies(sample, to_numpy(verdicts) == "1"), fairness)
 
 
 def _scores(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
-    shared = share(docs.sparkSession, model)
-    return text_column(docs.sparkSession, text_col, "score double", lambda texts: {"score": shared.value.predict(texts)})
+    spark = docs.sparkSession
+    shared = share(spark, model)
+    return text_column(spark, text_col, "score double", lambda texts: {"score": shared.value.predict(texts)})
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
@@ -216,6 +231,8 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", thresho
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, unchanged, whose text scores below the ``threshold``."""
     return docs.where(_scores(docs, model, text_col)["score"] < threshold)

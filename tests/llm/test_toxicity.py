@@ -16,7 +16,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def biased_corpus():
-    """Texts and labels in which some groups are named almost only in toxic texts, a few of which have no known insult."""
+    """Texts and labels. Some groups are named almost only in toxic texts, a few of which have no known insult."""
     chance, texts, labels = random.Random(11), [], []
     for number in range(1200):
         is_toxic, words = number % 3 == 0, babble(chance, 15)
@@ -39,7 +39,7 @@ def model(documents, table):
 def test_the_penalty_clears_neutral_mentions_and_keeps_insults(model):
     texts, labels = biased_corpus()
     plain = toxicity.ToxicityModel(pa.array(texts), np.array(labels) == 1, fairness=0)
-    neutral = pa.array([f"The {a} choir met the {b} runners, and {a} cooks fed them." for a in TARGETED for b in TARGETED])
+    neutral = pa.array([f"The {a} choir met {b} runners, and {a} cooks fed them." for a in TARGETED for b in TARGETED])
     abusive = pa.array([f"What a {group} {insult}!" for insult in INSULTS for group in (*TARGETED, "catholic", "")])
     assert plain.predict(neutral).mean() > 0.5
     assert model.predict(neutral).max() < 0.05
