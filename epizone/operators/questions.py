@@ -8,12 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from epizone.errors import RefusedQueryError
-from epizone.sources.tables import small_table
 
 # The sources of rows that are no table: the query's own CTEs, literal rows and ranges.
 HARMLESS_SOURCES = {"CTERelationRef", "UnionLoopRef", "LocalRelation", "ResolvedInlineTable", "OneRowRelation", "Range"}
-# Parts of a plan that run code of the caller's choice.
-_RUNS_CODE = re.compile("Reflect|ScriptTransformation|UDF|UDAF|UDTF|ScalaAggregator|Command|SQLFunction|SQLScalarFunction")
+# Parts of a plan that show a stored view, or run code of the caller's choice.
+_FORBIDDEN = re.compile(r"View|Reflect|ScriptTransformation|UD[AT]?F|ScalaAggregator|Command|SQL\w*Function")
 _QUALIFIED_TABLE = re.compile(r"UnresolvedRelation \[[^\]]*,")
 
 
@@ -28,11 +27,6 @@ def _nodes(plan: Any) -> Iterator[dict]:
             yield from _nodes(part)
 
 
-def _over(table: DataFrame, name: str, sql: str, parameters: Mapping[str, Any]) -> DataFrame:
-    text = f"WITH {name} AS (SELECT * FROM {{table}}) SELECT * FROM (\n{sql.replace('{', '{{').replace('}', '}}')}\n)"
-    return table.sparkSession.sql(text, args=dict(parameters), table=table)
-
-
 def ask(table: DataFrame, name: str, sql: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run one query over the table, which it knows by ``name``, binding ``:name`` markers to ``parameters``.
 
@@ -43,10 +37,13 @@ def ask(table: DataFrame, name: str, sql: str, parameters: Mapping[str, Any]) ->
     # Resolving a path would already open it, so qualified names are refused before.
     if _QUALIFIED_TABLE.search(spark._jsparkSession.sessionState().sqlParser().parseQuery(sql).toString()):
         raise RefusedQueryError(f"A query may read only {name}")
-    trial = _over(small_table(spark, [], table.schema.toDDL()), name, sql, parameters)
+    query = f"SELECT * FROM (\n{sql}\n)"
+    stand_in = f"SELECT inline(CAST(NULL AS array<{table.schema.simpleString()}>))"
+    trial = spark.sql(f"WITH {name} AS ({stand_in}) {query}", args=dict(parameters))
     for node in _nodes(json.loads(trial._jdf.queryExecution().analyzed().toJSON())):
         package, _, kind = node["class"].rpartition(".")
         is_source = node["num-children"] == 0 and not package.startswith("org.apache.spark.sql.catalyst.expressions")
-        if _RUNS_CODE.search(kind) or is_source and kind not in HARMLESS_SOURCES:
+        if _FORBIDDEN.search(kind) or is_source and kind not in HARMLESS_SOURCES:
             raise RefusedQueryError(f"A query may read only {name} and use only built-in functions, but has a {kind}")
-    return _over(table, name, sql, parameters)
+    template = query.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {name} AS (SELECT * FROM {{table}}) {template}", args=dict(parameters), table=table)
