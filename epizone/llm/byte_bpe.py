@@ -36,7 +36,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class ByteBpe:
-    """A vocabulary in which a token's id is its rank. Within a piece, the lowest-ranked and then leftmost pair merges."""
+    """A vocabulary in which a token's id is its rank. In a piece, the lowest-ranked and then leftmost pair merges."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self.ranks = dict(ranks)

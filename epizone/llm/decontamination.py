@@ -37,7 +37,7 @@ def edit_distances(matches: Iterable, length, anchored: bool = False) -> Iterato
     """After each character of a text, the least edit distance from a pattern to a stretch that ends there.
 
     ``matches`` gives for each character the bit mask of its places in the pattern. These are Python integers for one
-    pattern of any ``length``, or arrays of 64-bit words for many patterns. An ``anchored`` stretch starts with the text.
+    pattern of any ``length``, or arrays of 64-bit words for many. An ``anchored`` stretch starts with the text.
     """
     last = 1 << length - 1
     all_bits = last | last - 1
@@ -198,7 +198,8 @@ def find_items(
     schema = f"found array<struct<item_id: {id_type}, distance: int, start: int, end: int>>"
 
     def search(shard: pa.Table) -> DataFrame:
-        index = share(spark, ItemIndex(shard["item_id"].to_pylist(), to_numpy(shard["text"]), error_rate, min_item_chars))
+        ids, item_texts = shard["item_id"].to_pylist(), to_numpy(shard["text"])
+        index = share(spark, ItemIndex(ids, item_texts, error_rate, min_item_chars))
         result = text_column(spark, text_col, schema, lambda texts: {"found": index.value.search(texts)})
         return docs.select(*keys, F.inline(result["found"]))
 

@@ -86,7 +86,8 @@ def _close_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, epsilon: floa
     block_boxes = set_down(sequence.groupBy("block").agg(*extremes))
 
     first, second = F.col("first"), F.col("second")
-    gaps = [F.greatest(first[low] - second[high], second[low] - first[high], F.lit(0)) for low, high in zip(lows[1:], highs[1:])]
+    on_axes = zip(lows[1:], highs[1:])
+    gaps = [F.greatest(first[low] - second[high], second[low] - first[high], F.lit(0)) for low, high in on_axes]
     may_link = (second[lows[0]] <= first[highs[0]]) & (sum(gap * gap for gap in gaps) <= epsilon**2)
     merged_box = F.struct(*(F.min(name).alias(name) for name in lows), *(F.max(name).alias(name) for name in highs))
 
@@ -100,7 +101,8 @@ def _close_blocks(sequence: DataFrame, n_blocks: int, n_axes: int, epsilon: floa
             pairs = pairs.withColumn(side, F.explode(F.sequence(child, child + BLOCK_FAN_OUT - 1)))
         boxes = block_boxes.groupBy(F.floor(F.col("block") / span)).agg(merged_box)
         pairs = pairs.where(F.col("low_block") <= F.col("high_block"))
-        pairs = pairs.join(boxes.toDF("low_block", "first"), "low_block").join(boxes.toDF("high_block", "second"), "high_block")
+        for side, box in zip(TILE, ("first", "second")):
+            pairs = pairs.join(boxes.toDF(side, box), side)
         pairs = pairs.where(may_link).select(*TILE)
     return pairs
 
@@ -134,13 +136,17 @@ def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     values, offsets, norms = _rescaled(tile["vector"])
     points, realms = from_lists(tile["point"])[0].reshape(len(tile), -1), to_numpy(tile["realm"])
     n_low = np.count_nonzero(tile["block"].to_numpy() < tile["high_block"][0].as_py())
+
+    def matrix(run: slice) -> np.ndarray:
+        return values[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1)
+
     found = [np.zeros((2, 0), np.int64)]
     for start, end in pairwise([0, *np.flatnonzero(realms[1:] != realms[:-1]) + 1, len(tile)]):
-        intervals = (slice(start, min(end, n_low)), slice(max(start, n_low), end)) if n_low else (slice(start, end),) * 2
-        for one, other in _close_runs(points, *intervals, epsilon):
-            ours, theirs = (values[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1) for run in (one, other))
-            linked = ours @ theirs.T / np.outer(norms[one], norms[other]) >= min_cosine
-            found.append(np.nonzero(np.triu(linked, 1) if one == other else linked) + np.array([[one.start], [other.start]]))
+        first, second = slice(start, min(end, n_low or end)), slice(max(start, n_low), end)
+        for one, other in _close_runs(points, first, second, epsilon):
+            linked = matrix(one) @ matrix(other).T / np.outer(norms[one], norms[other]) >= min_cosine
+            rows, columns = np.nonzero(np.triu(linked, 1) if one == other else linked)
+            found.append([rows + one.start, columns + other.start])
     return tally(tile, *np.concatenate(found, axis=1))
 
 
@@ -153,7 +159,7 @@ def similar_vectors(
     n_axes: int = 8,
     block_rows: int = 1024,
 ) -> DataFrame:
-    """One row per integer id: ``n_links``, ``component_id`` (the least id reachable by links) and whether it is ``kept``.
+    """One row per integer id: ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
     Two vectors link if they have the same length and label and their cosine, in double precision, is at least
     ``min_cosine``. Equal vectors always link. No link is missed. Without ``label_col`` all vectors are compared.
@@ -166,7 +172,8 @@ def similar_vectors(
         raise ValueError("A cosine lies between -1 and 1")
     epsilon = math.sqrt(2 - 2 * min_cosine) + SLACK
     vector, label = F.col(vector_col), F.col(label_col).cast("string") if label_col else F.lit("")
-    usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0) & F.col(id_col).isNotNull()
+    is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
+    usable = is_finite & F.exists(vector, lambda component: component != 0) & F.col(id_col).isNotNull()
     # Only vectors of one realm are compared. It leads the order, like a grid dimension whose cells never touch.
     realm = F.when(usable, F.concat(F.size(vector), F.lit(":"), label))
     items = rows.select(F.col(id_col).cast("long").alias("id"), realm.alias("realm"), vector.alias("vector"))
@@ -183,4 +190,5 @@ def similar_vectors(
     tallies = for_each_tile(tiles, TILE, partial(_join_tile, min_cosine=min_cosine, epsilon=epsilon), TALLY_SCHEMA)
 
     labelled = label_items(items.select("id", "fingerprint"), classes.drop("realm", "vector"), tallies)
-    return labelled.select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    kept = F.col("id") == F.col("component_id")
+    return labelled.select(F.col("id").alias(id_col), "n_links", "component_id", kept.alias("kept"))

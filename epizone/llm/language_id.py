@@ -48,7 +48,8 @@ class LanguageField:
         self.folding, self.is_letter = folding_table([LETTER]), character_kinds() == LETTER
         parts = [folded_words(chunk, self.folding)[0] for chunk in chunks(texts)]
         lengths = np.concatenate([np.diff(part.offsets) for part in parts])
-        words = intern(pa.concat_arrays([part.types.take(part.ids) for part in parts]), offsets_of(lengths[lengths > 0]))
+        all_words = pa.concat_arrays([part.types.take(part.ids) for part in parts])
+        words = intern(all_words, offsets_of(lengths[lengths > 0]))
         languages, labels = np.unique(to_numpy(labels)[lengths > 0], return_inverse=True)
         self.languages = languages.tolist()
         if self.languages:
@@ -60,7 +61,7 @@ class LanguageField:
         counts = np.bincount(words.ids)
         listed = np.argsort(-counts, kind="stable")[: min(LEXICON_SIZE, np.count_nonzero(counts >= MIN_LEXICON_COUNT))]
         word_labels = labels[owners_of(words.offsets)]
-        uses = (np.bincount(words.ids[word_labels == label], minlength=len(counts)) for label in range(labels.max() + 1))
+        uses = (np.bincount(words.ids[word_labels == label], minlength=len(counts)) for label in np.unique(labels))
         rates = np.array([use[listed] / use.sum() for use in uses])
         self.lexicon = words.types.take(listed)
         self.lexicon_tags = 2 * rates.argmax(axis=0) + (rates.max(axis=0) < 0.9 * rates.sum(axis=0))
@@ -113,7 +114,8 @@ class LanguageField:
     def predict(self, texts: pa.Array) -> dict:
         """The fields of ``SCHEMA`` for a chunk of texts."""
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": [0] * len(texts), "lang_spans": [[]] * len(texts)}
+            blank = {"lang_pred": UNDETERMINED, "score": 0, "lang_spans": []}
+            return {name: [value] * len(texts) for name, value in blank.items()}
         words, starts = folded_words(texts, self.folding)
         points, type_offsets = from_binary(words.types, np.uint32)
         # Combining marks on their own are no word.

@@ -11,7 +11,15 @@ LEGAL_WORDS = ("licen", "copyright", "rights", "warrant", "liab", "permission",
 OTHER_KEYWORDS = ("under", "domain")
 
 # From the most to the least restrictive.
-CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "weak-copyleft", "permissive", "public-domain")
+CATEGORIES = (
+    "proprietary",
+    "non-commercial",
+    "no-derivatives",
+    "copyleft",
+    "weak-copyleft",
+    "permissive",
+    "public-domain",
+)
 
 
 class Rule(NamedTuple):
@@ -48,11 +56,11 @@ SENTENCES = {
     "Copyright": r"copyright (?:c )?(?:19|20)\d\d",
     "RightsReserved": "all rights reserved",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "MitNotice": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included",
+    "MitNotice": "copyright notice and this permission notice (?:including the next paragraph )?shall be included",
     "GoodNotEvil": "the software shall be used for good not evil",
     "BoostGrant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "BoostNotice": "the copyright notices in the software and this entire statement",
-    "IscGrant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "IscGrant": "to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain",
     "BsdBinary": "redistributions in binary form must reproduce",
@@ -98,25 +106,24 @@ CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
 def _gnu_licences() -> dict[str, tuple[str, str]]:
+    publisher = r"(?:\w*gpl |as published by the free software foundation (?:either )?)?"
     later = f" {_words(9)}later"
     licences = {}
     for family, (category, name, versions) in GNU_FAMILIES.items():
         for version in versions:
-            named = rf"(?:{name}) ?(?:\w*gpl |as published by the free software foundation (?:either )?)?{_version(version)}\b"
+            named = rf"(?:{name}) ?{publisher}{_version(version)}\b"
             licences[f"{family}-{version}-only"] = (category, f"{named}(?!{later})")
             licences[f"{family}-{version}-or-later"] = (category, named + later)
     return licences
 
 
 def _creative_commons_licences() -> dict[str, tuple[str, str]]:
-    return {
-        "-".join(["CC-BY", *terms, version]): (
-            category,
-            " ".join(["(?:cc|creative commons) (?:by|attribution)", *map(CC_TERMS.get, terms), f"(?:license )?{_version(version)}"]),
-        )
-        for terms, category in CC_KINDS.items()
-        for version in CC_VERSIONS
-    }
+    licences = {}
+    for terms, category in CC_KINDS.items():
+        name = " ".join(["(?:cc|creative commons) (?:by|attribution)", *map(CC_TERMS.get, terms)])
+        for version in CC_VERSIONS:
+            licences["-".join(["CC-BY", *terms, version])] = (category, f"{name} (?:license )?{_version(version)}")
+    return licences
 
 
 NAMED |= _gnu_licences() | _creative_commons_licences()

@@ -84,10 +84,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = F.when(F.size(current["granted"]) > 0, current["granted"]).otherwise(_licences(sequence, [FALLBACK]))
     members = {name: [rule.licence for rule in (*RULES, FALLBACK) if rule.category == name] for name in CATEGORIES}
     categories = (F.when(F.arrays_overlap(found, F.lit(licences)), name) for name, licences in members.items())
+    category = F.when(sequence == "", "none").otherwise(F.coalesce(*categories, F.lit("unrecognised")))
     return rows.withColumns(
         {
             "licences": found,
-            "licence_category": F.when(sequence == "", "none").otherwise(F.coalesce(*categories, F.lit("unrecognised"))),
+            "licence_category": category,
             "licence_sentences": F.array_remove(F.split(sequence, " "), ""),
         }
     ).drop(step)

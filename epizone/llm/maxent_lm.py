@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epizone.llm.arrays import buckets, chain_hashes, offsets_of, ranges, run_sums, to_lists, to_numpy
-from epizone.llm.tasks import chunks, limit_batches, set_down, share, sum_over_tasks, text_column, text_or_empty, with_fields
+from epizone.llm.tasks import (
+    chunks,
+    limit_batches,
+    set_down,
+    share,
+    sum_over_tasks,
+    text_column,
+    text_or_empty,
+    with_fields,
+)
 from epizone.llm.tokens import Tokens, spaced_words
 
 # The token after the last word. No word is empty.
@@ -93,8 +102,10 @@ class SlotModel:
         self.priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
         self.weights = np.zeros((1 << hash_bits, self.width), np.float32)
 
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch of tokens and softmax: the tokens, the weight rows, the outcome, and all outcomes' probabilities."""
+    def _choices(
+        self, slots: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per batch of tokens and softmax: the tokens, their weight rows, their outcomes, and all probabilities."""
         positions = ranges(0, np.diff(offsets))
         contexts = np.empty((len(TEMPLATES), len(slots)), np.int64)
         for number, distances in enumerate(TEMPLATES):
@@ -122,7 +133,8 @@ class SlotModel:
         # Read as complex numbers, two neighbouring sums are added at the cost of one.
         observed, expected = totals[0].ravel(), totals[1].view(np.complex64).ravel()
         cells = np.arange(len(expected)).reshape(len(self.weights), -1)
-        for _, rows, outcomes, chances in self._choices(self.vocabulary.look_up(tokens.types)[0][tokens.ids], tokens.offsets):
+        slots, _ = self.vocabulary.look_up(tokens.types)
+        for _, rows, outcomes, chances in self._choices(slots[tokens.ids], tokens.offsets):
             for feature in rows:
                 np.add.at(observed, feature * self.width + outcomes, np.float32(1))
                 np.add.at(expected, cells.take(feature, axis=0).ravel(), chances.view(np.complex64).ravel())
@@ -166,7 +178,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _unigram_model(counts: DataFrame, n_tokens: int, n_classes: int, hash_bits: int) -> SlotModel:
     may_lead = (F.col("count") >= MIN_HEAD_SHARE * n_tokens) & (F.length("word") <= MAX_HEAD_WORD_BYTES)
     head = counts.where(may_lead).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()
-    vocabulary = Vocabulary(head["word"].combine_chunks().cast(pa.large_binary()), to_numpy(head["count"]), n_classes**2)
+    words = head["word"].combine_chunks().cast(pa.large_binary())
+    vocabulary = Vocabulary(words, to_numpy(head["count"]), n_classes**2)
     shared = share(counts.sparkSession, vocabulary)
 
     def add_masses(masses: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -214,7 +227,8 @@ def fit(
     n_tokens, n_types = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     model = _unigram_model(counts, n_tokens, n_classes, hash_bits)
     # Every task sends a whole gradient, so it should have enough tokens to be worth one.
-    n_tasks = min(n_tokens // (n_steps * TOKENS_PER_TASK) + 1, MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    most_tasks = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_tasks = min(n_tokens // (n_steps * TOKENS_PER_TASK) + 1, most_tasks)
     for step in [*range(n_steps)] * n_epochs:
         model.step(*_statistics(texts.where(F.col("step") == step).coalesce(n_tasks), model))
     return LanguageModel(model, counts, n_tokens, n_types)
@@ -236,7 +250,8 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
     parts = set_down(parts.drop("text").withColumns(numbered))
     # So far every rare word counts as unknown. Those that training saw get their counts here.
     found = parts.select("row", F.explode("rare_words").alias("word")).join(model.counts, "word")
-    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gain"))
+    gain = F.log10(F.col("count") / SMOOTHING + 1)
+    gains = found.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).alias("gain"))
     log_counts = F.col("log_counts") + F.zeroifnull("gain")
     log_total = math.log10(model.n_tokens + SMOOTHING * (model.n_types + 1))
     return parts.join(gains, "row", "left").select(

@@ -55,14 +55,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = corpus.read(spark, data_dir, "documents"), corpus.held_out_of_language_model()
     model = maxent_lm.fit(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = maxent_lm.score(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = maxent_lm.score(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its main language, that language's share, and the spans of each language."""
     found = language_id.identify(corpus.read(spark, data_dir, "documents"), corpus.fit_language_id(spark, data_dir))
-    return found.select("doc_id", corpus.held_out_of_classifiers().alias("held_out"), "lang_pred", "score", "lang_spans")
+    held_out = corpus.held_out_of_classifiers().alias("held_out")
+    return found.select("doc_id", held_out, "lang_pred", "score", "lang_spans")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ _LINKED_ITEMS = """
 SIMILAR_DOCUMENTS = f"""
     WITH RECURSIVE words AS (SELECT doc_id AS id, {_WORDS} AS words FROM documents),
     shingles AS (
-        SELECT DISTINCT id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+        SELECT DISTINCT id,
+               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
         FROM words WHERE len(words) > 0
     ),
     items AS (SELECT id, count(shingle) AS size FROM words LEFT JOIN shingles USING (id) GROUP BY id),

@@ -34,7 +34,8 @@ class UnigramCounter:
         self.processor = processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         reserved = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
-        scores = {processor.id_to_piece(i): processor.get_score(i) for i in ids if not any(test(i) for test in reserved)}
+        ordinary = (number for number in ids if not any(test(number) for test in reserved))
+        scores = {processor.id_to_piece(number): processor.get_score(number) for number in ordinary}
         self.has_bytes = any(map(processor.is_byte, ids))
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self.alphabet = {piece for piece in scores if len(piece) == 1}

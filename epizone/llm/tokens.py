@@ -13,7 +13,7 @@ from epizone.llm.arrays import GOLDEN, from_binary, offsets_of, owners_of, to_bi
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # The characters with Unicode's White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 
 class Tokens(NamedTuple):

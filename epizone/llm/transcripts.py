@@ -126,7 +126,9 @@ def _prior() -> tuple[np.ndarray, np.ndarray]:
     continues = np.tile([1.5, 0.01], (N_ROLES, NO_MARKER + 1, 1))
     continues[:, NO_MARKER, 0] = 90
     # Columns: outside and inside code; each kind of line before, without and with a marker; the shapes.
-    others = np.repeat([[1e4, 1, *[1, 20, 1, 40, 0.1, 1, 1, 40], *[1] * 5], [9, 1, *[1, 1, 30, 10, 10, 10, 60, 20], *[1] * 5]], N_ROLES, axis=0)
+    when_opening = [1e4, 1] + [1, 20, 1, 40, 0.1, 1, 1, 40] + [1] * 5
+    when_continuing = [9, 1] + [1, 1, 30, 10, 10, 10, 60, 20] + [1] * 5
+    others = np.repeat([when_opening, when_continuing], N_ROLES, axis=0)
     return transitions, np.hstack([np.vstack([opens, continues]).reshape(N_STATES, -1), others])
 
 
@@ -169,7 +171,8 @@ class TranscriptModel:
         seen[N_ROLES:] = seen[N_ROLES:].sum(axis=0)
         prior_moves, prior_seen = _prior()
         self.transitions = _log_blend(moves, prior_moves)
-        self.emissions = np.hstack([_log_blend(seen[:, a:b], prior_seen[:, a:b]) for a, b in pairwise(FEATURE_OFFSETS)]).T
+        per_feature = (slice(*bounds) for bounds in pairwise(FEATURE_OFFSETS))
+        self.emissions = np.hstack([_log_blend(seen[:, values], prior_seen[:, values]) for values in per_feature]).T
 
     def parse(self, transcripts: pa.Array) -> dict:
         """The fields of ``SCHEMA`` for a chunk of transcripts."""

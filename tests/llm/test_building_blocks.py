@@ -92,4 +92,5 @@ def test_components_of_a_long_path_a_hub_and_random_edges(table):
     edges = [*itertools.pairwise(path), *((499, leaf) for leaf in range(200, 499)), (7, 7), (path[0], path[1])]
     edges += [(chance.randrange(500, 900), chance.randrange(500, 900)) for _ in range(250)]
     found = connected_components(table("one long, other long", edges)).collect()
-    assert sorted(map(tuple, found)) == [(node, least) for node, (_, least) in enumerate(components(900, edges)) if node != least]
+    expected = [(node, least) for node, (_, least) in enumerate(components(900, edges)) if node != least]
+    assert sorted(map(tuple, found)) == expected

@@ -78,7 +78,8 @@ def test_odd_texts_make_the_round_trip_with_their_offsets(documents, ranks_path,
     texts = [*ODD_TEXTS, "<|endoftext|>"]
     rows = byte_bpe.decode(byte_bpe.encode(documents(texts), ranks_path), ranks_path)
     tokens = codec.tokens.to_pylist()
-    for text, (n_tokens, ids, starts, decoded) in zip(texts, by_id(rows, "n_tokens", "token_ids", "token_offsets", "decoded")):
+    found = by_id(rows, "n_tokens", "token_ids", "token_offsets", "decoded")
+    for text, (n_tokens, ids, starts, decoded) in zip(texts, found, strict=True):
         assert (n_tokens, ids, decoded) == (len(ids), expected(text or ""), (text or "").encode())
         assert [decoded[a:b] for a, b in itertools.pairwise([*starts, len(decoded)])] == [tokens[i] for i in ids]
 

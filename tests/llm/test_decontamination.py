@@ -44,7 +44,8 @@ def test_finds_exactly_the_items_within_their_budget(error_rate):
     found = ItemIndex(range(len(items)), items, error_rate, 1).search(pa.array(texts))
     for text, matches in zip(texts, found):
         distances = [least_distance(item, text) for item in items]
-        assert [match[:2] for match in matches] == [(i, d) for i, d in enumerate(distances) if d <= int(error_rate * len(items[i]))]
+        within_budget = [(i, d) for i, d in enumerate(distances) if d <= int(error_rate * len(items[i]))]
+        assert [match[:2] for match in matches] == within_budget
         assert all(least_distance(items[i], text[start:end]) == distance for i, distance, start, end in matches)
     assert 20 < sum(map(len, found))
 
@@ -52,8 +53,9 @@ def test_finds_exactly_the_items_within_their_budget(error_rate):
 @pytest.mark.parametrize("shard_chars", [10_000, 60])
 def test_spans_are_in_the_original_text(documents, table, shard_chars):
     shouted = "WHICH river -- crosses the old\ntown of Valdoria and how many bridges span it"
-    texts = [f"🙂 Quiz!  {shouted}?", QUESTION.replace("old", "odd") + " " + QUESTION, QUESTION.replace("old", "new"), QUESTION[:45]]
-    items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "?!"), (5, "river"), (6, "no text holds this other question")]
+    twice = f"{QUESTION.replace('old', 'odd')} {QUESTION}"
+    texts = [f"🙂 Quiz!  {shouted}?", twice, QUESTION.replace("old", "new"), QUESTION[:45]]
+    items = [(1, QUESTION), *enumerate([QUESTION, None, "", "?!", "river", "no text holds this other question"], 1)]
     found = find_items(documents([*texts, *ODD_TEXTS]), table(ITEMS, items), shard_chars=shard_chars)
     assert rows_of(found) == [(0, 1, 0, 9, 9 + len(shouted)), (1, 1, 0, 76, 150), (2, 1, 3, 0, 74)]
 

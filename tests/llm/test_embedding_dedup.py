@@ -35,7 +35,8 @@ def test_equals_brute_force(table, block_rows):
 
 
 def test_distant_blocks_and_runs_are_skipped(table):
-    vectors = table("id long, vector array<double>, realm string", [(i, v, "") for i, v in enumerate(near_a_circle(2000).tolist())])
+    rows = [(number, vector, "") for number, vector in enumerate(near_a_circle(2000).tolist())]
+    vectors = table("id long, vector array<double>, realm string", rows)
     axes = embedding_dedup._principal_axes(vectors, 12, 2)
     sequence = embedding_dedup._in_grid_order(vectors, axes, 0.1, 50)
     assert 40 <= embedding_dedup._close_blocks(sequence, 40, 2, 0.1).count() < 820 / 4
@@ -46,7 +47,8 @@ def test_distant_blocks_and_runs_are_skipped(table):
 def test_odd_vectors_link_with_nothing(table):
     usable = [(1, [1.0, 0.0], 7), (2, [1e300, 1e299], 7), (3, [5e-320, 0.0], 7), (3, [5e-320, 0.0], 7)]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
-    alone = [(vector, 7) for vector in odd] + [([1.0, 0.0], None)] * 2 + [([1.0, 0.0], 8), ([1.0, 0.0, 0.0], 7), ([-1.0, 0.0], 7)]
+    unlike = [([1.0, 0.0], 8), ([1.0, 0.0, 0.0], 7), ([-1.0, 0.0], 7)]
+    alone = [(vector, 7) for vector in odd] + [([1.0, 0.0], None)] * 2 + unlike
     rows = table(VECTORS, [*usable, *((10 + i, *row) for i, row in enumerate(alone)), (None, [1.0, 0.0], 7)])
     found = similar_vectors(rows.withColumns({"kept": rows.label, "id": rows.label}), label_col="label")
     expected = [(None, 0, None, None), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)]

@@ -29,14 +29,15 @@ def families(chance):
         for _ in range(12):
             texts.append(words)
             place = chance.choice([0, len(words), chance.randrange(len(words) + 1)])
-            words = words[:place] + babble(chance, chance.randint(0, 1 + length // 12)) + words[place + chance.randint(0, 1) :]
+            inserted = babble(chance, chance.randint(0, 1 + length // 12))
+            words = words[:place] + inserted + words[place + chance.randint(0, 1) :]
     texts += [passage + babble(chance, chance.randint(0, 25)) for _ in range(150)]
     return [" ".join(words) for words in chance.sample(texts, len(texts))]
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("width, threshold, sketch_bits", [(5, "0.8", 18), (2, "0.55", 4)])
-def test_equals_brute_force_with_split_groups_and_salted_shingles(documents, monkeypatch, width, threshold, sketch_bits):
+def test_equals_brute_force_with_split_groups_and_salts(documents, monkeypatch, width, threshold, sketch_bits):
     monkeypatch.setattr(jaccard_join, "HOT_LEVEL", 3)
     texts = families(random.Random(width)) + ODD_TEXTS * 2
     options = {"width": width, "threshold": float(threshold), "sketch_bits": sketch_bits, "block_load": 60_000}
@@ -72,7 +73,8 @@ def test_threshold_case_and_odd_ids(table):
 
 def test_prefix_grows_through_rare_shingles_but_not_into_frequent_ones():
     def choice(n_rare):
-        prefix, n_matches = choose_prefix(np.arange(1000) + (np.arange(1000) >= n_rare) * (12 << HASH_BITS), Fraction(4, 5))
+        shingles = np.arange(1000) + (np.arange(1000) >= n_rare) * (12 << HASH_BITS)
+        prefix, n_matches = choose_prefix(shingles, Fraction(4, 5))
         assert len(prefix) == 200 + n_matches
         return n_matches
 
@@ -84,4 +86,5 @@ def test_prefix_grows_through_rare_shingles_but_not_into_frequent_ones():
 def test_one_row_of_each_group_stays_with_its_columns(table):
     rows = [(5, "same", 0), (2, "same", 1), (2, "same", 1), (7, None, 2), (8, None, 3), (None, "same", 4)]
     docs = table(f"{DOCUMENTS}, component_id int", rows).select("component_id", "doc_id", "text")
-    assert rows_of(drop_near_duplicates(docs, sketch_bits=8)) == [(1, 2, "same"), (2, 7, None), (3, 8, None), (4, None, "same")]
+    kept = drop_near_duplicates(docs, sketch_bits=8)
+    assert rows_of(kept) == [(1, 2, "same"), (2, 7, None), (3, 8, None), (4, None, "same")]

@@ -18,7 +18,8 @@ def sentence(chance, language, n_words=12):
 @pytest.fixture(scope="module")
 def model(table):
     chance = random.Random(8)
-    rows = [(f"{sentence(chance, name)} ok {sentence(chance, name)}", name) for name in ["ka"] * 200 + ["sh", "ру"] * 20]
+    names = ["ka"] * 200 + ["sh", "ру"] * 20
+    rows = [(f"{sentence(chance, name)} ok {sentence(chance, name)}", name) for name in names]
     rows += [(None, "ka"), ("", "ka"), ("123", "digits"), (sentence(chance, "sh"), None)]
     return language_id.fit(table("text string, lang string", rows))
 
@@ -27,7 +28,7 @@ def test_code_switched_text_is_cut_where_the_language_changes(documents, model):
     chance = random.Random(9)
     first, quoted, last = sentence(chance, "ka", 20), sentence(chance, "sh", 10).upper(), sentence(chance, "ka", 10)
     text = f"🙂 {first}: “{quoted}” – {last}."
-    [(language, score, spans)] = by_id(language_id.identify(documents([text]), model), "lang_pred", "score", "lang_spans")
+    [(_, _, language, score, spans)] = language_id.identify(documents([text]), model).collect()
     assert [(text[span.start : span.end], span.lang) for span in spans] == [(first, "ka"), (quoted, "sh"), (last, "ka")]
     assert (language, score) == ("ka", pytest.approx(0.75, abs=0.03))
 

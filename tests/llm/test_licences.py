@@ -20,7 +20,8 @@ BSD = [
 ]
 GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 
 
@@ -41,7 +42,7 @@ CASES = [
     ("Licensed under CC BY-NC 4.0. Code is released under MIT.", ["CC-BY-NC-4.0", "MIT"], "non-commercial"),
     ("Available under a Creative Commons Attribution-ShareAlike 3.0 licence", ["CC-BY-SA-3.0"], "copyleft"),
     ("Released under the MIT License. " * 3, ["MIT"], "permissive"),
-    ("filler " * 50_000 + "and so it is dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public-domain"),
+    ("filler " * 50_000 + "and it is dedicated to the public domain.", ["LicenseRef-Public-Domain"], "public-domain"),
     (as_comment(HOLDER, *MIT), ["MIT"], "permissive"),
     (as_comment(MIT[0], MIT[2]), ["MIT-0"], "permissive"),
     (as_comment(*MIT[:2], "The Software shall be used for Good, not Evil.", MIT[2]), ["JSON"], "permissive"),
@@ -58,7 +59,8 @@ CASES = [
 
 
 def test_licences_and_their_categories(documents):
-    found = by_id(scan_licences(documents([case[0] for case in CASES])), "licences", "licence_category", "licence_sentences")
+    scanned = scan_licences(documents([case[0] for case in CASES]))
+    found = by_id(scanned, "licences", "licence_category", "licence_sentences")
     assert [row[:2] for row in found] == [case[1:] for case in CASES]
     assert found[13][2] == ["Copyright", "RightsReserved", "MitGrant", "MitNotice", "AsIs"]
 

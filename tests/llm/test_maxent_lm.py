@@ -15,7 +15,8 @@ COLOURS, FILLERS = "red green blue gold".split(), "and or but with".split()
 def training(documents):
     """Texts in which a colour returns after any filler word, which only a skip feature can tell in general."""
     chance = random.Random(7)
-    phrases = [f"{colour} {filler} {colour}ish ." for colour in COLOURS for filler in FILLERS if (colour, filler) != ("red", "or")]
+    phrases = [f"{colour} {filler} {colour}ish ." for colour in COLOURS for filler in FILLERS]
+    phrases.remove("red or redish .")
     return documents([" ".join(chance.choices(phrases, k=8)) + f" rare{number % 200}" for number in range(600)])
 
 
@@ -38,12 +39,14 @@ def test_probabilities_of_all_words_add_up_to_one_in_any_context(model):
 
 def test_word_order_and_skipped_context_count(documents, model):
     texts = ["red or redish . rare7", "red or blueish . rare7", ". redish or red rare7"]
-    (right, base), (wrong_colour, _), (shuffled, _) = by_id(maxent_lm.score(documents(texts), model), "score", "base_score")
+    scores = maxent_lm.score(documents(texts), model)
+    (right, base), (wrong_colour, _), (shuffled, _) = by_id(scores, "score", "base_score")
     assert right > base + 1 and right > wrong_colour + 0.5 and wrong_colour > shuffled + 2
 
 
 def test_scores_depend_neither_on_partitions_nor_on_how_counts_are_found(training, model, monkeypatch):
-    np.testing.assert_allclose(maxent_lm.fit(training.repartition(5), n_classes=6, hash_bits=12).slots.weights, model.slots.weights, atol=1e-3)
+    spread = maxent_lm.fit(training.repartition(5), n_classes=6, hash_bits=12)
+    np.testing.assert_allclose(spread.slots.weights, model.slots.weights, atol=1e-3)
     monkeypatch.setattr(maxent_lm, "HEAD_WORDS", 3)
     joined = maxent_lm.score(training, maxent_lm.fit(training, n_classes=2, hash_bits=4, n_steps=1))
     names = ("n_tokens", "n_known", "base_score")

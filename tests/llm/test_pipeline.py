@@ -10,8 +10,8 @@ from epizone.llm.tasks import set_down
 def test_each_stage_drops_just_its_own_planted_documents(spark, medium_dir, sample_documents, cluttered, table):
     labels = corpus.read(spark, medium_dir, "labels")
     items = [row.text for row in corpus.read(spark, medium_dir, "benchmark").collect()]
-    good = sample_documents.join(labels, "doc_id").where("toxic = 0 AND quality = 1 AND n_chars > 2000").orderBy("doc_id")
-    clean = [row.text for row in good.take(20) if not any(item in row.text for item in items)][:3]
+    good = sample_documents.join(labels, "doc_id").where("toxic = 0 AND quality = 1 AND n_chars > 2000")
+    clean = [row.text for row in good.orderBy("doc_id").take(20) if not any(item in row.text for item in items)]
     # The insults are made up for the test.
     planted = [clean[0], f"{clean[1]} You stupid, worthless idiot.", f"{clean[0]} The end.", f"{clean[2]} {items[0]}"]
     odd = cluttered.where(F.col("doc_id").isNull() | (F.col("doc_id") <= 4))

@@ -48,10 +48,12 @@ def test_similar_documents_match_their_sql(spark, medium_dir):
 def test_similar_embeddings_match_their_sql(spark, medium_dir, tmp_path):
     vectors = stored(medium_dir, "embeddings")
     rows = vectors.to_pylist()
-    blurred = [
-        {**row, "vec_id": 10_000 + i, "embedding": [x + i / 250 * y for x, y in zip(row["embedding"], rows[-i]["embedding"])]}
-        for i, row in enumerate(rows[:50] * 4)
-    ]
+
+    def blur(number, row):
+        mixed = [x + number / 250 * y for x, y in zip(row["embedding"], rows[-number]["embedding"])]
+        return row | {"vec_id": 10_000 + number, "embedding": mixed}
+
+    blurred = [blur(*numbered) for numbered in enumerate(rows[:50] * 4)]
     vectors = pa.Table.from_pylist(rows + blurred, vectors.schema)
     pq.write_table(vectors, tmp_path / "embeddings.parquet")
     expected = run_sql(queries_sql.SIMILAR_EMBEDDINGS, embeddings=vectors)
@@ -61,7 +63,8 @@ def test_similar_embeddings_match_their_sql(spark, medium_dir, tmp_path):
 
 def test_language_model_counts_match_their_sql_and_held_out_texts_gain(spark, medium_dir):
     docs = stored(medium_dir, "documents")
-    expected = run_sql(queries_sql.WORD_FREQUENCY_SCORES, documents=docs.append_column("held_out", [in_fold(docs, 0, 10)]))
+    docs = docs.append_column("held_out", [in_fold(docs, 0, 10)])
+    expected = run_sql(queries_sql.WORD_FREQUENCY_SCORES, documents=docs)
     scores = queries.language_model_scores(spark, medium_dir).toArrow()
     assert_same_rows(scores.drop_columns("score"), expected)
     held_out = scores.filter(scores["held_out"]).to_pandas()
@@ -90,7 +93,8 @@ def test_held_out_languages_are_right(spark, medium_dir, sample_documents):
 
 
 def test_held_out_toxicity_is_found_without_false_alarms(spark, medium_dir):
-    found = queries.toxicity_scores(spark, medium_dir).where("held_out").join(corpus.read(spark, medium_dir, "labels"), "doc_id")
+    labels = corpus.read(spark, medium_dir, "labels")
+    found = queries.toxicity_scores(spark, medium_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(found.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.7 and flagged[0] < 0.02
 
@@ -101,10 +105,11 @@ def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path, job):
         column, wrong = {"documents": ("lang", "xx"), "labels": ("toxic", 1)}.get(name, (None, None))
         if not column:
             return rows
-        values = [wrong if held_out else value for value, held_out in zip(rows[column].to_pylist(), in_fold(rows, 1, 3))]
+        values = [wrong if hidden else value for value, hidden in zip(rows[column].to_pylist(), in_fold(rows, 1, 3))]
         return rows.drop_columns(column).append_column(column, [values])
 
-    assert_same_rows(job(spark, copy_tables(small_dir, tmp_path, falsify)).drop("lang_spans"), job(spark, small_dir).drop("lang_spans"))
+    falsified, original = job(spark, copy_tables(small_dir, tmp_path, falsify)), job(spark, small_dir)
+    assert_same_rows(falsified.drop("lang_spans"), original.drop("lang_spans"))
 
 
 @pytest.mark.parametrize(

@@ -24,8 +24,9 @@ def model_file(scores, byte_fallback):
 
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((piece, score, NORMAL) for piece, score in scores.items())]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
-    listed = (field(0x0A, field(0x0A, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind)) for text, score, kind in pieces)
-    return b"".join(listed) + field(0x12, bytes([0x18, 1, 0x98, 0x02, byte_fallback])) + field(0x1A, field(0x0A, b"identity"))
+    listed = (field(0x0A, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, k) for text, score, k in pieces)
+    trainer, normaliser = bytes([0x18, 1, 0x98, 0x02, byte_fallback]), field(0x0A, b"identity")
+    return b"".join(field(0x0A, piece) for piece in listed) + field(0x12, trainer) + field(0x1A, normaliser)
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
@@ -36,7 +37,8 @@ def test_ties_and_unknown_characters_count_as_in_sentencepiece(byte_fallback, ac
     pieces = ["▁", "a", "b", "▁a", "▁ab", *chance.sample(longer, 50), *(["a▁b", "b▁"] if across_words else [])]
     # Scores in proportion to the length make most segmentations tie.
     model = model_file({piece: -len(piece) - (chance.random() < 0.2) for piece in pieces}, byte_fallback)
-    texts = ["".join(chance.choices(["a", "a", "b", "b", "é", " ", "東", "<s>"], k=chance.randrange(30))) for _ in range(3000)]
+    alphabet = [*"aabbé 東", "<s>"]
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(30))) for _ in range(3000)]
     expected = SentencePieceProcessor(model_proto=model).encode(texts)
     assert UnigramCounter(model).count(pa.array(texts)).tolist() == list(map(len, expected))
 
