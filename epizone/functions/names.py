@@ -84,7 +84,7 @@ def _safe_cell(name: Column) -> Column:
 
 
 def header_meaning(cell: Column) -> Column:
-    """The English name for a header as typists write it. ``Décès`` and ``CAS-SUSPECTS`` are folded before the lookup."""
+    """The English name for a header as typists write it. ``Décès`` and ``CAS-SUSPECTS`` are folded first."""
     return translate(_safe_cell(F.lower(fold(cell))), HEADER_TRANSLATIONS | {"nom_province": "province"})
 
 

@@ -127,7 +127,8 @@ def _join_tagger(names: DataFrame) -> Tagger:
         everywhere = np.arange(len(data))
         anchored = passing(everywhere, _ANCHOR_BYTES)
         found = [(at, n) for n in lengths for at in passing(anchored if n >= _ANCHOR_BYTES else everywhere, n).tolist()]
-        return np.searchsorted(piece_ends, [at for at, _ in found], side="right"), [data[at : at + n] for at, n in found]
+        rows = np.searchsorted(piece_ends, [at for at, _ in found], side="right")
+        return rows, [data[at : at + n] for at, n in found]
 
     def candidates_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

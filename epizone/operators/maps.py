@@ -26,7 +26,11 @@ SCORE_PROPERTIES = {
 }
 
 _STANDARD_MEMBERS = ["type", "properties", "geometry"]
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 # A number that a double may not give back as it was written.
 _LONG_NUMBER = r"[\d.]{17}|\d[eE][+-]?\d\d"
 
@@ -129,7 +133,7 @@ def _as_written(value: object) -> str:
 
 def _exact_geometries(texts: pa.Array) -> pa.Array:
     listed = (json.loads(text, parse_float=Decimal)["features"] for text in texts.to_pylist())
-    geometries = ([each.get("geometry") if isinstance(each, dict) else None for each in features] for features in listed)
+    geometries = ([each.get("geometry") if isinstance(each, dict) else None for each in of_file] for of_file in listed)
     written = [[None if each is None else _as_written(each) for each in of_file] for of_file in geometries]
     return pa.array(written, pa.list_(pa.string()))
 
@@ -164,7 +168,8 @@ def sort_outlines(features: DataFrame, aliases: DataFrame) -> DataFrame:
         .when(F.struct(*place) != F.col("first"), "repeat")
         .otherwise("kept")
     )
-    return lookup(named, firsts, "zone", place).select(*place, *NAME_PROPERTIES, status.alias("status"), "geometry_json")
+    judged = lookup(named, firsts, "zone", place).withColumn("status", status)
+    return judged.select(*place, *NAME_PROPERTIES, "status", "geometry_json")
 
 
 def as_base_map(outlines: DataFrame) -> DataFrame:

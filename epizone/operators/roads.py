@@ -28,8 +28,8 @@ def number_rows(matrices: DataFrame) -> DataFrame:
     Of the cells, only their number and the places of the zeros are shuffled.
     """
     zeros = F.array_compact(F.transform("travel_minutes", lambda minutes, index: F.when(minutes == 0, index)))
-    summary = {"n_cells": F.array_size("travel_minutes"), "zeros": zeros, "block": F.floor(F.col("row_index") / BLOCK_SIZE)}
-    blocks = matrices.withColumns(summary).drop("travel_minutes")
+    narrow = matrices.withColumns({"n_cells": F.array_size("travel_minutes"), "zeros": zeros}).drop("travel_minutes")
+    blocks = narrow.withColumn("block", F.floor(F.col("row_index") / BLOCK_SIZE))
     matrix = Window.partitionBy("matrix_id")
     offsets = (
         blocks.groupBy(*_BLOCK_KEY)

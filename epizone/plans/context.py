@@ -22,8 +22,8 @@ def response_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     lines = read_table(spark, data_dir, "response_lines")
     stems = metrics_found(lines.select("file_name").distinct().select(stem(F.col("file_name")).alias("metric")))
-    groups = column_groups(stems, ZONE_DAY, RESPONSE_INDICATORS)
-    merged = publish_wide(Outputs(spark, out_dir), "response_merged", responses.parse_responses(lines), ZONE_DAY, groups)
+    parsed, groups = responses.parse_responses(lines), column_groups(stems, ZONE_DAY, RESPONSE_INDICATORS)
+    merged = publish_wide(Outputs(spark, out_dir), "response_merged", parsed, ZONE_DAY, groups)
     return merged.select(*ZONE_DAY, *RESPONSE_INDICATORS)
 
 

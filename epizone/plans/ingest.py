@@ -29,7 +29,7 @@ def _whole_texts(files: DataFrame, suffix: str, column: str) -> DataFrame:
     """
     files = files.where(csv_files.is_one_of(f"*{suffix}"))
     name, arrival = base_name(F.col("file_path")), F.struct("received_at", "file_path")
-    newest = files.groupBy(name).agg(F.max(arrival).alias("arrival")).select("arrival.*", F.lit(True).alias("is_newest"))
+    newest = files.groupBy(name).agg(F.max(arrival).alias("last")).select("last.*", F.lit(True).alias("is_newest"))
     marked = F.format_string(f"%s (%016x){suffix}", stem(F.col("file_path")), F.xxhash64(*FILE_KEY))
     texts = read_whole(files).join(newest, FILE_KEY, "left")
     file_name = F.when(F.col("is_newest"), name).otherwise(marked)
@@ -52,13 +52,14 @@ def landing_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         csv_files.SHEET_FILES,
     )
     parsed = csv_files.parse_files(files.where(is_csv))
+    aliases = read_table_or_nothing(spark, data_dir, "zone_aliases")
     builders = {
         "sitrep_lines": partial(file_tables.sitrep_lines, parsed),
         "response_lines": partial(file_tables.response_lines, parsed),
         "static_lines": partial(file_tables.static_lines, parsed),
         "travel_matrix": partial(file_tables.travel_matrix, parsed),
         "route_times": partial(file_tables.route_times, parsed),
-        "zone_aliases": partial(file_tables.zone_aliases, parsed, read_table_or_nothing(spark, data_dir, "zone_aliases")),
+        "zone_aliases": partial(file_tables.zone_aliases, parsed, aliases),
         "case_sheets": partial(file_tables.case_sheets, parsed),
         "bulletins": partial(_whole_texts, files, BULLETIN_SUFFIX, "body"),
         "map_files": partial(_whole_texts, files, MAP_SUFFIX, "geojson"),

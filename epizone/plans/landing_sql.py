@@ -149,11 +149,13 @@ LANDED_SHEETS = rf"""
                nullif(CASE plain {_ENGLISH} WHEN 'nom_province' THEN 'province' ELSE plain END, '') AS meaning
         FROM words WHERE row_no = 0
     ), firsts AS (
-        SELECT *, meaning IS NOT NULL AND col_no = min(col_no) OVER (PARTITION BY file_path, received_at, meaning) AS is_first
+        SELECT *, meaning IS NOT NULL AND col_no = min(col_no) OVER (PARTITION BY file_path, received_at, meaning)
+               AS is_first
         FROM headers
     ), named AS (
         SELECT *, if(is_first, meaning, coalesce(meaning, 'column') || '__' || col_no) AS name,
-               bool_or(word IN ({each("'{0}'", STATUS_WORDS)})) OVER (PARTITION BY file_path, received_at, col_no) AS is_status
+               bool_or(word IN ({each("'{0}'", STATUS_WORDS)})) OVER (PARTITION BY file_path, received_at, col_no)
+               AS is_status
         FROM words LEFT JOIN firsts USING (file_path, received_at, col_no) WHERE row_no > 0
     ), tallies AS (
         SELECT file_path, received_at, row_no, {each(_under("{0}") + " AS {0}", COMMON_COLUMNS)},

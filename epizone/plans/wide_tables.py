@@ -11,7 +11,9 @@ from epizone.sources.outputs import Outputs
 Groups = Sequence[Mapping[str, str]]
 
 
-def publish_further_columns(outputs: Outputs, name: str, values: DataFrame, keys: Sequence[str], groups: Groups) -> None:
+def publish_further_columns(
+    outputs: Outputs, name: str, values: DataFrame, keys: Sequence[str], groups: Groups
+) -> None:
     """Write each column group after the first as ``<name>_2`` and so on, with the keys that it has lines for."""
     for number, columns in enumerate(groups[1:], 2):
         outputs.table(f"{name}_{number}", widen(values.where(F.col("metric").isin(*columns)), keys, columns))

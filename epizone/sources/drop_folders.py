@@ -129,7 +129,8 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, contents, n_bytes = 0, [], 0
         for number, row in enumerate(batch.select(["location", "file_path", "start", "end"]).to_pylist(), 1):
             file_system, base = roots[row["location"]]
-            contents.append(_read_lines(file_system.open_input_file(f"{base}/{row['file_path']}"), row["start"], row["end"]))
+            file = file_system.open_input_file(f"{base}/{row['file_path']}")
+            contents.append(_read_lines(file, row["start"], row["end"]))
             n_bytes += len(contents[-1])
             if n_bytes >= BLOCK_BYTES or number == len(batch):
                 read = batch[first:number].select([*FILE_KEY, "block_no"])
@@ -140,10 +141,13 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read(files: DataFrame, block_bytes: int) -> DataFrame:
     """The ``payload`` of each block of the located files. The blocks of one file go to different tasks."""
     last_block = F.floor(F.greatest(F.col("size") - 1, F.lit(0)) / block_bytes)
-    blocks = files.where(F.col("location").isNotNull()).withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
     start = F.col("block_no") * block_bytes
-    ranges = blocks.select(*FILE_KEY, "block_no", "location", start.alias("start"), F.least(start + block_bytes, "size").alias("end"))
-    spread = ranges.repartition(shuffle_partitions(files.sparkSession), "file_path", "block_no")
+    spread = (
+        files.where(F.col("location").isNotNull())
+        .select(*FILE_KEY, "location", "size", F.explode(F.sequence(F.lit(0), last_block)).alias("block_no"))
+        .withColumns({"start": start, "end": F.least(start + block_bytes, "size")})
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", "block_no")
+    )
     return spread.mapInArrow(_read_ranges, "file_path string, received_at timestamp, block_no bigint, payload binary")
 
 

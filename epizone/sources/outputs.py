@@ -60,7 +60,8 @@ class Outputs:
 
         with folders.replacing(self.spark, *map(self.path, builders)) as drafts:
             schemas = together(self.spark, *(partial(write, *pair) for pair in zip(builders.values(), drafts)))
-        return {name: self.spark.read.schema(schema).parquet(self.path(name)) for name, schema in zip(builders, schemas)}
+        readers = (self.spark.read.schema(schema) for schema in schemas)
+        return {name: reader.parquet(self.path(name)) for name, reader in zip(builders, readers)}
 
     def published(self, name: str) -> DataFrame:
         """Scan a table that an earlier run published. Stops if that run did not finish writing it."""

@@ -121,21 +121,28 @@ def test_cutting_files_into_tiny_blocks_changes_nothing(spark, request, awkward_
 
 def test_sheets_keep_every_column_under_any_spelling_of_their_headers(spark, awkward_dir):
     rows = landing.landing_sheet_load(spark, awkward_dir).orderBy("received_at", "row_no").collect()
-    assert [(*row[2:9], json.loads(row.other_columns)) for row in rows] == [
-        ("Aba", None, day(32), None, None, 1, None, {"deaths__3": "2", "taux": "3"}),
-        ("Lome", "Nord-Est", day(33), None, 4, None, None, {"etat_du_cas": "Deceased", "n_equipe": "007", "column__8": "en trop"}),
-        ("Aba", "", None, None, 1, None, 2, {"etat_du_cas": "A Verifier"}),
+    assert [row[2:9] for row in rows] == [
+        ("Aba", None, day(32), None, None, 1, None),
+        ("Lome", "Nord-Est", day(33), None, 4, None, None),
+        ("Aba", "", None, None, 1, None, 2),
+    ]
+    assert [json.loads(row.other_columns) for row in rows] == [
+        {"deaths__3": "2", "taux": "3"},
+        {"etat_du_cas": "Deceased", "n_equipe": "007", "column__8": "en trop"},
+        {"etat_du_cas": "A Verifier"},
     ]
 
 
 def test_every_sample_sheet_gives_deaths_and_suspected_cases(spark, medium_dir):
-    counted = landing.landing_sheet_load(spark, medium_dir).groupBy("file_path").agg(F.count("deaths"), F.count("suspected_cases"))
+    sheets = landing.landing_sheet_load(spark, medium_dir).groupBy("file_path")
+    counted = sheets.agg(F.count("deaths"), F.count("suspected_cases"))
     assert counted.count() >= 10 and all(row[1] and row[2] for row in counted.collect())
 
 
 def test_drop_folders_with_a_downward_revision_lead_to_a_snapshot_and_a_briefing(spark, tmp_path):
+    confirmed = "".join(f"Aba,{day(n)},{n}\nLome,{day(n)},0\n" for n in range(1, 21))
     first = {
-        "z/sitrep__cumulative_confirmed_cases.csv": "".join(f"Aba,{day(n)},{n}\nLome,{day(n)},0\n" for n in range(1, 21)),
+        "z/sitrep__cumulative_confirmed_cases.csv": confirmed,
         "z/road__travel_time.csv": ",nom,X1,X2\n1,Aba,0,25\n2,Zandoru,40,0\n",
         "z/population__pop_density.csv": "Aba,90\nLome,3\n",
         "z/fiches.csv": "Zone de Santé,Décès,Statut,Visiteurs\naba,2,confirmé,5\n",
@@ -160,5 +167,6 @@ def test_drop_folders_with_a_downward_revision_lead_to_a_snapshot_and_a_briefing
     assert rows_of(shown) == [("Aba", 19, 6, 25, 9), ("Lome", 0, 0, None, 3)]
     briefing = bulletins.latest_briefing(spark, tables).first()
     assert (briefing.source, briefing.total_cases, briefing.affected_zones) == ("NOTE2", 19, "Aba|Lome")
-    assert rows_of(context.case_sheet_clean(spark, tables).select("health_zone", "deaths", "statut")) == [("Aba", 2, "Confirmed")]
+    tallies = context.case_sheet_clean(spark, tables)
+    assert rows_of(tallies.select("health_zone", "deaths", "statut")) == [("Aba", 2, "Confirmed")]
     assert spark.read.parquet(f"{tables}/case_sheets.parquet").first().other_columns == {"visiteurs": "5"}

@@ -134,7 +134,8 @@ def test_a_batch_of_one_zone_reads_one_bucket_and_leaves_no_scratch_table(spark,
         scratch.extend(materialise(zones).inputFiles())
         return views.growth_view().compute(reports, zones)
 
-    deliveries = [[line(f"Z{n}", 1, SUSPECTED, 1) for n in range(200)], [line("Z7", 2, SUSPECTED, 1), line("", 2, "beds", 1)]]
+    all_zones = [line(f"Z{n}", 1, SUSPECTED, 1) for n in range(200)]
+    deliveries = [all_zones, [line("Z7", 2, SUSPECTED, 1), line("", 2, "beds", 1)]]
     for number, lines in enumerate(deliveries):
         write_rows(tmp_path / f"inbox/{number}.parquet", "sitrep_lines", lines)
         watched = dataclasses.replace(views.growth_view(), compute=compute)

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
-from pyspark.sql import functions as F
 
 from epizone.errors import DataQualityError, MissingInputError
 from epizone.operators.missing_values import MissingValuePolicy
@@ -86,7 +85,7 @@ def test_a_failure_in_the_last_write_leaves_both_of_yesterdays_tables(spark, emp
     outputs, names = Outputs(spark, tmp_path), (training.RAW_TABLE, training.FINAL_TABLE)
     for name in names:
         outputs.table(name, spark.range(3))
-    failing = spark.range(1).select(F.raise_error("made-up failure").cast("string").alias("zone"), F.current_date().alias("date"))
+    failing = spark.sql("SELECT string(raise_error('made-up failure')) AS zone, current_date() AS date")
     monkeypatch.setattr(training, "_publish_final", lambda *_: failing)
     with pytest.raises(PySparkException, match="made-up failure"):
         training.daily_build(spark, empty_dir, tmp_path)

@@ -101,7 +101,8 @@ def test_parts_of_an_earlier_application_are_superseded_but_not_removed(spark, t
 
 def test_a_wide_table_gains_columns_and_keeps_them_through_compaction(spark, table, tmp_path, early_compaction):
     stored = WideTable(spark, str(tmp_path), "zone string")
-    for row in [("A", "beds", 1, 9.0), ("A", "Beds", 1, 2.0), (None, "zone", 1, 3.0), ("A", "beds", 2, None), ("A", "beds", 1, 9.0)]:
+    first = ("A", "beds", 1, 9.0)
+    for row in [first, ("A", "Beds", 1, 2.0), (None, "zone", 1, 3.0), ("A", "beds", 2, None), first]:
         stored.revise(table("zone string, metric string, received_at int, value double", [row]), [row[1]])
     rows, columns = stored.values()
     assert list(columns) == ["Beds", "beds", "zone"] and columns["beds"] == "beds"
