@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from epizone.llm.licence_rules import CATEGORIES, FALLBACK, LEGAL_WORDS, OTHER_KEYWORDS, RULES, SENTENCES, Rule
 
-UNKNOWN_SENTENCE = "Unknown"
+# Legal sentences that match no pattern: those that speak of a licence, and the others.
+UNKNOWN_LICENCE, UNKNOWN_SENTENCE = "UnknownLicence", "Unknown"
 # A full stop before white space, unless it ends an abbreviation; or a line without a word.
 SENTENCE_END = r"\.(?<!\bv\.|\binc\.|\bltd\.|\bcorp\.)\s|\n[ \t\r*#/;-]{0,80}\n"
 # A line that is a sentence by itself, though it has no full stop.
@@ -35,8 +36,9 @@ def _identify(sentence: Column) -> Column:
     """The identifiers of one normalised sentence, each followed by a blank."""
     tests = (F.when(sentence.rlike(rf"\b(?:{pattern})\b"), f"{name} ") for name, pattern in SENTENCES.items())
     known = F.concat_ws("", *tests)
-    unknown = F.when(_mentions(sentence, LEGAL_WORDS), f"{UNKNOWN_SENTENCE} ").otherwise("")
-    return F.regexp_replace(known, F.lit("^$"), unknown)
+    is_legal = sentence.rlike(rf"\b(?:{'|'.join(LEGAL_WORDS)})")
+    unknown = F.when(sentence.contains("licens"), f"{UNKNOWN_LICENCE} ").when(is_legal, f"{UNKNOWN_SENTENCE} ")
+    return F.regexp_replace(known, F.lit("^$"), unknown.otherwise(""))
 
 
 def _sentence_ids(lowered: Column) -> Column:
@@ -62,8 +64,8 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Read every whole text, without a shuffle, and add three columns in place of any of their names.
 
     - ``licences``: the SPDX identifiers of the licences found, once each, in the order of the text.
-    - ``licence_category``: the most restrictive of their ``CATEGORIES``; ``unrecognised`` if the text has legal
-      sentences that make no licence; otherwise ``none``.
+    - ``licence_category``: the most restrictive of their ``CATEGORIES``; ``unrecognised`` if the text speaks of a
+      licence, or has sentences of one, but no rule matches; otherwise ``none``.
     - ``licence_sentences``: the sequence of sentence identifiers that the rules saw.
 
     A null or empty text has no licences. Every row stays, repeated or not.
@@ -84,7 +86,8 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = F.when(F.size(current["granted"]) > 0, current["granted"]).otherwise(_licences(sequence, [FALLBACK]))
     members = {name: [rule.licence for rule in (*RULES, FALLBACK) if rule.category == name] for name in CATEGORIES}
     categories = (F.when(F.arrays_overlap(found, F.lit(licences)), name) for name, licences in members.items())
-    category = F.when(sequence == "", "none").otherwise(F.coalesce(*categories, F.lit("unrecognised")))
+    is_silent = F.replace(sequence, F.lit(f"{UNKNOWN_SENTENCE} ")) == ""
+    category = F.when(is_silent, "none").otherwise(F.coalesce(*categories, F.lit("unrecognised")))
     return rows.withColumns(
         {
             "licences": found,

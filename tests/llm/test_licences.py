@@ -53,6 +53,7 @@ CASES = [
     (as_comment(*reversed(MIT)), [], "unrecognised"),
     ("This is not licensed under the MIT License.", [], "unrecognised"),
     ("She studied at MIT under a kind teacher, and bought a reliable car.", [], "none"),
+    ("He writes software, and asks for permission first.", [], "none"),
     (None, [], "none"),
     ("", [], "none"),
 ]
