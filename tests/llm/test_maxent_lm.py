@@ -16,7 +16,7 @@ def training(documents):
     """Texts in which a colour returns after any filler word, which only a skip feature can tell in general."""
     chance = random.Random(7)
     phrases = [f"{colour} {filler} {colour}ish ." for colour in COLOURS for filler in FILLERS]
-    phrases.remove("red or redish .")
+    phrases = [phrase for phrase in phrases if not phrase.startswith(("red or", "blue or"))]
     return documents([" ".join(chance.choices(phrases, k=8)) + f" rare{number % 200}" for number in range(600)])
 
 
@@ -38,7 +38,7 @@ def test_probabilities_of_all_words_add_up_to_one_in_any_context(model):
 
 
 def test_word_order_and_skipped_context_count(documents, model):
-    texts = ["red or redish . rare7", "red or blueish . rare7", ". redish or red rare7"]
+    texts = ["red or redish . rare7", "blue or redish . rare7", ". redish or red rare7"]
     scores = maxent_lm.score(documents(texts), model)
     (right, base), (wrong_colour, _), (shuffled, _) = by_id(scores, "score", "base_score")
     assert right > base + 1 and right > wrong_colour + 0.5 and wrong_colour > shuffled + 2
