@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epizone.llm import byte_bpe, corpus, decontamination, jaccard_join, language_id, toxicity
-from epizone.llm.tasks import set_down, text_or_empty
+from epizone.llm.tasks import text_or_empty
+from epizone.sources.folders import scratch_scope
+from epizone.sources.outputs import Outputs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
-    docs = corpus.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = set_down(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back for the next.
+
+    The results lie in ``out_dir``, or else in a new folder in shared storage, under the names of their stages.
+    """
+    outputs, docs = Outputs(spark, out_dir), corpus.read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = outputs.table(name, stage(spark, docs, sf_dir))
     return docs
