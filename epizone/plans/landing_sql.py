@@ -126,19 +126,21 @@ def _under(name: str) -> str:
     return f"max(cell) FILTER (name = '{name}')"
 
 
-_DELIVERED = """(
-    SELECT file_path, to_timestamp(0) AS received_at, payload FROM landing_files UNION ALL BY NAME FROM landing_updates
-)"""
+DELIVERED_FILES = rf"""
+    SELECT file_path, received_at, string_split(file_path, '/')[-1] AS name, list_transform(
+        list_filter(
+            regexp_split_to_array(regexp_replace(decode(payload, 'ignore'), '^\x{{FEFF}}', ''), '\r?\n'),
+            lambda line: regexp_matches(line, '[^ \t\r\n]')),
+        lambda line: {_CELLS}) AS records
+    FROM (SELECT *, to_timestamp(0) AS received_at FROM landing_files UNION ALL BY NAME FROM landing_updates)
+    WHERE payload IS NOT NULL AND name GLOB '*.csv'
+"""
+
 _STATUS = " ".join(f"WHEN '{french}' THEN '{english}'" for french, english in STATUS_WORDS.items())
 
-LANDED_SHEETS = rf"""
+LANDED_SHEETS = f"""
     WITH sheets AS (
-        SELECT file_path, received_at, list_transform(
-            list_filter(
-                regexp_split_to_array(regexp_replace(decode(payload, 'ignore'), '^\x{{FEFF}}', ''), '\r?\n'),
-                lambda line: regexp_matches(line, '[^ \t\r\n]')),
-            lambda line: {_CELLS}) AS records
-        FROM {_DELIVERED} WHERE string_split(file_path, '/')[-1] = 'fiches.csv'
+        SELECT * EXCLUDE (name) FROM ({DELIVERED_FILES}) WHERE name = 'fiches.csv'
     ), entries AS (
         SELECT file_path, received_at, row_no, generate_subscripts(cells, 1) AS col_no, unnest(cells) AS cell
         FROM (SELECT *, generate_subscripts(records, 1)::INT - 1 AS row_no, unnest(records) AS cells FROM sheets)
