@@ -58,11 +58,11 @@ def _arguments(options: argparse.Namespace, target: Callable) -> dict[str, Any]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="epizone", description="Outbreak surveillance jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="epizone", description="Runs one of these jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -71,12 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, and show the first rows of its result or write them all."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("epizone").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     result: DataFrame = job(build_session(), options.data_dir, **_arguments(options, job))
     if options.result:
         result.write.parquet(options.result)
