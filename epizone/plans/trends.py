@@ -21,7 +21,7 @@ def read_growth_ratios(spark: SparkSession, data_dir: str, daily_build_dir: str
     """The growth ratios of suspected cases over all dates, from a daily build's panel or else from the lines."""
     if daily_build_dir:
         panel = Outputs(spark, daily_build_dir).published(PANEL_TABLE)
-        return series.growth_ratios(panel.withColumnRenamed(SUSPECTED, "value"))
+        return series.growth_ratios(panel.select("zone", "date", F.col(SUSPECTED).alias("value")))
     return series.growth_ratios(read_reports(spark, data_dir, [SUSPECTED]))
 
 
