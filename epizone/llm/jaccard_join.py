@@ -6,8 +6,8 @@ lengthens its prefix for as long as the candidates saved are estimated to outwei
 
 1. A sketch of fixed size counts the shingles of all documents. It sets the order and the costs, not the result.
 2. Each document gets its prefix. Documents with equal sets go on as one.
-3. The least document that has a shingle in its prefix hosts all others that do. So any two that share one meet at
-   some host, yet near copies travel to a few hosts instead of once per shingle.
+3. The least document that has a shingle in its prefix hosts the others that do, so near copies travel to a few hosts
+   instead of once per shingle. As partners share many shingles, each may also skip the hosts of a few.
 4. A host's guests are cut into blocks of bounded size. Each pair of blocks is a tile, in which one task counts the
    shared prefix shingles of all pairs. A pair is a candidate only at its least common host.
 5. Only the documents with candidates have their whole sets sent to their tiles, to be verified.
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epizone.llm.arrays import (
@@ -57,13 +57,15 @@ HASH_BITS = 58
 HOT_LEVEL = 10
 # The other documents that a shingle is assumed to lead to when it is too rare for the sketch to tell.
 BACKGROUND_MATCHES = 0.01
+# A document's required matches travel as their number per this many of its shingles, rounded down.
+RATE_UNIT = 1024
 # A block holds about this many shingles, each document counting for a fixed number more than it has.
 BLOCK_LOAD = 1 << 20
 DOCUMENT_LOAD = 2048
 MATRIX_CELLS = 1 << 22
 
 TILE = ["host", "low_block", "high_block"]
-SIGNATURE_SCHEMA = "n_shingles long, fingerprint binary, n_matches int, prefix array<long>"
+SIGNATURE_SCHEMA = "n_shingles long, fingerprint binary, match_rate int, prefix array<long>"
 CANDIDATE_SCHEMA = "host long, low_block long, high_block long, id long, copies long, seat long, partners binary"
 
 
@@ -135,7 +137,7 @@ def _signatures(sets: list[np.ndarray], threshold: Fraction) -> dict:
     return {
         "n_shingles": list(map(len, sets)),
         "fingerprint": [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets],
-        "n_matches": n_matches,
+        "match_rate": [RATE_UNIT * n // max(len(shingles), 1) for n, shingles in zip(n_matches, sets)],
         "prefix": _as_lists(prefixes),
     }
 
@@ -193,21 +195,48 @@ def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return tally(tile, *np.nonzero(pairs & similar))
 
 
-def _guests(signatures: DataFrame) -> DataFrame:
-    """The documents that share enough of their prefix with any others: those ``shared`` shingles and their ``hosts``."""
-    postings = signatures.select("id", "n_matches", F.explode("prefix").alias("shingle"))
+def _drop_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted postings, drop those whose shingle is surely no other's: not salted, and unlike both neighbours."""
+    for batch in batches:
+        shingles = batch["shingle"].to_numpy()
+        may_repeat = np.concatenate([[True], shingles[1:] == shingles[:-1], [True]])
+        yield batch.filter(may_repeat[:-1] | may_repeat[1:] | (shingles >> HASH_BITS > HOT_LEVEL))
+
+
+def _hosted_postings(signatures: DataFrame) -> DataFrame:
+    """Each ``id`` and prefix ``shingle`` that others share, with its ``host`` and the least ``match_rate`` among them."""
+    n_salts = F.pow(2, F.greatest(F.shiftright("shingle", HASH_BITS) - HOT_LEVEL, F.lit(0))).cast("int")
+    salt = F.pmod(F.hash("id"), n_salts)
+    postings = signatures.select("id", "match_rate", F.explode("prefix").alias("shingle"))
+    in_order = postings.repartition("shingle", salt).sortWithinPartitions("shingle")
+    postings = set_down(in_order.mapInArrow(_drop_unshared, postings.schema))
     lists = postings.groupBy("shingle").agg(
-        F.min("id").alias("host"), F.max("id").alias("last"), F.min("n_matches").alias("fewest")
+        F.min("id").alias("host"), F.max("id").alias("last"), F.min("match_rate").alias("match_rate")
     )
-    n_salts = F.pow(2, F.greatest(F.shiftright("shingle", HASH_BITS) - HOT_LEVEL, F.lit(0))).cast("int")
     copied = lists.where(F.col("host") < F.col("last")).withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    salted = postings.select("id", "shingle", F.pmod(F.hash("id"), n_salts).alias("salt"))
-    guests = (
-        salted.join(copied, ["shingle", "salt"])
-        .groupBy("id")
-        .agg(F.collect_list("shingle").alias("shared"), F.collect_set("host").alias("hosts"), F.min("fewest").alias("fewest"))
+    return postings.select("id", "shingle", salt.alias("salt")).join(copied, ["shingle", "salt"])
+
+
+def _guests(postings: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The documents that share enough of their prefix with others: those ``shared`` shingles, and ``hosts`` to visit.
+
+    Any partner shares at least ``fewest`` of them. If both skip hosts for less than half as many, they still meet.
+    """
+    visits = postings.groupBy("id", "host").agg(F.collect_list("shingle").alias("shared"), F.min("match_rate").alias("rate"))
+    document = Window.partitionBy("id")
+    so_far = F.sum(F.size("shared")).over(document.orderBy(F.size("shared"), F.desc("host")))
+    fewest = F.floor(F.min("rate").over(document) * F.col("n_shingles") * (threshold / RATE_UNIT))
+    return (
+        visits.join(classes, "id")
+        .withColumns({"fewest": fewest, "so_far": so_far})
+        .groupBy("id", "copies", "n_shingles", "n_suffix", "fewest")
+        .agg(
+            F.flatten(F.collect_list("shared")).alias("shared"),
+            F.collect_list(F.when(2 * F.col("so_far") >= F.col("fewest"), F.col("host"))).alias("hosts"),
+        )
+        .where(F.size("shared") >= F.col("fewest"))
+        .drop("fewest")
     )
-    return guests.where(F.size("shared") >= F.col("fewest")).drop("fewest")
 
 
 def _seat_in_tiles(guests: DataFrame, block_load: int) -> DataFrame:
@@ -257,11 +286,11 @@ def similar_documents(
     signature = text_column(spark, "text", SIGNATURE_SCHEMA, lambda some: _signatures(order.value.ordered_sets(some), ratio))
     signatures = with_fields(texts.withColumn("version", F.xxhash64("text")), signature).drop("text")
     signatures = signatures.withColumn("fingerprint", F.when(F.col("id").isNotNull(), F.col("fingerprint")))
-    signatures = signatures.withColumn("n_suffix", F.col("n_shingles") - F.size("prefix"))
-    signatures = set_down(one_row_per_id(signatures, "id", F.col("version")))
+    signatures = set_down(signatures.withColumn("n_suffix", F.col("n_shingles") - F.size("prefix")))
+    signatures = one_row_per_id(signatures, "id", F.col("version"))
     classes = set_down(copy_classes(signatures, *(F.min(name).alias(name) for name in ("n_shingles", "n_suffix"))))
 
-    guests = set_down(_guests(signatures.join(classes, "id", "left_semi")).join(classes.drop("fingerprint"), "id"))
+    guests = set_down(_guests(_hosted_postings(signatures.join(classes, "id", "left_semi")), classes, float(ratio)))
     tiles = _seat_in_tiles(guests, block_load)
     candidates = set_down(for_each_tile(tiles, TILE, partial(_find_candidates, threshold=ratio), CANDIDATE_SCHEMA))
 

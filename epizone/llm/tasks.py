@@ -3,6 +3,7 @@
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -125,8 +126,9 @@ def sum_over_tasks(
         merged = parts.withColumn("source", F.col("source") % n_sources)
         parts = merged.groupBy("segment", "source").applyInArrow(group_total, schema)
     total = np.zeros(size, kind)
-    for segment, _, numbers in parts.collect():
-        total[offsets[segment] : offsets[segment + 1]] += np.frombuffer(numbers, kind)
+    with _freeing_shuffles(rows.sparkSession):
+        for segment, _, numbers in parts.collect():
+            total[offsets[segment] : offsets[segment + 1]] += np.frombuffer(numbers, kind)
     return total.reshape(shape)
 
 
@@ -143,12 +145,18 @@ def one_row_per_id(rows: DataFrame, id_col: str, preference: Column) -> DataFram
     return numbered.where(F.col(name) == 1).drop(name)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def set_down(table: DataFrame) -> DataFrame:
     """Write a table to shared storage, where it outlives any executor, and free the shuffles that led to it."""
-    settings = table.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(table.sparkSession):
         return materialise(table)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
