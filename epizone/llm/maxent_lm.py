@@ -49,7 +49,6 @@ STEP_SIZE = 0.5
 # Added to each weight's curvature, so that features seen a few times move little.
 DAMPING = 4.0
 TOKENS_PER_TASK = 2_000_000
-MAX_TASKS_PER_CORE = 4
 BATCH_TOKENS = 2048
 
 
@@ -192,14 +191,14 @@ def _unigram_model(counts: DataFrame, n_tokens: int, n_classes: int, hash_bits:
     return SlotModel(vocabulary, masses, hash_bits)
 
 
-def _statistics(texts: DataFrame, model: SlotModel) -> np.ndarray:
+def _statistics(texts: DataFrame, model: SlotModel, n_tasks: int) -> np.ndarray:
     shared = share(texts.sparkSession, model)
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks(batch["text"]):
             shared.value.add_statistics(totals, chunk)
 
-    return sum_over_tasks(texts, (2, *model.weights.shape), np.float32, add)
+    return sum_over_tasks(texts, (2, *model.weights.shape), np.float32, add, n_tasks)
 
 
 def fit(
@@ -219,18 +218,16 @@ def fit(
     """
     if n_classes < 2 or n_classes % 2:
         raise ValueError("The number of classes must be even")
-    spark = docs.sparkSession
-    limit_batches(spark)
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_or_empty(text_col).alias("text"), F.pmod(F.xxhash64(id_col), n_steps).alias("step"))
     counts = texts.select("text").mapInArrow(_count_words, "word binary, count long")
     counts = set_down(counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_tokens, n_types = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     model = _unigram_model(counts, n_tokens, n_classes, hash_bits)
     # Every task sends a whole gradient, so it should have enough tokens to be worth one.
-    most_tasks = MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_tasks = min(n_tokens // (n_steps * TOKENS_PER_TASK) + 1, most_tasks)
+    n_tasks = n_tokens // (n_steps * TOKENS_PER_TASK) + 1
     for step in [*range(n_steps)] * n_epochs:
-        model.step(*_statistics(texts.where(F.col("step") == step).coalesce(n_tasks), model))
+        model.step(*_statistics(texts.where(F.col("step") == step), model, n_tasks))
     return LanguageModel(model, counts, n_tokens, n_types)
 
 

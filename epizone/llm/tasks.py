@@ -1,6 +1,7 @@
 """Running array code over texts inside Spark tasks, a bounded chunk at a time."""
 
 import pickle
+import sys
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ CHUNK_BYTES = 2 << 20
 # A summing task adds up at most FAN_IN segments of SEGMENT_LENGTH numbers at once.
 SEGMENT_LENGTH = 1 << 15
 FAN_IN = 256
+# Every task sends a whole array, so there are no more of them than it takes to keep the cluster busy.
+SENDERS_PER_CORE = 4
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -90,17 +93,23 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """
     name = f"_{uuid.uuid4().hex}"
     extended = rows.select("*", F.explode(F.array(struct)).alias(name))
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def sum_over_tasks(
-    rows: DataFrame, shape: tuple[int, ...], kind: type, add: Callable[[np.ndarray, pa.RecordBatch], None]
+    rows: DataFrame,
+    shape: tuple[int, ...],
+    kind: type,
+    add: Callable[[np.ndarray, pa.RecordBatch], None],
+    max_tasks: int = sys.maxsize,
 ) -> np.ndarray:
     """Let each task ``add`` its batches to an array of zeros, and sum these arrays.
 
     The arrays are cut into segments and summed in a tree on the executors. Only the total is collected.
     """
-    limit_batches(rows.sparkSession)
+    spark = rows.sparkSession
+    limit_batches(spark)
     size = int(np.prod(shape))
     offsets = np.append(np.arange(0, size, SEGMENT_LENGTH), size)
     schema = "segment long, source long, numbers binary"
@@ -120,13 +129,15 @@ def sum_over_tasks(
         total = numbers.reshape(len(parts), -1).sum(axis=0, dtype=kind)
         return parts[:1].set_column(2, "numbers", pa.array([total.tobytes()]))
 
-    parts, n_sources = rows.mapInArrow(task_total, schema), max(rows.rdd.getNumPartitions(), 1)
+    enough = max(SENDERS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    n_sources = min(enough, max_tasks)
+    parts = rows.coalesce(n_sources).mapInArrow(task_total, schema)
     while n_sources > 1:
         n_sources = -(-n_sources // FAN_IN)
         merged = parts.withColumn("source", F.col("source") % n_sources)
         parts = merged.groupBy("segment", "source").applyInArrow(group_total, schema)
     total = np.zeros(size, kind)
-    with _freeing_shuffles(rows.sparkSession):
+    with _freeing_shuffles(spark):
         for segment, _, numbers in parts.collect():
             total[offsets[segment] : offsets[segment + 1]] += np.frombuffer(numbers, kind)
     return total.reshape(shape)
