@@ -25,6 +25,9 @@ from epizone.operators.ranking import rank_all
 
 # The principal axes are sought among this many first components. Any projection keeps the join exact.
 MAX_AXIS_LENGTH = 1024
+# Each vector is sent once per block that it faces, so blocks are as large as a task can comfortably hold.
+BLOCK_ROWS = 8192
+BLOCK_COMPONENTS = 1 << 21
 BLOCK_FAN_OUT = 16
 LEAF_ROWS = 256
 # Added to epsilon, so that rounding in the projection cannot make a link look distant.
@@ -131,8 +134,12 @@ def _halves(interval: slice) -> list[slice]:
 
 
 def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
-    """The tally of the links within one block, or between two."""
-    tile = tile.sort_by("rank_no")
+    in_order = tile.sort_by("rank_no")
+    return tally(in_order, _links(in_order, min_cosine, epsilon))
+
+
+def _links(tile: pa.Table, min_cosine: float, epsilon: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows within one block, or between two, for one pair of runs after another."""
     values, offsets, norms = _rescaled(tile["vector"])
     points, realms = from_lists(tile["point"])[0].reshape(len(tile), -1), to_numpy(tile["realm"])
     n_low = np.count_nonzero(tile["block"].to_numpy() < tile["high_block"][0].as_py())
@@ -140,14 +147,12 @@ def _join_tile(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     def matrix(run: slice) -> np.ndarray:
         return values[offsets[run.start] : offsets[run.stop]].reshape(run.stop - run.start, -1)
 
-    found = [np.zeros((2, 0), np.int64)]
     for start, end in pairwise([0, *np.flatnonzero(realms[1:] != realms[:-1]) + 1, len(tile)]):
         first, second = slice(start, min(end, n_low or end)), slice(max(start, n_low), end)
         for one, other in _close_runs(points, first, second, epsilon):
             linked = matrix(one) @ matrix(other).T / np.outer(norms[one], norms[other]) >= min_cosine
             rows, columns = np.nonzero(np.triu(linked, 1) if one == other else linked)
-            found.append([rows + one.start, columns + other.start])
-    return tally(tile, *np.concatenate(found, axis=1))
+            yield rows + one.start, columns + other.start
 
 
 def similar_vectors(
@@ -157,7 +162,7 @@ def similar_vectors(
     label_col: str | None = None,
     min_cosine: float = 0.93,
     n_axes: int = 8,
-    block_rows: int = 1024,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One row per integer id: ``n_links``, ``component_id`` (the least id reachable by links) and ``kept``.
 
@@ -183,6 +188,7 @@ def similar_vectors(
     classes = set_down(copy_classes(items).join(items.drop("fingerprint"), "id"))
 
     n_vectors, longest = classes.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    block_rows = max(min(block_rows, BLOCK_COMPONENTS // longest), 1)
     axes = _principal_axes(classes, min(longest, MAX_AXIS_LENGTH), n_axes)
     sequence = _in_grid_order(classes.drop("fingerprint"), axes, epsilon, block_rows)
     pairs = _close_blocks(sequence, math.ceil(n_vectors / block_rows), axes.shape[1], epsilon)

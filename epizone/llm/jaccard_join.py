@@ -132,7 +132,8 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return to_lists(np.concatenate(arrays), offsets_of(list(map(len, arrays))))
 
 
-def _signatures(sets: list[np.ndarray], threshold: Fraction) -> dict:
+def _signatures(texts: pa.Array, order: ShingleOrder, threshold: Fraction) -> dict:
+    sets = order.ordered_sets(texts)
     prefixes, n_matches = zip(*(choose_prefix(shingles, threshold) for shingles in sets))
     return {
         "n_shingles": list(map(len, sets)),
@@ -192,7 +193,7 @@ def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
     pairs = np.unpackbits(bits.reshape(len(tile), -1), axis=1, count=len(tile))
     shingles, offsets = from_lists(tile["shingles"])
     similar = _overlaps(shingles, owners_of(offsets), len(tile)) >= _least_overlaps(np.diff(offsets), threshold)
-    return tally(tile, *np.nonzero(pairs & similar))
+    return tally(tile, [np.nonzero(pairs & similar)])
 
 
 def _drop_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +205,7 @@ def _drop_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _hosted_postings(signatures: DataFrame) -> DataFrame:
-    """Each ``id`` and prefix ``shingle`` that others share, with its ``host`` and the least ``match_rate`` among them."""
+    """Each ``id`` and prefix ``shingle`` that others share, with its ``host`` and their least ``match_rate``."""
     n_salts = F.pow(2, F.greatest(F.shiftright("shingle", HASH_BITS) - HOT_LEVEL, F.lit(0))).cast("int")
     salt = F.pmod(F.hash("id"), n_salts)
     postings = signatures.select("id", "match_rate", F.explode("prefix").alias("shingle"))
@@ -222,7 +223,8 @@ def _guests(postings: DataFrame, classes: DataFrame, threshold: float) -> DataFr
 
     Any partner shares at least ``fewest`` of them. If both skip hosts for less than half as many, they still meet.
     """
-    visits = postings.groupBy("id", "host").agg(F.collect_list("shingle").alias("shared"), F.min("match_rate").alias("rate"))
+    by_host = postings.groupBy("id", "host")
+    visits = by_host.agg(F.collect_list("shingle").alias("shared"), F.min("match_rate").alias("rate"))
     document = Window.partitionBy("id")
     so_far = F.sum(F.size("shared")).over(document.orderBy(F.size("shared"), F.desc("host")))
     fewest = F.floor(F.min("rate").over(document) * F.col("n_shingles") * (threshold / RATE_UNIT))
@@ -272,7 +274,7 @@ def similar_documents(
     Words are parted by ASCII white space, with A to Z in lower case. A document's set holds its distinct runs of
     ``width`` words, or all its words as one if it has fewer. Two documents link if their Jaccard similarity is at
     least ``threshold``, compared in whole numbers. No link is missed, and only a collision of 58-bit hashes within
-    a pair can add to an overlap. Raise ``sketch_bits`` with the corpus, so that rarer passages are told from unique ones.
+    a pair can add to an overlap. Raise ``sketch_bits`` with the corpus, to tell rare passages from unique ones.
 
     A null or empty text, and a row with a null id, links with nothing. Rows that repeat an id are one document,
     and if their texts differ, the one with the least hash stands.
@@ -283,7 +285,7 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     order = share(spark, ShingleOrder(texts.select("text"), width, sketch_bits))
 
-    signature = text_column(spark, "text", SIGNATURE_SCHEMA, lambda some: _signatures(order.value.ordered_sets(some), ratio))
+    signature = text_column(spark, "text", SIGNATURE_SCHEMA, lambda some: _signatures(some, order.value, ratio))
     signatures = with_fields(texts.withColumn("version", F.xxhash64("text")), signature).drop("text")
     signatures = signatures.withColumn("fingerprint", F.when(F.col("id").isNotNull(), F.col("fingerprint")))
     signatures = set_down(signatures.withColumn("n_suffix", F.col("n_shingles") - F.size("prefix")))

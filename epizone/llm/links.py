@@ -4,6 +4,8 @@ Pairs never leave the task that finds them. A tile reports one row per linked it
 there, and one item of its component there. That is enough to count all links and to lose none.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,17 +23,17 @@ def copy_classes(items: DataFrame, *details: Column) -> DataFrame:
     return linkable.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *details)
 
 
-def tally(tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """Sum up the links between the rows ``first`` and ``second`` of a tile that has ``id`` and ``copies``."""
+def tally(tile: pa.Table, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Sum up the links of a tile that has ``id`` and ``copies``. They come in lots, as the row numbers of both ends."""
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
-    root = np.arange(len(ids))
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root[root] != root).any():
-            root = root[root]
-        first, second = root[first], root[second]
-        first, second = first[first != second], second[first != second]
+    n_links, root = np.zeros(len(ids)), np.arange(len(ids))
+    for first, second in links:
+        n_links += np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
+        while (apart := root[first] != root[second]).any():
+            first, second = root[first[apart]], root[second[apart]]
+            np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+            while (root[root] != root).any():
+                root = root[root]
     linked = n_links > 0
     return pa.table({"id": ids[linked], "root": ids[root[linked]], "n_links": n_links[linked].astype(np.int64)})
 
