@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node takes its least neighbour as parent, tree edges skip a generation, and the other edges
     move to the parents of their ends (Liu and Tarjan, 2019). The passes grow with the logarithm of the longest path.
-    Neighbours are only ever reduced to a minimum, never gathered, and Spark splits the joins of a hub.
+    Neighbours are only ever reduced to a minimum, never gathered, and the edges of a hub are salted.
     """
 
     def downhill(one: str | Column, other: str | Column) -> list[Column]:
@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(*downhill(*edges.columns)).where(F.col("high") != F.col("low"))
     while True:
         parents = edges.groupBy("high").agg(F.min("low"))
-        known = edges.join(parents.toDF("high", "parent"), "high").join(parents.toDF("low", "beyond"), "low", "left")
+        known = lookup(edges, parents.toDF("high", "parent"), "high", ["low"])
+        known = lookup(known, parents.toDF("low", "beyond"), "low", ["high"], count_in=edges)
         in_tree = F.col("low") == F.col("parent")
         moved = known.select(
             *downhill(F.when(in_tree, F.col("high")).otherwise(F.col("parent")), F.coalesce("beyond", "low")),
