@@ -142,7 +142,8 @@ def fit(
 ) -> LanguageField:
     """Fit on a sample of at most ``max_rows`` texts and ``max_bytes``, shared equally among the languages.
 
-    Rows without a language or a letter teach nothing. A model that has seen none finds every text undetermined.
+    No text is drawn that would take over a 64th of the bytes. Rows without a language or a letter teach nothing,
+    and a model that has seen no others finds every text undetermined.
     """
     labelled = docs.select(text_or_empty(text_col).alias("text"), F.col(lang_col).cast("string").alias("label"))
     return LanguageField(*sample_texts(labelled, max_rows, max_bytes))

@@ -20,7 +20,7 @@ from tests.llm.texts import ODD_TEXTS, by_id, plan_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def reference_encoding(ranks, pattern=PATTERN):
+def tiktoken_encoding(ranks, pattern=PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -40,7 +40,7 @@ def codec(ranks_path):
 
 @pytest.fixture(scope="module")
 def expected(codec):
-    return reference_encoding(codec.ranks).encode_ordinary
+    return tiktoken_encoding(codec.ranks).encode_ordinary
 
 
 def test_pieces_of_all_short_texts_are_the_matches_of_the_pattern():
@@ -54,7 +54,7 @@ def test_pieces_of_all_short_texts_are_the_matches_of_the_pattern():
 @pytest.mark.parametrize("kind, pattern", [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")])
 def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind, pattern):
     everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
-    sieve = reference_encoding({bytes([byte]): byte for byte in range(256)}, pattern)
+    sieve = tiktoken_encoding({bytes([byte]): byte for byte in range(256)}, pattern)
     matched = sieve.decode(sieve.encode_ordinary(everything))
     assert (character_kinds() == kind).nonzero()[0].tolist() == list(map(ord, matched))
 
@@ -71,7 +71,7 @@ def test_merges_follow_the_ranks_also_where_a_token_outranks_its_parts():
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(longer, 40)
     ranks = {token: rank for rank, token in enumerate(tokens)}
     texts = ["".join(chance.choices("ab", k=length)) for length in [*range(1, 120)] * 3]
-    assert encoded(byte_bpe.ByteBpe(ranks), texts) == list(map(reference_encoding(ranks).encode_ordinary, texts))
+    assert encoded(byte_bpe.ByteBpe(ranks), texts) == list(map(tiktoken_encoding(ranks).encode_ordinary, texts))
 
 
 def test_odd_texts_make_the_round_trip_with_their_offsets(documents, ranks_path, codec, expected):

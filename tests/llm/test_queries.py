@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from epizone.llm import byte_bpe, corpus, queries, queries_sql
 from tests.comparing import assert_same_rows
-from tests.llm.test_byte_bpe import reference_encoding
+from tests.llm.test_byte_bpe import tiktoken_encoding
 from tests.llm.texts import by_id
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
@@ -72,7 +72,7 @@ def test_language_model_counts_match_their_sql_and_held_out_texts_gain(spark, me
 
 
 def test_digests_are_those_of_tiktokens_ids_and_of_the_texts(spark, medium_dir, sample_documents):
-    encoding = reference_encoding(byte_bpe.read_ranks(corpus.tokenizer_file(corpus.BPE_RANKS)))
+    encoding = tiktoken_encoding(byte_bpe.read_ranks(corpus.tokenizer_file(corpus.BPE_RANKS)))
     expected = []
     for text in by_id(sample_documents, "text"):
         ids = encoding.encode_ordinary(text)
