@@ -59,10 +59,10 @@ def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(text_col).cast("string")), F.lit(""))
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive whole texts, of at most ``CHUNK_BYTES`` plus the last one."""
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive whole texts, of at most ``n_bytes`` plus the last one."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // n_bytes)) + 1
     for first, end in pairwise([0, *cuts, len(texts)]):
         yield texts[first:end]
 
@@ -131,13 +131,13 @@ def sum_over_tasks(
 
     enough = max(SENDERS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     n_sources = min(enough, max_tasks)
-    parts = rows.coalesce(n_sources).mapInArrow(task_total, schema)
-    while n_sources > 1:
-        n_sources = -(-n_sources // FAN_IN)
-        merged = parts.withColumn("source", F.col("source") % n_sources)
-        parts = merged.groupBy("segment", "source").applyInArrow(group_total, schema)
     total = np.zeros(size, kind)
     with _freeing_shuffles(spark):
+        parts = rows.coalesce(n_sources).mapInArrow(task_total, schema)
+        while n_sources > 1:
+            n_sources = -(-n_sources // FAN_IN)
+            merged = parts.withColumn("source", F.col("source") % n_sources)
+            parts = merged.groupBy("segment", "source").applyInArrow(group_total, schema)
         for segment, _, numbers in parts.collect():
             total[offsets[segment] : offsets[segment + 1]] += np.frombuffer(numbers, kind)
     return total.reshape(shape)
@@ -158,7 +158,7 @@ def one_row_per_id(rows: DataFrame, id_col: str, preference: Column) -> DataFram
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, and not at some later garbage collection."""
+    """Have the plans made within drop their shuffle files once run, and not at some later garbage collection."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:

@@ -18,7 +18,7 @@ from epizone.llm.arrays import buckets, chain_hashes, hash_strings, offsets_of,
 from epizone.llm.identity_terms import counterfactual_pairs
 from epizone.llm.jaccard_join import shingle_sets
 from epizone.llm.sampling import draw_by_label, sample_texts
-from epizone.llm.tasks import chunks, set_down, share, text_column, text_or_empty, with_fields
+from epizone.llm.tasks import CHUNK_BYTES, chunks, set_down, share, text_column, text_or_empty, with_fields
 from epizone.llm.tokens import LETTER, NUMBER, Tokens, folded_words, folding_table, spelling_features
 
 THRESHOLD = 0.7
@@ -27,8 +27,12 @@ GRAM_SIZES = (4, 5)
 MAX_FEATURES = 10_000
 MAX_PAIRS = 8_000
 SIEVE_BITS = 20
+# In training every n-gram of every word may count, which takes far more memory per byte than scoring does.
+TRAINING_CHUNK_BYTES = 1 << 18
 # The log-likelihood ratio that a feature's excess in toxic texts must pass. Many features reach a lower one by chance.
 MIN_EVIDENCE = 5
+# It must also be this many times as common there.
+MIN_RATIO = 2.5
 # A weight's prior deviation is up to this times the square of its feature's log frequency ratio.
 WEIGHT_SCALE = 0.7
 BIAS_SCALE = 2.0
@@ -71,10 +75,10 @@ class FeatureSet:
         self.sieve = np.zeros(1 << SIEVE_BITS, bool)
         self.sieve[buckets(self.hashes, SIEVE_BITS)] = True
 
-    def count(self, texts: pa.Array) -> Counts:
+    def count(self, texts: pa.Array, chunk_bytes: int = TRAINING_CHUNK_BYTES) -> Counts:
         """How often each text has each feature."""
         cells, counts, first_row = [], [], 0
-        for chunk in chunks(texts):
+        for chunk in chunks(texts, chunk_bytes):
             found, n_found = self._cells(folded_words(chunk, self.folding)[0])
             cells.append(found + (first_row << 32))
             counts.append(n_found)
@@ -85,13 +89,13 @@ class FeatureSet:
     def support(self, texts: pa.Array) -> np.ndarray:
         """How many different words of each text have a feature, over all texts. Repeating one word adds little."""
         by_words, by_texts = np.zeros((2, len(self.hashes)))
-        for words, _ in (folded_words(chunk, self.folding) for chunk in chunks(texts)):
+        for words, _ in (folded_words(chunk, self.folding) for chunk in chunks(texts, TRAINING_CHUNK_BYTES)):
             uses, _ = np.unique_counts(owners_of(words.offsets) << 32 | words.ids)
             owners, of_types, _ = _features(words)
             found, columns = self._find(of_types)
-            by_words += np.bincount(columns, np.bincount(uses % (1 << 32))[owners[found]], len(self.hashes))
+            np.add.at(by_words, columns, np.bincount(uses % (1 << 32)).astype(float)[owners[found]])
             cells, counts = self._cells(words)
-            by_texts += np.bincount(cells % (1 << 32), np.minimum(np.log2(counts + 1), 2), len(self.hashes))
+            np.add.at(by_texts, cells % (1 << 32), np.minimum(np.log2(counts + 1), 2))
         return np.maximum(by_words, by_texts)
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +121,8 @@ class FeatureSet:
 
 def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) -> tuple[FeatureSet, np.ndarray]:
     """The features that are clearly more common in toxic texts, and for each how large a weight it can justify."""
-    seen = (np.concatenate(_features(folded_words(chunk, folding)[0])[1:]) for chunk in chunks(toxic))
+    parts = (folded_words(chunk, folding)[0] for chunk in chunks(toxic, TRAINING_CHUNK_BYTES))
+    seen = (np.concatenate(_features(words)[1:]) for words in parts)
     hashes = np.unique_counts(np.concatenate([np.unique_counts(some).values for some in seen])).values
     in_toxic = FeatureSet(hashes, folding).support(toxic)
     hashes, in_toxic = hashes[in_toxic > 2], in_toxic[in_toxic > 2]
@@ -125,7 +130,8 @@ def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) ->
 
     share, base_rate = in_toxic / (in_toxic + in_clean), (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
     evidence = in_toxic * np.log(share / base_rate) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - base_rate))
-    log_ratio = np.log((in_toxic + 0.5) / (in_clean + 0.5) * (1 - base_rate) / base_rate).clip(0)
+    ratio = (in_toxic + 0.5) / (in_clean + 0.5) * (1 - base_rate) / base_rate
+    log_ratio = np.log(ratio) * (ratio >= MIN_RATIO)
     scales = WEIGHT_SCALE * log_ratio**2 * (1 - MIN_EVIDENCE / np.maximum(evidence, MIN_EVIDENCE))
     best = np.sort(np.argsort(-scales, kind="stable")[: min(MAX_FEATURES, np.count_nonzero(scales))])
     return FeatureSet(hashes[best], folding), scales[best]
@@ -133,7 +139,7 @@ def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) ->
 
 def _without_near_copies(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """One text per label and least shingle. Else every word of a much-copied text would pass for evidence."""
-    least = (shingles[:1].sum() for chunk in chunks(texts) for shingles in shingle_sets(chunk, 5))
+    least = (shingles[:1].sum() for chunk in chunks(texts, TRAINING_CHUNK_BYTES) for shingles in shingle_sets(chunk, 5))
     _, firsts = np.unique(2 * np.fromiter(least, np.int64) + is_toxic, return_index=True)
     return texts.take(firsts), is_toxic[firsts]
 
@@ -188,7 +194,7 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        return _sigmoid(self.features.count(texts).times(self.weights) + self.bias)
+        return _sigmoid(self.features.count(texts, CHUNK_BYTES).times(self.weights) + self.bias)
 
 
 def fit(
@@ -211,8 +217,8 @@ def fit(
     marked = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label.cast("string").alias("label"))
     # The ids are drawn first and brought to the texts, which are then not shuffled.
     drawn = draw_by_label(marked.join(texts.select("id"), "id", "left_semi"), "id", max_rows)
-    sample, verdicts = sample_texts(set_down(texts.join(F.broadcast(drawn), "id")), max_rows, max_bytes)
-    return ToxicityModel(*_without_near_copies(sample, to_numpy(verdicts) == "1"), fairness)
+    sample, marks = sample_texts(set_down(texts.join(F.broadcast(drawn), "id")), max_rows, max_bytes)
+    return ToxicityModel(*_without_near_copies(sample, to_numpy(marks) == "1"), fairness)
 
 
 def _scores(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:

@@ -60,10 +60,9 @@ def test_sums_pass_through_several_levels(spark, monkeypatch):
     assert tasks.sum_over_tasks(spark.range(1000, numPartitions=5), (2, 5), np.int64, add).tolist() == [[100] * 5] * 2
 
 
-def test_chunks_hold_every_text_whole(monkeypatch):
-    monkeypatch.setattr(tasks, "CHUNK_BYTES", 10)
+def test_chunks_hold_every_text_whole():
     texts = ["a" * 4, "", "b" * 25, "c" * 9, "d"]
-    assert [chunk.to_pylist() for chunk in tasks.chunks(pa.array(texts))] == [texts[:3], texts[3:4], texts[4:]]
+    assert [chunk.to_pylist() for chunk in tasks.chunks(pa.array(texts), 10)] == [texts[:3], texts[3:4], texts[4:]]
 
 
 def test_memo_stays_bounded_and_right(monkeypatch):
