@@ -36,7 +36,8 @@ MIN_RATIO = 2.5
 # A weight's prior deviation is up to this times the square of its feature's log frequency ratio.
 WEIGHT_SCALE = 0.7
 BIAS_SCALE = 2.0
-NEWTON_STEPS = 12
+NEWTON_STEPS = 10
+STEP_LENGTHS = (2, 1, 1 / 2, 1 / 8, 1 / 64, 0)
 CONJUGATE_STEPS = 40
 
 
@@ -128,8 +129,8 @@ def _telling_features(toxic: pa.Array, clean: pa.Array, folding: np.ndarray) ->
     hashes, in_toxic = hashes[in_toxic > 2], in_toxic[in_toxic > 2]
     in_clean = FeatureSet(hashes, folding).support(clean)
 
-    share, base_rate = in_toxic / (in_toxic + in_clean), (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-    evidence = in_toxic * np.log(share / base_rate) + in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - base_rate))
+    rate, base_rate = in_toxic / (in_toxic + in_clean), (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    evidence = in_toxic * np.log(rate / base_rate) + in_clean * np.log(np.maximum(1 - rate, 1e-12) / (1 - base_rate))
     ratio = (in_toxic + 0.5) / (in_clean + 0.5) * (1 - base_rate) / base_rate
     log_ratio = np.log(ratio) * (ratio >= MIN_RATIO)
     scales = WEIGHT_SCALE * log_ratio**2 * (1 - MIN_EVIDENCE / np.maximum(evidence, MIN_EVIDENCE))
@@ -177,6 +178,11 @@ class ToxicityModel:
         # The last of the weights is the bias.
         variances = np.append(scales, BIAS_SCALE) ** 2
 
+        def loss(weights: np.ndarray) -> float:
+            logits, gaps = counts.times(weights) + weights[-1], factual.times(weights) - swapped.times(weights)
+            penalties = fairness * gaps @ gaps + weights @ (weights / variances)
+            return np.logaddexp(0, np.where(is_toxic, -logits, logits)).sum() + penalties / 2
+
         def slope(errors: np.ndarray, weights: np.ndarray) -> np.ndarray:
             gaps = fairness * (factual.times(weights) - swapped.times(weights))
             from_texts = counts.back(errors) + factual.back(gaps) - swapped.back(gaps)
@@ -189,7 +195,8 @@ class ToxicityModel:
 
         weights = np.zeros_like(variances)
         for _ in range(NEWTON_STEPS):
-            weights -= newton_step(weights)
+            step = newton_step(weights)
+            weights = min((weights - length * step for length in STEP_LENGTHS), key=loss)
         self.weights, self.bias = weights[:-1], weights[-1]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
