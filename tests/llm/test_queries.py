@@ -1,6 +1,7 @@
 """The corpus jobs on the sample tables and on empty ones."""
 
 import hashlib
+import runpy
 import struct
 import zlib
 
@@ -126,3 +127,11 @@ def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path, job):
 )
 def test_empty_tables_give_empty_results(spark, small_dir, tmp_path, job):
     assert job(spark, copy_tables(small_dir, tmp_path, lambda _, rows: rows[:0])).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["epizone.llm", "document_licences", medium_dir, "--result", f"{tmp_path}/found"])
+    runpy.run_module("epizone.llm", run_name="__main__")
+    found = pq.read_table(tmp_path / "found").sort_by("doc_id")["licences"].to_pylist()
+    texts = stored(medium_dir, "documents").sort_by("doc_id")["text"].to_pylist()
+    assert ["MIT" in licences for licences in found] == ["under the MIT License" in text for text in texts]
