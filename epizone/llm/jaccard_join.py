@@ -16,7 +16,6 @@ lengthens its prefix for as long as the candidates saved are estimated to outwei
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epizone.llm.arrays import (
-    GOLDEN,
-    buckets,
-    chain_hashes,
-    from_binary,
-    from_lists,
-    hash_strings,
-    offsets_of,
-    owners_of,
-    to_binary,
-    to_lists,
-)
+from epizone.llm.arrays import from_binary, from_lists, offsets_of, owners_of, to_binary, to_lists
 from epizone.llm.links import TALLY_SCHEMA, copy_classes, label_items, tally
-from epizone.llm.tasks import (
-    chunks,
-    for_each_tile,
-    one_row_per_id,
-    set_down,
-    share,
-    sum_over_tasks,
-    text_column,
-    text_or_empty,
-    with_fields,
-)
-from epizone.llm.tokens import spaced_words
+from epizone.llm.shingles import HASH_BITS, ShingleOrder, shingle_sets
+from epizone.llm.tasks import for_each_tile, one_row_per_id, set_down, share, text_column, text_or_empty, with_fields
 from epizone.operators.joins import lookup
 
-# A shingle is a hash of this many bits. Above them stands its level: about the binary logarithm of its frequency.
-HASH_BITS = 58
 # Shingles above this level are salted, over twice as many tasks for each further level.
 HOT_LEVEL = 10
 # The other documents that a shingle is assumed to lead to when it is too rare for the sketch to tell.
@@ -69,46 +45,6 @@ SIGNATURE_SCHEMA = "n_shingles long, fingerprint binary, match_rate int, prefix
 CANDIDATE_SCHEMA = "host long, low_block long, high_block long, id long, copies long, seat long, partners binary"
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The sorted, distinct shingles of each text. A text with fewer than ``width`` words is one shingle."""
-    words = spaced_words(texts)
-    lengths = np.diff(words.offsets)
-    # Zeros after each text fill up the one shingle of a short text.
-    sequence = np.insert(hash_strings(words.types)[words.ids], np.repeat(words.offsets[1:], width - 1), 0)
-    shingles = sequence
-    for place in range(1, width):
-        shingles = chain_hashes(shingles[:-1], sequence[place:])
-    shingles = (shingles * GOLDEN >> 64 - HASH_BITS).view(np.int64)
-    starts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
-    for start, count in zip(starts.tolist(), np.maximum(lengths - width + 1, lengths > 0).tolist()):
-        ordered = np.sort(shingles[start : start + count])
-        repeats = ordered[1:] == ordered[:-1]
-        yield np.delete(ordered, np.flatnonzero(repeats)) if repeats.any() else ordered
-
-
-class ShingleOrder:
-    """The order of all shingles, by their frequency as a count sketch tells it."""
-
-    def __init__(self, texts: DataFrame, width: int, sketch_bits: int) -> None:
-        def count(sketch: np.ndarray, batch: pa.RecordBatch) -> None:
-            for chunk in chunks(batch["text"]):
-                shingles = np.concatenate(list(shingle_sets(chunk, width)))
-                np.add.at(sketch, buckets(shingles.view(np.uint64), sketch_bits), np.float32(1))
-
-        sketch = sum_over_tasks(texts, (1 << sketch_bits,), np.float32, count)
-        # Every counter also holds many unique shingles. Only what clearly rises above them is a frequency.
-        usual = np.median(sketch)
-        self.levels = np.log2(np.clip(sketch - usual - 3 * np.sqrt(usual), 1, 2**31)).astype(np.uint8)
-        self.width, self.sketch_bits = width, sketch_bits
-
-    def ordered_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The shingles of each text with their levels, rarest first."""
-        sets = list(shingle_sets(texts, self.width))
-        shingles = np.concatenate(sets)
-        shingles |= self.levels[buckets(shingles.view(np.uint64), self.sketch_bits)].astype(np.int64) << HASH_BITS
-        return [np.sort(shingles[start:end]) for start, end in pairwise(offsets_of(list(map(len, sets))).tolist())]
-
-
 def choose_prefix(shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, int]:
     """The prefix of least estimated cost, and the number of its shingles that a partner must then share.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from epizone.llm.arrays import buckets, chain_hashes, hash_strings, offsets_of, owners_of, ranges, to_numpy
 from epizone.llm.identity_terms import counterfactual_pairs
-from epizone.llm.jaccard_join import shingle_sets
 from epizone.llm.sampling import draw_by_label, sample_texts
+from epizone.llm.shingles import shingle_sets
 from epizone.llm.tasks import CHUNK_BYTES, chunks, set_down, share, text_column, text_or_empty, with_fields
 from epizone.llm.tokens import LETTER, NUMBER, Tokens, folded_words, folding_table, spelling_features
 

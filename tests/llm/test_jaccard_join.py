@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from epizone.llm import jaccard_join
-from epizone.llm.jaccard_join import HASH_BITS, choose_prefix, drop_near_duplicates, similar_documents
+from epizone.llm.jaccard_join import choose_prefix, drop_near_duplicates, similar_documents
+from epizone.llm.shingles import HASH_BITS
 from tests.comparing import rows_of
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, babble, by_id, components
 
