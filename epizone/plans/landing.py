@@ -25,7 +25,7 @@ from epizone.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str, patterns: Sequence[str], but: Sequence[str] = ()) -> DataFrame:
-    files = list_landing(spark, data_dir, patterns)
+    files = list_landing(spark, data_dir, patterns, stored=False)
     return csv_files.parse_files(files.where(~csv_files.is_one_of(*but)) if but else files)
 
 
@@ -46,13 +46,13 @@ def landing_sitrep_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """Load the situation report files of all folders, and write them wide, with a column per metric found."""
     outputs = Outputs(spark, out_dir)
     parsed = _parsed(spark, data_dir, [csv_files.REPORT_FILES])
-    _, values = together(
-        spark,
-        lambda: _usable(parsed, "sitrep", outputs),
-        lambda: materialise(csv_files.report_values(parsed.where(F.col("status") == csv_files.OK))),
-    )
-    publish_wide(outputs, "landed_sitreps", values, ZONE_DAY, column_groups(metrics_found(values), ZONE_DAY))
-    return values
+
+    def load() -> DataFrame:
+        values = materialise(csv_files.report_values(_require_usable(parsed, "sitrep")))
+        publish_wide(outputs, "landed_sitreps", values, ZONE_DAY, column_groups(metrics_found(values), ZONE_DAY))
+        return values
+
+    return together(spark, load, lambda: outputs.findings("skipped_sitrep_files", csv_files.unusable_files(parsed)))[0]
 
 
 def landing_response_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 STARTUP_CONFIG = {
     # One training run compiles more than the default hundred classes, and streams need theirs in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams and caches run in copies of the session. Isolated, each would compile anew and start its own workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,10 @@ DEFAULT_CONFIG = {
     # Report lines compress to about four bytes each, so a small split already holds millions of them.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    # The merged panel has few partitions, so tasks can write them side by side instead of sorting wide rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Listing a store's pieces takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

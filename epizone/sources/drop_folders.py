@@ -21,11 +21,11 @@ from epizone.functions.file_names import is_named
 from epizone.functions.payloads import decode_text, valid_text
 from epizone.session import shuffle_partitions
 from epizone.sources import folders
-from epizone.sources.tables import read_table
+from epizone.sources.tables import read_table, scan
 
 LANDING_FOLDER = "landing"
 UPDATES_FOLDER = "landing_updates"
-# Beside a tree, a table of this name holds the files whose names its file system cannot take.
+# Beside a tree, a table of this name holds, as ``landing_updates`` does, the files whose names it cannot take.
 PACKED_REST = "{tree}_rest.parquet"
 # A path may be delivered again later, and is then another file.
 FILE_KEY = ["file_path", "received_at"]
@@ -86,23 +86,30 @@ def list_folder_tree(spark: SparkSession, root: str) -> DataFrame:
     if not folders.exists(spark, root):
         raise MissingInputError(f"There is no folder {root}")
     files, rest = _list_tree(spark, root), PACKED_REST.format(tree=root.rstrip("/"))
-    return files.unionByName(packed_files(spark.read.parquet(rest))) if folders.exists(spark, rest) else files
+    if not folders.exists(spark, rest):
+        return files
+    return files.unionByName(packed_files(scan(spark.read, rest, "landing_updates", "parquet")))
 
 
-def _list_drops(spark: SparkSession, data_dir: str, folder: str, table: str, patterns: Sequence[str]) -> DataFrame:
+def _list_drops(
+    spark: SparkSession, data_dir: str, folder: str, table: str, patterns: Sequence[str], stored: bool
+) -> DataFrame:
     wanted = is_named(F.col("file_path"), patterns)
-    if folders.exists(spark, f"{data_dir}/{folder}"):
-        return folders.materialise(list_folder_tree(spark, f"{data_dir}/{folder}").where(wanted))
-    return packed_files(read_table(spark, data_dir, table)).where(wanted)
+    if not folders.exists(spark, f"{data_dir}/{folder}"):
+        return packed_files(read_table(spark, data_dir, table)).where(wanted)
+    files = list_folder_tree(spark, f"{data_dir}/{folder}").where(wanted)
+    return folders.materialise(files) if stored else files
 
 
-def list_landing(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
-    """The first drops' files whose names fit a pattern. A tree is listed once, however often the result is used.
+def list_landing(
+    spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",), stored: bool = True
+) -> DataFrame:
+    """The first drops' files whose names fit a pattern. Unless the list is ``stored``, each use lists a tree anew.
 
     They are in the tree ``<data_dir>/landing`` if there is one, else in the table ``landing_files``, the better
     home for millions of small files.
     """
-    return _list_drops(spark, data_dir, LANDING_FOLDER, "landing_files", patterns)
+    return _list_drops(spark, data_dir, LANDING_FOLDER, "landing_files", patterns, stored)
 
 
 def list_delivered(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
@@ -110,7 +117,7 @@ def list_delivered(spark: SparkSession, data_dir: str, patterns: Sequence[str] =
     first = list_landing(spark, data_dir, patterns)
     if not any(folders.exists(spark, f"{data_dir}/{UPDATES_FOLDER}{ending}") for ending in ("", ".parquet")):
         return first
-    return first.unionByName(_list_drops(spark, data_dir, UPDATES_FOLDER, "landing_updates", patterns))
+    return first.unionByName(_list_drops(spark, data_dir, UPDATES_FOLDER, "landing_updates", patterns, stored=True))
 
 
 def _read_lines(file: pa.NativeFile, start: int, end: int) -> bytes:
@@ -168,4 +175,4 @@ def read_blocks(files: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, data_dir: str, patterns: Sequence[str] = ("*",)) -> DataFrame:
     """The ``file_path`` and whole ``payload`` of the first drops' files whose names fit a pattern."""
-    return read_whole(list_landing(spark, data_dir, patterns)).drop("received_at")
+    return read_whole(list_landing(spark, data_dir, patterns, stored=False)).drop("received_at")
