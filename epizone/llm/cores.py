@@ -1,0 +1,83 @@
+"""Settling a very large group of near copies in linear time, without comparing its pairs.
+
+A crowd is a set of documents that are likely to be alike, and too many for one task. A few members, its jury, supply
+pivots, and every member is compared with those alone. The members that prove close form the crowd's core. The join
+need not look at two documents of one core; all other pairs still meet in tiles. So the choice of jurors bears on the
+work, never on the result.
+
+- To count links, the pivot is the template: the shingles that most jurors have. Two sets share all of it but what
+  either lacks, so those that lack little enough all link with each other.
+- To find only components, the pivots are the best linked juror and its partners. Linking with any of them is enough.
+"""
+
+from collections.abc import Callable
+from fractions import Fraction
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epizone.llm.arrays import from_lists, to_lists
+from epizone.llm.shingles import similar_sets
+from epizone.llm.tasks import for_each_tile, set_down
+from epizone.operators.joins import lookup
+
+# The expected number of jurors. A hash of the id draws them, whatever the size of the crowd.
+JURY_SIZE = 16
+PIVOT_SCHEMA = "crowd long, pivots array<array<long>>"
+
+
+def _pivot_row(jury: pa.Table, pivots: pa.Array) -> pa.Table:
+    return pa.table({"crowd": jury["crowd"][:1], "pivots": to_lists(pivots, [0, len(pivots)])})
+
+
+def _template(jury: pa.Table) -> pa.Table:
+    shingles, votes = np.unique_counts(from_lists(jury["shingles"])[0])
+    common = shingles[2 * votes > len(jury)]
+    return _pivot_row(jury, to_lists(common, [0, len(common)]))
+
+
+def _hub_and_partners(jury: pa.Table, threshold: Fraction) -> pa.Table:
+    sets = jury.sort_by("id")["shingles"].combine_chunks()
+    linked = similar_sets(sets, threshold) | np.eye(len(sets), dtype=bool)
+    return _pivot_row(jury, sets.filter(linked[linked.sum(axis=1).argmax()]))
+
+
+def _is_close(shingles: Column, pivot: Column, threshold: Fraction, all_linked: bool) -> Column:
+    """Whether a set links with a pivot, or if ``all_linked``, with any other set that passes this test.
+
+    In that case it must bring its half of the least overlap: half the pivot, less the shingles that it lacks.
+    """
+    above, below = threshold.as_integer_ratio()
+    ours, theirs, shared = (F.size(each).cast("long") for each in (shingles, pivot, F.array_intersect(shingles, pivot)))
+    if all_linked:
+        return (above + below) * (2 * shared - theirs) >= above * 2 * ours
+    return (above + below) * shared >= above * (ours + theirs)
+
+
+def find_cores(
+    docs: DataFrame, with_sets: Callable[[DataFrame], DataFrame], threshold: Fraction, max_load: int, all_linked: bool
+) -> DataFrame:
+    """For each document in a core: its ``id``, the core's least id as ``root``, and its other rows as ``n_links``.
+
+    ``docs`` has ``id``, ``copies``, ``crowd`` and ``load``, and ``with_sets`` adds the ``shingles`` of each id. Only a
+    crowd with more than ``max_load`` has a core. Its documents are connected, and if ``all_linked``, every two link.
+    """
+    crowds = docs.groupBy("crowd").agg(F.count("*").alias("n_members"), F.sum("load").alias("load"))
+    crowds = crowds.where(F.col("load") > max_load).drop("load")
+    if crowds.isEmpty():
+        return docs.select("id", F.col("id").alias("root"), F.col("copies").alias("n_links")).limit(0)
+    members = set_down(lookup(docs.select("id", "copies", "crowd"), crowds, "crowd", ["id"], "inner"))
+    members = set_down(with_sets(members))
+
+    jurors = members.where(F.pmod(F.xxhash64("id"), "n_members") < JURY_SIZE)
+    choose = _template if all_linked else partial(_hub_and_partners, threshold=threshold)
+    compared = lookup(members, for_each_tile(jurors, ["crowd"], choose, PIVOT_SCHEMA), "crowd", ["id"], "inner")
+    is_close = F.exists("pivots", lambda pivot: _is_close(F.col("shingles"), pivot, threshold, all_linked))
+    close = set_down(compared.where(is_close).select("id", "copies", "crowd"))
+
+    totals = close.groupBy("crowd").agg(F.min("id").alias("root"), F.sum("copies").alias("n_rows"))
+    others = (F.col("n_rows") - F.col("copies")).alias("n_links")
+    return set_down(lookup(close, totals, "crowd", ["id"], "inner").select("id", "root", others))

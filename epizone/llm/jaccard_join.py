@@ -8,9 +8,10 @@ lengthens its prefix for as long as the candidates saved are estimated to outwei
 2. Each document gets its prefix. Documents with equal sets go on as one.
 3. The least document that has a shingle in its prefix hosts the others that do, so near copies travel to a few hosts
    instead of once per shingle. As partners share many shingles, each may also skip the hosts of a few.
-4. A host's guests are cut into blocks of bounded size. Each pair of blocks is a tile, in which one task counts the
-   shared prefix shingles of all pairs. A pair is a candidate only at its least common host.
-5. Only the documents with candidates have their whole sets sent to their tiles, to be verified.
+4. Where a host has more guests than one block holds, those that are provably linked are settled as a core.
+5. A host's guests are cut into blocks of bounded size. Each pair of blocks, unless both are of one core, is a tile,
+   in which one task counts shared prefix shingles. A pair is a candidate only at its least common host.
+6. Only the documents with candidates have their whole sets sent to their tiles, to be verified.
 """
 
 from collections.abc import Iterator
@@ -20,12 +21,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epizone.llm.arrays import from_binary, from_lists, offsets_of, owners_of, to_binary, to_lists
+from epizone.llm.cores import find_cores
 from epizone.llm.links import TALLY_SCHEMA, copy_classes, label_items, tally
-from epizone.llm.shingles import HASH_BITS, ShingleOrder, shingle_sets
+from epizone.llm.shingles import HASH_BITS, ShingleOrder, least_overlaps, overlaps, shingle_sets, similar_sets
 from epizone.llm.tasks import for_each_tile, one_row_per_id, set_down, share, text_column, text_or_empty, with_fields
 from epizone.operators.joins import lookup
 
@@ -38,7 +40,6 @@ RATE_UNIT = 1024
 # A block holds about this many shingles, each document counting for a fixed number more than it has.
 BLOCK_LOAD = 1 << 20
 DOCUMENT_LOAD = 2048
-MATRIX_CELLS = 1 << 22
 
 TILE = ["host", "low_block", "high_block"]
 SIGNATURE_SCHEMA = "n_shingles long, fingerprint binary, match_rate int, prefix array<long>"
@@ -79,42 +80,20 @@ def _signatures(texts: pa.Array, order: ShingleOrder, threshold: Fraction) -> di
     }
 
 
-def _overlaps(values: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
-    """How many values each two different sets share: a product of 0/1 matrices over the values that recur."""
-    order = np.argsort(values)
-    repeats = np.append(np.diff(values[order]) == 0, False)[: len(values)]
-    recurs = repeats | np.roll(repeats, 1)
-    owners, columns = owners[order[recurs]], offsets_of(~repeats[recurs])
-    shared, step = np.zeros((n_sets, n_sets), np.int64), max(MATRIX_CELLS // n_sets, 1)
-    for first in range(0, columns[-1], step):
-        width = min(step, columns[-1] - first)
-        cells = slice(*np.searchsorted(columns, [first, first + width]))
-        holds = np.zeros((n_sets, width), np.float32)
-        holds[owners[cells], columns[cells] - first] = 1
-        shared += (holds @ holds.T).astype(np.int64)
-    return shared
-
-
-def _least_overlaps(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each two set sizes, the least overlap that reaches the threshold."""
-    above, below = threshold.as_integer_ratio()
-    return -(-above * np.add.outer(sizes, sizes) // (above + below))
-
-
 def _find_candidates(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """The tile's documents that are in a candidate pair, each with its seat and a bit per seat for its partners."""
-    blocks, sizes, suffixes = (tile[name].to_numpy() for name in ("block", "n_shingles", "n_suffix"))
+    blocks, cores, sizes, suffixes = (tile[name].to_numpy() for name in ("block", "core", "n_shingles", "n_suffix"))
     seats = np.arange(len(tile))
     sides = seats if tile["low_block"][0] == tile["high_block"][0] else blocks
-    needed = _least_overlaps(sizes, threshold)
-    pairs = np.less.outer(sides, sides) & (needed <= np.minimum.outer(sizes, sizes))
+    needed = least_overlaps(sizes, threshold)
+    pairs = np.less.outer(sides, sides) & np.not_equal.outer(cores, cores) & (needed <= np.minimum.outer(sizes, sizes))
     hosts, offsets = from_lists(tile["hosts"])
     if (earlier := hosts < tile["host"][0].as_py()).any():
-        pairs &= _overlaps(hosts[earlier], owners_of(offsets)[earlier], len(tile)) == 0
+        pairs &= overlaps(hosts[earlier], owners_of(offsets)[earlier], len(tile)) == 0
     if pairs.any():
         shingles, offsets = from_lists(tile["shared"])
         # What two sets share beyond their prefixes lies wholly in the rest of one of them.
-        pairs &= _overlaps(shingles, owners_of(offsets), len(tile)) >= needed - np.maximum.outer(suffixes, suffixes)
+        pairs &= overlaps(shingles, owners_of(offsets), len(tile)) >= needed - np.maximum.outer(suffixes, suffixes)
     involved = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
     bits = np.packbits(pairs[np.ix_(involved, involved)], axis=1)
     partners = to_binary(bits.ravel(), np.arange(len(bits) + 1) * bits.shape[1]).cast(pa.binary())
@@ -127,9 +106,7 @@ def _verify(tile: pa.Table, threshold: Fraction) -> pa.Table:
     tile = tile.take(np.argsort(tile["seat"].to_numpy()))
     bits, _ = from_binary(tile["partners"].combine_chunks())
     pairs = np.unpackbits(bits.reshape(len(tile), -1), axis=1, count=len(tile))
-    shingles, offsets = from_lists(tile["shingles"])
-    similar = _overlaps(shingles, owners_of(offsets), len(tile)) >= _least_overlaps(np.diff(offsets), threshold)
-    return tally(tile, [np.nonzero(pairs & similar)])
+    return tally(tile, [np.nonzero(pairs & similar_sets(tile["shingles"], threshold))])
 
 
 def _drop_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +135,7 @@ def _guests(postings: DataFrame, classes: DataFrame, threshold: float) -> DataFr
     """The documents that share enough of their prefix with others: those ``shared`` shingles, and ``hosts`` to visit.
 
     Any partner shares at least ``fewest`` of them. If both skip hosts for less than half as many, they still meet.
+    A document belongs to the ``crowd`` of the host with whom it shares most.
     """
     by_host = postings.groupBy("id", "host")
     visits = by_host.agg(F.collect_list("shingle").alias("shared"), F.min("match_rate").alias("rate"))
@@ -171,31 +149,62 @@ def _guests(postings: DataFrame, classes: DataFrame, threshold: float) -> DataFr
         .agg(
             F.flatten(F.collect_list("shared")).alias("shared"),
             F.collect_list(F.when(2 * F.col("so_far") >= F.col("fewest"), F.col("host"))).alias("hosts"),
+            F.max_by("host", "so_far").alias("crowd"),
         )
         .where(F.size("shared") >= F.col("fewest"))
+        .withColumn("load", F.col("n_shingles") + DOCUMENT_LOAD)
         .drop("fewest")
     )
 
 
-def _seat_in_tiles(guests: DataFrame, block_load: int) -> DataFrame:
-    """One row per document and tile."""
-    visits = guests.withColumn("host", F.explode("hosts"))
-    first_host = F.array_min("hosts")
-    parties = visits.groupBy("host").agg(
-        F.least(F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_LOAD) / block_load), F.count("*")).alias("n_blocks"),
+def _parties(visits: DataFrame, block_load: int) -> DataFrame:
+    """Each host with pairs left to compare: its ``main_core``, the blocks that this fills, and those of the rest."""
+
+    def n_blocks(load: Column, n_guests: Column) -> Column:
+        return F.least(F.ceil(load / block_load), n_guests)
+
+    by_core = visits.groupBy("host", "core").agg(
+        F.sum("load").alias("load"),
         F.count("*").alias("n_guests"),
-        ((F.min(first_host) == F.max(first_host)) & (F.min(first_host) < F.col("host"))).alias("all_met_before"),
+        F.min(F.array_min("hosts")).alias("earliest"),
+        F.max(F.array_min("hosts")).alias("latest"),
+    )
+    main = F.max(F.when(F.col("core").isNotNull() & (F.col("load") > block_load), F.struct("load", "n_guests", "core")))
+    settled_load, n_settled = F.zeroifnull(main["load"]), F.zeroifnull(main["n_guests"])
+    all_met_before = (F.min("earliest") == F.max("latest")) & (F.min("earliest") < F.col("host"))
+    parties = by_core.groupBy("host").agg(
+        main["core"].alias("main_core"),
+        n_blocks(settled_load, n_settled).alias("core_blocks"),
+        n_blocks(F.sum("load") - settled_load, F.sum("n_guests") - n_settled).alias("loose_blocks"),
+        ((F.sum("n_guests") > 1) & ~all_met_before).alias("has_new_pairs"),
     )
-    parties = parties.where((F.col("n_guests") > 1) & ~F.col("all_met_before")).select("host", "n_blocks")
+    return parties.where(F.col("has_new_pairs") & (F.col("loose_blocks") > 0)).drop("has_new_pairs")
+
+
+def _seat_in_tiles(guests: DataFrame, cores: DataFrame, block_load: int) -> DataFrame:
+    """One row per document and tile. Loose blocks come first and face all blocks; those of a core face only them."""
+    guests = guests.join(cores.select("id", F.col("root").alias("core")), "id", "left")
+    visits = guests.withColumn("host", F.explode("hosts"))
+    is_settled, n_loose, draw = F.col("core") == F.col("main_core"), F.col("loose_blocks"), F.xxhash64("id")
+    n_faced = F.when(is_settled, n_loose).otherwise(n_loose + F.col("core_blocks"))
     return (
-        lookup(visits, parties, "host", ["id"], "inner")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        lookup(visits, _parties(visits, block_load), "host", ["id"], "inner")
+        .withColumn("block", F.when(is_settled, n_loose + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, n_loose)))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_faced - 1)))
         .withColumns({"low_block": F.least("block", "facing"), "high_block": F.greatest("block", "facing")})
-        .drop("n_blocks", "facing")
+        .withColumn("core", F.coalesce("core", "id"))
+        .select(*TILE, "block", "core", "id", "copies", "n_shingles", "n_suffix", "shared", "hosts")
     )
 
 
+def _with_sets(rows: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add to each row all the ``shingles`` of its ``id``. Other texts are not cut into shingles."""
+    spark, schema = rows.sparkSession, "shingles array<long>"
+    whole_set = text_column(spark, "text", schema, lambda some: {"shingles": _as_lists([*shingle_sets(some, width)])})
+    wanted = one_row_per_id(texts, "id", F.xxhash64("text")).join(rows, "id", "left_semi")
+    return with_fields(wanted, whole_set).drop("text").join(rows, "id")
+
+
 def similar_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -204,6 +213,7 @@ def similar_documents(
     threshold: float = 0.8,
     sketch_bits: int = 22,
     block_load: int = BLOCK_LOAD,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per integer id: ``n_shingles``, ``component_id`` (the least id reachable by links) and ``n_links``.
 
@@ -211,6 +221,7 @@ def similar_documents(
     ``width`` words, or all its words as one if it has fewer. Two documents link if their Jaccard similarity is at
     least ``threshold``, compared in whole numbers. No link is missed, and only a collision of 58-bit hashes within
     a pair can add to an overlap. Raise ``sketch_bits`` with the corpus, to tell rare passages from unique ones.
+    Without ``count_links`` there is no ``n_links``, and the same components take less work in large, loose groups.
 
     A null or empty text, and a row with a null id, links with nothing. Rows that repeat an id are one document,
     and if their texts differ, the one with the least hash stands.
@@ -229,18 +240,15 @@ def similar_documents(
     classes = set_down(copy_classes(signatures, *(F.min(name).alias(name) for name in ("n_shingles", "n_suffix"))))
 
     guests = set_down(_guests(_hosted_postings(signatures.join(classes, "id", "left_semi")), classes, float(ratio)))
-    tiles = _seat_in_tiles(guests, block_load)
+    with_sets = partial(_with_sets, texts=texts, width=width)
+    cores = find_cores(guests, with_sets, ratio, block_load, all_linked=count_links)
+    tiles = _seat_in_tiles(guests, cores, block_load)
     candidates = set_down(for_each_tile(tiles, TILE, partial(_find_candidates, threshold=ratio), CANDIDATE_SCHEMA))
+    tallies = for_each_tile(with_sets(candidates), TILE, partial(_verify, threshold=ratio), TALLY_SCHEMA)
 
-    whole_set = text_column(
-        spark, "text", "shingles array<long>", lambda some: {"shingles": _as_lists(list(shingle_sets(some, width)))}
-    )
-    suspects = one_row_per_id(texts, "id", F.xxhash64("text")).join(candidates, "id", "left_semi")
-    tiles = with_fields(suspects, whole_set).drop("text").join(candidates, "id")
-    tallies = for_each_tile(tiles, TILE, partial(_verify, threshold=ratio), TALLY_SCHEMA)
-
-    labelled = label_items(signatures.select("id", "n_shingles", "fingerprint"), classes, tallies)
-    return labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+    labelled = label_items(signatures.select("id", "n_shingles", "fingerprint"), classes, tallies.unionByName(cores))
+    found = labelled.select(F.col("id").alias(id_col), "n_shingles", "component_id", "n_links")
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -248,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat an id leave one. Rows with a null id, and documents without words, all stay.
     """
-    found = similar_documents(docs, id_col, text_col, **options)
+    found = similar_documents(docs, id_col, text_col, count_links=False, **options)
     surplus = found.where(F.col("component_id") != F.col(id_col)).select(id_col)
     named = one_row_per_id(docs.where(F.col(id_col).isNotNull()), id_col, F.xxhash64(text_or_empty(text_col)))
     return docs.where(F.col(id_col).isNull()).unionByName(named.join(surplus, id_col, "left_anti"))

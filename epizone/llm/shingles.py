@@ -1,18 +1,20 @@
-"""The sets of word shingles of texts, and one order of all shingles in which rare ones come first."""
+"""The sets of word shingles of texts, their overlaps, and one order of all shingles in which rare ones come first."""
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from epizone.llm.arrays import GOLDEN, buckets, chain_hashes, hash_strings, offsets_of
+from epizone.llm.arrays import GOLDEN, buckets, chain_hashes, from_lists, hash_strings, offsets_of, owners_of
 from epizone.llm.tasks import chunks, sum_over_tasks
 from epizone.llm.tokens import spaced_words
 
 # A shingle is a hash of this many bits. Above them stands its level: about the binary logarithm of its frequency.
 HASH_BITS = 58
+MATRIX_CELLS = 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -32,6 +34,34 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.delete(ordered, np.flatnonzero(repeats)) if repeats.any() else ordered
 
 
+def overlaps(values: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
+    """How many values each two different sets share: a product of 0/1 matrices over the values that recur."""
+    order = np.argsort(values)
+    repeats = np.append(np.diff(values[order]) == 0, False)[: len(values)]
+    recurs = repeats | np.roll(repeats, 1)
+    owners, columns = owners[order[recurs]], offsets_of(~repeats[recurs])
+    shared, step = np.zeros((n_sets, n_sets), np.int64), max(MATRIX_CELLS // n_sets, 1)
+    for first in range(0, columns[-1], step):
+        width = min(step, columns[-1] - first)
+        cells = slice(*np.searchsorted(columns, [first, first + width]))
+        holds = np.zeros((n_sets, width), np.float32)
+        holds[owners[cells], columns[cells] - first] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return shared
+
+
+def least_overlaps(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each two set sizes, the least overlap that reaches the threshold."""
+    above, below = threshold.as_integer_ratio()
+    return -(-above * np.add.outer(sizes, sizes) // (above + below))
+
+
+def similar_sets(sets: pa.Array | pa.ChunkedArray, threshold: Fraction) -> np.ndarray:
+    """For each two different sets, whether their Jaccard similarity reaches the threshold."""
+    shingles, offsets = from_lists(sets)
+    return overlaps(shingles, owners_of(offsets), len(sets)) >= least_overlaps(np.diff(offsets), threshold)
+
+
 class ShingleOrder:
     """The order of all shingles, by their frequency as a count sketch tells it."""
 
