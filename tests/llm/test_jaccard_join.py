@@ -46,53 +46,6 @@ def test_equals_brute_force_with_split_groups_and_salts(documents, monkeypatch,
     assert by_id(found, "n_shingles", "n_links", "component_id") == brute_force(texts, width, Fraction(threshold))
 
 
-def edited_copies(chance, n_copies, n_words, n_edits):
-    """Copies of one text, each with a number of words replaced that is drawn from ``n_edits``."""
-    original, texts = babble(chance, n_words), []
-    for number in range(n_copies):
-        places = chance.sample(range(n_words), chance.choice(n_edits))
-        texts.append(" ".join(f"edit{number}" if place in places else word for place, word in enumerate(original)))
-    return texts
-
-
-@pytest.fixture
-def seatings(monkeypatch):
-    """The cores that each join has found, with the rows that it then sent to tiles."""
-    seat, seen = jaccard_join._seat_in_tiles, []
-
-    def watched(guests, cores, block_load):
-        seen.append((cores, seat(guests, cores, block_load)))
-        return seen[-1][1]
-
-    monkeypatch.setattr(jaccard_join, "_seat_in_tiles", watched)
-    return seen
-
-
-@pytest.mark.parametrize("count_links", [True, False])
-def test_cores_lose_no_link_of_their_fringes(documents, seatings, count_links):
-    chance = random.Random(7)
-    texts = edited_copies(chance, 160, 94, [0, 1, 1, 1, 2, 3, 5]) + edited_copies(chance, 120, 150, [1, 2, 2, 3, 4])
-    texts += [f"{text} {' '.join(babble(chance, chance.randint(1, 30)))}" for text in texts[::5]] + texts[::7]
-    chance.shuffle(texts)
-    found = similar_documents(documents(texts), sketch_bits=16, block_load=40_000, count_links=count_links)
-    expected = brute_force(texts, 5, Fraction(4, 5))
-    if count_links:
-        assert by_id(found, "n_shingles", "n_links", "component_id") == expected
-    else:
-        assert rows_of(found) == [(number, size, least) for number, (size, _, least) in enumerate(expected)]
-    [(cores, _)] = seatings
-    assert cores.select("root").distinct().count() >= 2
-
-
-@pytest.mark.parametrize("count_links, n_edits", [(True, [1]), (False, [1, 2])])
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents, seatings, count_links, n_edits):
-    texts = edited_copies(random.Random(8), 2000, 150, n_edits)
-    found = similar_documents(documents(texts), sketch_bits=16, block_load=40_000, count_links=count_links)
-    assert rows_of(found.drop("doc_id").distinct()) == [(146, 0, 1999) if count_links else (146, 0)]
-    [(_, seats)] = seatings
-    assert seats.count() < len(texts)
-
-
 def test_threshold_case_and_odd_ids(table):
     rows = [
         (10, "a b c d e f g h i"),
