@@ -143,3 +143,12 @@ def test_a_batch_of_one_zone_reads_one_bucket_and_leaves_no_scratch_table(spark,
     assert list(map(len, buckets_read)) == [16, 1]
     assert scratch and not any(Path(urlparse(file).path).exists() for file in scratch)
     assert rows_of(spark.read.parquet(f"{tmp_path}/stream_reports_growth/quarantine").select("metric")) == [("beds",)]
+
+
+def test_stored_reports_lie_in_the_order_in_which_they_are_merged(spark, tmp_path):
+    lines = [line(f"Z{n}", date, metric, 1) for n in range(20) for date in (1, 2) for metric in ("beds", "lab")]
+    stored = jobs.stream_report_upsert(spark, write_tables(tmp_path, {"sitrep_lines": lines}))
+    assert stored.count() == len(lines)
+    for file in stored.inputFiles():
+        keys = spark.read.parquet(file).select("zone", "date", "metric").collect()
+        assert keys == sorted(keys)
