@@ -20,9 +20,10 @@ def compare_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     The kind is ``insert``, ``update``, ``same`` for a restatement, or ``kept`` where nothing newer came.
     ``supersedes`` marks the rows that have to be written, which include restatements with a later time.
+    Either table may hold a few versions of a report, of which the latest counts.
     """
     version = F.struct("received_at", "value")
-    old, new = F.col("old"), F.col("new")
+    old, new, is_new = F.col("old"), F.col("new"), F.col("is_new")
     standing = F.greatest(old, new)
     kind = (
         F.when(old.isNull(), "insert")
@@ -31,8 +32,12 @@ def compare_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("update")
     )
     return (
-        stored.select(*REPORT_KEY, version.alias("old"))
-        .join(incoming.select(*REPORT_KEY, version.alias("new")), list(REPORT_KEY), "full")
+        stored.select(*REPORT_KEY, "received_at", "value", F.lit(False).alias("is_new"))
+        .union(incoming.select(*REPORT_KEY, "received_at", "value", F.lit(True)))
+        # Kept together, a zone's reports compress far better in the tables that are written from them.
+        .repartition("zone")
+        .groupBy(*REPORT_KEY)
+        .agg(F.max(F.when(~is_new, version)).alias("old"), F.max(F.when(is_new, version)).alias("new"))
         .select(
             *REPORT_KEY,
             standing["received_at"].alias("received_at"),

@@ -50,6 +50,6 @@ def report_upsert(
     stored = UpsertTable(spark, outputs.path("reports"), reports.REPORT_SCHEMA, REPORT_KEY)
     if not stored.exists():
         stored.append(reports.settle(history))
-    changes = outputs.table("report_changes", updates.compare_reports(stored.read(), reports.settle(delivery)))
+    changes = outputs.table("report_changes", updates.compare_reports(stored.versions(), reports.settle(delivery)))
     stored.append(changes.where("supersedes"))
     return changes.select(*REPORT_KEY, "value", "old_value", "change_kind")

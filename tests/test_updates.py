@@ -107,3 +107,14 @@ def test_a_wide_table_gains_columns_and_keeps_them_through_compaction(spark, tab
     rows, columns = stored.values()
     assert list(columns) == ["Beds", "beds", "zone"] and columns["beds"] == "beds"
     assert rows_of(rows) == [(None, None, None, 3), ("A", 2, None, None)]
+
+
+def test_comparing_merges_the_stored_versions_in_its_one_shuffle(spark, table, tmp_path, capsys):
+    stored = UpsertTable(spark, str(tmp_path), REPORT_SCHEMA, REPORT_KEY)
+    for received, value in [(2, 1.0), (1, 9.0)]:
+        stored.append(table(REPORT_SCHEMA, [(zone, day(1), "m", moment(received), value) for zone in "AB"]))
+    changes = compare_reports(stored.versions(), table(REPORT_SCHEMA, [("A", day(1), "m", moment(3), None)]))
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    shown = changes.select("zone", "value", "old_value", "change_kind")
+    assert rows_of(shown) == [("A", None, 1, "update"), ("B", 1, 1, "kept")]
