@@ -19,7 +19,7 @@ from epizone.sources.outputs import Outputs
 from epizone.streaming import jobs, jobs_sql, views
 from epizone.streaming.inbox import Inbox
 from tests import awkward
-from tests.awkward import day, line, write_rows
+from tests.awkward import day, line, write_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
