@@ -5,10 +5,12 @@ however that was split into files and in whatever order these came.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epizone.columns import REPORT_KEY
+from epizone.columns import REPORT_KEY, ZONE_DAY
+from epizone.concurrency import together
 from epizone.models.classifiers import OnsetModels
 from epizone.operators import briefings
 from epizone.operators.features import attach_context
@@ -114,7 +116,14 @@ def stream_dashboard_refresh(
         views.proximity_view(travel.read_roads(spark, data_dir, outputs)),
     ]
     store = follow_reports(data_dir, outputs, inbox, [*per_zone, views.curve_view()])
-    return attach_context(*(store.table_of(view).read() for view in per_zone))
+    risk_table, *daily_tables = map(store.table_of, per_zone)
+    risk = risk_table.read()
+
+    def on_shown_days(table: DerivedTable) -> DataFrame:
+        # Computed apart, a daily table gets tasks that are sized for it, and not for the far smaller one of risks.
+        return materialise(table.read(lambda rows: rows.join(risk, list(ZONE_DAY), "left_semi")))
+
+    return attach_context(risk, *together(spark, *(partial(on_shown_days, table) for table in daily_tables)))
 
 
 def stream_briefings(

@@ -3,6 +3,7 @@
 import dataclasses
 import os
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,9 +14,11 @@ from epizone.columns import SUSPECTED
 from epizone.functions.cells import BOM
 from epizone.plans import bulletins_sql, inputs_sql, onset, onset_sql, travel, trends_sql
 from epizone.plans.inputs import read_reports
+from epizone.session import with_settings
 from epizone.sources.folders import materialise
 from epizone.sources.growing_tables import DerivedTable
 from epizone.sources.outputs import Outputs
+from epizone.sources.tables import small_table
 from epizone.streaming import jobs, jobs_sql, views
 from epizone.streaming.inbox import Inbox
 from tests import awkward
@@ -152,3 +155,21 @@ def test_stored_reports_lie_in_the_order_in_which_they_are_merged(spark, tmp_pat
     for file in stored.inputFiles():
         keys = spark.read.parquet(file).select("zone", "date", "metric").collect()
         assert keys == sorted(keys)
+
+
+def test_a_zones_reports_are_merged_in_the_shuffle_of_its_series(spark, tmp_path, written_plans):
+    data_dir = write_tables(tmp_path, {"sitrep_lines": [line("Aba", n, SUSPECTED, n) for n in range(1, 9)]})
+    broadcasting = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(jobs.stream_growth_refresh(broadcasting, data_dir), run_sql(data_dir, trends_sql.GROWTH_RATIOS))
+    [refresh] = [plan for plan in written_plans if "rt_proxy" in plan]
+    assert not re.search(r"hashpartitioning\([^)]*metric", refresh)
+
+
+def test_a_refresh_gets_the_tasks_that_its_rows_were_sized_for(spark, tmp_path, written_plans):
+    schema = "zone string, value int"
+    rows = small_table(with_settings(spark, {"spark.sql.shuffle.partitions": 23}), [("Aba", 1), ("Bua", 2)], schema)
+    stored = DerivedTable(spark, str(tmp_path), schema, ["zone"])
+    stored.replace(lambda versions: versions, rows)
+    stored.replace(lambda versions: versions, rows.where("value = 2"))
+    assert rows_of(stored.read()) == [("Bua", 2)]
+    assert set(re.findall(r"hashpartitioning\(zone#\d+, (\d+)\)", "".join(written_plans))) == {"23"}
