@@ -113,6 +113,17 @@ def test_cells_agree_with_the_csv_module(evaluate):
     assert evaluate(payloads.csv_cells, lines) == [next(csv.reader([line])) for line in lines]
 
 
+def test_widths_agree_with_the_csv_module(evaluate):
+    lines = [line for line in garble(["é", " ", ",", '"', '""']) if line]
+    assert evaluate(payloads.csv_width, lines) == [len(next(csv.reader([line]))) for line in lines]
+
+
+def test_lines_end_at_a_line_feed_and_blank_ones_are_dropped(evaluate):
+    texts = garble(["a", "é", "!", "\x01", " ", "\t", "\r", "\n", "\r\n"])
+    expected = [[line for line in re.split(r"\r?\n", text) if line.strip(cells.WHITE_SPACE)] for text in texts]
+    assert evaluate(payloads.csv_lines, texts) == expected
+
+
 def test_count_agrees_with_walking_back_from_the_phrase(evaluate):
     def walk(text):
         for match in re.finditer("deaths", text.lower()):

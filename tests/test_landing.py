@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epizone.errors import DataQualityError, MissingInputError
+from epizone.operators import csv_files, file_tables
 from epizone.plans import bulletins, context, ingest, landing, landing_sql, serving, travel
 from epizone.plans.inputs import read_reports
 from epizone.sources.drop_folders import list_landing, read_blocks, read_landing
@@ -170,3 +171,13 @@ def test_drop_folders_with_a_downward_revision_lead_to_a_snapshot_and_a_briefing
     tallies = context.case_sheet_clean(spark, tables)
     assert rows_of(tallies.select("health_zone", "deaths", "statut")) == [("Aba", 2, "Confirmed")]
     assert spark.read.parquet(f"{tables}/case_sheets.parquet").first().other_columns == {"visiteurs": "5"}
+
+
+def test_road_rows_are_fitted_to_the_matrix_without_a_loop_over_its_columns(spark, tmp_path):
+    # A made-up road file with one row that is too short and one that is too long.
+    files = [("d/road__travel_time.csv", b",nom,a,b,c\n0,A,0,ND,2\n1,B,3\n2,C,4,5,0,9\n")]
+    data_dir = awkward.write_tables(tmp_path, {"landing_files": files})
+    matrix = file_tables.travel_matrix(csv_files.parse_files(list_landing(spark, data_dir)))
+    minutes = dict(matrix.select("nom", "travel_minutes").collect())
+    assert minutes == {"A": [0, None, 2], "B": [3, None, None], "C": [4, 5, 0]}
+    assert "transform(sequence(" not in str(matrix._jdf.queryExecution().optimizedPlan())
