@@ -10,6 +10,7 @@ from epizone.operators import reports, series, trends
 from epizone.operators.ranking import top_rows
 from epizone.plans.inputs import read_placed_lines, read_reports
 from epizone.plans.panel import PANEL_TABLE
+from epizone.session import shuffle_partitions
 from epizone.settings import DEFAULTS, Settings
 from epizone.sources.outputs import Outputs
 
@@ -49,7 +50,9 @@ def top_zones(spark: SparkSession, data_dir: str, n_zones: int = TOP_ZONES) -> D
 
 def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the irregular cumulative case reports into gap-free daily series of new cases."""
-    daily = series.daily_increments(read_reports(spark, data_dir, [SUSPECTED, CONFIRMED]), ["zone", "metric"])
+    standing, keys = read_reports(spark, data_dir, [SUSPECTED, CONFIRMED]), ["zone", "metric"]
+    # The number of partitions is fixed, or Spark would merge them by their size before the days are unfolded.
+    daily = series.daily_increments(standing.repartition(shuffle_partitions(standing.sparkSession), *keys), keys)
     return daily.withColumnRenamed("trailing_sum", f"trailing_{series.GROWTH_DAYS}_days")
 
 

@@ -65,3 +65,14 @@ def test_jobs_stay_sized_to_their_end_and_give_the_same_rows(spark, awkward_dir,
     split = "spark.sql.files.maxPartitionBytes"
     assert result.sparkSession.conf.get(split) == str(4 << 20) != spark.conf.get(split)
     assert_same_rows(result, run_sql(awkward_dir, statement))
+
+
+def test_series_are_not_gathered_in_few_tasks_before_their_days_are_filled(spark, tmp_path_factory, tiny_tasks):
+    def most_rows_in_a_task(n_zones):
+        lines = [line(f"Z{number}", day, SUSPECTED, day) for number in range(n_zones) for day in (1, 10)]
+        daily = trends.daily_new_cases(spark, write_tables(tmp_path_factory.mktemp("lines"), {"sitrep_lines": lines}))
+        sizes = [size for _, size in daily.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 10 * n_zones
+        return max(sizes)
+
+    assert most_rows_in_a_task(2000) < 2 * most_rows_in_a_task(500)
