@@ -113,7 +113,9 @@ def daily_build(
     )
     window = panels["training_window"]
     nearest = travel.publish_proximity(network, _active(window), outputs, settings.exclude_self)
-    table = _publish_training(features.attach_context(window, nearest, mobility, population), outputs)
+    # These grow with the zones, but their files are so small that Spark would have every task hold them whole.
+    attached = (source.hint("merge") for source in (nearest, mobility, population))
+    table = _publish_training(features.attach_context(window, *attached), outputs)
     stored = outputs.tables(
         {
             RAW_TABLE: lambda: sheets.database_ready(table),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from epizone.columns import SUSPECTED
+from epizone.columns import PROXIMITY, SUSPECTED
 from epizone.plans import (
     inputs_sql,
     panel,
@@ -76,3 +76,9 @@ def test_series_are_not_gathered_in_few_tasks_before_their_days_are_filled(spark
         return max(sizes)
 
     assert most_rows_in_a_task(2000) < 2 * most_rows_in_a_task(500)
+
+
+def test_no_task_of_the_daily_build_holds_an_attached_table_whole(spark, awkward_dir, written_plans):
+    training.daily_build(with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), awkward_dir)
+    attaching = next(plan for plan in written_plans if PROXIMITY in plan and "pop_count" in plan)
+    assert "SortMergeJoin" in attaching and "Broadcast" not in attaching
