stream_report_upsert: keep a zone's reports together in fewer shuffles

Symptom: On 11.4 million report lines (0.05 GB) the stream wrote and read 854 MB of shuffle.
Evidence: Each report was shuffled three times, scattered by its full key: to settle it (324 MB), to reach its bucket (263 MB) and in the final merge (268 MB).
Fix: Deal by zone. A batch is settled in the one shuffle to its buckets, with tasks sized by its line count, and the final merge keeps zones together. Zones that keep restating are found by a count and still reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2100 -> 2087 s, shuffle 10.58 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 3.19 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 168 MB; at 6 GB of input CPU 11202 -> 10381 s, shuffle 68.60 -> 22.72 GB, spill 0.00 -> 0.00 GB, read 15.92 -> 19.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2020 -> 1906 s, shuffle 8.90 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 3.23 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 84 -> 117 MB.

@@ -5,6 +5,7 @@ many lines a zone sends, it has at most one report per day and metric. That is w
 reports are safe: the calendar bounds them.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,8 +16,13 @@ from epizone.columns import METRICS, REPORT_KEY, ZONE_DAY
 from epizone.functions import cells
 from epizone.functions.file_names import UNNAMED_METRIC, mentions, named_metric
 from epizone.operators.shaping import Metrics, metrics_found, widen
+from epizone.session import shuffle_partitions
 
 REPORT_SCHEMA = "zone string, date date, metric string, received_at timestamp, value double"
+GROUPS_PER_PARTITION = 4
+# A task may sort about a million lines. This leaves room for uneven keys, and for what else the task does with them.
+MOST_LINES_PER_TASK = 300_000
+FEWEST_LINES_PER_TASK = 50_000
 
 
 def is_placed() -> Column:
@@ -68,13 +74,49 @@ def parse_lines(lines: DataFrame, metrics: Sequence[str] | None = None) -> DataF
     return parsed if metrics is None else parsed.where(F.col("metric").isin(*metrics))
 
 
-def settle(parsed: DataFrame) -> DataFrame:
+def settle(parsed: DataFrame, keys: Sequence[str] = REPORT_KEY) -> DataFrame:
     """One row per zone, date and metric: the greatest number of the latest delivery, null if it has none.
 
     Each task reduces its own lines first, so a zone that keeps restating adds nothing to the shuffle.
+    ``keys`` may add columns that follow from those three. Lines that were dealt out by one need no further shuffle.
     """
     latest = F.max(F.struct("received_at", "value")).alias("latest")
-    return parsed.groupBy(*REPORT_KEY).agg(latest).select(*REPORT_KEY, "latest.*")
+    return parsed.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
+
+class Census(NamedTuple):
+    """What it takes to deal lines out evenly by a key.
+
+    Attributes:
+        n_tasks: Over how many tasks to deal them.
+        is_hot: Whether a line's key may have too many lines for one task.
+    """
+
+    n_tasks: int
+    is_hot: Column
+
+
+def take_census(lines: DataFrame, key_cells: Sequence[str]) -> Census:
+    """Count the lines by the raw cells that name their key. Keys are counted in groups, a few for each partition."""
+    spark = lines.sparkSession
+    n_groups = GROUPS_PER_PARTITION * shuffle_partitions(spark)
+    group = F.pmod(F.xxhash64(*key_cells), n_groups)
+    sizes = dict(lines.groupBy(group).count().collect())
+    n_lines = sum(sizes.values())
+    to_fill_cores = n_lines / (2 * spark.sparkContext.defaultParallelism)
+    per_task = min(max(to_fill_cores, FEWEST_LINES_PER_TASK), MOST_LINES_PER_TASK)
+    hot = [number for number, size in sizes.items() if size > n_lines / n_groups + per_task / 2]
+    return Census(max(math.ceil(n_lines / per_task), 1), group.isin(hot))
+
+
+def parse_and_settle_hot(lines: DataFrame, census: Census) -> DataFrame:
+    """Versions of reports that can be dealt out by the census's key, to be settled where they land.
+
+    Unless a key keeps restating, settling its lines in a shuffle of their own moves more than it saves. So only
+    the hot keys are settled here. If there are any, that takes a second scan.
+    """
+    settled = settle(parse_lines(lines.where(census.is_hot)))
+    return parse_lines(lines.where(~census.is_hot)).select(*settled.columns).union(settled)
 
 
 def settle_with_all_dates(placed: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -55,7 +55,7 @@ def stream_report_upsert(
 ) -> DataFrame:
     """Keep the clean report table current as deliveries arrive, with late and revised lines."""
     store = follow_reports(data_dir, Outputs(spark, out_dir), inbox)
-    return store.reports.read().select(*REPORT_KEY, "value", "received_at")
+    return store.standing().select(*REPORT_KEY, "value", "received_at")
 
 
 def stream_growth_refresh(

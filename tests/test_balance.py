@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from epizone.concurrency import together
+from epizone.operators import reports
 from epizone.operators.joins import lookup
 from epizone.operators.ranking import rank_all, running_totals
 from epizone.sources import folders
+from epizone.sources.tables import SCHEMAS
+from tests.awkward import line
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -30,6 +33,17 @@ def test_lookup_spreads_hot_and_null_keys_and_changes_no_row(spark, many_partiti
     assert largest_share(salted) < 0.2
 
 
+def test_a_report_that_keeps_being_restated_is_reduced_before_lines_are_dealt_out(table, monkeypatch):
+    monkeypatch.setattr(reports, "MOST_LINES_PER_TASK", 500)
+    restated = [line("Aba", 1, "beds", number) for number in range(2000)]
+    lines = table(SCHEMAS["sitrep_lines"], [*restated, *(line(f"Z{number}", 1, "beds", 1) for number in range(4000))])
+    census = reports.take_census(lines, ["nom"])
+    dealt = reports.parse_and_settle_hot(lines, census).repartition(census.n_tasks, "zone")
+    assert census.n_tasks == 12
+    assert largest_share(dealt) < 0.12
+    assert_same_rows(reports.settle(dealt), reports.settle(reports.parse_lines(lines)))
+
+
 def test_ranks_run_on_across_partitions_despite_ties(table, many_partitions):
     rng = random.Random(2)
     rows = [(rng.choice([0.5, 0.5, rng.random()]), f"Z{number}") for number in range(3000)]

@@ -18,11 +18,12 @@ from epizone.session import with_settings
 from epizone.sources.folders import materialise
 from epizone.sources.growing_tables import DerivedTable
 from epizone.sources.outputs import Outputs
-from epizone.sources.tables import small_table
+from epizone.sources.tables import read_table, small_table
 from epizone.streaming import jobs, jobs_sql, views
 from epizone.streaming.inbox import Inbox
+from epizone.streaming.report_store import ReportStore
 from tests import awkward
-from tests.awkward import day, line, write_rows, write_tables
+from tests.awkward import day, line, moment, write_rows, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -173,3 +174,36 @@ def test_a_refresh_gets_the_tasks_that_its_rows_were_sized_for(spark, tmp_path,
     stored.replace(lambda versions: versions, rows.where("value = 2"))
     assert rows_of(stored.read()) == [("Bua", 2)]
     assert set(re.findall(r"hashpartitioning\(zone#\d+, (\d+)\)", "".join(written_plans))) == {"23"}
+
+
+def test_a_batch_is_settled_in_the_one_shuffle_to_its_buckets(spark, tmp_path, written_plans, monkeypatch, capsys):
+    monkeypatch.setattr("epizone.operators.reports.MOST_LINES_PER_TASK", 200)
+    lines = [line(f"Z{n}", 1, "beds", value) for n in range(1000) for value in (1, 2)]
+    store = ReportStore(Outputs(spark, tmp_path), n_buckets=4)
+    arrived = store.take_in(read_table(spark, write_tables(tmp_path, {"sitrep_lines": lines}), "sitrep_lines"), 0)
+    [merging] = [plan for plan in written_plans if "bucket_of_4" in plan]
+    assert len(re.findall(r"\) Exchange\n", merging)) == len(re.findall(r"\) Sort\n", merging)) == 1
+    assert rows_of(arrived.groupBy("value").count()) == [(2, 1000)]
+    assert len(arrived.inputFiles()) == 12
+    store.standing().explain()
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", capsys.readouterr().out) == ["zone"]
+
+
+@pytest.mark.parametrize("lines_per_task", [20, 10_000], ids=["with hot keys", "without"])
+def test_odd_and_restated_lines_are_stored_once_or_quarantined(spark, tmp_path, monkeypatch, lines_per_task):
+    monkeypatch.setattr("epizone.operators.reports.MOST_LINES_PER_TASK", lines_per_task)
+    # Made up for the test: each cell of a line is null in turn, and every such line comes twice.
+    whole = line("Bua", 1, "beds", 3)
+    odd = [(*whole[:gap], None, *whole[gap + 1 :]) for gap in range(len(whole))] * 2
+    restated = [line(zone, 1, "beds", 100 - n, received_on=n) for n in range(1, 51) for zone in ("Aba", " Aba", "")]
+    write_rows(tmp_path / "inbox/1.parquet", "sitrep_lines", [*odd, *restated, line("Aba\t", 1, "beds", 77, 50)])
+    write_rows(tmp_path / "inbox/2.parquet", "sitrep_lines", [])
+    store = jobs.follow_reports(str(tmp_path), Outputs(spark, tmp_path), Inbox(f"{tmp_path}/inbox", files_per_batch=1))
+    expected = [
+        ("Aba", day(1), "beds", 77, True),
+        ("Bua", day(1), "beds", None, False),
+        ("Bua", day(1), "value", 3, False),
+    ]
+    for rows in (store.reports.versions(), store.standing()):
+        assert rows_of(rows.select("zone", "date", "metric", "value", rows.received_at == moment(50))) == expected
+    assert spark.read.parquet(f"{tmp_path}/stream_reports/quarantine").count() == 4 + 50
