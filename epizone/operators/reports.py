daily_build: settle and widen the report lines in one shuffle

Symptom: On 11.4 million report lines (0.05 GB) the build wrote 554 MB of shuffle and read 560 MB.
Evidence: The lines were shuffled by zone, date and metric to be settled (307 MB), which removed only a sixth of them, and again by zone to become columns (163 MB).
Fix: Deal the lines once by zone and date, and settle and widen them there. The pass that lists the file names now also counts lines, to size the tasks and to reduce zone-days that keep restating first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2288 -> 2254 s, shuffle 7.04 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 2.38 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 144 -> 188 MB; at 6 GB of input CPU 8815 -> 8503 s, shuffle 45.00 -> 21.59 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 13.97 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 285 -> 193 MB; with hot keys, at 1 GB of input CPU 2005 -> 2198 s, shuffle 6.06 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.34 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 144 -> 238 MB.

@@ -17,6 +17,7 @@ from epizone.functions import cells
 from epizone.functions.file_names import UNNAMED_METRIC, mentions, named_metric
 from epizone.operators.shaping import Metrics, metrics_found, widen
 from epizone.session import shuffle_partitions
+from epizone.sources.folders import materialise
 
 REPORT_SCHEMA = "zone string, date date, metric string, received_at timestamp, value double"
 GROUPS_PER_PARTITION = 4
@@ -90,23 +91,31 @@ class Census(NamedTuple):
     Attributes:
         n_tasks: Over how many tasks to deal them.
         is_hot: Whether a line's key may have too many lines for one task.
+        files: Each ``file_name`` among the lines, if that was asked for.
     """
 
     n_tasks: int
     is_hot: Column
+    files: DataFrame | None
 
 
-def take_census(lines: DataFrame, key_cells: Sequence[str]) -> Census:
+def take_census(lines: DataFrame, key_cells: Sequence[str], list_files: bool = False) -> Census:
     """Count the lines by the raw cells that name their key. Keys are counted in groups, a few for each partition."""
     spark = lines.sparkSession
     n_groups = GROUPS_PER_PARTITION * shuffle_partitions(spark)
     group = F.pmod(F.xxhash64(*key_cells), n_groups)
-    sizes = dict(lines.groupBy(group).count().collect())
+    grouped = lines.withColumn("group", group)
+    if list_files:
+        both = materialise(grouped.groupingSets([["group"], ["file_name"]], "group", "file_name").count())
+        counts, files = both.select("group", "count").dropna(), both.where(F.col("group").isNull()).select("file_name")
+    else:
+        counts, files = grouped.groupBy("group").count(), None
+    sizes = dict(counts.collect())
     n_lines = sum(sizes.values())
     to_fill_cores = n_lines / (2 * spark.sparkContext.defaultParallelism)
     per_task = min(max(to_fill_cores, FEWEST_LINES_PER_TASK), MOST_LINES_PER_TASK)
     hot = [number for number, size in sizes.items() if size > n_lines / n_groups + per_task / 2]
-    return Census(max(math.ceil(n_lines / per_task), 1), group.isin(hot))
+    return Census(max(math.ceil(n_lines / per_task), 1), group.isin(hot), files)
 
 
 def parse_and_settle_hot(lines: DataFrame, census: Census) -> DataFrame:
@@ -126,10 +135,13 @@ def settle_with_all_dates(placed: DataFrame, metrics: Sequence[str]) -> DataFram
     return settle(placed.select("date", *(F.when(is_wanted, F.col(name)).alias(name) for name in details)))
 
 
-def to_panel(reports: DataFrame, metrics: Metrics = METRICS) -> DataFrame:
-    """One row per zone and date with any report, and a column per metric."""
+def to_panel(reports: DataFrame, metrics: Metrics = METRICS, dealt: bool = False) -> DataFrame:
+    """One row per zone and date with any report, and a column per metric.
+
+    Call the reports ``dealt`` if those of a zone and date already lie together, which spares the shuffle.
+    """
     # Reports are already reduced, so widening them before the shuffle would only make the rows larger.
-    return widen(reports.repartition("zone"), ZONE_DAY, metrics)
+    return widen(reports if dealt else reports.repartition("zone"), ZONE_DAY, metrics)
 
 
 class PanelParts(NamedTuple):

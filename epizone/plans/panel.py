@@ -23,10 +23,12 @@ PANEL_TABLE = "sitrep_zone_level"
 def _merge(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
     """The wide table of the established metrics and of any others that files name."""
     lines = read_table(spark, data_dir, "sitrep_lines")
-    groups = column_groups(reports.metrics_named(lines), [*ZONE_DAY, *MERGED_LAYOUT], METRICS)
-    standing = reports.settle(reports.parse_lines(lines))
+    census = reports.take_census(lines, ["nom", "date_text"], list_files=True)
+    groups = column_groups(reports.metrics_named(census.files), [*ZONE_DAY, *MERGED_LAYOUT], METRICS)
+    # This one shuffle serves both for settling the reports and for putting them side by side.
+    standing = reports.settle(reports.parse_and_settle_hot(lines, census).repartition(census.n_tasks, *ZONE_DAY))
     publish_further_columns(outputs, MERGED_TABLE, standing, ZONE_DAY, groups)
-    return reports.to_panel(standing, groups[0])
+    return reports.to_panel(standing, groups[0], dealt=True)
 
 
 def sitrep_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Settling reports and aligning metrics."""
 
 import random
+import re
 from datetime import date
 from functools import reduce
 
@@ -169,3 +170,29 @@ def test_undated_figures_do_not_revise_each_other(spark, tmp_path):
 def test_curves_scan_the_lines_once(spark, small_dir, capsys, job):
     job(spark, small_dir).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_lines_are_settled_and_widened_in_one_shuffle(spark, small_dir, written_plans):
+    panel.sitrep_merge(spark, small_dir)
+    [merging] = [plan for plan in written_plans if "hospitalised" in plan]
+    assert len(re.findall(r"\) Exchange\n", merging)) == len(re.findall(r"\) Scan parquet", merging)) == 1
+
+
+@pytest.mark.parametrize("lines_per_task, n_shuffles", [(20, 2), (10_000, 1)], ids=["with hot keys", "without"])
+def test_odd_and_restated_lines_are_merged(spark, tmp_path, monkeypatch, written_plans, lines_per_task, n_shuffles):
+    monkeypatch.setattr(reports, "MOST_LINES_PER_TASK", lines_per_task)
+    # Made up for the test: each cell of a line is null in turn, and every such line comes twice.
+    whole = line("B", 1, "beds", 3)
+    odd = [(*whole[:gap], None, *whole[gap + 1 :]) for gap in range(len(whole))] * 2
+    restated = [line(zone, 2, "beds", 100 - n, received_on=n) for n in range(1, 51) for zone in ("A", "")]
+    header = ("nom", "date", "n", "sitrep__lab.csv", moment(1))
+    lines = [*odd, *restated, line(" A", 2, "beds", 77, received_on=50), header]
+    panel.sitrep_merge(spark, write_tables(tmp_path, {"sitrep_lines": lines}), tmp_path)
+    assert len(re.findall(r"\) Exchange\n", written_plans[-1])) == n_shuffles
+    assert rows_of(spark.read.parquet(f"{tmp_path}/sitrep_merged").select("zone", "date", "beds", "value", "lab")) == [
+        (None, day(1), 3, None, None),
+        (None, day(2), 50, None, None),
+        ("A", day(2), 77, None, None),
+        ("B", None, 3, None, None),
+        ("B", day(1), None, 3, None),
+    ]
