@@ -207,3 +207,30 @@ def test_odd_and_restated_lines_are_stored_once_or_quarantined(spark, tmp_path,
     for rows in (store.reports.versions(), store.standing()):
         assert rows_of(rows.select("zone", "date", "metric", "value", rows.received_at == moment(50))) == expected
     assert spark.read.parquet(f"{tmp_path}/stream_reports/quarantine").count() == 4 + 50
+
+
+def test_proximity_reads_a_batch_once_and_finds_the_active_days_once(spark, awkward_dir, tmp_path, written_plans):
+    view = views.proximity_view(travel.read_roads(spark, awkward_dir))
+    store = ReportStore(Outputs(spark, tmp_path), [view])
+    written_plans.clear()
+    store.take_in(read_table(spark, awkward_dir, "sitrep_lines"), 0)
+    plans = "".join(written_plans)
+    assert len(re.findall(r"ReadSchema: struct<nom:.*received_at:timestamp>", plans)) == 1
+    assert plans.count("[partial_bit_or(shiftleft(") == 1
+    # Only the roads still meet the unsound matrices. The zones did so before the first batch.
+    assert plans.count("Join type: LeftAnti") == 1
+    assert_same_rows(store.table_of(view).read(), run_sql(awkward_dir, jobs_sql.PROXIMITY_ON_ALL_DATES))
+
+
+def test_a_views_store_keeps_its_metric_and_quarantines_odd_lines_of_all(spark, awkward_dir, tmp_path):
+    # Made up for the test: each cell of a line is null in turn, and every such line comes twice.
+    whole = [line("Aba", 1, metric, 3) for metric in (SUSPECTED, f"{SUSPECTED}_by_age", "beds")]
+    odd = [(*cells[:gap], None, *cells[gap + 1 :]) for cells in whole for gap in range(len(cells))] * 2
+    write_rows(tmp_path / "inbox/1.parquet", "sitrep_lines", [*whole, *odd])
+    write_rows(tmp_path / "inbox/2.parquet", "sitrep_lines", [])
+    view, inbox = views.proximity_view(travel.read_roads(spark, awkward_dir)), Inbox(f"{tmp_path}/inbox", "parquet", 1)
+    store = jobs.follow_reports(awkward_dir, Outputs(spark, tmp_path), inbox, [view])
+    assert rows_of(store.reports.versions().drop("received_at")) == [("Aba", day(1), SUSPECTED, 3)]
+    assert rows_of(store.table_of(view).read().select("date").distinct()) == [(day(1),)]
+    quarantined = spark.read.parquet(f"{tmp_path}/stream_reports_proximity/quarantine")
+    assert rows_of(quarantined.groupBy("metric").count()) == [("beds", 4), (SUSPECTED, 4), (f"{SUSPECTED}_by_age", 4)]
